@@ -1,6 +1,6 @@
 """Keeping the groups that have enough rows."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,14 +14,19 @@ def count_per_group(df: DataFrame, keys: Keys, name: str, at_least: int = 1) ->
 
 
 def groups_covering(
-    df: DataFrame, keys: Keys, member: Column, required: Collection[object], at_least: int = 1
+    df: DataFrame,
+    keys: Keys,
+    member: Column,
+    required: Collection[object],
+    at_least: int = 1,
+    aggregates: Sequence[Column] = (),
 ) -> DataFrame:
     """The groups that have at least so many rows for every required member: relational division.
 
-    Each member has a counter of its own, so this takes one shuffle.
+    Each member has a counter of its own, so this takes one shuffle, further ``aggregates`` included.
     """
     if not required:
         raise ValueError("At least one member must be required.")
     scarcest = F.array_min(F.array(*[F.count_if(member == each) for each in required]))
-    counted = df.groupBy(*keys).agg(scarcest.alias("_scarcest"))
+    counted = df.groupBy(*keys).agg(scarcest.alias("_scarcest"), *aggregates)
     return counted.where(F.col("_scarcest") >= at_least).drop("_scarcest")

@@ -87,9 +87,13 @@ class WeatherData:
         readings = self.readings(name)
         return with_local_time(readings) if "timezone" in LAYOUTS[name].fields else self.cities.place(readings)
 
+    def measure_readings(self) -> dict[str, DataFrame]:
+        """The readings of humidity, pressure and temperature, by name."""
+        return {name: self.readings(name) for name in MEASURES}
+
     def measure_samples(self) -> DataFrame:
         """The samples of humidity, pressure and temperature together, told apart by ``measure``."""
-        return self.cities.place(stack_labelled("measure", {name: self.readings(name) for name in MEASURES}))
+        return self.cities.place(stack_labelled("measure", self.measure_readings()))
 
 
 def export_tables(
