@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from skytally.session import broadcast_limit, max_group_rows
 from skytally.workspace import checkpoint
 
-_SALTS = 16
-
 # What a row and a field take in a hash table, apart from their text.
 _ROW_BYTES, _FIELD_BYTES = 48, 16
 
@@ -26,7 +24,12 @@ def measure_bytes(table: DataFrame) -> int:
 
 
 def lookup_join(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", table_bytes: int | None = None
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    table_bytes: int | None = None,
+    salts: int = 16,
 ) -> DataFrame:
     """Join many facts to a much smaller table that may nevertheless be too large to broadcast.
 
@@ -38,8 +41,8 @@ def lookup_join(
     size = measure_bytes(table) if table_bytes is None else table_bytes
     if size <= broadcast_limit(facts.sparkSession):
         return facts.join(F.broadcast(table), list(keys), how)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(_SALTS)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(salts)))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 

@@ -40,29 +40,12 @@ cities AS NOT MATERIALIZED (
     SELECT * FROM city_attributes WHERE city <> '' AND country <> '' AND timezone <> ''
 ),
 zoned_rows AS NOT MATERIALIZED (
-    SELECT *,
-        timezone IN (SELECT name FROM pg_timezone_names()) AS named,
-        regexp_extract(timezone, '^GMT([+-])([01]?\d|2[0-3])(?::([0-5]\d))?$', ['sign', 'hours', 'minutes']) AS gmt
-    FROM (
-        SELECT 'normalized' AS layout, dataset, city, country, timezone, utc_time, text, value
-        FROM readings JOIN cities USING (city)
-        UNION ALL
-        SELECT layout, dataset, city, country, timezone, utc_time, text, value
-        FROM sound_rows WHERE layout = 'prejoined' AND timezone <> '' AND country <> ''
-    )
-),
-placed_rows AS NOT MATERIALIZED (
-    SELECT *, year(local_time)::INT AS year, month(local_time)::INT AS month, local_time::DATE AS day,
-        CASE WHEN month(local_time) <= 4 THEN 1 WHEN month(local_time) BETWEEN 6 AND 9 THEN 2 ELSE 0 END AS season
-    FROM (
-        SELECT layout, dataset, city, country, utc_time, text, value,
-            CASE WHEN named THEN timezone(timezone, timezone('UTC', utc_time))
-                ELSE utc_time + to_minutes(
-                    if(gmt.sign = '-', -1, 1)
-                    * (coalesce(try_cast(gmt.hours AS INT), 0) * 60 + coalesce(try_cast(gmt.minutes AS INT), 0)))
-            END AS local_time
-        FROM zoned_rows
-    )
+    SELECT 'normalized' AS layout, dataset, city, country, timezone, utc_time, text, value
+    FROM readings JOIN cities USING (city)
+    UNION ALL
+    SELECT layout, dataset, city, country, timezone, utc_time, text, value
+    FROM sound_rows WHERE layout = 'prejoined' AND timezone <> '' AND country <> ''
 ),
+placed_rows AS NOT MATERIALIZED $in_local_time,
 samples AS NOT MATERIALIZED (SELECT * FROM placed_rows WHERE layout = 'normalized'),
 prejoined_samples AS NOT MATERIALIZED (SELECT * FROM placed_rows WHERE layout = 'prejoined')
