@@ -1,9 +1,12 @@
 """Joins and groups that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from skytally.session import broadcast_limit, max_group_rows
 from skytally.workspace import checkpoint
@@ -13,9 +16,14 @@ _ROW_BYTES, _FIELD_BYTES = 48, 16
 
 
 def size_in_memory(table: DataFrame) -> Column:
-    """An aggregate: the bytes that a table of flat columns takes once it is broadcast."""
-    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary")]
-    return F.zeroifnull(F.sum(sum(texts, F.lit(_ROW_BYTES + _FIELD_BYTES * len(table.columns)))))
+    """An aggregate: about the bytes that a table takes once it is broadcast."""
+    sizes = [F.lit(_ROW_BYTES + _FIELD_BYTES * len(table.columns))]
+    for field in table.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            sizes.append(F.zeroifnull(F.octet_length(field.name)))
+        elif not isinstance(field.dataType, AtomicType):
+            sizes.append(F.zeroifnull(F.octet_length(F.to_json(field.name))))
+    return F.zeroifnull(F.sum(reduce(add, sizes)))
 
 
 def measure_bytes(table: DataFrame) -> int:
