@@ -8,11 +8,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.clock import from_epoch_second
 
-DATETIME_SHAPE = r"^(?!0000)\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
-DECIMAL_SHAPE = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
-
-# Short unsigned numbers: nearly all values, cheap to recognize, and too short to overflow.
-_PLAIN_DECIMAL = r"^[0123456789.]{1,30}+\z"
+_DECIMAL = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
 # Nine significant digits tell any two 32-bit floats apart.
 _FLOAT_DIGITS = 9
@@ -23,9 +19,25 @@ def is_filled(text: Column) -> Column:
     return text.isNotNull() & (text != "")
 
 
+def _byte_at(text: Column, place: int) -> Column:
+    return F.substring(text.cast("binary"), place, 1)
+
+
+def _ends_with_digit(text: Column) -> Column:
+    return _byte_at(text, -1).between(b"0", b"9")
+
+
 def parse_utc(text: Column) -> Column:
-    """The time written exactly as ``yyyy-MM-dd HH:mm:ss``, if it exists in the calendar."""
-    return F.when(text.rlike(DATETIME_SHAPE), text.try_cast("timestamp_ntz"))
+    """The time written exactly as ``yyyy-MM-dd HH:mm:ss``, if it exists in the calendar.
+
+    The cast checks the digits and the calendar, but would also take short fields, a ``T``, fractions
+    and zones. Pinning the length, three separators and both ends leaves no room for those, and costs
+    a fraction of a regular expression.
+    """
+    has_shape = (F.octet_length(text) == 19) & text.between("0001", "9999-13") & _ends_with_digit(text)
+    for place, separator in ((5, b"-"), (11, b" "), (17, b":")):
+        has_shape &= _byte_at(text, place) == separator
+    return F.when(has_shape, text.try_cast("timestamp_ntz"))
 
 
 def parse_utc_with_pattern(text: Column, pattern: str) -> Column:
@@ -49,13 +61,20 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < math.inf, number + 0.0)
 
 
-def parse_number(text: Column) -> Column:
-    """The finite number written in ASCII digits, with optional sign, point, exponent and outer spaces.
+def parse_decimal(text: Column) -> Column:
+    """The number written in ASCII digits, with optional sign, point, exponent and outer spaces.
 
-    A bare cast would also accept ``NaN``, ``Infinity``, ``12f`` and hexadecimal.
+    A bare cast would also take ``NaN``, ``12f``, hexadecimal and control characters. None of those both
+    starts with 1-9 and ends with a digit, as nearly all values do, so few need the regular expression.
+    A number too large for a double comes out infinite.
     """
-    number = text.try_cast("double")
-    return F.when(text.rlike(_PLAIN_DECIMAL), number).when(text.rlike(DECIMAL_SHAPE), finite(number))
+    looks_plain = (text >= "1") & (text < ":") & _ends_with_digit(text)
+    return F.when(looks_plain | text.rlike(_DECIMAL), text.try_cast("double"))
+
+
+def parse_number(text: Column) -> Column:
+    """:func:`parse_decimal`, if the number is finite."""
+    return finite(parse_decimal(text))
 
 
 def float_as_text(number: Column) -> Column:

@@ -6,7 +6,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.parsing import finite, float_as_text, is_filled, parse_number, parse_utc
+from skytally.functions.parsing import finite, float_as_text, is_filled, parse_decimal, parse_utc
 from skytally.operators.columns import with_columns_once
 
 ERROR_POLICIES = ("fail", "drop")
@@ -36,11 +36,10 @@ def clean_readings(raw: DataFrame, numeric: bool, on_error: str = "drop") -> Dat
 
     Rows with a null, empty or malformed field are dropped or fail the job.
     """
-    parsed = _parsed_fields(raw, numeric)
-    is_sound = reduce(and_, [F.col(name).isNotNull() for name in parsed], all_filled(raw))
-    sound = _enforce(with_columns_once(raw, parsed), is_sound, on_error)
+    value = F.col("number" if numeric else "value")
+    is_sound = all_filled(raw) & F.isnotnull("utc_time") & value.isNotNull()
     place = [name for name in raw.columns if name not in ("datetime", "value")]
-    return sound.select(*place, "utc_time", F.col("number" if numeric else "value").alias("value"))
+    return _enforce(_parsed(raw, numeric), is_sound, on_error).select(*place, "utc_time", value.alias("value"))
 
 
 def diagnose_readings(raw: DataFrame, numeric: bool) -> DataFrame:
@@ -51,22 +50,22 @@ def diagnose_readings(raw: DataFrame, numeric: bool) -> DataFrame:
     fault = F.when(~all_filled(raw), "missing_field").when(F.col("utc_time").isNull(), "bad_datetime")
     if numeric:
         fault = fault.when(F.col("number").isNull(), "bad_number")
-    return with_columns_once(raw, _parsed_fields(raw, numeric)).withColumn("fault", fault)
+    return _parsed(raw, numeric).withColumn("fault", fault)
 
 
-def _parsed_fields(raw: DataFrame, numeric: bool) -> dict[str, Column]:
-    parsed = {"utc_time": parse_utc(F.col("datetime"))}
-    if numeric:
-        parsed["number"] = _as_number(F.col("value"), dict(raw.dtypes)["value"])
-    return parsed
+def _parsed(raw: DataFrame, numeric: bool) -> DataFrame:
+    utc_time = parse_utc(F.col("datetime"))
+    if not numeric:
+        return with_columns_once(raw, {"utc_time": utc_time})
+    number = _as_double(F.col("value"), dict(raw.dtypes)["value"])
+    parsed = with_columns_once(raw, {"utc_time": utc_time, "number": number})
+    return parsed.withColumn("number", finite(F.col("number")))
 
 
-def _as_number(value: Column, kind: str) -> Column:
+def _as_double(value: Column, kind: str) -> Column:
     if kind == "string":
-        return parse_number(value)
-    if kind == "float":
-        return F.when(finite(value).isNotNull(), float_as_text(value).cast("double"))
-    return finite(value.cast("double"))
+        return parse_decimal(value)
+    return (float_as_text(value) if kind == "float" else value).cast("double")
 
 
 def _enforce(rows: DataFrame, is_sound: Column, on_error: str) -> DataFrame:

@@ -1,21 +1,29 @@
-"""Moving UTC times to the wall clock of each row's own time zone."""
+"""Moving UTC times to the wall clock of each row's own time zone, with daylight saving.
 
-from collections.abc import Sequence
+Text that is not a known zone, a bare ``+02:00`` included, means UTC.
+
+``convert_timezone`` resolves the zone's name anew for each row, which costs more than reading and
+parsing the row. So offsets are looked up in a small table, and only rows within days of a clock change,
+or outside the tabulated years, take the slow way. The result is the same. The table has one row of
+9 KB per zone name, whatever the size of the data, and is therefore broadcast.
+"""
+
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.functions.clock import DAY, HOUR, add_seconds
+from skytally.functions.clock import DAY, HOUR, epoch_second, from_epoch_second
 from skytally.operators.columns import with_columns_once
 
 _GMT_OFFSET = r"^GMT([+-])([01]?\d|2[0-3])(?::([0-5]\d))?\z"
 
 # Offsets are tabulated for these years, in periods too short for any zone to change its clocks and
 # change them back.
-_FIRST_DAY = (date(2000, 1, 1) - date(1970, 1, 1)).days
-_PERIOD_DAYS = 6
-_PERIODS = (date(2036, 1, 1) - date(2000, 1, 1)).days // _PERIOD_DAYS
+_FIRST_SECOND = (date(2000, 1, 1) - date(1970, 1, 1)).days * DAY
+_LAST_SECOND = (date(2036, 1, 1) - date(1970, 1, 1)).days * DAY
+_PERIOD = 6 * DAY
 
 
 def zone_names(spark: SparkSession) -> list[str]:
@@ -36,52 +44,74 @@ def is_known_zone(spark: SparkSession, zone: str = "timezone") -> Column:
     return is_named_zone(spark, zone) | F.col(zone).rlike(_GMT_OFFSET)
 
 
-def with_local_time(readings: DataFrame, named_zones: Sequence[str] | None = None) -> DataFrame:
-    """Replace ``timezone`` by ``local_time``: its wall clock at ``utc_time``, with daylight saving.
+def with_local_time(readings: DataFrame) -> DataFrame:
+    """Replace each row's ``timezone`` by its ``local_time``, ``local_day`` and ``local_hour`` at ``utc_time``."""
+    spark = readings.sparkSession
+    table = _offset_table(spark, zone_names(spark)).drop("_zone")
+    if not table.storageLevel.useMemory:
+        # All zones take 6 MB and are the same for every job, so the session keeps them.
+        table.cache()
+    zoned = readings.join(F.broadcast(table), "timezone", "left")
+    return _localize(zoned.withColumn("_stated", F.when(F.isnull("_offsets"), _stated_offset())))
+
 
-    Text that is not a known zone, a bare ``+02:00`` included, means UTC. A caller who knows all the
-    named zones that occur can pass them to save tabulating the others.
+class ZoneIndex:
+    """:func:`with_local_time` for rows that get their zone by a join, with the text work done once per place.
 
-    ``convert_timezone`` resolves the zone's name anew for each row, which costs more than reading and
-    parsing the row. So the offset is looked up in a small table, and only rows within days of a clock
-    change, or outside the tabulated years, take the slow way. The result is the same.
+    ``names`` are all those of :func:`zone_names` that occur among the places.
     """
-    spark = readings.sparkSession
-    table = _all_offsets(spark) if named_zones is None else _offset_table(spark, named_zones)
-    utc, zone, offsets = F.col("utc_time"), F.col("timezone"), F.col("_offsets")
-    period = F.floor((F.unix_date(utc.cast("date")) - _FIRST_DAY) / _PERIOD_DAYS).cast("int")
-    offset = F.when(offsets.isNull(), _stated_offset(zone)).otherwise(F.get(offsets, period))
-    local = F.coalesce(add_seconds(utc, offset), F.convert_timezone(F.lit("UTC"), zone, utc))
-    # The table has at most one row of 9 KB per zone name, whatever the size of the readings.
-    zoned = readings.join(F.broadcast(table), "timezone", "left")
-    return with_columns_once(zoned, {"local_time": local}).drop("timezone", "_offsets")
 
+    def __init__(self, spark: SparkSession, names: Collection[str]):
+        self._names = sorted(names)
+        self._table = _offset_table(spark, self._names).drop("timezone")
+
+    def resolve(self, places: DataFrame) -> DataFrame:
+        """Prepare the places, which have a ``timezone``, for the join."""
+        number = F.array_position(_as_array(self._names), F.col("timezone"))
+        return places.withColumns({"_zone": number, "_stated": F.when(number == 0, _stated_offset())})
 
-def _stated_offset(zone: Column) -> Column:
-    """The seconds ahead of UTC that ``GMT+hh:mm`` states, and 0 for any other text."""
-    sign, hours, minutes = (F.regexp_extract(zone, _GMT_OFFSET, group) for group in (1, 2, 3))
+    def with_local_time(self, joined: DataFrame) -> DataFrame:
+        """Give local times to rows that were joined to the prepared places."""
+        return _localize(joined.join(F.broadcast(self._table), "_zone", "left").drop("_zone"))
+
+
+def _localize(zoned: DataFrame) -> DataFrame:
+    second = F.col("_second")
+    tabulated = F.get("_offsets", F.floor((second - _FIRST_SECOND) / _PERIOD).cast("int"))
+    converted = epoch_second(F.convert_timezone(F.lit("UTC"), "timezone", "utc_time"))
+    shifted = with_columns_once(
+        zoned.withColumn("_second", epoch_second(F.col("utc_time"))),
+        {"_second": F.coalesce(second + F.coalesce("_stated", tabulated), converted)},
+    )
+    return shifted.select(
+        *[name for name in zoned.columns if name not in ("timezone", "_stated", "_offsets")],
+        from_epoch_second(second).alias("local_time"),
+        F.expr(f"date_from_unix_date(int(floor(_second / {DAY}))) AS local_day"),
+        F.expr(f"int(pmod(_second, {DAY}) DIV {HOUR}) AS local_hour"),
+    )
+
+
+def _stated_offset() -> Column:
+    """The seconds ahead of UTC that a ``timezone`` like ``GMT+hh:mm`` states, and 0 for any other text."""
+    sign, hours, minutes = (F.regexp_extract("timezone", _GMT_OFFSET, group) for group in (1, 2, 3))
     seconds = F.lpad(hours, 2, "0").cast("int") * HOUR + F.lpad(minutes, 2, "0").cast("int") * 60
     return F.when(sign == "-", -1).otherwise(1) * seconds
 
 
-def _all_offsets(spark: SparkSession) -> DataFrame:
-    """The table for every zone. It is the same for all jobs, so the session keeps it (6 MB)."""
-    table = _offset_table(spark, zone_names(spark))
-    return table if table.storageLevel.useMemory else table.cache()
+def _as_array(names: Sequence[str]) -> Column:
+    return F.split(F.lit(" ".join(names)), " ")
 
 
 def _offset_table(spark: SparkSession, names: Sequence[str]) -> DataFrame:
-    """Per ``timezone``, its offset in seconds through each period; null where the clocks change."""
-    listed = F.split(F.lit(" ".join(names)), " ")
-    zones = spark.range(len(names)).select(F.get(listed, F.col("id").cast("int")).alias("timezone"))
-    first, step = _FIRST_DAY * DAY, _PERIOD_DAYS * DAY
+    """Per zone: its number from 1, its name, and its offset in each period, null where the clocks change."""
+    numbers = spark.range(1, len(names) + 1).toDF("_zone")
+    zones = numbers.withColumn("timezone", F.element_at(_as_array(names), F.col("_zone").cast("int")))
     at_edges = zones.selectExpr(
-        "timezone",
+        "*",
         f"""transform(
-                sequence({first}L, {first + _PERIODS * step}L, {step}L),
-                edge -> int(unix_seconds(from_utc_timestamp(timestamp_seconds(edge), timezone)) - edge)
-            ) AS edges""",
-    )
-    return at_edges.selectExpr(
-        "timezone", "transform(edges, (offset, i) -> if(offset = get(edges, i + 1), offset, NULL)) AS _offsets"
+            sequence({_FIRST_SECOND}L, {_LAST_SECOND}L, {_PERIOD}L),
+            edge -> int(unix_seconds(from_utc_timestamp(timestamp_seconds(edge), timezone)) - edge)
+        ) AS edges""",
     )
+    steady = "transform(edges, (offset, i) -> if(offset = get(edges, i + 1), offset, NULL))"
+    return at_edges.selectExpr("_zone", "timezone", f"{steady} AS _offsets")

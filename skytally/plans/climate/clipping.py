@@ -22,7 +22,7 @@ def clipped_monthly_stats(samples: DataFrame, sigmas: float = 3, max_passes: int
     values, so each pass needs only that range and revisits only the groups that still change.
     ``rounds`` counts the passes that removed something.
     """
-    dated = samples.select(*year_and_month("local_time"), "country", "value")
+    dated = samples.select(*year_and_month("local_day"), "country", "value")
     counts = store(value_counts(dated, COUNTRY_MONTH), "value-counts").selectExpr(
         *COUNTRY_MONTH, "copies AS samples", "value AS mean", "0D AS stdev", "value AS min", "value AS max"
     )

@@ -28,13 +28,13 @@ def stats_rollup(samples: DataFrame) -> DataFrame:
 
 def monthly_percentiles(samples: DataFrame, percents: tuple[int, ...] = (5, 25, 50, 75, 95)) -> DataFrame:
     """Exact percentiles per country and local month, in the columns ``p05``, ``p25`` and so on."""
-    dated = samples.select("country", *year_and_month("local_time"), "value")
+    dated = samples.select("country", *year_and_month("local_day"), "value")
     return exact_percentiles(dated, _COUNTRY_MONTH, {f"p{percent:02d}": percent for percent in percents})
 
 
 def daily_cycle(samples: DataFrame) -> DataFrame:
     """The statistics of each local hour per country and season, with its ``position`` from the warmest."""
-    keys = ["country", season(F.month("local_time")).alias("season"), F.hour("local_time").alias("hour")]
+    keys = ["country", season(F.month("local_day")).alias("season"), F.col("local_hour").alias("hour")]
     hours = group_stats(samples, keys).where("season > 0").drop("min", "max")
     warmest_first = Window.partitionBy("country", "season").orderBy(F.desc("mean"), "hour")
     return hours.withColumn("position", F.row_number().over(warmest_first))
@@ -42,7 +42,7 @@ def daily_cycle(samples: DataFrame) -> DataFrame:
 
 def change_on_matched_cities(samples: DataFrame) -> DataFrame:
     """Each country-month against the same month a year before, over the cities that reported in both."""
-    cells = group_mean(samples, ["country", "city", *year_and_month("local_time")])
+    cells = group_mean(samples, ["country", "city", *year_and_month("local_day")])
     year_before = Window.partitionBy("country", "city", "month").orderBy("year").rangeBetween(-1, -1)
     return (
         cells.withColumn("previous", F.max("mean").over(year_before))
@@ -55,7 +55,7 @@ def change_on_matched_cities(samples: DataFrame) -> DataFrame:
 
 def daily_summaries(samples: DataFrame) -> DataFrame:
     """The number of ``samples`` and the ``mean`` of each country, city and local day."""
-    return group_mean(samples, ["country", "city", F.to_date("local_time").alias("day")]).drop("total")
+    return group_mean(samples, ["country", "city", F.col("local_day").alias("day")]).drop("total")
 
 
 def yearly_means(summaries: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import year_and_month
-from skytally.functions.weather import FREEZING_POINT, is_plausible
+from skytally.functions.weather import FREEZING_POINT
 from skytally.operators.sequences import day_runs
 from skytally.plans.inputs import WeatherData
 
@@ -20,7 +20,7 @@ _COMFORT_KELVIN = 291.15
 
 
 def _by_day(samples: DataFrame) -> GroupedData:
-    return samples.groupBy(*_PLACE, F.to_date("local_time").alias("day"))
+    return samples.groupBy(*_PLACE, F.col("local_day").alias("day"))
 
 
 def daily_ranges(samples: DataFrame) -> DataFrame:
@@ -90,30 +90,26 @@ def monthly_degree_days(samples: DataFrame, base: float = _COMFORT_KELVIN) -> Da
     )
 
 
-def _temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return WeatherData.from_tables(spark, data_dir).samples("temperature")
-
-
 def daily_temperature_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each city's daily low and high temperature, their distance, and when they occurred."""
-    return daily_ranges(_temperatures(spark, data_dir))
+    return daily_ranges(WeatherData.from_tables(spark, data_dir).samples("temperature"))
 
 
 def daily_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each city's daily mean temperature lay from its normal for that time of year."""
-    return anomalies(_temperatures(spark, data_dir))
+    return anomalies(WeatherData.from_tables(spark, data_dir).samples("temperature"))
 
 
 def heat_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find runs of at least three days on which a city was unusually hot by its own standard."""
-    return find_heat_waves(_temperatures(spark, data_dir))
+    return find_heat_waves(WeatherData.from_tables(spark, data_dir).samples("temperature"))
 
 
 def record_highs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the days on which a city broke its record for that calendar month, by plausible readings."""
-    return find_record_highs(_temperatures(spark, data_dir).where(is_plausible("temperature")))
+    return find_record_highs(WeatherData.from_tables(spark, data_dir).plausible_samples("temperature"))
 
 
 def degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum each city's monthly heating and cooling degree days and frost days, by plausible readings."""
-    return monthly_degree_days(_temperatures(spark, data_dir).where(is_plausible("temperature")))
+    return monthly_degree_days(WeatherData.from_tables(spark, data_dir).plausible_samples("temperature"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import DAY, HOUR, epoch_second, from_epoch_second, hour_start
-from skytally.functions.weather import dew_point, is_plausible
+from skytally.functions.weather import dew_point
 from skytally.operators.sequences import asof_join, trailing_stats
 from skytally.plans.hourly import CITY_HOUR, hourly_means, with_hour
 from skytally.plans.inputs import WeatherData
@@ -80,14 +80,12 @@ def trailing_day_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def dew_point_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the dew point of every plausible temperature, from its city's most recent plausible humidity."""
     data = WeatherData.from_tables(spark, data_dir)
-    temperatures, humidities = (data.readings(name).where(is_plausible(name)) for name in ("temperature", "humidity"))
-    return dew_points(temperatures, humidities.where("value > 0"))
+    return dew_points(data.plausible_readings("temperature"), data.plausible_readings("humidity").where("value > 0"))
 
 
 def pressure_falls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warn of storms: hours in which pressure stood 4 hectopascal or more below that of three hours before."""
-    pressures = WeatherData.from_tables(spark, data_dir).readings("pressure")
-    return find_pressure_falls(pressures.where(is_plausible("pressure")))
+    return find_pressure_falls(WeatherData.from_tables(spark, data_dir).plausible_readings("pressure"))
 
 
 def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

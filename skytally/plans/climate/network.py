@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import month_number, split_month_number
-from skytally.functions.weather import is_plausible
 from skytally.operators.skew import lookup_join, measure_bytes
 from skytally.operators.statistics import group_mean
 from skytally.plans.inputs import WeatherData
@@ -53,5 +52,4 @@ def _refit_levels(cities: DataFrame, levels: DataFrame, levels_bytes: int) -> Da
 
 def network_adjusted_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each country's monthly mean of plausible temperatures, as if the same cities had always reported."""
-    samples = WeatherData.from_tables(spark, data_dir).samples("temperature")
-    return adjust_for_network(samples.where(is_plausible("temperature")))
+    return adjust_for_network(WeatherData.from_tables(spark, data_dir).plausible_samples("temperature"))

@@ -28,7 +28,7 @@ def rank_readings(readings: DataFrame) -> DataFrame:
 def highest_samples(samples: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` largest samples of each country and local month, with their place and time."""
     keys = ["country", "year", "month"]
-    dated = samples.select("*", *year_and_month("local_time"))
+    dated = samples.select("*", *year_and_month("local_day"))
     top = top_k_per_group(dated, keys, [F.desc("value"), F.asc("city"), F.asc("local_time")], k)
     return top.select(*keys, "position", "city", "local_time", "value")
 

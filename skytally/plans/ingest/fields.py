@@ -4,13 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import calendar_fields
-from skytally.functions.parsing import (
-    DATETIME_SHAPE,
-    parse_number,
-    parse_utc,
-    parse_utc_with_pattern,
-    stamp_with_offset,
-)
+from skytally.functions.parsing import parse_number, parse_utc, parse_utc_with_pattern, stamp_with_offset
 from skytally.functions.weather import season
 from skytally.plans.inputs import WeatherData
 
@@ -25,7 +19,7 @@ def restamp(raw: DataFrame, offset: str, pattern: str = ISO_WITH_OFFSET) -> Data
     """
     written = F.col("datetime")
     stamped = stamp_with_offset(written, offset)
-    utc_time = F.when(written.rlike(DATETIME_SHAPE), parse_utc_with_pattern(stamped, pattern))
+    utc_time = F.when(parse_utc(written).isNotNull(), parse_utc_with_pattern(stamped, pattern))
     return raw.withColumns({"stamped": stamped, "utc_time": utc_time})
 
 
@@ -57,9 +51,11 @@ def localize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The local year, month, day and hour under which every temperature sample is counted."""
-    return localize_timestamps(spark, data_dir).select("city", "utc_time", *calendar_fields("local_time"))
+    samples = WeatherData.from_tables(spark, data_dir).samples("temperature")
+    return samples.select("city", "utc_time", *calendar_fields("local_day", F.col("local_hour")))
 
 
 def season_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """The season under which every temperature sample is counted, 0 for none."""
-    return localize_timestamps(spark, data_dir).withColumn("season", season(F.month("local_time")))
+    samples = WeatherData.from_tables(spark, data_dir).samples("temperature")
+    return samples.select("city", "utc_time", "local_time", season(F.month("local_day")).alias("season"))

@@ -1,7 +1,8 @@
 """From raw datasets to the typed rows that all jobs start from.
 
 A *reading* is a raw row that passed its checks. A *sample* is a reading placed in a country and in
-local time, either by the city table or, in the pre-joined layout, by its own fields.
+local time (``local_time``, ``local_day`` and ``local_hour``), either by the city table or, in the
+pre-joined layout, by its own fields.
 """
 
 from collections.abc import Callable, Iterable
@@ -10,9 +11,10 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.functions.weather import is_plausible
 from skytally.operators.cleaning import clean_readings, complete_rows
 from skytally.operators.columns import stack_labelled
-from skytally.operators.local_time import is_named_zone, with_local_time
+from skytally.operators.local_time import ZoneIndex, is_named_zone, with_local_time
 from skytally.operators.skew import lookup_join, size_in_memory
 from skytally.session import run_side_by_side
 from skytally.sources.datasets import read_dataset, write_dataset
@@ -27,11 +29,11 @@ class CityTable:
         self.entries = complete_rows(raw, on_error)
         named_zones = F.collect_set(F.when(is_named_zone(raw.sparkSession), F.col("timezone")))
         self._bytes, zones = self.entries.agg(size_in_memory(self.entries), named_zones).first()
-        self._zones = sorted(zones)
+        self._zones = ZoneIndex(raw.sparkSession, zones)
 
     def place(self, readings: DataFrame) -> DataFrame:
-        """Add ``country`` and ``local_time``. Unlisted cities vanish; a city listed twice counts twice."""
-        return with_local_time(self._join(readings, self.entries), self._zones)
+        """Add the country and local time. Unlisted cities vanish; a city listed twice counts twice."""
+        return self._zones.with_local_time(self._join(readings, self._zones.resolve(self.entries)))
 
     def with_country(self, rows: DataFrame, once_per_country: bool = False) -> DataFrame:
         """Pair each row with the ``country`` of every entry of its city, or of every distinct one."""
@@ -82,8 +84,16 @@ class WeatherData:
         """A dataset's sound rows: ``city``, ``utc_time``, ``value`` and any place fields it carries."""
         return clean_readings(self.raw(name), LAYOUTS[name].numeric, self._on_error)
 
+    def plausible_readings(self, measure: str) -> DataFrame:
+        """A measure's readings without the values that no working sensor reports, such as error codes."""
+        return self.readings(measure).where(is_plausible(measure))
+
+    def plausible_samples(self, measure: str) -> DataFrame:
+        """:meth:`plausible_readings` with country and local time."""
+        return self.cities.place(self.plausible_readings(measure))
+
     def samples(self, name: str) -> DataFrame:
-        """A dataset's readings with ``local_time`` and, where one is known, ``country``."""
+        """A dataset's readings with their local time and, where one is known, ``country``."""
         readings = self.readings(name)
         return with_local_time(readings) if "timezone" in LAYOUTS[name].fields else self.cities.place(readings)
 

@@ -3,15 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.functions.weather import is_plausible, year_angle
+from skytally.functions.weather import year_angle
 from skytally.plans.inputs import WeatherData
 
 
-def plausible_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's temperature readings without error codes and wrong units."""
-    return WeatherData.from_tables(spark, data_dir).readings("temperature").where(is_plausible("temperature"))
-
-
 def daily_means(readings: DataFrame) -> DataFrame:
     """The ``mean`` of each ``city`` and UTC ``day``."""
     return readings.groupBy("city", F.to_date("utc_time").alias("day")).agg(F.avg("value").alias("mean"))
@@ -52,4 +47,5 @@ def fit_yearly_waves(days: DataFrame) -> DataFrame:
 
 def seasonal_cycle_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one yearly wave per city: a measure of seasonal swing that uneven reporting distorts less."""
-    return fit_yearly_waves(daily_means(plausible_temperatures(spark, data_dir)))
+    readings = WeatherData.from_tables(spark, data_dir).plausible_readings("temperature")
+    return fit_yearly_waves(daily_means(readings))

@@ -16,7 +16,7 @@ from skytally.functions.weather import year_angle
 from skytally.operators.cleaning import complete_rows
 from skytally.operators.skew import lookup_join
 from skytally.plans.inputs import WeatherData
-from skytally.plans.models.cycles import daily_means, fit_yearly_waves, plausible_temperatures
+from skytally.plans.models.cycles import daily_means, fit_yearly_waves
 from skytally.sources.layouts import CITIES
 from skytally.workspace import checkpoint, store
 
@@ -130,10 +130,12 @@ def adjust_for_moves(readings: DataFrame, moves: DataFrame) -> DataFrame:
 
 def sensor_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the dates on which a city's thermometer was probably moved, and by how much it has read off since."""
-    entries = complete_rows(WeatherData.from_tables(spark, data_dir).raw(CITIES))
-    return find_moves(compare_with_peers(daily_means(plausible_temperatures(spark, data_dir)), entries))
+    data = WeatherData.from_tables(spark, data_dir)
+    days = daily_means(data.plausible_readings("temperature"))
+    return find_moves(compare_with_peers(days, complete_rows(data.raw(CITIES))))
 
 
 def homogenize_city_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every plausible temperature as if its city's sensor had always stood where it stands now."""
-    return adjust_for_moves(plausible_temperatures(spark, data_dir), sensor_moves(spark, data_dir))
+    readings = WeatherData.from_tables(spark, data_dir).plausible_readings("temperature")
+    return adjust_for_moves(readings, sensor_moves(spark, data_dir))

@@ -18,7 +18,7 @@ from skytally.functions.clock import hour_start
 from skytally.functions.weather import CLEAR_SKY, PLAUSIBLE_RANGES, is_plausible, year_angle
 from skytally.plans.hourly import CITY_HOUR, hourly_conditions, hourly_means
 from skytally.plans.inputs import WeatherData
-from skytally.plans.models.cycles import daily_means, plausible_temperatures
+from skytally.plans.models.cycles import daily_means
 from skytally.sources.layouts import DESCRIPTIONS
 from skytally.workspace import output_folder, store
 
@@ -145,7 +145,7 @@ def _with_vector(examples: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def next_day_temperature_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn to forecast each city's mean temperature for the next day, and test it on the days from 2017."""
-    days = daily_means(plausible_temperatures(spark, data_dir))
+    days = daily_means(WeatherData.from_tables(spark, data_dir).plausible_readings("temperature"))
     return forecast_next_day(days, output_folder(spark, output_dir, "models") + "next_day_temperature")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skytally.operators.clustering import Clustering, refine_clusters
 from skytally.operators.neighbours import nearest_neighbours
 from skytally.operators.ranking import rank_within_group
-from skytally.plans.models.cycles import plausible_temperatures
+from skytally.plans.inputs import WeatherData
 from skytally.sources.json_lines import write_json_lines
 from skytally.workspace import checkpoint, output_folder
 
@@ -36,11 +36,13 @@ def climate_types(profiles: DataFrame, k: int = 6) -> Clustering:
 
 def similar_climate_cities(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Find for each city the five others, anywhere, with the most similar yearly temperature cycle."""
-    return nearest_neighbours(monthly_profiles(plausible_temperatures(spark, data_dir)), "city", k)
+    readings = WeatherData.from_tables(spark, data_dir).plausible_readings("temperature")
+    return nearest_neighbours(monthly_profiles(readings), "city", k)
 
 
 def climate_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group the cities into six climate types, and publish each type's profile as ``climate_centres``."""
-    types = climate_types(monthly_profiles(plausible_temperatures(spark, data_dir)))
+    readings = WeatherData.from_tables(spark, data_dir).plausible_readings("temperature")
+    types = climate_types(monthly_profiles(readings))
     write_json_lines(types.centres, output_folder(spark, output_dir, "models") + "climate_centres")
     return types.members.select("city", "cluster", "distance", "annual_mean")

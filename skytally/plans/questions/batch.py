@@ -121,7 +121,7 @@ def _recipe(source: str, config: BatchConfig) -> tuple[Step, dict[str, Step]]:
 
 def _city_months(temperatures: DataFrame, rule: SwingRule) -> DataFrame:
     """A summary fine enough for both temperature questions, so the samples need no second scan or cache."""
-    keys = ["country", "city", *year_and_month("local_time"), rule.in_hours().alias("midday")]
+    keys = ["country", "city", *year_and_month("local_day"), rule.in_hours().alias("midday")]
     return checkpoint(group_stats(temperatures, keys))
 
 

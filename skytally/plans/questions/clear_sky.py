@@ -34,12 +34,12 @@ CLEAR_SPRING = ClearRule()
 
 def clear_samples(descriptions: DataFrame, rule: ClearRule = CLEAR_SPRING) -> DataFrame:
     """The samples that report the rule's condition in one of its months."""
-    return descriptions.where((F.col("value") == rule.condition) & F.month("local_time").isin(*rule.months))
+    return descriptions.where((F.col("value") == rule.condition) & F.month("local_day").isin(*rule.months))
 
 
 def daily_clear_samples(descriptions: DataFrame, rule: ClearRule = CLEAR_SPRING, at_least: int = 1) -> DataFrame:
     """The number of ``clear_samples`` per ``city`` and local ``day`` that has at least so many."""
-    keys = ["city", F.to_date("local_time").alias("day")]
+    keys = ["city", F.col("local_day").alias("day")]
     return count_per_group(clear_samples(descriptions, rule), keys, "clear_samples", at_least)
 
 

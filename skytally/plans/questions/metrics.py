@@ -23,7 +23,7 @@ def metrics_dataset(measure: str) -> str:
 
 def monthly_stats(samples: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     """The statistics per local ``year``, ``month`` and ``country``, over its cities' pooled samples."""
-    return group_stats(samples, [*also_by, *year_and_month("local_time"), "country"])
+    return group_stats(samples, [*also_by, *year_and_month("local_day"), "country"])
 
 
 def metrics_records(stats: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ class SwingRule:
 
     def in_hours(self) -> Column:
         """Whether a sample's local time lies in the rule's hours."""
-        return F.hour("local_time").between(*self.hours)
+        return F.col("local_hour").between(*self.hours)
 
 
 MIDDAY_SWING = SwingRule()
@@ -49,7 +49,7 @@ def largest_swing_first() -> list[Column]:
 def midday_samples(samples: DataFrame, rule: SwingRule = MIDDAY_SWING) -> DataFrame:
     """The samples within the rule's hours and seasons, with their local ``year`` and ``season``."""
     dated = samples.where(rule.in_hours()).withColumns(
-        {"year": F.year("local_time"), "season": season(F.month("local_time"), rule.seasons)}
+        {"year": F.year("local_day"), "season": season(F.month("local_day"), rule.seasons)}
     )
     return dated.where("season > 0")
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import year_and_month
-from skytally.functions.weather import is_plausible
 from skytally.operators.quantiles import value_counts
 from skytally.operators.sampling import draw_without_replacement
 from skytally.plans.inputs import WeatherData
@@ -15,7 +14,7 @@ _COUNTRY_MONTH = ["country", "year", "month"]
 
 def preview_means(samples: DataFrame, size: int = 500, seed: int = 0) -> DataFrame:
     """Per country and local month: its ``samples``, how many were ``drawn``, and the ``mean`` of those."""
-    dated = samples.select("country", *year_and_month("local_time"), "value")
+    dated = samples.select("country", *year_and_month("local_day"), "value")
     counts = store(value_counts(dated, _COUNTRY_MONTH), "value-counts")
     totals = counts.groupBy(*_COUNTRY_MONTH).agg(F.sum("copies").alias("samples"))
     drawn = draw_without_replacement(counts, _COUNTRY_MONTH, size, seed).groupBy(*_COUNTRY_MONTH)
@@ -24,5 +23,4 @@ def preview_means(samples: DataFrame, size: int = 500, seed: int = 0) -> DataFra
 
 def sampled_country_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview each country's monthly mean of plausible temperatures from at most 500 random samples."""
-    samples = WeatherData.from_tables(spark, data_dir).samples("temperature")
-    return preview_means(samples.where(is_plausible("temperature")))
+    return preview_means(WeatherData.from_tables(spark, data_dir).plausible_samples("temperature"))

@@ -25,7 +25,7 @@ _DISTINCT_SKETCH_BITS = 14
 
 def quantile_sketches(samples: DataFrame) -> DataFrame:
     """A quantile ``sketch`` of the values per measure, country and local month."""
-    months = samples.groupBy("measure", "country", *year_and_month("local_time"))
+    months = samples.groupBy("measure", "country", *year_and_month("local_day"))
     return months.agg(F.kll_sketch_agg_double("value", _QUANTILE_SKETCH_SIZE).alias("sketch"))
 
 
@@ -44,7 +44,7 @@ def city_hour_sketches(samples: DataFrame) -> DataFrame:
     """The number of ``samples`` and a ``sketch`` of their distinct cities and UTC hours, per country-month."""
     city_hour = F.xxhash64("city", epoch_hour(F.col("utc_time")))
     sketch = F.hll_sketch_agg("city_hour", _DISTINCT_SKETCH_BITS)
-    months = samples.withColumn("city_hour", city_hour).groupBy("country", *year_and_month("local_time"))
+    months = samples.withColumn("city_hour", city_hour).groupBy("country", *year_and_month("local_day"))
     return months.agg(F.count("*").alias("samples"), sketch.alias("sketch"))
 
 

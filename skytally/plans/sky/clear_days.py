@@ -19,7 +19,7 @@ _ALL_YEAR = tuple(range(1, 13))
 
 def _observed_days(descriptions: DataFrame, rule: ClearRule) -> DataFrame:
     """Every ``city`` and local ``day`` with any sample, and its number of ``clear_samples``."""
-    days = descriptions.groupBy("city", F.to_date("local_time").alias("day"))
+    days = descriptions.groupBy("city", F.col("local_day").alias("day"))
     return days.agg(F.count_if(F.col("value") == rule.condition).alias("clear_samples"))
 
 
@@ -41,7 +41,7 @@ def sweep_thresholds(
     rule: ClearRule = CLEAR_SPRING,
 ) -> DataFrame:
     """How many ``cities`` have a clear season in each year, for every pair of thresholds, in one scan."""
-    days = _observed_days(descriptions.where(F.month("local_time").isin(*rule.months)), rule)
+    days = _observed_days(descriptions.where(F.month("local_day").isin(*rule.months)), rule)
     is_clear = F.col("clear_samples") >= F.col("min_samples")
     per_month = [F.count_if(is_clear & (F.month("day") == month)) for month in rule.months]
     seasons = (
@@ -64,8 +64,8 @@ def clear_seasons_by_hours(descriptions: DataFrame, rule: ClearRule = CLEAR_SPRI
     hour = F.expr("shiftleft(1, hour(local_time))")
     is_clear = (F.col("value") == rule.condition) | (fold_phrase(F.col("value")) == rule.condition)
     masks = (
-        descriptions.where(F.month("local_time").isin(*rule.months))
-        .groupBy("country", "city", F.to_date("local_time").alias("day"))
+        descriptions.where(F.month("local_day").isin(*rule.months))
+        .groupBy("country", "city", F.col("local_day").alias("day"))
         .agg(F.bit_or(hour).alias("observed"), F.bit_or(F.when(is_clear, 0).otherwise(hour)).alias("clouded"))
     )
     days = masks.where(F.expr("bit_count(observed - clouded)") >= rule.min_samples)

@@ -27,7 +27,7 @@ def top_conditions(descriptions: DataFrame, k: int = 3) -> DataFrame:
     """The most frequent descriptions of each country and local month, ignoring case and outer spaces."""
     keys = ["country", "year", "month"]
     counts = descriptions.groupBy(
-        "country", *year_and_month("local_time"), fold_phrase(F.col("value")).alias("description")
+        "country", *year_and_month("local_day"), fold_phrase(F.col("value")).alias("description")
     ).agg(F.count("*").alias("samples"))
     shares = _with_share(counts, keys, "samples", "share")
     top = top_k_per_group(shares, keys, [F.desc("samples"), F.asc("description")], k)

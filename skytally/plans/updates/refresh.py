@@ -40,7 +40,7 @@ class CorrectedMetrics:
     def refresh(self, earlier: DataFrame, new: DataFrame) -> None:
         """Recompute the country-months that the ``new`` updates touch, and rewrite only their months."""
         placed = self._data.cities.place(new)
-        touched = checkpoint(placed.select(*year_and_month("local_time"), "country").distinct())
+        touched = checkpoint(placed.select(*year_and_month("local_day"), "country").distinct())
         months = touched.select(*_MONTH).distinct()
         numbers = [row.year * 12 + row.month - 1 for row in months.collect()]
         if not numbers:

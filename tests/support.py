@@ -1,6 +1,9 @@
 """Helpers for building small archives and comparing results."""
 
+import importlib
+import inspect
 import math
+import pkgutil
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -10,12 +13,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.session import BROADCAST_BYTES, MAX_GROUP_ROWS
+import skytally
+from skytally.session import MAX_GROUP_ROWS
 from skytally.sources.layouts import LAYOUTS
 from skytally.sql_definitions import sql_for
 
 # Limits so low that small tables take the paths meant for very large ones.
-AS_IF_HUGE = {BROADCAST_BYTES: "-1", MAX_GROUP_ROWS: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AS_IF_HUGE = {
+    MAX_GROUP_ROWS: "4",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -26,18 +34,38 @@ _ARROW_TYPES = {
 }
 
 
+def all_jobs() -> list[Callable]:
+    """Every public function of the library that needs just a session and an archive."""
+    modules = [importlib.import_module(found.name) for found in pkgutil.walk_packages(skytally.__path__, "skytally.")]
+    functions = [
+        function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    ]
+    return [function for function in functions if _required_parameters(function) == ["spark", "data_dir"]]
+
+
+def _required_parameters(function: Callable) -> list[str]:
+    parameters = inspect.signature(function).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+
+
 def write_archive(folder: Path, **tables: Sequence[tuple]) -> str:
     """An archive with the given rows. All other datasets are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
-    for name, layout in LAYOUTS.items():
-        fields = [field.split() for field in layout.schema.split(",")]
-        schema = pa.schema([(field, _ARROW_TYPES[kind]) for field, kind in fields])
-        records = [dict(zip(schema.names, row)) for row in tables.pop(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
-    assert not tables, f"Unknown datasets: {list(tables)}"
+    for name in {*LAYOUTS, *tables}:
+        write_raw_file(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
 
+def write_raw_file(path: Path, dataset: str, rows: Sequence[tuple]) -> None:
+    """One Parquet file in a dataset's layout."""
+    fields = [field.split() for field in LAYOUTS[dataset].schema.split(",")]
+    schema = pa.schema([(field, _ARROW_TYPES[kind]) for field, kind in fields])
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
