@@ -57,19 +57,19 @@ def append_job(streams: dict[str, DataFrame], folder: str) -> StreamJob:
     return StreamJob(spark, writers, lambda: spark.read.schema(stream.schema).parquet(folder + name))
 
 
-def change_job(
-    aggregate: DataFrame, folder: str, on_change: Callable[[DataFrame, int], None], result: Callable[[], DataFrame]
+def batchwise_job(
+    stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], object], result: Callable[[], DataFrame]
 ) -> StreamJob:
-    """Hand each batch's changed rows of an aggregate, and the batch's number, to ``on_change``.
+    """Call ``handle`` with each batch's number and its new rows or, for an aggregate, its changed ones.
 
-    After a failure a batch is handed over again under the same number, so ``on_change`` should write
-    to a :class:`~skytally.sources.tables.BatchTable`.
+    After a failure a batch is handed over again under the same number, so ``handle`` should write to a
+    :class:`~skytally.sources.tables.BatchTable`.
     """
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(on_change)
-    return StreamJob(aggregate.sparkSession, [writer.option("checkpointLocation", f"{folder}checkpoints")], result)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+    return StreamJob(stream.sparkSession, [writer.option("checkpointLocation", f"{folder}checkpoints")], result)
 
 
 def upsert_job(aggregate: DataFrame, keys: Sequence[str], folder: str, name: str) -> StreamJob:
     """Keep the table ``{folder}{name}`` equal to a streaming aggregate."""
     table = BatchTable(aggregate.sparkSession, folder + name, aggregate.schema)
-    return change_job(aggregate, folder, lambda changes, batch: table.upsert(batch, changes, keys), table.latest)
+    return batchwise_job(aggregate, folder, lambda changes, batch: table.upsert(batch, changes, keys), table.latest)

@@ -12,7 +12,7 @@ from skytally.plans.inputs import WeatherData
 from skytally.sources.layouts import LAYOUTS, PREJOINED, READING_DATASETS
 from skytally.sources.tables import BatchTable
 from skytally.streaming.inbox import backfill
-from skytally.streaming.jobs import StreamJob, change_job, upsert_job
+from skytally.streaming.jobs import StreamJob, batchwise_job, upsert_job
 
 _EPISODES = "city string, first_time timestamp_ntz, last_time timestamp_ntz, readings bigint, low double"
 
@@ -59,7 +59,7 @@ def frost_episodes_job(data: WeatherData, folder: str, gap_seconds: int = 6 * HO
         stored_slots.upsert(batch, changed_slots, ["city", "slot"])
         episodes.write(batch, _chain_slots(stored_slots.latest(), gap_seconds))
 
-    return change_job(slots, folder, chain, episodes.latest)
+    return batchwise_job(slots, folder, chain, episodes.latest)
 
 
 def _chain_slots(slots: DataFrame, gap_seconds: int) -> DataFrame:

@@ -16,7 +16,7 @@ from skytally.plans.questions.swing import (
 from skytally.sources.layouts import DESCRIPTIONS, MEASURES
 from skytally.sources.tables import BatchTable
 from skytally.streaming.inbox import backfill
-from skytally.streaming.jobs import StreamJob, change_job, upsert_job
+from skytally.streaming.jobs import StreamJob, batchwise_job, upsert_job
 
 _RANKING = "country string, city string, new_position int, new_value double, old_position int, old_value double"
 
@@ -37,7 +37,7 @@ def clear_cities_job(data: WeatherData, folder: str, rule: ClearRule = CLEAR_SPR
         qualified = clear_seasons(candidates.distinct(), rule)
         announced.write(batch, qualified.join(announced.all_rows(before=batch), ["year", "city"], "left_anti"))
 
-    return change_job(days, folder, announce, announced.all_rows)
+    return batchwise_job(days, folder, announce, announced.all_rows)
 
 
 def country_metrics_job(data: WeatherData, folder: str) -> StreamJob:
@@ -56,7 +56,7 @@ def swing_ranking_job(data: WeatherData, folder: str, rule: SwingRule = MIDDAY_S
         stored_means.upsert(batch, changed_means, CITY_SEASON)
         ranking.write(batch, compare_ranks(stored_means.latest(), rule))
 
-    return change_job(means, folder, rank, ranking.latest)
+    return batchwise_job(means, folder, rank, ranking.latest)
 
 
 def stream_clear_cities(spark: SparkSession, data_dir: str) -> DataFrame:

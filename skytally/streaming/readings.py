@@ -3,10 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.operators.columns import stack_labelled
+from skytally.operators.skew import size_in_memory
 from skytally.plans.inputs import WeatherData
 from skytally.plans.quality.validation import ACCEPTED, with_status
+from skytally.session import broadcast_limit
+from skytally.sources.tables import BatchTable
 from skytally.streaming.inbox import backfill
-from skytally.streaming.jobs import StreamJob, append_job
+from skytally.streaming.jobs import StreamJob, append_job, batchwise_job
+
+_INSTANT = ["city", "utc_time"]
 
 
 def ingest_job(data: WeatherData, folder: str, measure: str = "temperature") -> StreamJob:
@@ -17,14 +23,53 @@ def ingest_job(data: WeatherData, folder: str, measure: str = "temperature") ->
 
 
 def deduplication_job(data: WeatherData, folder: str, measure: str = "temperature") -> StreamJob:
-    """Append each distinct reading to ``readings`` when it is first seen."""
-    return append_job({"readings": data.readings(measure).dropDuplicates()}, folder)
+    """Append each distinct reading to ``readings`` when it is first seen.
+
+    A state store would have to keep every reading a second time, for good, and be asked about each
+    row singly. The stored readings serve as that memory instead.
+    """
+    readings = data.readings(measure)
+    seen = BatchTable(readings.sparkSession, folder + "readings", readings.schema)
+    return batchwise_job(readings, folder, lambda arrived, batch: _add_unseen(seen, arrived, batch), seen.all_rows)
 
 
 def pairing_job(data: WeatherData, folder: str, measures: tuple[str, str] = ("temperature", "humidity")) -> StreamJob:
-    """Append each distinct pair of values of one city and instant to ``pairs`` once both have arrived."""
-    left, right = (data.readings(name).dropDuplicates().withColumnRenamed("value", name) for name in measures)
-    return append_job({"pairs": left.join(right, ["city", "utc_time"])}, folder)
+    """Append each distinct pair of values of one city and instant to ``pairs`` once both have arrived.
+
+    Both feeds are deduplicated into one table. A pair is due in the batch that brings its later half.
+    """
+    readings = stack_labelled("measure", {name: data.readings(name) for name in measures})
+    seen = BatchTable(readings.sparkSession, folder + "readings", readings.schema)
+    values = ", ".join(f"{name} double" for name in measures)
+    pairs = BatchTable(readings.sparkSession, folder + "pairs", f"city string, utc_time timestamp_ntz, {values}")
+
+    def pair(arrived: DataFrame, batch: int) -> None:
+        earlier = _add_unseen(seen, arrived, batch)
+        known = stack_labelled("age", {"old": earlier, "new": seen.latest()})
+        left, right = (
+            known.where(F.col("measure") == name).selectExpr(*_INSTANT, f"value AS {name}", f"age AS age_{side}")
+            for side, name in enumerate(measures)
+        )
+        due = left.join(right.hint("merge"), _INSTANT).where("'new' IN (age_0, age_1)")
+        pairs.write(batch, due.select(*_INSTANT, *measures))
+
+    return batchwise_job(readings, folder, pair, pairs.all_rows)
+
+
+def _add_unseen(seen: BatchTable, arrived: DataFrame, batch: int) -> DataFrame:
+    """Store the arrived rows that no earlier batch had. Gives the earlier rows that may share their instants.
+
+    Files outside the batch's span of time are skipped by their statistics. A batch that is small enough
+    to broadcast also filters the rest in the scan, so that the history is not shuffled.
+    """
+    span = [extreme("utc_time").cast("string") for extreme in (F.min, F.max)]
+    *ends, size = arrived.agg(*span, size_in_memory(arrived)).first()
+    in_span = F.col("utc_time").between(*[F.lit(end).cast("timestamp_ntz") for end in ends])
+    earlier = seen.all_rows(before=batch).where(in_span)
+    if size <= broadcast_limit(arrived.sparkSession):
+        earlier = earlier.join(F.broadcast(arrived), _INSTANT, "left_semi")
+    seen.write(batch, arrived.distinct().join(earlier.hint("merge"), arrived.columns, "left_anti"))
+    return earlier
 
 
 def stream_ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
