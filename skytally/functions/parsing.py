@@ -10,9 +10,6 @@ from skytally.functions.clock import from_epoch_second
 
 _DECIMAL = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
-# Nine significant digits tell any two 32-bit floats apart.
-_FLOAT_DIGITS = 9
-
 
 def is_filled(text: Column) -> Column:
     """Whether a text field is neither null nor of length zero."""
@@ -80,9 +77,9 @@ def parse_number(text: Column) -> Column:
 def float_as_text(number: Column) -> Column:
     """The shortest decimal text of a 32-bit float: ``280.1``, where widening would give 280.100006.
 
-    Before Java 19 the JVM prints spare digits for some very large and very small floats, so those
-    are tried at one precision after another.
+    Before Java 19 the JVM prints spare digits for some very large and very small floats. Those are
+    tried with six significant digits, which hold any shorter text exactly, and up to nine, which suffice.
     """
-    attempts = [F.format_string(f"%.{places}e", number) for places in range(_FLOAT_DIGITS)]
-    shortest = F.coalesce(*[F.when(text.try_cast("float") == number, text) for text in attempts])
-    return F.when(F.abs(number).between(1e-3, 1e7), number.cast("string")).otherwise(shortest)
+    *shorter, longest = (F.format_string(f"%.{digits - 1}e", number) for digits in (6, 7, 8, 9))
+    shortest = F.coalesce(*[F.when(text.cast("float") == number, text) for text in shorter], longest)
+    return F.when(F.abs(number).between(1e-3, 1e7), number.cast("string")).when(number.isNotNull(), shortest)

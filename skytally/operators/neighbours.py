@@ -21,8 +21,8 @@ from skytally.workspace import checkpoint
 # Tasks receive this module's code with their work, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The cuts are chosen on about this many points at most, and on at least so many per cell.
-_CUT_POINTS, _CUT_POINTS_PER_CELL = 400_000, 16
+# The cuts are chosen on a few random points per cell. With at most 2**14 cells, those take about 40 MB.
+_CUT_POINTS_PER_CELL, _MAX_DEPTH = 24, 14
 
 # Points are nudged by less than this when given to a cell, so that a mass of equal points is split too.
 _NUDGE = 1e-11
@@ -42,7 +42,8 @@ class _Cells:
 
     @classmethod
     def fit(cls, points: np.ndarray, depth: int) -> "_Cells":
-        rotation = np.linalg.eigh(np.atleast_2d(np.cov(points.T, bias=True)))[1]
+        centred = points - points.sum(axis=0) / max(len(points), 1)
+        rotation = np.linalg.eigh(centred.T @ centred)[1]
         axes, cuts = np.zeros(2**depth, dtype=int), np.zeros(2**depth)
         below = {1: points @ rotation}
         for node in range(1, 2**depth):
@@ -92,10 +93,10 @@ def nearest_neighbours(points: DataFrame, key: str, k: int, cell_size: int = 512
     nudged = F.transform("point", lambda value, axis: value + _NUDGE * hashed_uniform(key, axis))
     points = checkpoint(points.select(F.col(key).alias("name"), "point", nudged.alias("nudged")))
     schema = "name string, neighbour string, distance double"
-    total = points.count()
+    total, dimensions = points.agg(F.count("*"), F.max(F.size("point"))).first()
     if total == 0:
         return _ranked(points.sparkSession.createDataFrame([], schema), key, k)
-    cells = _choose_cells(points, total, cell_size)
+    cells = _choose_cells(points, total, dimensions, cell_size)
 
     @F.pandas_udf("long")
     def own_cell(positions: pd.Series) -> pd.Series:
@@ -122,10 +123,12 @@ def nearest_neighbours(points: DataFrame, key: str, k: int, cell_size: int = 512
     return _ranked(candidates.where("name <> neighbour"), key, k)
 
 
-def _choose_cells(points: DataFrame, total: int, cell_size: int) -> _Cells:
-    chosen = points.where(hashed_uniform("name") <= _CUT_POINTS / total).select("nudged").toArrow()["nudged"]
-    wanted = min(total / cell_size, _CUT_POINTS / _CUT_POINTS_PER_CELL)
-    return _Cells.fit(np.stack(chosen.to_numpy()), depth=max(0, math.ceil(math.log2(wanted))))
+def _choose_cells(points: DataFrame, total: int, dimensions: int, cell_size: int) -> _Cells:
+    """Cuts that balance the cells. Where they fall affects only the speed of the search."""
+    depth = min(max(math.ceil(math.log2(total / cell_size)), 0), _MAX_DEPTH)
+    share = (2**depth - 1) * _CUT_POINTS_PER_CELL / total
+    chosen = points.where(hashed_uniform("name") <= share).select(F.explode("nudged")).toArrow()
+    return _Cells.fit(chosen.column(0).to_numpy().reshape(-1, dimensions), depth)
 
 
 def _ranked(candidates: DataFrame, key: str, k: int) -> DataFrame:

@@ -5,7 +5,8 @@ the column ``second`` (see :func:`skytally.functions.clock.epoch_second`). Once
 per key and second, a block's size is bounded by its length, however busy the key is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,14 +22,21 @@ def _block(length: int) -> Column:
     return F.floor(F.col("second") / length)
 
 
+def _within_block(keys: Sequence[str]) -> WindowSpec:
+    # The block leads because sorting is fastest on a numeric first column.
+    return Window.partitionBy("_block", *keys)
+
+
 def _up_to_here(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def intervals(df: DataFrame, keys: Sequence[str], block_seconds: int = BLOCK_SECONDS) -> DataFrame:
     """Each key's pairs of neighbouring distinct seconds, as ``start`` and ``end``."""
-    instants = df.select(*keys, "second").distinct().withColumn("_block", _block(block_seconds))
-    in_block = Window.partitionBy(*keys, "_block").orderBy("second")
+    distinct = df.select(*keys, "second").distinct()
+    # Both kinds of interval are read from this one shuffle.
+    instants = distinct.withColumn("_block", _block(block_seconds)).repartition("_block", *keys)
+    in_block = _within_block(keys).orderBy("second")
     inside = instants.select(*keys, F.lag("second").over(in_block).alias("start"), F.col("second").alias("end"))
     blocks = instants.groupBy(*keys, "_block").agg(F.min("second").alias("end"), F.max("second").alias("_last"))
     across = blocks.select(*keys, F.lag("_last").over(Window.partitionBy(*keys).orderBy("_block")), "end")
@@ -42,7 +50,7 @@ def equal_value_runs(
 
     ``instants`` has one row per key and second. Gives ``start``, ``end``, ``length`` and ``value``.
     """
-    in_block = Window.partitionBy(*keys, "_block").orderBy("second")
+    in_block = _within_block(keys).orderBy("second")
     marked = instants.withColumn("_block", _block(block_seconds)).withColumns(
         {"_before": F.lag("value").over(in_block), "_after": F.lead("value").over(in_block)}
     )
@@ -93,35 +101,33 @@ def trailing_stats(df: DataFrame, keys: Sequence[str], seconds: int) -> DataFram
     previous block plus the head of this one: two running aggregates, in opposite directions.
     """
     instants = df.groupBy(*keys, "second").agg(
-        F.struct(
-            F.count("value").alias("samples"),
-            F.sum("value").alias("total"),
-            F.min("value").alias("min"),
-            F.max("value").alias("max"),
-        ).alias("_at")
+        F.count("value").alias("samples"),
+        F.sum("value").alias("total"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
     )
     twice = instants.withColumn("_carried", F.explode(F.lit([0, 1]))).withColumns(
         {"_block": _block(seconds) + F.col("_carried"), "_phase": F.pmod("second", F.lit(seconds))}
     )
-    block = Window.partitionBy(*keys, "_block")
-    forward = _up_to_here(block.orderBy("_phase"))
-    backward = _up_to_here(block.orderBy(F.desc("_phase"), "_carried"))
+    forward = _up_to_here(_within_block(keys).orderBy("_phase"))
+    backward = _up_to_here(_within_block(keys).orderBy(F.desc("_phase"), "_carried"))
 
-    def head_and_tail(aggregate, field: str) -> list[Column]:
-        sides = [F.when(F.col("_carried") == carried, F.col("_at")[field]) for carried in (0, 1)]
-        return [aggregate(side).over(window) for side, window in zip(sides, (forward, backward))]
+    def head_and_tail(aggregate: Callable[[Column], Column], name: str) -> list[Column]:
+        own, carried = (F.when(F.col("_carried") == flag, F.col(name)) for flag in (0, 1))
+        return [aggregate(own).over(forward), aggregate(carried).over(backward)]
 
-    samples, total = (sum(map(F.zeroifnull, head_and_tail(F.sum, field))) for field in ("samples", "total"))
+    samples, total = (add(*map(F.zeroifnull, head_and_tail(F.sum, name))) for name in ("samples", "total"))
     combined = twice.select(
         *keys,
-        "second",
+        (F.col("_block") * seconds + F.col("_phase")).alias("second"),
         samples.alias("samples"),
-        F.try_divide(total, samples).alias("mean"),
+        total.alias("total"),
         F.least(*head_and_tail(F.min, "min")).alias("min"),
         F.greatest(*head_and_tail(F.max, "max")).alias("max"),
         "_carried",
     )
-    return combined.where("_carried = 0").drop("_carried")
+    mean = F.try_divide("total", "samples").alias("mean")
+    return combined.where("_carried = 0").select(*keys, "second", "samples", mean, "min", "max")
 
 
 def asof_join(
@@ -141,7 +147,7 @@ def asof_join(
         F.struct(*[name for name in right.columns if name not in keys]).alias("_offer"),
         F.explode(blocks_reached).alias("_block"),
     )
-    offers_first = _up_to_here(Window.partitionBy(*keys, "_block").orderBy("second", F.isnull("_offer")))
+    offers_first = _up_to_here(_within_block(keys).orderBy("second", F.isnull("_offer")))
 
     def matched(rows: DataFrame) -> DataFrame:
         carried = stack([rows, offers]).withColumn("match", F.last("_offer", ignorenulls=True).over(offers_first))

@@ -13,7 +13,8 @@ from skytally.functions.clock import epoch_hour
 from skytally.operators.columns import stack
 from skytally.operators.statistics import group_mode
 
-CITY_HOUR = ["city", "hour"]
+# The hour leads because sorting is fastest on a numeric first column.
+CITY_HOUR = ["hour", "city"]
 
 
 def with_hour(readings: DataFrame) -> DataFrame:

@@ -13,10 +13,11 @@ from skytally.sources.csv import read_data_lines, split_unquoted
 from skytally.sources.datasets import read_dataset, write_dataset
 from skytally.sources.filesystem import subfolders
 from skytally.sources.layouts import DESCRIPTIONS, LAYOUTS
-from skytally.sources.tables import read_raw_table
+from skytally.sources.tables import empty_table, read_raw_table
 from skytally.workspace import new_folder, output_folder
 
 _FIELDS = LAYOUTS[DESCRIPTIONS].fields
+_SCANNED = f"dataset string, {LAYOUTS[DESCRIPTIONS].schema}"
 
 
 def unpack_deliveries(csv_lines: DataFrame, folder: str) -> dict[str, str]:
@@ -33,7 +34,7 @@ def unpack_deliveries(csv_lines: DataFrame, folder: str) -> dict[str, str]:
 
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Each data ``line`` of a dataset's files with its three fields as text, all null if it is too short."""
-    split = with_columns_once(read_data_lines(spark, folder), {"_fields": split_unquoted(F.col("line"), 3)})
+    split = with_columns_once(read_data_lines(spark, folder), {"_fields": split_unquoted("line", len(_FIELDS))})
     return split.select("line", *[F.col("_fields")[place].alias(name) for place, name in enumerate(_FIELDS)])
 
 
@@ -41,7 +42,7 @@ def scan_deliveries(spark: SparkSession, folders: dict[str, str], quarantine: st
     """The raw readings in all datasets' files. Lines with too few fields are written to the quarantine."""
     deliveries = {dataset: read_delivery(spark, folder) for dataset, folder in folders.items()}
     if not deliveries:
-        return spark.createDataFrame([], "dataset string, datetime string, city string, value string")
+        return empty_table(spark, _SCANNED)
     lines = stack_labelled("dataset", deliveries)
     lines.where("value IS NULL").select("dataset", "line").write.parquet(quarantine)
     return lines.where("value IS NOT NULL").drop("line")
@@ -61,11 +62,10 @@ def convert_deliveries(spark: SparkSession, folders: dict[str, str], base_path:
         rejected.write.parquet(f"{base_path}quarantine/{dataset}")
 
     run_side_by_side(spark, convert, folders)
-    nothing = spark.createDataFrame([], "dataset string, datetime string, city string").limit(0)
     loaded = [read_dataset(spark, base_path, name, "avro").withColumn("dataset", F.lit(name)) for name in folders]
     utc_time = parse_utc(F.col("datetime"))
     return (
-        stack([nothing, *loaded])
+        stack([empty_table(spark, _SCANNED), *loaded])
         .groupBy("dataset", "city")
         .agg(F.count("*").alias("readings"), F.min(utc_time).alias("first_time"), F.max(utc_time).alias("last_time"))
     )

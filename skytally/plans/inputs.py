@@ -6,7 +6,8 @@ pre-joined layout, by its own fields.
 """
 
 from collections.abc import Callable, Iterable
-from functools import cached_property, partial
+from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +59,8 @@ class WeatherData:
     def __init__(self, read: Callable[[str], DataFrame], on_error: str = "drop"):
         self._read = read
         self._on_error = on_error
+        self._cities: CityTable | None = None
+        self._cities_lock = Lock()
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> "WeatherData":
@@ -71,10 +74,13 @@ class WeatherData:
         """Avro or CSV datasets under a base path."""
         return cls(lambda name: read_dataset(spark, base_path, name, file_format, csv_multiline), on_error)
 
-    @cached_property
+    @property
     def cities(self) -> CityTable:
-        """The city table."""
-        return CityTable(self.raw(CITIES), self._on_error)
+        """The city table. It is measured on first use, once even if jobs run side by side."""
+        with self._cities_lock:
+            if self._cities is None:
+                self._cities = CityTable(self.raw(CITIES), self._on_error)
+            return self._cities
 
     def raw(self, name: str) -> DataFrame:
         """A dataset as it was delivered."""

@@ -13,7 +13,8 @@ from skytally.workspace import output_folder
 
 def one_per_instant(readings: DataFrame) -> DataFrame:
     """Per city and instant: the most frequent value (the smallest on a tie), and how many competed."""
-    return group_mode(readings, ["city", "utc_time"]).withColumnRenamed("rows", "copies")
+    modes = group_mode(readings, ["utc_time", "city"])
+    return modes.selectExpr("city", "utc_time", "value", "rows AS copies", "distinct_values")
 
 
 def interpolate_hours(readings: DataFrame, max_missing: int = 5) -> DataFrame:

@@ -18,7 +18,7 @@ def find_outliers(readings: DataFrame, max_score: float = 3.5, min_readings: int
     Median and MAD are used because the outliers themselves would inflate a mean and a deviation.
     Months with few readings, or whose MAD is 0, cannot be judged and are skipped.
     """
-    keys = ["city", "period"]
+    keys = ["period", "city"]
     judged = with_median_and_mad(readings.withColumn("period", month_number(F.col("utc_time"))), keys)
     score = F.try_divide(_MAD_PER_SIGMA * (F.col("value") - F.col("median")), F.col("mad"))
     return (

@@ -1,8 +1,7 @@
 """The batch application: Avro or CSV files in, up to five JSON-lines datasets out."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +39,13 @@ _METRICS_DATASETS = [metrics_dataset(measure) for measure in MEASURES]
 _METRICS = "struct<mean: double, stdev: double, min: double, max: double>"
 _RANK = "struct<position: int, value: double>"
 
+# The input from which each dataset is made.
+_SOURCES = {
+    CLEAR_CITIES_DATASET: DESCRIPTIONS,
+    **dict(zip(_METRICS_DATASETS, MEASURES)),
+    SWING_DATASET: "temperature",
+}
+
 OUTPUT_SCHEMAS = {
     CLEAR_CITIES_DATASET: "year int, city string",
     **dict.fromkeys(_METRICS_DATASETS, f"year int, month int, country string, metrics {_METRICS}"),
@@ -93,30 +99,24 @@ def run_batch(spark: SparkSession, config: BatchConfig, only: Collection[str] |
     )
 
     def answer_from(source: str) -> None:
-        summarize, answers = _recipe(source, config)
-        if answers.keys().isdisjoint(wanted):
-            return
-        summary = summarize(data.samples(source if config.need_join else PREJOINED + source))
-        records = {name: answer(summary) for name, answer in answers.items() if name in wanted}
-        write_all_json_lines(spark, records, config.output_base_path)
-
-    run_side_by_side(spark, answer_from, READING_DATASETS)
-    return wanted
+        samples = data.samples(source if config.need_join else PREJOINED + source)
+        write_all_json_lines(spark, _answers(source, samples, wanted, config), config.output_base_path)
 
-
-Step = Callable[[DataFrame], DataFrame]
+    run_side_by_side(spark, answer_from, {_SOURCES[name] for name in wanted})
+    return wanted
 
 
-def _recipe(source: str, config: BatchConfig) -> tuple[Step, dict[str, Step]]:
-    """How one input's samples are summarized, and how each dataset follows from that summary."""
+def _answers(source: str, samples: DataFrame, wanted: Collection[str], config: BatchConfig) -> dict[str, DataFrame]:
+    """The records of each wanted dataset that follows from one input."""
     if source == DESCRIPTIONS:
-        return partial(find_clear_cities, rule=config.clear_rule), {CLEAR_CITIES_DATASET: lambda found: found}
-    if source != "temperature":
-        return monthly_stats, {metrics_dataset(source): metrics_records}
-    return partial(_city_months, rule=config.swing_rule), {
-        metrics_dataset(source): lambda months: metrics_records(merge_stats(months, COUNTRY_MONTH)),
-        SWING_DATASET: partial(_swing_records, rule=config.swing_rule),
-    }
+        return {CLEAR_CITIES_DATASET: find_clear_cities(samples, config.clear_rule)}
+    if source != _SOURCES[SWING_DATASET] or SWING_DATASET not in wanted:
+        return {metrics_dataset(source): metrics_records(monthly_stats(samples))}
+    city_months = _city_months(samples, config.swing_rule)
+    answers = {SWING_DATASET: _swing_records(city_months, config.swing_rule)}
+    if metrics_dataset(source) in wanted:
+        answers[metrics_dataset(source)] = metrics_records(merge_stats(city_months, COUNTRY_MONTH))
+    return answers
 
 
 def _city_months(temperatures: DataFrame, rule: SwingRule) -> DataFrame:

@@ -45,7 +45,7 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def default_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Apply, for the length of a block, those of the settings that the session has not chosen itself."""
     missing = [key for key in settings if spark.conf.get(key, None) is None]
     for key in missing:

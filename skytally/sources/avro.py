@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.parsing import float_as_text
+from skytally.operators.columns import with_columns_once
 
 # Spark 4 ships this class, but registers the short name "avro" only with an extra package.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -27,7 +28,9 @@ def read_avro(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFram
     ]
     reader_schema = json.dumps({"type": "record", "name": "topLevelRecord", "fields": reader_fields})
     records = spark.read.format(AVRO).options(avroSchema=reader_schema, recursiveFileLookup=True).load(path)
-    return records.withColumn("value", _union_as_text(F.col("value"))) if "value" in fields else records
+    if "value" not in fields:
+        return records
+    return with_columns_once(records, {"value": _union_as_text(F.col("value"))}).select(*fields)
 
 
 def _union_as_text(union: Column) -> Column:

@@ -52,12 +52,12 @@ def _escape_wildcards(file: str) -> str:
     return "".join(f"\\{character}" if character in "\\{}[]*?" else character for character in file)
 
 
-def split_unquoted(line: Column, count: int) -> Column:
-    """The first ``count`` fields of a line cut at every comma, or null if it has fewer.
+def split_unquoted(line: str, count: int) -> Column:
+    """The first ``count`` fields of the column ``line``, cut at every comma, or null if it has fewer.
 
     Empty fields at the end of the line do not count. Quotes and spaces are ordinary characters.
     """
-    fields = F.split(F.rtrim(line, F.lit(",")), ",", count + 1)
+    fields = F.split(F.expr(f"trim(TRAILING ',' FROM `{line}`)"), ",", count + 1)
     return F.when(F.size(fields) >= count, F.slice(fields, 1, count))
 
 

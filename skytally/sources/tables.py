@@ -6,25 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skytally.session import default_settings
 from skytally.sources.filesystem import MARK_SUCCESS, is_complete, subfolders
 from skytally.sources.layouts import LAYOUTS
 
-# A task that feeds only a few partitions keeps a file open for each instead of sorting its rows.
-_FEW_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
-
 
 def read_raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw dataset from the archive, where it lies at ``{data_dir}/{name}.parquet``."""
     return spark.read.schema(LAYOUTS[name].schema).parquet(f"{data_dir}/{name}.parquet")
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table without rows, in a form that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).where(F.lit(False))
+
+
 def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the rows as a new table and return what it holds."""
-    spark = df.sparkSession
-    with default_settings(spark, _FEW_OPEN_FILES if partition_by else {}):
-        df.write.partitionBy(*partition_by).options(**MARK_SUCCESS).parquet(path)
-    return spark.read.schema(df.schema).parquet(path).select(df.columns)
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -77,6 +76,8 @@ class BatchTable:
         return self._read(self.batches(before))
 
     def _read(self, batches: Sequence[int]) -> DataFrame:
+        if not batches:
+            return empty_table(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*map(self._folder, batches))
 
     def _folder(self, batch: int) -> str:

@@ -9,12 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from skytally.session import default_settings
 from skytally.sources.tables import BatchTable
 
-# State that is never dropped must not live on the executors' heaps.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_MIN_STATE_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
@@ -29,8 +25,14 @@ class StreamJob:
     result: Callable[[], DataFrame]
 
     def start(self, **trigger: object) -> list[StreamingQuery]:
-        """Start the queries with a trigger such as ``processingTime="1 minute"``."""
-        with default_settings(self.spark, _STATE_ON_DISK):
+        """Start the queries with a trigger such as ``processingTime="1 minute"``.
+
+        Unless the session says otherwise, state is kept on disk, since it is never dropped, and in one
+        partition per core, since every partition commits in every batch. The first start fixes both.
+        """
+        partitions = max(self.spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
+        state = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB, "spark.sql.shuffle.partitions": partitions}
+        with default_settings(self.spark, state):
             return [writer.trigger(**trigger).start() for writer in self.writers]
 
     def catch_up(self) -> None:
