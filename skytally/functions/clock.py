@@ -55,6 +55,6 @@ def year_and_month(time: Column | str) -> list[Column]:
     return [F.year(time).alias("year"), F.month(time).alias("month")]
 
 
-def calendar_fields(day: Column | str, hour: Column) -> list[Column]:
+def calendar_fields(day: str = "local_day", hour: str = "local_hour") -> list[Column]:
     """The ``year``, ``month`` (1-12), ``day`` (of the month) and ``hour`` (0-23) columns of a date and hour."""
-    return [*year_and_month(day), F.dayofmonth(day).alias("day"), hour.alias("hour")]
+    return [*year_and_month(day), F.dayofmonth(day).alias("day"), F.col(hour).alias("hour")]

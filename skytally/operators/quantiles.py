@@ -1,11 +1,10 @@
 """Exact quantiles of groups of any size. Each is a value that occurs; nothing is interpolated."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.operators.columns import stack
 from skytally.operators.ranking import running_total
 from skytally.operators.skew import lookup_join, split_crowded
 from skytally.workspace import checkpoint, store
@@ -34,13 +33,16 @@ def with_median_and_mad(df: DataFrame, keys: Sequence[str], value: str = "value"
 
     With an even number of values, a median is the lower of the middle two.
     """
-    parts = []
-    for rows, with_median in zip(split_crowded(df, keys), (_median_by_window, _median_by_counts)):
-        if rows is not None:
-            centred = with_median(rows, keys, value, "median")
-            distances = centred.withColumn("_distance", F.abs(F.col(value) - F.col("median")))
-            parts.append(with_median(distances.drop("samples"), keys, "_distance", "mad"))
-    return stack(parts).select(*df.columns, "samples", "median", "mad")
+    distance = F.abs(F.col(value) - F.col("median"))
+
+    def judge(rows: DataFrame, with_median: Callable[..., DataFrame]) -> DataFrame:
+        centred = with_median(rows, keys, value, "median").drop("samples")
+        spread = with_median(centred.withColumn("_distance", distance), keys, "_distance", "mad")
+        return spread.select(*df.columns, "samples", "median", "mad")
+
+    ordinary, crowded, crowded_rows = split_crowded(df, keys)
+    result = judge(ordinary, _median_by_window)
+    return result.union(judge(crowded, _median_by_counts)) if crowded_rows else result
 
 
 def _median_by_window(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

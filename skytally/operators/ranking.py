@@ -1,11 +1,13 @@
 """Numbering rows within groups of any size."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.operators.skew import lookup_join, split_crowded
+from skytally.session import max_group_rows
 from skytally.workspace import checkpoint, store
 
 
@@ -34,21 +36,28 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column], w
     No task sorts more than a slice of a crowded group. The input is read more than once, so
     checkpoint it first if it is costly or holds floating-point sums, whose last digit can vary.
     """
-    ordinary, crowded = split_crowded(df, keys)
+    ordinary, crowded, crowded_rows = split_crowded(df, keys)
     result = ordinary.withColumns(
         {"running": _sum_so_far(weight, keys, order), "total": F.sum(weight).over(Window.partitionBy(*keys))}
     )
-    if crowded is not None:
-        result = result.unionByName(_running_total_in_slices(crowded, keys, order, weight))
+    if crowded_rows:
+        slices = _slice_count(df.sparkSession, crowded_rows)
+        result = result.unionByName(_running_total_in_slices(crowded, keys, order, weight, slices))
     return result.select(*df.columns, "running", "total")
 
 
+def _slice_count(spark: SparkSession, rows: int) -> int:
+    """Enough slices for each to be an ordinary group, up to the width of the session's shuffles."""
+    width = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return min(math.ceil(rows / max_group_rows(spark)), width)
+
+
 def _running_total_in_slices(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column], weight: Column
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], weight: Column, slices: int
 ) -> DataFrame:
     """Cut groups into ordered slices, sum within each, and add the weight of the slices before it."""
     # Rows that tie are told apart by where they came from, so that a mass of copies is split too.
-    ranged = df.withColumn("_slice", F.spark_partition_id()).repartitionByRange(*keys, *order, "_slice")
+    ranged = df.withColumn("_slice", F.spark_partition_id()).repartitionByRange(slices, *keys, *order, "_slice")
     # The cuts come from a random sample. Storing the slices makes both readers below see the same ones.
     sliced = store(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
     slice_keys = [*keys, "_slice"]

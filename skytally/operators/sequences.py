@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from skytally.functions.clock import DAY
 from skytally.operators.columns import stack
-from skytally.operators.skew import split_crowded
+from skytally.operators.skew import salt, split_crowded
+from skytally.workspace import store
 
 BLOCK_SECONDS = 14 * DAY
 
@@ -137,7 +138,7 @@ def asof_join(
 
     ``right`` has one row per key and second, and ``match`` is a record of its other columns, or null.
     Left rows may repeat without bound: in a crowded block only the distinct seconds are matched, and
-    the rows then fetch their match by an equi-join.
+    the rows then fetch their match by a salted equi-join.
     """
     length = max(block_seconds, tolerance)
     blocks_reached = F.sequence(_block(length), F.floor((F.col("second") + tolerance) / length))
@@ -154,9 +155,12 @@ def asof_join(
         recent = F.when(F.col("second") - F.col("match.second") <= tolerance, F.col("match"))
         return carried.where("_offer IS NULL").select(*rows.columns, recent.alias("match"))
 
-    ordinary, crowded = split_crowded(left.withColumn("_block", _block(length)), [*keys, "_block"])
+    ordinary, crowded, crowded_rows = split_crowded(left.withColumn("_block", _block(length)), [*keys, "_block"])
     result = matched(ordinary)
-    if crowded is not None:
-        instant = [*keys, "_block", "second"]
-        result = result.unionByName(crowded.join(matched(crowded.select(*instant).distinct()), instant))
+    if crowded_rows:
+        # Storing the salts makes both sides of the join see the same ones.
+        instant, salted = ["second", "_block", *keys], store(crowded.withColumn("_salt", salt()), "crowded")
+        instants = matched(salted.groupBy(*instant).agg(F.collect_set("_salt").alias("_salt")))
+        fetched = salted.join(instants.withColumn("_salt", F.explode("_salt")), [*instant, "_salt"])
+        result = result.unionByName(fetched.drop("_salt"))
     return result.select(*left.columns, "match")

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 from operator import add
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 from skytally.session import broadcast_limit, max_group_rows
 from skytally.workspace import checkpoint
 
+SALTS = 16
+
 # What a row and a field take in a hash table, apart from their text.
 _ROW_BYTES, _FIELD_BYTES = 48, 16
 
@@ -31,38 +34,58 @@ def measure_bytes(table: DataFrame) -> int:
     return table.agg(size_in_memory(table)).first()[0]
 
 
+def salt(salts: int = SALTS, spread_by: Column | None = None) -> Column:
+    """A number below ``salts`` that spreads the rows of one key, and is the same when a task is repeated.
+
+    By default it follows the partition that a row comes from, which also parts identical rows.
+    """
+    return F.pmod(F.spark_partition_id() if spread_by is None else F.hash(spread_by), F.lit(salts))
+
+
 def lookup_join(
     facts: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     table_bytes: int | None = None,
-    salts: int = 16,
+    salts: int = SALTS,
+    spread_by: Column | None = None,
 ) -> DataFrame:
     """Join many facts to a much smaller table that may nevertheless be too large to broadcast.
 
     The table is measured, unless its size is passed in. If it fits the broadcast limit, the facts are
-    not shuffled at all. Otherwise each key is spread over several tasks by a salt. No later step can
-    rely on the salted partitioning, which leaves adaptive execution free to split a key further.
+    not shuffled at all. Otherwise each key is spread over several tasks by a :func:`salt`. No later step
+    can rely on the salted partitioning, which leaves adaptive execution free to split a key further.
+    Only with ``spread_by`` can later filters on the facts pass the salt and reach the scan.
+
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     size = measure_bytes(table) if table_bytes is None else table_bytes
     if size <= broadcast_limit(facts.sparkSession):
         return facts.join(F.broadcast(table), list(keys), how)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(salts)))
+    salted = facts.withColumn("_salt", salt(salts, spread_by))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def split_crowded(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups that one task can sort, and those of larger groups (``None`` without any).
+class Split(NamedTuple):
+    """The rows of groups that one task can sort, those of larger groups, and how many the latter are."""
+
+    ordinary: DataFrame
+    crowded: DataFrame
+    crowded_rows: int
+
+
+def split_crowded(df: DataFrame, keys: Sequence[str]) -> Split:
+    """Part the rows by the size of their group. Counting the groups takes one pass over the rows.
 
     This lets an operator give ordinary groups a plain window and keep its costlier, fully distributed
-    method for the few that need it. Counting the groups takes one pass over the rows.
+    method for the few that need it.
     """
     sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    crowded = checkpoint(sizes.where(F.col("_rows") > max_group_rows(df.sparkSession)).select(*keys))
-    size = measure_bytes(crowded)
-    if size == 0:
-        return df, None
-    return lookup_join(df, crowded, keys, "left_anti", size), lookup_join(df, crowded, keys, "left_semi", size)
+    large = checkpoint(sizes.where(F.col("_rows") > max_group_rows(df.sparkSession)))
+    rows, size = large.agg(F.sum("_rows"), size_in_memory(large)).first()
+    if not rows:
+        return Split(df, df.where(F.lit(False)), 0)
+    ordinary, crowded = (lookup_join(df, large, keys, how, size) for how in ("left_anti", "left_semi"))
+    return Split(ordinary, crowded, rows)

@@ -16,7 +16,7 @@ from skytally.workspace import output_folder
 
 def with_calendar(samples: DataFrame) -> DataFrame:
     """Add the local ``year``, ``month``, ``day``, ``hour`` and ``season``."""
-    return samples.select("*", *calendar_fields("local_day", F.col("local_hour"))).withColumn("season", season(F.col("month")))
+    return samples.select("*", *calendar_fields()).withColumn("season", season(F.col("month")))
 
 
 def line_up_hours(measures: dict[str, DataFrame], descriptions: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def localize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The local year, month, day and hour under which every temperature sample is counted."""
     samples = WeatherData.from_tables(spark, data_dir).samples("temperature")
-    return samples.select("city", "utc_time", *calendar_fields("local_day", F.col("local_hour")))
+    return samples.select("city", "utc_time", *calendar_fields())
 
 
 def season_bucket(spark: SparkSession, data_dir: str) -> DataFrame:

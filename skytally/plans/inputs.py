@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable
 from functools import partial
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.weather import is_plausible
@@ -34,7 +34,8 @@ class CityTable:
 
     def place(self, readings: DataFrame) -> DataFrame:
         """Add the country and local time. Unlisted cities vanish; a city listed twice counts twice."""
-        return self._zones.with_local_time(self._join(readings, self._zones.resolve(self.entries)))
+        places = self._zones.resolve(self.entries)
+        return self._zones.with_local_time(self._join(readings, places, spread_by=F.col("utc_time")))
 
     def with_country(self, rows: DataFrame, once_per_country: bool = False) -> DataFrame:
         """Pair each row with the ``country`` of every entry of its city, or of every distinct one."""
@@ -46,8 +47,10 @@ class CityTable:
         names = self.entries.select("city", F.lit(True).alias("listed")).distinct()
         return self._join(rows, names, "left").withColumn("listed", F.col("listed").isNotNull())
 
-    def _join(self, rows: DataFrame, entries: DataFrame, how: str = "inner") -> DataFrame:
-        return lookup_join(rows, entries, ["city"], how, self._bytes)
+    def _join(
+        self, rows: DataFrame, entries: DataFrame, how: str = "inner", spread_by: Column | None = None
+    ) -> DataFrame:
+        return lookup_join(rows, entries, ["city"], how, self._bytes, spread_by=spread_by)
 
 
 class WeatherData:

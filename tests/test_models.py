@@ -145,13 +145,15 @@ def test_the_forecast_beats_persistence(spark, medium_archive, tmp_path):
 
 
 def test_the_classifier_halves_the_error_of_the_base_rate(spark, medium_archive):
-    scored, (later, share) = prediction.clear_sky_classifier(spark, medium_archive), held_out(medium_archive, CLEAR_HOURS)
+    scored = prediction.clear_sky_classifier(spark, medium_archive)
+    later, share = held_out(medium_archive, CLEAR_HOURS)
     assert_rows(scored.where("probability BETWEEN 0 AND 1").drop("probability"), later)
     assert mean_square(scored, "probability - int(is_clear)") < 0.5 * mean_square(scored, f"{share}D - int(is_clear)")
 
 
 def test_imputed_humidity_beats_the_mean(spark, medium_archive):
-    scored, (later, mean) = prediction.impute_humidity(spark, medium_archive), held_out(medium_archive, HUMIDITY_HOURS)
+    scored = prediction.impute_humidity(spark, medium_archive)
+    later, mean = held_out(medium_archive, HUMIDITY_HOURS)
     assert_rows(scored.where("predicted BETWEEN 0 AND 100").drop("predicted"), later)
     assert mean_square(scored, "predicted - humidity") < 0.7**2 * mean_square(scored, f"{mean}D - humidity")
 

@@ -27,9 +27,8 @@ SIZES = {"hot": 400, "plain": 40, "few": 3, "one": 1}
 
 def series(seed, values=6):
     rng = random.Random(seed)
-    return [
-        (key, rng.randrange(-300, 300), float(rng.randrange(values))) for key, size in SIZES.items() for _ in range(size)
-    ]
+    keys = Counter(SIZES).elements()
+    return [(key, rng.randrange(-300, 300), float(rng.randrange(values))) for key in keys]
 
 
 def by_key(rows):
@@ -114,11 +113,10 @@ def test_trailing_periods_exclude_their_start(spark, period):
 @pytest.mark.parametrize(("tolerance", "block"), [(0, 5), (3, 1), (12, 40)])
 def test_asof_join_takes_the_latest_within_tolerance(either_scale, tolerance, block):
     left, right = series(8), list({row[:2]: row for row in series(9)[200:]}.values())
-    offers = by_key(right)
-    expected = [
-        (key, second, value, *max((row for row in offers[key] if 0 <= second - row[0] <= tolerance), default=(None,) * 2))
-        for key, second, value in left
-    ]
+    offers, expected = by_key(right), []
+    for key, second, value in left:
+        recent = [offer for offer in offers[key] if 0 <= second - offer[0] <= tolerance]
+        expected.append((key, second, value, *max(recent, default=(None, None))))
     frames = [either_scale.createDataFrame(rows, SERIES) for rows in (left, right)]
     joined = asof_join(*frames, ["key"], tolerance, block)
     assert_rows(joined.selectExpr("key", "second", "value", "match.second AS at", "match.value AS found"), expected)
@@ -133,7 +131,8 @@ def test_lookup_join_equals_a_plain_join(either_scale, how):
 
 def test_lookup_join_broadcasts_only_what_measures_small(spark):
     facts = spark.createDataFrame(series(11), SERIES)
-    short, long = (spark.createDataFrame([("hot", ["x" * size])], "key string, notes array<string>") for size in (1, 999))
+    schema = "key string, notes array<string>"
+    short, long = (spark.createDataFrame([("hot", ["x" * size])], schema) for size in (1, 999))
     with settings(spark, {BROADCAST_BYTES: "500"}):
         assert "BroadcastHashJoin" in plan_of(lookup_join(facts, short, ["key"]))
         assert "Broadcast" not in plan_of(lookup_join(facts, long, ["key"]))
@@ -141,11 +140,11 @@ def test_lookup_join_broadcasts_only_what_measures_small(spark):
 
 def test_only_groups_over_the_limit_are_crowded(spark):
     df = spark.createDataFrame(series(12), SERIES)
-    assert split_crowded(df, ["key"])[1] is None
+    assert split_crowded(df, ["key"]).crowded_rows == 0
     with settings(spark, {MAX_GROUP_ROWS: "40"}):
-        ordinary, crowded = split_crowded(df, ["key"])
+        ordinary, crowded, crowded_rows = split_crowded(df, ["key"])
     assert_rows(crowded.groupBy("key").count(), [("hot", 400)])
-    assert ordinary.count() == 44
+    assert (ordinary.count(), crowded_rows) == (44, 400)
 
 
 @pytest.mark.parametrize(("level", "spread"), [(0, 50), (1e6, 1e-4), (280.1, 0)])

@@ -4,9 +4,11 @@ import pytest
 
 from skytally.plans.climate.rankings import hottest_readings_per_country
 from skytally.plans.ingest.enrichment import enrich_measures
+from skytally.plans.inputs import CityTable
 from skytally.plans.questions.steps import clear_springs, monthly_temperature_stats, season_midday_means
+from skytally.plans.questions.swing import season_means
 from skytally.session import BROADCAST_BYTES
-from tests.support import all_jobs, plan_of, settings
+from tests.support import AS_IF_HUGE, all_jobs, plan_of, settings
 
 
 @pytest.mark.parametrize(
@@ -23,8 +25,9 @@ def test_readings_are_parsed_once_and_only_partial_aggregates_are_shuffled(spark
     assert "Python" not in plan
 
 
-def test_the_clear_sky_filter_reaches_the_scan(spark, small_archive):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+@pytest.mark.parametrize("scale", [{}, AS_IF_HUGE], ids=["ordinary", "huge"])
+def test_the_clear_sky_filter_reaches_the_scan(spark, small_archive, scale):
+    with settings(spark, {**scale, "spark.sql.maxMetadataStringLength": "1000"}):
         assert "EqualTo(value,sky is clear)" in plan_of(clear_springs(spark, small_archive))
 
 
@@ -36,6 +39,23 @@ def test_a_city_table_over_the_limit_is_joined_with_a_salt(spark, small_archive)
     assert any("SortMergeJoin [city" in line and "_salt" in line for line in plan.splitlines())
 
 
+def test_adaptive_execution_can_split_a_mass_of_readings_of_one_instant_in_the_city_join(spark):
+    entries = spark.range(500).selectExpr("string(id) AS city", "'X' AS country", "'UTC' AS timezone")
+    readings = spark.range(90_000, numPartitions=8).selectExpr(
+        "string(if(id % 3 = 0, id % 500, 0)) AS city", "TIMESTAMP_NTZ '2016-01-01 12:00:00' AS utc_time", "id AS value"
+    )
+    small_limits = {
+        BROADCAST_BYTES: "0",
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    }
+    with settings(spark, small_limits):
+        means = season_means(CityTable(entries).place(readings))
+        assert sum(row.samples for row in means.collect()) == 90_000
+    assert "SortMergeJoin(skew=true)" in plan_of(means)
+
+
 def test_top_k_is_cut_before_the_shuffle(spark, small_archive):
     _, below = plan_of(hottest_readings_per_country(spark, small_archive)).split("Exchange hashpartitioning")
     assert "WindowGroupLimit" in below

@@ -74,7 +74,8 @@ def test_a_batch_table_hides_unfinished_batches_and_lets_them_be_repeated(spark,
     table = BatchTable(spark, str(tmp_path), schema)
     assert_rows(table.latest(), [])
     table.upsert(0, spark.createDataFrame([("a", 1), ("b", 1)], schema), ["key"])
-    shutil.copytree(tmp_path / "batch-00000000", tmp_path / "batch-00000001", ignore=shutil.ignore_patterns("*SUCCESS*"))
+    without_marker = shutil.ignore_patterns("*SUCCESS*")
+    shutil.copytree(tmp_path / "batch-00000000", tmp_path / "batch-00000001", ignore=without_marker)
     assert table.batches() == [0]
     for _ in range(2):
         table.upsert(1, spark.createDataFrame([("b", None), ("c", 2)], schema), ["key"])
