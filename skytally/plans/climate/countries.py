@@ -54,8 +54,8 @@ def change_on_matched_cities(samples: DataFrame) -> DataFrame:
 
 
 def daily_summaries(samples: DataFrame) -> DataFrame:
-    """The number of ``samples`` and the ``mean`` of each country, city and local day."""
-    return group_mean(samples, ["country", "city", F.col("local_day").alias("day")]).drop("total")
+    """The number of ``samples``, their ``total`` and their ``mean`` per country, city and local day."""
+    return group_mean(samples, ["country", "city", F.col("local_day").alias("day")])
 
 
 def yearly_means(summaries: DataFrame) -> DataFrame:
@@ -87,7 +87,12 @@ def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_on_matched_cities(_temperatures(spark, data_dir))
 
 
+def daily_city_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the count, sum and mean of each city's temperatures on each local day."""
+    return daily_summaries(_temperatures(spark, data_dir))
+
+
 def merge_means(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store daily temperature summaries of the cities, and make yearly country means from those alone."""
     path = output_folder(spark, output_dir, "climate") + "daily_summaries"
-    return yearly_means(publish_table(daily_summaries(_temperatures(spark, data_dir)), path))
+    return yearly_means(publish_table(daily_city_means(spark, data_dir).drop("total"), path))

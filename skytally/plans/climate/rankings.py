@@ -35,7 +35,8 @@ def highest_samples(samples: DataFrame, k: int = 10) -> DataFrame:
 
 def swing_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all cities by seasonal midday swing in every country and year, to follow them over time."""
-    return rank_swings_by_year(WeatherData.from_tables(spark, data_dir).samples("temperature"))
+    data = WeatherData.from_tables(spark, data_dir)
+    return rank_swings_by_year(data.samples("temperature", MIDDAY_SWING.needed_rows(all_years=True)))
 
 
 def rank_readings_within_city(spark: SparkSession, data_dir: str) -> DataFrame:

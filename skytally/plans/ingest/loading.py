@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally.operators.cleaning import clean_readings
 from skytally.operators.columns import stack_labelled
-from skytally.plans.inputs import WeatherData, export_tables
+from skytally.plans.inputs import WeatherData, open_export
 from skytally.session import run_side_by_side
 from skytally.sources.avro import read_avro, write_avro
 from skytally.sources.datasets import FORMATS
@@ -50,24 +50,20 @@ def load_prejoined_descriptions(spark: SparkSession, data_dir: str) -> DataFrame
 
 def load_city_attributes(spark: SparkSession, data_dir: str, file_format: str = "avro") -> DataFrame:
     """The usable city entries, as the batch application gets them from its input files."""
-    return _exported(spark, data_dir, CITIES, file_format).cities.entries
+    return open_export(spark, data_dir, [CITIES], file_format).cities.entries
 
 
 def scan_avro(spark: SparkSession, data_dir: str, name: str = "temperature") -> DataFrame:
     """A dataset's raw rows as read back by field name from its Avro export, which must lose nothing."""
-    return _exported(spark, data_dir, name, "avro").raw(name)
+    return open_export(spark, data_dir, [name], "avro").raw(name)
 
 
 def load_raw_readings(spark: SparkSession, data_dir: str, name: str = DESCRIPTIONS) -> DataFrame:
     """A dataset's raw rows as read back by position from its CSV export. Empty fields come back null."""
-    return _exported(spark, data_dir, name, "csv").raw(name)
+    return open_export(spark, data_dir, [name], "csv").raw(name)
 
 
 def scan_dataset(spark: SparkSession, data_dir: str, name: str = "humidity") -> DataFrame:
     """A dataset's readings as loaded by name from each input ``format``. The formats must agree."""
-    loaded = {each: _exported(spark, data_dir, name, each).readings(name) for each in FORMATS}
+    loaded = {each: open_export(spark, data_dir, [name], each).readings(name) for each in FORMATS}
     return stack_labelled("format", loaded)
-
-
-def _exported(spark: SparkSession, data_dir: str, name: str, file_format: str) -> WeatherData:
-    return export_tables(spark, data_dir, [name], new_folder(spark, "inputs"), file_format)

@@ -21,6 +21,7 @@ from skytally.session import run_side_by_side
 from skytally.sources.datasets import read_dataset, write_dataset
 from skytally.sources.layouts import CITIES, LAYOUTS, MEASURES
 from skytally.sources.tables import read_raw_table
+from skytally.workspace import new_folder
 
 
 class CityTable:
@@ -89,9 +90,21 @@ class WeatherData:
         """A dataset as it was delivered."""
         return self._read(name)
 
-    def readings(self, name: str) -> DataFrame:
-        """A dataset's sound rows: ``city``, ``utc_time``, ``value`` and any place fields it carries."""
-        return clean_readings(self.raw(name), LAYOUTS[name].numeric, self._on_error)
+    def readings(self, name: str, needed: Column | None = None) -> DataFrame:
+        """A dataset's sound rows: ``city``, ``utc_time``, ``value`` and any place fields it carries.
+
+        ``needed`` is a test from :mod:`skytally.functions.pruning`. Rows that fail it are skipped unparsed,
+        unless bad rows fail the job, since then every row must be checked.
+        """
+        raw = self.raw(name)
+        if needed is not None and self._on_error == "drop":
+            raw = raw.where(needed)
+        return clean_readings(raw, LAYOUTS[name].numeric, self._on_error)
+
+    def samples(self, name: str, needed: Column | None = None) -> DataFrame:
+        """A dataset's :meth:`readings` with their local time and, where one is known, ``country``."""
+        readings = self.readings(name, needed)
+        return with_local_time(readings) if "timezone" in LAYOUTS[name].fields else self.cities.place(readings)
 
     def plausible_readings(self, measure: str) -> DataFrame:
         """A measure's readings without the values that no working sensor reports, such as error codes."""
@@ -101,11 +114,6 @@ class WeatherData:
         """:meth:`plausible_readings` with country and local time."""
         return self.cities.place(self.plausible_readings(measure))
 
-    def samples(self, name: str) -> DataFrame:
-        """A dataset's readings with their local time and, where one is known, ``country``."""
-        readings = self.readings(name)
-        return with_local_time(readings) if "timezone" in LAYOUTS[name].fields else self.cities.place(readings)
-
     def measure_readings(self) -> dict[str, DataFrame]:
         """The readings of humidity, pressure and temperature, by name."""
         return {name: self.readings(name) for name in MEASURES}
@@ -115,13 +123,17 @@ class WeatherData:
         return self.cities.place(stack_labelled("measure", self.measure_readings()))
 
 
-def export_tables(
-    spark: SparkSession, data_dir: str, names: Iterable[str], base_path: str, file_format: str
-) -> WeatherData:
-    """Copy archived tables unchanged to Avro or CSV datasets, and open those with bad rows dropped."""
+def export_tables(spark: SparkSession, data_dir: str, names: Iterable[str], base_path: str, file_format: str) -> bool:
+    """Copy archived tables unchanged to Avro or CSV datasets. Tells whether they need ``csv_multiline``."""
+
+    def export(name: str) -> bool:
+        return write_dataset(read_raw_table(spark, data_dir, name), base_path, name, file_format)
+
+    return any(run_side_by_side(spark, export, names))
 
-    def export(name: str) -> None:
-        write_dataset(read_raw_table(spark, data_dir, name), base_path, name, file_format)
 
-    run_side_by_side(spark, export, names)
-    return WeatherData.from_files(spark, base_path, file_format, on_error="drop", csv_multiline=True)
+def open_export(spark: SparkSession, data_dir: str, names: Iterable[str], file_format: str) -> WeatherData:
+    """Export archived tables to a new working folder, and open the files with bad rows dropped."""
+    base_path = new_folder(spark, "inputs")
+    csv_multiline = export_tables(spark, data_dir, names, base_path, file_format)
+    return WeatherData.from_files(spark, base_path, file_format, "drop", csv_multiline)

@@ -99,7 +99,8 @@ def run_batch(spark: SparkSession, config: BatchConfig, only: Collection[str] |
     )
 
     def answer_from(source: str) -> None:
-        samples = data.samples(source if config.need_join else PREJOINED + source)
+        needed = config.clear_rule.needed_rows() if source == DESCRIPTIONS else None
+        samples = data.samples(source if config.need_join else PREJOINED + source, needed)
         write_all_json_lines(spark, _answers(source, samples, wanted, config), config.output_base_path)
 
     run_side_by_side(spark, answer_from, {_SOURCES[name] for name in wanted})
@@ -184,12 +185,12 @@ def _export_inputs(
 ) -> BatchConfig:
     names = [CITIES, *READING_DATASETS] if need_join else [PREJOINED + name for name in READING_DATASETS]
     base_path = new_folder(spark, "inputs")
-    export_tables(spark, data_dir, names, base_path, file_format)
+    csv_multiline = export_tables(spark, data_dir, names, base_path, file_format)
     return BatchConfig(
         input_base_path=base_path,
         output_base_path=output_folder(spark, output_dir, "answers"),
         input_format=file_format,
         need_join=need_join,
         on_error="drop",
-        csv_multiline=True,
+        csv_multiline=csv_multiline,
     )

@@ -2,15 +2,16 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.functions.pruning import near_calendar_months
 from skytally.functions.weather import CLEAR_SKY
 from skytally.operators.thresholds import count_per_group, groups_covering
-from skytally.plans.inputs import WeatherData, export_tables
+from skytally.plans.inputs import WeatherData, open_export
 from skytally.sources.json_lines import publish_json_lines
 from skytally.sources.layouts import DESCRIPTIONS, PREJOINED
-from skytally.workspace import new_folder, output_folder
+from skytally.workspace import output_folder
 
 CLEAR_CITIES_DATASET = "clear_cities"
 
@@ -28,6 +29,10 @@ class ClearRule:
     min_samples: int = 20
     min_days: int = 15
 
+    def needed_rows(self) -> Column:
+        """Whether a raw row can fall in the rule's months."""
+        return near_calendar_months(self.months)
+
 
 CLEAR_SPRING = ClearRule()
 
@@ -61,16 +66,16 @@ def find_clear_cities(descriptions: DataFrame, rule: ClearRule = CLEAR_SPRING) -
 
 def clear_cities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish, per year, the cities with at least 15 clear days in each of March, April and May."""
-    return _publish(WeatherData.from_tables(spark, data_dir).samples(DESCRIPTIONS), output_dir)
+    return _publish(WeatherData.from_tables(spark, data_dir), DESCRIPTIONS, output_dir)
 
 
 def clear_cities_prejoined(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """:func:`clear_cities` from an Avro export of the descriptions that carry their own zone."""
     name = PREJOINED + DESCRIPTIONS
-    data = export_tables(spark, data_dir, [name], new_folder(spark, "inputs"), "avro")
-    return _publish(data.samples(name), output_dir)
+    return _publish(open_export(spark, data_dir, [name], "avro"), name, output_dir)
 
 
-def _publish(descriptions: DataFrame, output_dir: str | None) -> DataFrame:
+def _publish(data: WeatherData, name: str, output_dir: str | None) -> DataFrame:
+    descriptions = data.samples(name, CLEAR_SPRING.needed_rows())
     folder = output_folder(descriptions.sparkSession, output_dir, "answers")
     return publish_json_lines(find_clear_cities(descriptions), folder + CLEAR_CITIES_DATASET)

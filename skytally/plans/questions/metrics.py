@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from skytally.functions.clock import year_and_month
 from skytally.operators.columns import nest, stack_labelled, unnest
 from skytally.operators.statistics import STATISTICS, group_stats
-from skytally.plans.inputs import WeatherData, export_tables
+from skytally.plans.inputs import WeatherData, open_export
 from skytally.sources.json_lines import publish_all_json_lines
 from skytally.sources.layouts import MEASURES, PREJOINED
-from skytally.workspace import new_folder, output_folder
+from skytally.workspace import output_folder
 
 COUNTRY_MONTH = ("year", "month", "country")
 METRICS_RECORD = {"metrics": {name: name for name in STATISTICS}}
@@ -44,8 +44,7 @@ def country_metrics_all_measures(spark: SparkSession, data_dir: str, output_dir:
 def country_metrics_prejoined(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The same three datasets, from an Avro export of the readings that carry their own zone and country."""
     names = [PREJOINED + measure for measure in MEASURES]
-    data = export_tables(spark, data_dir, names, new_folder(spark, "inputs"), "avro")
-    return _publish(spark, data, names, output_dir)
+    return _publish(spark, open_export(spark, data_dir, names, "avro"), names, output_dir)
 
 
 def _publish(spark: SparkSession, data: WeatherData, names: Sequence[str], output_dir: str | None) -> DataFrame:

@@ -1,6 +1,6 @@
 """The intermediate results of the three questions, for tracing how an answer came about."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import year_and_month
@@ -8,6 +8,7 @@ from skytally.operators.ranking import rank_within_group
 from skytally.operators.thresholds import count_per_group
 from skytally.plans.inputs import WeatherData
 from skytally.plans.questions import clear_sky, metrics, swing
+from skytally.plans.questions.clear_sky import CLEAR_SPRING
 from skytally.plans.questions.swing import MIDDAY_SWING
 from skytally.sources.json_lines import as_json
 from skytally.sources.layouts import DESCRIPTIONS
@@ -15,11 +16,11 @@ from skytally.workspace import checkpoint
 
 
 def _descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return WeatherData.from_tables(spark, data_dir).samples(DESCRIPTIONS)
+    return WeatherData.from_tables(spark, data_dir).samples(DESCRIPTIONS, CLEAR_SPRING.needed_rows())
 
 
-def _temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return WeatherData.from_tables(spark, data_dir).samples("temperature")
+def _temperatures(spark: SparkSession, data_dir: str, needed: Column | None = None) -> DataFrame:
+    return WeatherData.from_tables(spark, data_dir).samples("temperature", needed)
 
 
 def clear_spring_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,14 +65,14 @@ def monthly_temperature_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compared_midday_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The temperature samples that enter the swing ranking: midday, in a season, in one of its two years."""
-    midday = swing.midday_samples(_temperatures(spark, data_dir))
+    midday = swing.midday_samples(_temperatures(spark, data_dir, MIDDAY_SWING.needed_rows()))
     compared = midday.where(F.col("year").isin(MIDDAY_SWING.old_year, MIDDAY_SWING.new_year))
     return compared.select(*swing.CITY_SEASON, "local_time", "value")
 
 
 def season_midday_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count, sum and mean of midday temperatures for every city, year and season."""
-    return swing.season_means(_temperatures(spark, data_dir))
+    return swing.season_means(_temperatures(spark, data_dir, MIDDAY_SWING.needed_rows(all_years=True)))
 
 
 def city_swings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.functions.pruning import near_calendar_months, near_months
 from skytally.functions.weather import SEASONS, season
 from skytally.operators.columns import nest, unnest
 from skytally.operators.ranking import top_k_per_group
@@ -37,6 +38,13 @@ class SwingRule:
         """Whether a sample's local time lies in the rule's hours."""
         return F.col("local_hour").between(*self.hours)
 
+    def needed_rows(self, all_years: bool = False) -> Column:
+        """Whether a raw row can fall in the rule's seasons, in its two years or in any."""
+        months = [month for months in self.seasons for month in months]
+        if all_years:
+            return near_calendar_months(months)
+        return near_months([year * 12 + month - 1 for year in (self.old_year, self.new_year) for month in months])
+
 
 MIDDAY_SWING = SwingRule()
 
@@ -100,17 +108,18 @@ def compare_ranks(means: DataFrame, rule: SwingRule = MIDDAY_SWING) -> DataFrame
 
 def seasonal_swing_ranking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each country's three cities with the largest midday swing of 2017, with their 2016 rank."""
-    return _publish(WeatherData.from_tables(spark, data_dir).samples("temperature"), output_dir)
+    return _publish(WeatherData.from_tables(spark, data_dir), "temperature", output_dir)
 
 
 def seasonal_swing_ranking_prejoined(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """:func:`seasonal_swing_ranking` from the readings that carry their own zone and country."""
-    return _publish(WeatherData.from_tables(spark, data_dir).samples(PREJOINED + "temperature"), output_dir)
+    return _publish(WeatherData.from_tables(spark, data_dir), PREJOINED + "temperature", output_dir)
 
 
-def _publish(samples: DataFrame, output_dir: str | None) -> DataFrame:
+def _publish(data: WeatherData, name: str, output_dir: str | None) -> DataFrame:
+    samples = data.samples(name, MIDDAY_SWING.needed_rows())
     path = output_folder(samples.sparkSession, output_dir, "answers") + SWING_DATASET
     records = nest(compare_ranks(season_means(samples)), RANK_RECORDS)
     return unnest(publish_json_lines(records, path), RANK_RECORDS)

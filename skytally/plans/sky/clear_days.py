@@ -89,12 +89,14 @@ def clear_days_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clear_cities_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the number of cities with a clear spring depends on the daily and monthly thresholds."""
-    return sweep_thresholds(WeatherData.from_tables(spark, data_dir).samples(DESCRIPTIONS))
+    data = WeatherData.from_tables(spark, data_dir)
+    return sweep_thresholds(data.samples(DESCRIPTIONS, CLEAR_SPRING.needed_rows()))
 
 
 def clear_cities_by_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find clear springs by hours, so that repeats, double listings and many sensors cannot make one."""
-    return clear_seasons_by_hours(WeatherData.from_tables(spark, data_dir).samples(DESCRIPTIONS))
+    data = WeatherData.from_tables(spark, data_dir)
+    return clear_seasons_by_hours(data.samples(DESCRIPTIONS, CLEAR_SPRING.needed_rows()))
 
 
 def longest_clear_spell(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,10 @@
 """Published monthly country statistics that follow corrections month by month."""
 
-from collections.abc import Collection
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import year_and_month
-from skytally.operators.cleaning import clean_readings
+from skytally.functions.pruning import near_months
 from skytally.operators.columns import stack
 from skytally.plans.inputs import WeatherData
 from skytally.plans.questions.metrics import COUNTRY_MONTH, monthly_stats
@@ -34,7 +32,7 @@ class CorrectedMetrics:
 
     def publish(self, updates: DataFrame) -> None:
         """Write the table for the first time, as of the given updates."""
-        stats = self._stats(self._data.raw("temperature"), updates).withColumn("refreshed", F.lit(False))
+        stats = self._stats(updates).withColumn("refreshed", F.lit(False))
         stats.repartition(*_MONTH).write.partitionBy(*_MONTH).parquet(self._path)
 
     def refresh(self, earlier: DataFrame, new: DataFrame) -> None:
@@ -45,7 +43,7 @@ class CorrectedMetrics:
         numbers = [row.year * 12 + row.month - 1 for row in months.collect()]
         if not numbers:
             return
-        stats = self._stats(_around_months(self._data.raw("temperature"), numbers), earlier.unionByName(new))
+        stats = self._stats(earlier.unionByName(new), near_months(numbers))
         recomputed = stats.join(touched, list(COUNTRY_MONTH), "left_semi").withColumn("refreshed", F.lit(True))
         stored = self.read().where(F.expr("year * 12 + month - 1").isin(numbers))
         untouched = stored.join(touched, list(COUNTRY_MONTH), "left_anti")
@@ -57,19 +55,11 @@ class CorrectedMetrics:
         stored = self._spark.read.schema(self._SCHEMA).parquet(self._path)
         return stored.where("country IS NOT NULL").select(*_MONTH, *stored.drop(*_MONTH).columns)
 
-    def _stats(self, raw: DataFrame, updates: DataFrame) -> DataFrame:
-        corrected = apply_updates(clean_readings(raw, numeric=True), updates).where("value IS NOT NULL")
+    def _stats(self, updates: DataFrame, needed: Column | None = None) -> DataFrame:
+        corrected = apply_updates(self._data.readings("temperature", needed), updates).where("value IS NOT NULL")
         return monthly_stats(self._data.cities.place(corrected)).drop("samples")
 
 
-def _around_months(raw: DataFrame, numbers: Collection[int]) -> DataFrame:
-    """The raw rows that can fall in the local months, chosen by their text so that the scan skips others."""
-    nearby = {number + step for number in numbers for step in (-1, 0, 1)}
-    prefixes = sorted(f"{number // 12:04d}-{number % 12 + 1:02d}" for number in nearby)
-    text = F.col("datetime")
-    return raw.where(text.between(prefixes[0], f"{prefixes[-1]}-32") & F.substring(text, 1, 7).isin(prefixes))
-
-
 def refresh_corrected_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: str = "2018-01-01"
 ) -> DataFrame:

@@ -12,6 +12,7 @@ BROADCAST_BYTES = "spark.skytally.broadcastBytes"
 MAX_GROUP_ROWS = "spark.skytally.maxGroupRows"
 
 Item = TypeVar("Item")
+Result = TypeVar("Result")
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, memory: str = "8g") -> SparkSession:
@@ -57,9 +58,8 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str | int]) ->
             spark.conf.unset(key)
 
 
-def run_side_by_side(spark: SparkSession, job: Callable[[Item], object], items: Iterable[Item]) -> None:
+def run_side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one independent Spark job per item at once, so that no job's last tasks leave cores idle."""
     with ThreadPoolExecutor() as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-    for outcome in pending:
-        outcome.result()
+    return [outcome.result() for outcome in pending]

@@ -8,7 +8,7 @@ a header, neither gain nor lose rows.
 from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # RFC 4180 quoting, with white space kept as it is.
@@ -61,6 +61,13 @@ def split_unquoted(line: str, count: int) -> Column:
     return F.when(F.size(fields) >= count, F.slice(fields, 1, count))
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write the rows as a new CSV dataset with a header, quoting the fields that need it."""
-    df.write.options(**_DIALECT, header=True).csv(path)
+def write_csv(df: DataFrame, path: str) -> bool:
+    """Write the rows as a new CSV dataset with a header, quoting the fields that need it.
+
+    Tells whether any field held a line break, so that the dataset must be read as ``multiline``.
+    """
+    text = F.concat_ws("", *[name for name, kind in df.dtypes if kind == "string"])
+    written = Observation()
+    watched = df.observe(written, F.count_if(text.contains("\n") | text.contains("\r")).alias("broken"))
+    watched.write.options(**_DIALECT, header=True).csv(path)
+    return written.get["broken"] > 0

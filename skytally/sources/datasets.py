@@ -1,10 +1,12 @@
 """Input datasets addressed by name and format, at ``{base}{format}/{name}.{format}``."""
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.sources.avro import read_avro, write_avro
 from skytally.sources.csv import read_csv, write_csv
-from skytally.sources.layouts import CITIES, LAYOUTS, PREJOINED
+from skytally.sources.layouts import CITIES, DESCRIPTIONS, LAYOUTS, PREJOINED
 
 FORMATS = ("avro", "csv")
 
@@ -18,27 +20,35 @@ def check_format(file_format: str) -> None:
 def dataset_path(base_path: str, name: str, file_format: str) -> str:
     """Where a dataset lies. The base is a plain prefix and holds one layout, so both use the same names."""
     check_format(file_format)
-    return f"{base_path}{file_format}/{name.removeprefix(PREJOINED)}.{file_format}"
+    stem = quote(name.removeprefix(PREJOINED), safe="")
+    return f"{base_path}{file_format}/{stem}.{file_format}"
 
 
 def read_dataset(
     spark: SparkSession, base_path: str, name: str, file_format: str, csv_multiline: bool = False
 ) -> DataFrame:
     """The raw fields of a dataset as text, under the same names in either format."""
-    path, fields = dataset_path(base_path, name, file_format), LAYOUTS[name].fields
+    path, fields = dataset_path(base_path, name, file_format), _fields(name)
     if file_format == "csv":
         return read_csv(spark, path, fields, csv_multiline)
     return read_avro(spark, path, _stored_fields(name)).toDF(*fields)
 
 
-def write_dataset(raw: DataFrame, base_path: str, name: str, file_format: str) -> None:
-    """Store raw rows unchanged as a new dataset that :func:`read_dataset` finds."""
-    path = dataset_path(base_path, name, file_format)
-    write = write_csv if file_format == "csv" else write_avro
-    write(raw.select(LAYOUTS[name].fields).toDF(*_stored_fields(name)), path)
+def write_dataset(raw: DataFrame, base_path: str, name: str, file_format: str) -> bool:
+    """Store raw rows unchanged as a new dataset. Tells whether :func:`read_dataset` needs ``csv_multiline``."""
+    path, rows = dataset_path(base_path, name, file_format), raw.select(_fields(name)).toDF(*_stored_fields(name))
+    if file_format == "csv":
+        return write_csv(rows, path)
+    write_avro(rows, path)
+    return False
+
+
+def _fields(name: str) -> list[str]:
+    """The fields of a dataset. One of an unknown name is taken to hold plain readings."""
+    return LAYOUTS.get(name, LAYOUTS[DESCRIPTIONS]).fields
 
 
 def _stored_fields(name: str) -> list[str]:
     """The field names inside the files: the city table spells its first one with a capital."""
-    fields = LAYOUTS[name].fields
+    fields = _fields(name)
     return ["City", *fields[1:]] if name == CITIES else fields

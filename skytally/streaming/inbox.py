@@ -11,7 +11,7 @@ from skytally.sources.filesystem import make_folder, move, subfolders
 from skytally.sources.layouts import CITIES, LAYOUTS
 from skytally.sources.tables import publish_table, read_raw_table
 from skytally.streaming.jobs import StreamJob
-from skytally.workspace import new_folder
+from skytally.workspace import output_folder
 
 # A batch takes at most this much input per core, so that a backlog is worked off in bounded steps.
 _BATCH_BYTES_PER_CORE = 128 * 2**20
@@ -35,14 +35,16 @@ def backfill(
     data_dir: str,
     datasets: Sequence[str],
     build_job: Callable[[WeatherData, str], StreamJob],
+    output_dir: str | None = None,
     deliveries: int = 3,
 ) -> DataFrame:
     """Feed whole archived datasets to a new job in several deliveries, and return its final result.
 
     Rows are dealt out in turn, so every delivery spans the whole archive and most rows arrive late.
-    The job stops after each delivery and resumes from its checkpoint for the next.
+    The job stops after each delivery and resumes from its checkpoint for the next. Built again on the
+    same folder, it carries on with whatever arrives in that folder's ``inbox``.
     """
-    folder = new_folder(spark, "backfill")
+    folder = output_folder(spark, output_dir, "backfill")
 
     def deal(name: str) -> None:
         turn = F.pmod(F.monotonically_increasing_id(), F.lit(deliveries))
@@ -51,7 +53,8 @@ def backfill(
         make_folder(spark, f"{folder}inbox/{name}")
 
     run_side_by_side(spark, deal, datasets)
-    job = build_job(open_inbox(spark, f"{folder}inbox", read_raw_table(spark, data_dir, CITIES)), folder)
+    inbox = open_inbox(spark, f"{folder}inbox", read_raw_table(spark, data_dir, CITIES))
+    job = build_job(inbox, folder)
     for number in range(deliveries):
         for name in datasets:
             if f"delivery={number}" in subfolders(spark, f"{folder}pending/{name}"):

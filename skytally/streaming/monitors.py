@@ -78,16 +78,16 @@ def _chain_slots(slots: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
-def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_conditions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a live board of the newest temperature, humidity, pressure and description of every city."""
-    return backfill(spark, data_dir, READING_DATASETS, latest_conditions_job)
+    return backfill(spark, data_dir, READING_DATASETS, latest_conditions_job, output_dir)
 
 
-def stream_sliding_country_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_country_means(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each country's temperature over the last 24 hours, for every six hours of event time."""
-    return backfill(spark, data_dir, [PREJOINED + "temperature"], sliding_means_job)
+    return backfill(spark, data_dir, [PREJOINED + "temperature"], sliding_means_job, output_dir)
 
 
-def stream_frost_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_frost_episodes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group each city's freezing readings into episodes as they arrive."""
-    return backfill(spark, data_dir, ["temperature"], frost_episodes_job)
+    return backfill(spark, data_dir, ["temperature"], frost_episodes_job, output_dir)

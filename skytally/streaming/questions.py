@@ -27,7 +27,7 @@ def clear_cities_job(data: WeatherData, folder: str, rule: ClearRule = CLEAR_SPR
     The state is a count per city and day. A day that is clear stays so; such days are logged, and only
     the cities with a clear day in the current batch are judged again.
     """
-    days = clear_days(data.samples(DESCRIPTIONS), rule).select("city", "day")
+    days = clear_days(data.samples(DESCRIPTIONS, rule.needed_rows()), rule).select("city", "day")
     day_log = BatchTable(days.sparkSession, folder + "clear_days", days.schema)
     announced = BatchTable(days.sparkSession, folder + CLEAR_CITIES_DATASET, "year int, city string")
 
@@ -48,7 +48,7 @@ def country_metrics_job(data: WeatherData, folder: str) -> StreamJob:
 
 def swing_ranking_job(data: WeatherData, folder: str, rule: SwingRule = MIDDAY_SWING) -> StreamJob:
     """Keep each city's season means, and replace the published ranking after every batch."""
-    means = season_means(data.samples("temperature"), rule)
+    means = season_means(data.samples("temperature", rule.needed_rows()), rule)
     stored_means = BatchTable(means.sparkSession, folder + "season_means", means.schema)
     ranking = BatchTable(means.sparkSession, folder + SWING_DATASET, _RANKING)
 
@@ -59,16 +59,16 @@ def swing_ranking_job(data: WeatherData, folder: str, rule: SwingRule = MIDDAY_S
     return batchwise_job(means, folder, rank, ranking.latest)
 
 
-def stream_clear_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clear_cities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Announce each city once, as soon as its arriving descriptions add up to a clear spring."""
-    return backfill(spark, data_dir, [DESCRIPTIONS], clear_cities_job)
+    return backfill(spark, data_dir, [DESCRIPTIONS], clear_cities_job, output_dir)
 
 
-def stream_country_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_country_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the monthly country statistics of all three measures up to date as readings arrive."""
-    return backfill(spark, data_dir, MEASURES, country_metrics_job)
+    return backfill(spark, data_dir, MEASURES, country_metrics_job, output_dir)
 
 
-def stream_swing_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_swing_ranking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each country's top three cities by seasonal midday swing current as temperatures arrive."""
-    return backfill(spark, data_dir, ["temperature"], swing_ranking_job)
+    return backfill(spark, data_dir, ["temperature"], swing_ranking_job, output_dir)

@@ -72,16 +72,16 @@ def _add_unseen(seen: BatchTable, arrived: DataFrame, batch: int) -> DataFrame:
     return earlier
 
 
-def stream_ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check arriving temperatures, add country and local time, and append them to a table exactly once."""
-    return backfill(spark, data_dir, ["temperature"], ingest_job)
+    return backfill(spark, data_dir, ["temperature"], ingest_job, output_dir)
 
 
-def stream_deduplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_deduplicate_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pass each distinct temperature reading on once, however often and however late it is sent again."""
-    return backfill(spark, data_dir, ["temperature"], deduplication_job)
+    return backfill(spark, data_dir, ["temperature"], deduplication_job, output_dir)
 
 
-def stream_pair_temperature_humidity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pair_temperature_humidity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Match the separately arriving temperature and humidity feeds by city and instant."""
-    return backfill(spark, data_dir, ["temperature", "humidity"], pairing_job)
+    return backfill(spark, data_dir, ["temperature", "humidity"], pairing_job, output_dir)

@@ -5,16 +5,15 @@ import pytest
 
 from skytally.session import local_session
 from tests.odd_rows import odd_tables
-from tests.support import write_archive
+from tests.support import SESSION_ZONE, settings, write_archive
 
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a zone with daylight saving, on which no result may depend."""
     session = local_session()
     session.sparkContext.setLogLevel("OFF")
-    session.conf.set("spark.sql.session.timeZone", "America/New_York")
-    return session
+    with settings(session, SESSION_ZONE):
+        yield session
 
 
 @pytest.fixture(scope="session")

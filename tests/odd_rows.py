@@ -144,7 +144,7 @@ def _csv_lines(rng: random.Random, tables: dict[str, list[tuple]]) -> list[tuple
     damaged = [header, header.title(), "", ",,", f"{time},A,", f"{time},A,,x", f"{time},,1", f"{time},A,1,x,,"]
     damaged += [f'"{time}","A, B","1"', f"{time};A;1", f" {time},A,1", f"{time},A, 1 ", f"{header},"]
     rows = []
-    for dataset, readings in tables.items():
+    for dataset, readings in {**tables, "wind m/s": tables["humidity"]}.items():
         lines = [",".join(field or "" for field in row).replace("\n", " ") for row in readings[:200]]
         for file, first in (("a 1:%", [header]), ("a 1:%.b", []), ("a 1[2]", [header.title()])):
             content = first + rng.sample(lines + damaged * 3, 120)

@@ -18,6 +18,9 @@ from skytally.session import MAX_GROUP_ROWS
 from skytally.sources.layouts import LAYOUTS
 from skytally.sql_definitions import sql_for
 
+# A zone with daylight saving, on which no result may depend.
+SESSION_ZONE = {"spark.sql.session.timeZone": "America/New_York"}
+
 # Limits so low that small tables take the paths meant for very large ones.
 AS_IF_HUGE = {
     MAX_GROUP_ROWS: "4",

@@ -1,19 +1,61 @@
-"""Every job that has a SQL statement returns what DuckDB makes of that statement."""
+"""Every job against its SQL statement in DuckDB, and on an empty archive.
+
+On small data a job mostly waits for its plans, so the jobs of a package run side by side.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from skytally.sql_definitions import has_sql
-from tests.support import AS_IF_HUGE, all_jobs, assert_matches_sql, settings
+from tests.support import AS_IF_HUGE, SESSION_ZONE, all_jobs, assert_matches_sql, settings
+
+
+def package_of(job):
+    return job.__module__.split(".")[-2]
+
+
+@pytest.fixture(params=sorted(set(map(package_of, all_jobs()))))
+def jobs(request):
+    return [job for job in all_jobs() if package_of(job) == request.param]
+
+
+@pytest.fixture
+def check_each(spark, subtests):
+    """Runs a check on every job, each in a session of its own, and reports each outcome under the job's name."""
+
+    def run(check, jobs, **values):
+        def in_own_session(job):
+            session = spark.newSession()
+            with settings(session, {**SESSION_ZONE, **values}):
+                check(session, job)
+
+        with ThreadPoolExecutor(6) as pool:
+            outcomes = {job.__name__: pool.submit(in_own_session, job) for job in jobs}
+        for name, outcome in outcomes.items():
+            with subtests.test(name):
+                outcome.result()
+
+    return run
+
+
+def matches_sql_with_rows(data_dir):
+    def check(session, job):
+        assert assert_matches_sql(session, job, data_dir) > 0
+
+    return check
+
+
+def test_on_ordinary_data(check_each, jobs, small_archive):
+    check_each(matches_sql_with_rows(small_archive), filter(has_sql, jobs))
 
-each_job = pytest.mark.parametrize("job", list(filter(has_sql, all_jobs())), ids=lambda job: job.__name__)
 
+def test_on_odd_rows_without_broadcasts_and_with_split_groups(check_each, jobs, odd_archive):
+    check_each(matches_sql_with_rows(odd_archive), filter(has_sql, jobs), **AS_IF_HUGE)
 
-@each_job
-def test_on_ordinary_data(spark, small_archive, job):
-    assert assert_matches_sql(spark, job, small_archive) > 0
 
+def test_an_empty_archive_gives_an_empty_result(check_each, jobs, empty_archive):
+    def check(session, job):
+        assert job(session, empty_archive).collect() == []
 
-@each_job
-def test_on_odd_rows_without_broadcasts_and_with_split_groups(spark, odd_archive, job):
-    with settings(spark, AS_IF_HUGE):
-        assert assert_matches_sql(spark, job, odd_archive) > 0
+    check_each(check, jobs)

@@ -4,7 +4,7 @@ import itertools
 import math
 import random
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.clock import epoch_hour, hour_start
 from skytally.functions.parsing import float_as_text, parse_number, parse_utc, parse_utc_with_pattern
+from skytally.functions.pruning import near_calendar_months, near_months
 from skytally.functions.weather import dew_point, season
 from skytally.operators.cleaning import clean_readings, complete_rows, diagnose_readings
 from tests.odd_rows import BAD_DATETIMES, BAD_NUMBERS, ODD_NUMBERS, ODD_TIMES
@@ -96,6 +97,22 @@ def test_hours_ignore_the_session_zone_and_round_down_before_1970(spark):
     assert_rows(starts, [(strict_time(text).replace(minute=0, second=0),) for text in ODD_TIMES])
 
 
+@pytest.mark.parametrize("months", [(3, 4, 5), (1,), (12,), (2, 11), tuple(range(1, 13))])
+def test_pruning_keeps_every_row_that_some_zone_puts_in_the_months(spark, months):
+    days = [datetime(2015, 11, 1) + timedelta(days=number) for number in range(900)]
+    times = [day + timedelta(seconds=second) for day in days for second in (0, 86399)]
+    raw = texts(spark, map(str, times)).toDF("datetime")
+    numbers = [year * 12 + month - 1 for year in (2016, 2017) for month in months]
+
+    def within(reach, years):
+        shifts = [timedelta(days=step) for step in range(-reach, reach + 1)]
+        local = {str(time): [time + shift for shift in shifts] for time in times}
+        return {text for text, moved in local.items() if any(at.month in months and at.year in years for at in moved)}
+
+    for needed, years in ((near_calendar_months(months), range(2015, 2019)), (near_months(numbers), (2016, 2017))):
+        assert within(1, years) <= {text for (text,) in rows_of(raw.where(needed))} <= within(4, years)
+
+
 def test_seasons(spark):
     months = spark.range(1, 13).select("id", season(F.col("id").cast("int")))
     assert [number for _, number in rows_of(months)] == [1, 1, 1, 1, 0, 2, 2, 2, 2, 0, 0, 0]

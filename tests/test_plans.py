@@ -5,10 +5,15 @@ import pytest
 from skytally.plans.climate.rankings import hottest_readings_per_country
 from skytally.plans.ingest.enrichment import enrich_measures
 from skytally.plans.inputs import CityTable
-from skytally.plans.questions.steps import clear_springs, monthly_temperature_stats, season_midday_means
+from skytally.plans.questions.steps import (
+    clear_springs,
+    compared_midday_samples,
+    monthly_temperature_stats,
+    season_midday_means,
+)
 from skytally.plans.questions.swing import season_means
 from skytally.session import BROADCAST_BYTES
-from tests.support import AS_IF_HUGE, all_jobs, plan_of, settings
+from tests.support import AS_IF_HUGE, plan_of, settings
 
 
 @pytest.mark.parametrize(
@@ -31,6 +36,11 @@ def test_the_clear_sky_filter_reaches_the_scan(spark, small_archive, scale):
         assert "EqualTo(value,sky is clear)" in plan_of(clear_springs(spark, small_archive))
 
 
+def test_the_compared_seasons_reach_the_scan(spark, small_archive):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        assert "GreaterThanOrEqual(datetime,2015-12-28)" in plan_of(compared_midday_samples(spark, small_archive))
+
+
 def test_a_city_table_over_the_limit_is_joined_with_a_salt(spark, small_archive):
     assert "BroadcastHashJoin [city" in plan_of(monthly_temperature_stats(spark, small_archive))
     with settings(spark, {BROADCAST_BYTES: "100"}):
@@ -41,8 +51,9 @@ def test_a_city_table_over_the_limit_is_joined_with_a_salt(spark, small_archive)
 
 def test_adaptive_execution_can_split_a_mass_of_readings_of_one_instant_in_the_city_join(spark):
     entries = spark.range(500).selectExpr("string(id) AS city", "'X' AS country", "'UTC' AS timezone")
-    readings = spark.range(90_000, numPartitions=8).selectExpr(
-        "string(if(id % 3 = 0, id % 500, 0)) AS city", "TIMESTAMP_NTZ '2016-01-01 12:00:00' AS utc_time", "id AS value"
+    numbers = spark.range(90_000, numPartitions=8).selectExpr("id", "int(if(id % 3 = 0, id, 0)) AS n")
+    readings = numbers.selectExpr(
+        "string(n % 500) AS city", "make_timestamp_ntz(2016, 1, 1, 12, n % 59, 0) AS utc_time", "id AS value"
     )
     small_limits = {
         BROADCAST_BYTES: "0",
@@ -65,8 +76,3 @@ def test_one_measure_and_year_of_the_enriched_table_lie_in_a_folder_of_their_own
     table = enrich_measures(spark, small_archive, str(tmp_path))
     alone = spark.read.parquet(str(tmp_path / "measures" / "measure=pressure" / "year=2016"))
     assert alone.count() == table.where("measure = 'pressure' AND year = 2016").count() > 0
-
-
-@pytest.mark.parametrize("job", all_jobs(), ids=lambda job: job.__name__)
-def test_an_empty_archive_gives_an_empty_result(spark, empty_archive, job):
-    assert job(spark, empty_archive).collect() == []
