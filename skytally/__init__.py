@@ -1,3 +1 @@
 """Batch and streaming analytics for city weather readings, on PySpark."""
-
-__version__ = "0.1.0"

@@ -35,14 +35,14 @@ def with_median_and_mad(df: DataFrame, keys: Sequence[str], value: str = "value"
     """
     distance = F.abs(F.col(value) - F.col("median"))
 
-    def judge(rows: DataFrame, with_median: Callable[..., DataFrame]) -> DataFrame:
+    def with_both(rows: DataFrame, with_median: Callable[..., DataFrame]) -> DataFrame:
         centred = with_median(rows, keys, value, "median").drop("samples")
         spread = with_median(centred.withColumn("_distance", distance), keys, "_distance", "mad")
         return spread.select(*df.columns, "samples", "median", "mad")
 
     ordinary, crowded, crowded_rows = split_crowded(df, keys)
-    result = judge(ordinary, _median_by_window)
-    return result.union(judge(crowded, _median_by_counts)) if crowded_rows else result
+    result = with_both(ordinary, _median_by_window)
+    return result.union(with_both(crowded, _median_by_counts)) if crowded_rows else result
 
 
 def _median_by_window(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

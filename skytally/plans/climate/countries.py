@@ -9,7 +9,7 @@ from skytally.operators import statistics
 from skytally.operators.quantiles import exact_percentiles
 from skytally.operators.statistics import group_mean, group_stats, merge_stats
 from skytally.plans.inputs import WeatherData
-from skytally.plans.questions.metrics import monthly_stats
+from skytally.plans.questions.metrics import dataset_monthly_stats
 from skytally.sources.tables import publish_table
 from skytally.workspace import output_folder
 
@@ -19,9 +19,9 @@ _COUNTRY_MONTH = ["country", "year", "month"]
 _LEVELS = ["all", "country", "year", "month"]
 
 
-def stats_rollup(samples: DataFrame) -> DataFrame:
-    """The statistics at every ``level`` from country-month to overall. Only months are read from samples."""
-    months = monthly_stats(samples).select("*", F.posexplode(F.lit(_LEVELS)).alias("depth", "level"))
+def stats_rollup(monthly_stats: DataFrame) -> DataFrame:
+    """Monthly country statistics merged to every ``level`` from country-month to overall."""
+    months = monthly_stats.select("*", F.posexplode(F.lit(_LEVELS)).alias("depth", "level"))
     used = {name: F.when(F.col("depth") > place, F.col(name)) for place, name in enumerate(_COUNTRY_MONTH)}
     return merge_stats(months.withColumns(used), ["level", *_COUNTRY_MONTH])
 
@@ -69,7 +69,7 @@ def _temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report temperature statistics per country-month, country-year, country and overall."""
-    return stats_rollup(_temperatures(spark, data_dir))
+    return stats_rollup(dataset_monthly_stats(WeatherData.from_tables(spark, data_dir), "temperature"))
 
 
 def country_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

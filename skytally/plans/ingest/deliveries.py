@@ -1,6 +1,6 @@
 """Raw CSV deliveries: unquoted ``datetime,city,value`` lines, in one folder per dataset."""
 
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +59,7 @@ def convert_deliveries(spark: SparkSession, folders: dict[str, str], base_path:
         lines = diagnose_readings(read_delivery(spark, folders[dataset]), numeric=dataset != DESCRIPTIONS)
         write_dataset(lines.where("fault IS NULL"), base_path, dataset, "avro")
         rejected = lines.where("fault IS NOT NULL").select(F.lit(dataset).alias("dataset"), "line", "fault")
-        rejected.write.parquet(f"{base_path}quarantine/{dataset}")
+        rejected.write.parquet(f"{base_path}quarantine/{quote(dataset, safe='')}")
 
     run_side_by_side(spark, convert, folders)
     loaded = [read_dataset(spark, base_path, name, "avro").withColumn("dataset", F.lit(name)) for name in folders]

@@ -17,7 +17,7 @@ from skytally.operators.cleaning import clean_readings, complete_rows
 from skytally.operators.columns import stack_labelled
 from skytally.operators.local_time import ZoneIndex, is_named_zone, with_local_time
 from skytally.operators.skew import lookup_join, size_in_memory
-from skytally.session import run_side_by_side
+from skytally.session import broadcast_limit, run_side_by_side
 from skytally.sources.datasets import read_dataset, write_dataset
 from skytally.sources.layouts import CITIES, LAYOUTS, MEASURES
 from skytally.sources.tables import read_raw_table
@@ -33,6 +33,11 @@ class CityTable:
         self._bytes, zones = self.entries.agg(size_in_memory(self.entries), named_zones).first()
         self._zones = ZoneIndex(raw.sparkSession, zones)
 
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether rows can be joined to the entries without being shuffled."""
+        return self._bytes <= broadcast_limit(self.entries.sparkSession)
+
     def place(self, readings: DataFrame) -> DataFrame:
         """Add the country and local time. Unlisted cities vanish; a city listed twice counts twice."""
         places = self._zones.resolve(self.entries)
@@ -104,7 +109,7 @@ class WeatherData:
     def samples(self, name: str, needed: Column | None = None) -> DataFrame:
         """A dataset's :meth:`readings` with their local time and, where one is known, ``country``."""
         readings = self.readings(name, needed)
-        return with_local_time(readings) if "timezone" in LAYOUTS[name].fields else self.cities.place(readings)
+        return with_local_time(readings) if LAYOUTS[name].has_zone else self.cities.place(readings)
 
     def plausible_readings(self, measure: str) -> DataFrame:
         """A measure's readings without the values that no working sensor reports, such as error codes."""

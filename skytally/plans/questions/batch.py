@@ -16,9 +16,9 @@ from skytally.plans.questions.clear_sky import CLEAR_CITIES_DATASET, CLEAR_SPRIN
 from skytally.plans.questions.metrics import (
     COUNTRY_MONTH,
     METRICS_RECORD,
+    dataset_monthly_stats,
     metrics_dataset,
     metrics_records,
-    monthly_stats,
 )
 from skytally.plans.questions.swing import (
     CITY_SEASON,
@@ -33,7 +33,7 @@ from skytally.sources.datasets import check_format
 from skytally.sources.filesystem import is_complete
 from skytally.sources.json_lines import read_json_lines, write_all_json_lines
 from skytally.sources.layouts import CITIES, DESCRIPTIONS, MEASURES, PREJOINED, READING_DATASETS
-from skytally.workspace import checkpoint, new_folder, output_folder
+from skytally.workspace import new_folder, output_folder, store
 
 _METRICS_DATASETS = [metrics_dataset(measure) for measure in MEASURES]
 _METRICS = "struct<mean: double, stdev: double, min: double, max: double>"
@@ -99,23 +99,24 @@ def run_batch(spark: SparkSession, config: BatchConfig, only: Collection[str] |
     )
 
     def answer_from(source: str) -> None:
-        needed = config.clear_rule.needed_rows() if source == DESCRIPTIONS else None
-        samples = data.samples(source if config.need_join else PREJOINED + source, needed)
-        write_all_json_lines(spark, _answers(source, samples, wanted, config), config.output_base_path)
+        write_all_json_lines(spark, _answers(data, source, wanted, config), config.output_base_path)
 
     run_side_by_side(spark, answer_from, {_SOURCES[name] for name in wanted})
     return wanted
 
 
-def _answers(source: str, samples: DataFrame, wanted: Collection[str], config: BatchConfig) -> dict[str, DataFrame]:
+def _answers(data: WeatherData, source: str, wanted: Collection[str], config: BatchConfig) -> dict[str, DataFrame]:
     """The records of each wanted dataset that follows from one input."""
+    name = source if config.need_join else PREJOINED + source
     if source == DESCRIPTIONS:
-        return {CLEAR_CITIES_DATASET: find_clear_cities(samples, config.clear_rule)}
+        descriptions = data.samples(name, config.clear_rule.needed_rows())
+        return {CLEAR_CITIES_DATASET: find_clear_cities(descriptions, config.clear_rule)}
     if source != _SOURCES[SWING_DATASET] or SWING_DATASET not in wanted:
-        return {metrics_dataset(source): metrics_records(monthly_stats(samples))}
-    city_months = _city_months(samples, config.swing_rule)
-    answers = {SWING_DATASET: _swing_records(city_months, config.swing_rule)}
-    if metrics_dataset(source) in wanted:
+        return {metrics_dataset(source): metrics_records(dataset_monthly_stats(data, name))}
+    rule, with_metrics = config.swing_rule, metrics_dataset(source) in wanted
+    city_months = _city_months(data.samples(name, None if with_metrics else rule.needed_rows()), rule)
+    answers = {SWING_DATASET: _swing_records(city_months, rule)}
+    if with_metrics:
         answers[metrics_dataset(source)] = metrics_records(merge_stats(city_months, COUNTRY_MONTH))
     return answers
 
@@ -123,7 +124,7 @@ def _answers(source: str, samples: DataFrame, wanted: Collection[str], config: B
 def _city_months(temperatures: DataFrame, rule: SwingRule) -> DataFrame:
     """A summary fine enough for both temperature questions, so the samples need no second scan or cache."""
     keys = ["country", "city", *year_and_month("local_day"), rule.in_hours().alias("midday")]
-    return checkpoint(group_stats(temperatures, keys))
+    return store(group_stats(temperatures, keys), "city-months")
 
 
 def _swing_records(city_months: DataFrame, rule: SwingRule) -> DataFrame:
@@ -134,12 +135,12 @@ def _swing_records(city_months: DataFrame, rule: SwingRule) -> DataFrame:
 
 def unfinished(spark: SparkSession, config: BatchConfig) -> BatchConfig:
     """The options that finish a stopped run: every question whose datasets are complete is switched off."""
-    open_ = {name for name in config.outputs if not is_complete(spark, config.output_base_path + name)}
+    missing = {name for name in config.outputs if not is_complete(spark, config.output_base_path + name)}
     return replace(
         config,
-        clear_cities_query_enabled=CLEAR_CITIES_DATASET in open_,
-        country_metrics_query_enabled=not open_.isdisjoint(_METRICS_DATASETS),
-        max_diff_countries_query_enabled=SWING_DATASET in open_,
+        clear_cities_query_enabled=CLEAR_CITIES_DATASET in missing,
+        country_metrics_query_enabled=not missing.isdisjoint(_METRICS_DATASETS),
+        max_diff_countries_query_enabled=SWING_DATASET in missing,
     )
 
 

@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skytally.functions.clock import year_and_month
 from skytally.operators.columns import nest, stack_labelled, unnest
-from skytally.operators.statistics import STATISTICS, group_stats
-from skytally.plans.inputs import WeatherData, open_export
+from skytally.operators.statistics import STATISTICS, group_stats, merge_stats
+from skytally.plans.inputs import CityTable, WeatherData, open_export
 from skytally.sources.json_lines import publish_all_json_lines
-from skytally.sources.layouts import MEASURES, PREJOINED
+from skytally.sources.layouts import LAYOUTS, MEASURES, PREJOINED
 from skytally.workspace import output_folder
 
 COUNTRY_MONTH = ("year", "month", "country")
@@ -26,6 +27,28 @@ def monthly_stats(samples: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     return group_stats(samples, [*also_by, *year_and_month("local_day"), "country"])
 
 
+def listed_monthly_stats(readings: DataFrame, cities: CityTable) -> DataFrame:
+    """:func:`monthly_stats` of the readings' samples, without shuffling all readings for a large city table.
+
+    Except on the first and last day of a UTC month, every zone puts a reading in that same month. So
+    those readings can be summarized per city before the join, as if all were taken at mid-month.
+    """
+    if cities.fits_broadcast:
+        return monthly_stats(cities.place(readings))
+    day = F.to_date("utc_time")
+    at_edge = (F.dayofmonth(day) == 1) | (day == F.last_day(day))
+    stand_in = F.when(at_edge, F.col("utc_time")).otherwise((F.trunc(day, "month") + 14).cast("timestamp_ntz"))
+    parts = cities.place(group_stats(readings, ["city", stand_in.alias("utc_time")]))
+    return merge_stats(parts.select("*", *year_and_month("local_day")), COUNTRY_MONTH)
+
+
+def dataset_monthly_stats(data: WeatherData, name: str) -> DataFrame:
+    """:func:`monthly_stats` of a dataset in either layout."""
+    if LAYOUTS[name].has_zone:
+        return monthly_stats(data.samples(name))
+    return listed_monthly_stats(data.readings(name), data.cities)
+
+
 def metrics_records(stats: DataFrame) -> DataFrame:
     """Monthly statistics in their published shape, with a nested ``metrics`` record."""
     return nest(stats.select(*COUNTRY_MONTH, *STATISTICS), METRICS_RECORD)
@@ -48,8 +71,8 @@ def country_metrics_prejoined(spark: SparkSession, data_dir: str, output_dir: st
 
 
 def _publish(spark: SparkSession, data: WeatherData, names: Sequence[str], output_dir: str | None) -> DataFrame:
-    samples = {name.removeprefix(PREJOINED): data.samples(name) for name in names}
-    records = {metrics_dataset(measure): metrics_records(monthly_stats(df)) for measure, df in samples.items()}
+    stats = {name.removeprefix(PREJOINED): dataset_monthly_stats(data, name) for name in names}
+    records = {metrics_dataset(measure): metrics_records(stats[measure]) for measure in stats}
     written = publish_all_json_lines(spark, records, output_folder(spark, output_dir, "answers"))
-    by_measure = {measure: written[metrics_dataset(measure)] for measure in samples}
+    by_measure = {measure: written[metrics_dataset(measure)] for measure in stats}
     return unnest(stack_labelled("measure", by_measure), METRICS_RECORD)

@@ -19,7 +19,7 @@ def _descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return WeatherData.from_tables(spark, data_dir).samples(DESCRIPTIONS, CLEAR_SPRING.needed_rows())
 
 
-def _temperatures(spark: SparkSession, data_dir: str, needed: Column | None = None) -> DataFrame:
+def _temperatures(spark: SparkSession, data_dir: str, needed: Column) -> DataFrame:
     return WeatherData.from_tables(spark, data_dir).samples("temperature", needed)
 
 
@@ -50,7 +50,7 @@ def clear_springs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_temperature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's monthly temperature statistics, with the number of samples behind them."""
-    return metrics.monthly_stats(_temperatures(spark, data_dir))
+    return metrics.dataset_monthly_stats(WeatherData.from_tables(spark, data_dir), "temperature")
 
 
 def monthly_temperature_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from skytally.operators.columns import stack, with_columns_once
 from skytally.operators.skew import lookup_join
 from skytally.plans.inputs import WeatherData
 from skytally.sources.tables import publish_table, replace_partitions
-from skytally.workspace import checkpoint, output_folder
+from skytally.workspace import output_folder, store
 
 UPDATES = "temperature_updates"
 
@@ -34,7 +34,7 @@ def split_updates(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def apply_updates(readings: DataFrame, updates: DataFrame) -> DataFrame:
     """The readings that no update touches, plus each winning update. A winning delete has a null ``value``."""
     last = F.max(F.struct("received_at", "update_id", "value")).alias("last")
-    winners = checkpoint(updates.groupBy(*_INSTANT).agg(last).select(*_INSTANT, "last.*"))
+    winners = store(updates.groupBy(*_INSTANT).agg(last).select(*_INSTANT, "last.*"), "winning-updates")
     # Instants are fine-grained keys and the winners are many, so salting would cost more than it saves.
     return stack([lookup_join(readings, winners.select(*_INSTANT), _INSTANT, "left_anti", salts=1), winners])
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from skytally.operators.cleaning import clean_readings
 from skytally.operators.statistics import merge_stats
-from skytally.plans.inputs import WeatherData
-from skytally.plans.questions.metrics import COUNTRY_MONTH, monthly_stats
+from skytally.plans.inputs import CityTable, WeatherData
+from skytally.plans.questions.metrics import COUNTRY_MONTH, listed_monthly_stats
 from skytally.sources.tables import BatchTable, publish_table
 from skytally.workspace import new_folder, output_folder
 
@@ -29,12 +29,12 @@ class IncrementalMetrics:
     def __init__(self, spark: SparkSession, path: str):
         self._table = BatchTable(spark, path, self._SCHEMA)
 
-    def absorb(self, delivery: str, samples: DataFrame) -> None:
-        """Merge a delivery's samples into the table, unless a delivery of that name is already in it."""
+    def absorb(self, delivery: str, readings: DataFrame, cities: CityTable) -> None:
+        """Merge a delivery's readings into the table, unless a delivery of that name is already in it."""
         stored = self._table.latest()
         if not stored.where(F.array_contains("deliveries", delivery)).isEmpty():
             return
-        arrived = monthly_stats(samples).withColumn("deliveries", F.lit([delivery]))
+        arrived = listed_monthly_stats(readings, cities).withColumn("deliveries", F.lit([delivery]))
         names = F.flatten(F.collect_list("deliveries")).alias("deliveries")
         merged = merge_stats(stored.unionByName(arrived), COUNTRY_MONTH, names)
         self._table.write(len(self._table.batches()), merged)
@@ -54,5 +54,5 @@ def incremental_country_metrics(spark: SparkSession, data_dir: str, output_dir:
     metrics = IncrementalMetrics(spark, output_folder(spark, output_dir, "incremental") + "country_metrics")
     for name in _DELIVERY_DAYS:
         raw = deliveries.where(F.col("delivery") == name).drop("delivery")
-        metrics.absorb(name, data.cities.place(clean_readings(raw, numeric=True)))
+        metrics.absorb(name, clean_readings(raw, numeric=True), data.cities)
     return metrics.read()

@@ -7,7 +7,7 @@ from skytally.functions.clock import year_and_month
 from skytally.functions.pruning import near_months
 from skytally.operators.columns import stack
 from skytally.plans.inputs import WeatherData
-from skytally.plans.questions.metrics import COUNTRY_MONTH, monthly_stats
+from skytally.plans.questions.metrics import COUNTRY_MONTH, listed_monthly_stats
 from skytally.plans.updates.corrections import UPDATES, apply_updates, split_updates
 from skytally.sources.tables import replace_partitions
 from skytally.workspace import checkpoint, output_folder
@@ -57,7 +57,7 @@ class CorrectedMetrics:
 
     def _stats(self, updates: DataFrame, needed: Column | None = None) -> DataFrame:
         corrected = apply_updates(self._data.readings("temperature", needed), updates).where("value IS NOT NULL")
-        return monthly_stats(self._data.cities.place(corrected)).drop("samples")
+        return listed_monthly_stats(corrected, self._data.cities).drop("samples")
 
 
 def refresh_corrected_metrics(

@@ -26,6 +26,11 @@ class Layout:
         """The field names."""
         return [field.split()[0] for field in self.schema.split(",")]
 
+    @property
+    def has_zone(self) -> bool:
+        """Whether rows carry their own time zone, and so need no city table."""
+        return "timezone" in self.fields
+
 
 _READING = "datetime string, city string, value string"
 _ZONED = "datetime string, timezone string, city string"

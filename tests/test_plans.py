@@ -49,6 +49,12 @@ def test_a_city_table_over_the_limit_is_joined_with_a_salt(spark, small_archive)
     assert any("SortMergeJoin [city" in line and "_salt" in line for line in plan.splitlines())
 
 
+def test_monthly_statistics_are_summarized_before_a_join_that_shuffles(spark, small_archive):
+    with settings(spark, {BROADCAST_BYTES: "100"}):
+        _, below_the_join = plan_of(monthly_temperature_stats(spark, small_archive)).split("SortMergeJoin")
+    assert "partial_stddev_pop" in below_the_join
+
+
 def test_adaptive_execution_can_split_a_mass_of_readings_of_one_instant_in_the_city_join(spark):
     entries = spark.range(500).selectExpr("string(id) AS city", "'X' AS country", "'UTC' AS timezone")
     numbers = spark.range(90_000, numPartitions=8).selectExpr("id", "int(if(id % 3 = 0, id, 0)) AS n")

@@ -2,6 +2,7 @@
 
 import json
 import shutil
+from unittest.mock import Mock
 
 import pytest
 
@@ -88,3 +89,10 @@ def test_working_files_go_to_the_folder_that_the_session_names(spark, tmp_path):
         with settings(spark, {CHECKPOINT_DIR: str(tmp_path)}):
             assert new_folder(spark, "run") != new_folder(spark, "run")
             assert all(str(tmp_path) in file for file in store(spark.range(3), "numbers").inputFiles())
+
+
+def test_a_cluster_must_name_a_shared_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
+        new_folder(cluster, "run")

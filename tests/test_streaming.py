@@ -12,8 +12,8 @@ from skytally.streaming.inbox import open_inbox
 from skytally.streaming.monitors import frost_episodes_job, latest_conditions_job
 from skytally.streaming.questions import clear_cities_job, country_metrics_job, swing_ranking_job
 from skytally.streaming.readings import deduplication_job, ingest_job, pairing_job
+from tests.boundary_rows import SWING_ENTRIES, SWING_READINGS, spring
 from tests.support import assert_rows, write_raw_file
-from tests.test_questions import SWING_ENTRIES, SWING_READINGS, spring
 
 MIDNIGHT, DAWN, NOON = (datetime(2016, 1, 1, hour) for hour in (0, 6, 12))
 

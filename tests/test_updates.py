@@ -68,5 +68,5 @@ def test_a_delivery_offered_again_after_a_stop_is_not_counted_twice(spark, archi
     for name in ("first", "first", "second", "first", "second"):
         data = WeatherData.from_tables(spark, archive(temperature=deliveries[name], city_attributes=ENTRIES))
         metrics = IncrementalMetrics(spark, str(tmp_path))
-        metrics.absorb(name, data.samples("temperature"))
+        metrics.absorb(name, data.readings("temperature"), data.cities)
     assert_rows(metrics.read(), [(2016, 5, "X", 2, 2.0, 1.0, 1.0, 3.0, 2), (2016, 5, "Y", 1, 5.0, 0.0, 5.0, 5.0, 1)])
