@@ -1,12 +1,9 @@
 """Checking raw rows and giving them types."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.parsing import finite, float_as_text, is_filled, parse_decimal, parse_utc
+from skytally.functions.parsing import finite, float_as_text, parse_decimal, parse_utc
 from skytally.operators.columns import with_columns_once
 
 ERROR_POLICIES = ("fail", "drop")
@@ -20,10 +17,9 @@ def check_policy(on_error: str) -> None:
 
 def all_filled(raw: DataFrame) -> Column:
     """Whether none of the table's fields is null or empty."""
-    tests = [
-        is_filled(F.col(name)) if kind == "string" else F.col(name).isNotNull() for name, kind in raw.dtypes
-    ]
-    return reduce(and_, tests)
+    tests = [f"`{name}` IS NOT NULL" for name in raw.columns]
+    tests += [f"`{name}` <> ''" for name, kind in raw.dtypes if kind == "string"]
+    return F.expr(" AND ".join(tests))
 
 
 def complete_rows(raw: DataFrame, on_error: str = "drop") -> DataFrame:

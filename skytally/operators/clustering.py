@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 Centres = dict[int, Sequence[float]]
 
 # Squared distances below this come from rounding, not from points that differ.
-_SAME_POINT = 1e-18
+_SAME_POINT = 1e-12
 
 
 @dataclass(frozen=True)

@@ -105,9 +105,9 @@ def nearest_neighbours(points: DataFrame, key: str, k: int, cell_size: int = 512
     def send_to_cells(cell: pd.DataFrame) -> pd.DataFrame:
         vectors = np.stack(cell["point"])
         bound = _nearest(vectors, vectors, k + 1)[1][:, k] if len(cell) > k else np.full(len(cell), np.inf)
-        reach = np.where(bound > 0, bound + _NUDGE * vectors.shape[1], 0)
-        rows, targets = cells.within(np.stack(cell["nudged"]), reach)
-        return cell[["name", "point"]].iloc[rows].assign(cell=targets)
+        leaves, probes = bound > 0, cell[["name", "point", "cell"]]
+        rows, targets = cells.within(vectors[leaves], bound[leaves] + _NUDGE * dimensions)
+        return pd.concat([probes[~leaves], probes[leaves].iloc[rows].assign(cell=targets)])
 
     def search(queries: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
         if cell.empty:
@@ -117,9 +117,9 @@ def nearest_neighbours(points: DataFrame, key: str, k: int, cell_size: int = 512
         names, neighbours = queries["name"].to_numpy().repeat(count), cell["name"].to_numpy()[rows.ravel()]
         return pd.DataFrame({"name": names, "neighbour": neighbours, "distance": distances.ravel()})
 
-    members = checkpoint(points.withColumn("cell", own_cell("nudged")))
+    members = checkpoint(points.withColumn("cell", own_cell("nudged")).drop("nudged"))
     probes = members.groupBy("cell").applyInPandas(send_to_cells, "name string, point array<double>, cell long")
-    candidates = probes.groupBy("cell").cogroup(members.drop("nudged").groupBy("cell")).applyInPandas(search, schema)
+    candidates = probes.groupBy("cell").cogroup(members.groupBy("cell")).applyInPandas(search, schema)
     return _ranked(candidates.where("name <> neighbour"), key, k)
 
 

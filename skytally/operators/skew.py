@@ -1,8 +1,6 @@
 """Joins and groups that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,13 +18,13 @@ _ROW_BYTES, _FIELD_BYTES = 48, 16
 
 def size_in_memory(table: DataFrame) -> Column:
     """An aggregate: about the bytes that a table takes once it is broadcast."""
-    sizes = [F.lit(_ROW_BYTES + _FIELD_BYTES * len(table.columns))]
+    sizes = [str(_ROW_BYTES + _FIELD_BYTES * len(table.columns))]
     for field in table.schema:
         if isinstance(field.dataType, StringType | BinaryType):
-            sizes.append(F.zeroifnull(F.octet_length(field.name)))
+            sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
         elif not isinstance(field.dataType, AtomicType):
-            sizes.append(F.zeroifnull(F.octet_length(F.to_json(field.name))))
-    return F.zeroifnull(F.sum(reduce(add, sizes)))
+            sizes.append(f"coalesce(octet_length(to_json(`{field.name}`)), 0)")
+    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
 
 
 def measure_bytes(table: DataFrame) -> int:

@@ -1,5 +1,6 @@
 """Per-group statistics, and summaries from which they can be merged without the samples."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +10,10 @@ Keys = Sequence[Column | str]
 
 STATISTICS = ("mean", "stdev", "min", "max")
 
+# Means of decimal readings often lie right on a half, where a last digit that differs on a retry would
+# round them the other way and send them to another task. This shift moves the step to where none lie.
+_OFF_THE_GRID = math.pi / 100
+
 
 def group_stats(df: DataFrame, keys: Keys, value: str = "value") -> DataFrame:
     """Per key: ``samples``, ``mean``, ``stdev`` (of the population), ``min`` and ``max``, in one pass."""
@@ -27,13 +32,13 @@ def merge_stats(parts: DataFrame, keys: Sequence[str], *carried: Column) -> Data
     ``carried`` are further aggregates that can be applied to their own output, such as ``sum(n) AS n``.
 
     Sums of squares around zero would cancel out the digits of a small deviation. So parts are first
-    summed around the whole number nearest to their mean, which combines before the shuffle however
+    summed around a whole number next to their mean, which combines before the shuffle however
     many there are, and only those few sums are then set against the group's mean.
     """
     n, mean, anchor = F.col("samples"), F.col("mean"), F.col("_anchor")
     extremes = [F.min("min").alias("min"), F.max("max").alias("max"), *carried]
     anchored = (
-        parts.withColumn("_anchor", F.rint(mean))
+        parts.withColumn("_anchor", F.rint(mean + _OFF_THE_GRID))
         .groupBy(*keys, "_anchor")
         .agg(
             F.sum(n).alias("samples"),
