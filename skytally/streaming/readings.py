@@ -14,6 +14,9 @@ from skytally.streaming.jobs import StreamJob, append_job, batchwise_job
 
 _INSTANT = ["city", "utc_time"]
 
+# A batch is broadcast anew for each use, which pays only while it is well below the broadcast limit.
+_SMALL_BATCH_SHARE = 0.1
+
 
 def ingest_job(data: WeatherData, folder: str, measure: str = "temperature") -> StreamJob:
     """Append placed samples to ``samples``, and bad rows and those of unlisted cities to ``quarantine``."""
@@ -59,14 +62,14 @@ def pairing_job(data: WeatherData, folder: str, measures: tuple[str, str] = ("te
 def _add_unseen(seen: BatchTable, arrived: DataFrame, batch: int) -> DataFrame:
     """Store the arrived rows that no earlier batch had. Gives the earlier rows that may share their instants.
 
-    Files outside the batch's span of time are skipped by their statistics. A batch that is small enough
-    to broadcast also filters the rest in the scan, so that the history is not shuffled.
+    Files outside the batch's span of time are skipped by their statistics. A small batch is broadcast
+    to filter the rest in the scan, so that the history is not shuffled.
     """
     span = [extreme("utc_time").cast("string") for extreme in (F.min, F.max)]
     *ends, size = arrived.agg(*span, size_in_memory(arrived)).first()
     in_span = F.col("utc_time").between(*[F.lit(end).cast("timestamp_ntz") for end in ends])
     earlier = seen.all_rows(before=batch).where(in_span)
-    if size <= broadcast_limit(arrived.sparkSession):
+    if size <= _SMALL_BATCH_SHARE * broadcast_limit(arrived.sparkSession):
         earlier = earlier.join(F.broadcast(arrived), _INSTANT, "left_semi")
     seen.write(batch, arrived.distinct().join(earlier.hint("merge"), arrived.columns, "left_anti"))
     return earlier
