@@ -10,6 +10,8 @@ from skytally.operators.skew import lookup_join, split_crowded
 from skytally.session import max_group_rows
 from skytally.workspace import checkpoint, store
 
+_SLICES_PER_TASK = 4
+
 
 def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows of each group, never more, with their ``position`` from 1.
@@ -47,9 +49,9 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column], w
 
 
 def _slice_count(spark: SparkSession, rows: int) -> int:
-    """Enough slices for each to be an ordinary group, up to the width of the session's shuffles."""
+    """Enough slices that a task can take several, up to the width of the session's shuffles."""
     width = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return min(math.ceil(rows / max_group_rows(spark)), width)
+    return min(math.ceil(_SLICES_PER_TASK * rows / max_group_rows(spark)), width)
 
 
 def _running_total_in_slices(

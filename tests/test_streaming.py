@@ -10,7 +10,12 @@ from skytally.sources.layouts import READING_DATASETS
 from skytally.sources.tables import BatchTable
 from skytally.streaming.inbox import open_inbox
 from skytally.streaming.monitors import frost_episodes_job, latest_conditions_job
-from skytally.streaming.questions import clear_cities_job, country_metrics_job, swing_ranking_job
+from skytally.streaming.questions import (
+    clear_cities_job,
+    country_metrics_job,
+    stream_country_metrics,
+    swing_ranking_job,
+)
 from skytally.streaming.readings import deduplication_job, ingest_job, pairing_job
 from tests.boundary_rows import SWING_ENTRIES, SWING_READINGS, spring
 from tests.support import assert_rows, write_raw_file
@@ -87,6 +92,21 @@ def test_six_hours_part_frost_episodes_until_a_late_reading_unites_them(deliver)
     assert_rows(united, [("A", MIDNIGHT, DAWN, 3, 260.0)])
 
 
+def test_a_running_job_carries_on_where_its_backfill_ended(spark, archive, tmp_path):
+    data_dir = archive(city_attributes=SWING_ENTRIES, pressure=[(str(NOON), "A", "1"), (str(NOON), "B", "2")])
+    stream_country_metrics(spark, data_dir, str(tmp_path))
+    inbox = open_inbox(spark, str(tmp_path / "inbox"), spark.read.parquet(f"{data_dir}/city_attributes.parquet"))
+    job = country_metrics_job(inbox, f"{tmp_path}/")
+    (query,) = job.start(processingTime="100 milliseconds")
+    try:
+        write_raw_file(tmp_path / "arriving.parquet", "pressure", [(str(DAWN), "C", "6")])
+        (tmp_path / "arriving.parquet").rename(tmp_path / "inbox" / "pressure" / "live.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.result().select("samples", "mean"), [(3, 3.0)])
+
+
 @pytest.mark.parametrize(
     ("build_job", "datasets", "writes_before_failure", "expected"),
     [
