@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.operators.skew import lookup_join, split_crowded
@@ -12,6 +12,9 @@ from skytally.workspace import checkpoint, store
 
 _SLICES_PER_TASK = 4
 
+# Fewer rows than this do not repay the cost of starting a task.
+_SMALLEST_TASK = 512
+
 
 def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows of each group, never more, with their ``position`` from 1.
@@ -26,34 +29,34 @@ def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return df.withColumn("position", position).where(F.col("position") <= k)
 
 
-def rank_within_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def rank_within_group(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], max_rows: int | None = None
+) -> DataFrame:
     """Add each row's ``position`` in its group, from 1 without gaps or repeats, and the ``group_size``."""
-    ranked = running_total(df, keys, order, F.lit(1))
+    ranked = running_total(df, keys, order, F.lit(1), max_rows)
     return ranked.withColumnsRenamed({"running": "position", "total": "group_size"})
 
 
-def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column], weight: Column) -> DataFrame:
+def running_total(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], weight: Column, max_rows: int | None = None
+) -> DataFrame:
     """Add the ``running`` sum of a weight through each ordered group, and the group's ``total``.
 
-    No task sorts more than a slice of a crowded group. The input is read more than once, so
-    checkpoint it first if it is costly or holds floating-point sums, whose last digit can vary.
+    A group of over ``max_rows`` rows, by default the session's limit, is sorted in slices. The input is
+    read more than once, so checkpoint it first if it is costly or holds floating-point sums, whose last
+    digit can vary.
     """
-    ordinary, crowded, crowded_rows = split_crowded(df, keys)
+    max_rows = max_rows or max_group_rows(df.sparkSession)
+    ordinary, crowded, crowded_rows = split_crowded(df, keys, max_rows)
     result = ordinary.withColumns(
         {"running": _sum_so_far(weight, keys, order), "total": F.sum(weight).over(Window.partitionBy(*keys))}
     )
     if crowded_rows:
-        slices = _slice_count(df.sparkSession, crowded_rows)
+        slices = math.ceil(_SLICES_PER_TASK * crowded_rows / max(max_rows, _SMALLEST_TASK))
         result = result.unionByName(_running_total_in_slices(crowded, keys, order, weight, slices))
     return result.select(*df.columns, "running", "total")
 
 
-def _slice_count(spark: SparkSession, rows: int) -> int:
-    """Enough slices that a task can take several, up to the width of the session's shuffles."""
-    width = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return min(math.ceil(_SLICES_PER_TASK * rows / max_group_rows(spark)), width)
-
-
 def _running_total_in_slices(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column], weight: Column, slices: int
 ) -> DataFrame:

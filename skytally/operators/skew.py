@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from skytally.session import broadcast_limit, max_group_rows
-from skytally.workspace import checkpoint
+from skytally.session import broadcast_limit, max_group_rows, shuffle_width, task_share
+from skytally.workspace import checkpoint, store
 
 SALTS = 16
 
@@ -66,6 +66,29 @@ def lookup_join(
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def salted_join(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], rows: str, spread_by: Column, how: str = "inner"
+) -> DataFrame:
+    """Join facts to a stored table with one row per key, whose column ``rows`` counts the key's facts.
+
+    A key with more than one task's share of the facts is spread over as many tasks as it has shares, and
+    only its row of the table is copied. No more keys than tasks can be that large, so they are broadcast.
+
+    ``how`` is ``inner`` or ``left``.
+    """
+    spark = facts.sparkSession
+    total, largest = table.agg(F.sum(rows), F.max(rows)).first()
+    share = max((total or 0) // shuffle_width(spark), task_share(spark, 0))
+    if (largest or 0) <= share:
+        return facts.join(table, list(keys), how)
+    salts = F.greatest(F.ceil(F.col(rows) / share), F.lit(1))
+    crowded = table.where(F.col(rows) > share).select(*keys, salts.alias("_salts"))
+    salted = facts.join(F.broadcast(crowded), list(keys), "left")
+    salted = salted.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.coalesce("_salts", F.lit(1))))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt", "_salts")
+
+
 class Split(NamedTuple):
     """The rows of groups that one task can sort, those of larger groups, and how many the latter are."""
 
@@ -74,16 +97,16 @@ class Split(NamedTuple):
     crowded_rows: int
 
 
-def split_crowded(df: DataFrame, keys: Sequence[str]) -> Split:
+def split_crowded(df: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> Split:
     """Part the rows by the size of their group. Counting the groups takes one pass over the rows.
 
     This lets an operator give ordinary groups a plain window and keep its costlier, fully distributed
-    method for the few that need it.
+    method for the few that need it. Their rows are stored, because such methods read them several times.
     """
     sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    large = checkpoint(sizes.where(F.col("_rows") > max_group_rows(df.sparkSession)))
+    large = checkpoint(sizes.where(F.col("_rows") > (max_rows or max_group_rows(df.sparkSession))))
     rows, size = large.agg(F.sum("_rows"), size_in_memory(large)).first()
     if not rows:
         return Split(df, df.where(F.lit(False)), 0)
     ordinary, crowded = (lookup_join(df, large, keys, how, size) for how in ("left_anti", "left_semi"))
-    return Split(ordinary, crowded, rows)
+    return Split(ordinary, store(crowded, "crowded"), rows)

@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.skytally.broadcastBytes"
 MAX_GROUP_ROWS = "spark.skytally.maxGroupRows"
 
+_NEGLIGIBLE_ROWS = 128
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -45,6 +47,16 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "250000"))
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks that share the rows of a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_share(spark: SparkSession, rows: int) -> int:
+    """The most rows of one key that leave a shuffle of so many rows balanced."""
+    return min(max(rows // shuffle_width(spark), _NEGLIGIBLE_ROWS), max_group_rows(spark))
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Apply, for the length of a block, those of the settings that the session has not chosen itself."""

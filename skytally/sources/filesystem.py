@@ -33,6 +33,12 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     storage.mkdirs(location)
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a working folder that this run has made, with all that it holds."""
+    storage, location = _locate(spark, folder)
+    storage.delete(location, True)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a new, unused path on the same storage."""
     storage, location = _locate(spark, source)

@@ -1,13 +1,24 @@
 """Working folders and lineage cuts on the storage that all executors share."""
 
+import itertools
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skytally.session import default_settings
+from skytally.sources.filesystem import remove_folder
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Nothing reads the shuffle files behind a written table again, so they need not wait for a garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a one-machine session may leave it unset."""
@@ -42,6 +53,29 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def store(df: DataFrame, label: str) -> DataFrame:
     """Like :func:`checkpoint` for results about as large as the input: compressed, and read by column."""
-    path = new_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    return _write_and_read(df, new_folder(df.sparkSession, label))
+
+
+@contextmanager
+def working_tables(spark: SparkSession, label: str) -> Iterator[Keep]:
+    """Gives a function like :func:`store` whose tables are deleted when the block ends."""
+    folder = new_folder(spark, label)
+    numbers = itertools.count()
+    try:
+        yield lambda df: _write_and_read(df, f"{folder}{next(numbers)}")
+    finally:
+        remove_folder(spark, folder)
+
+
+def is_file_scan(df: DataFrame) -> bool:
+    """Whether the rows come straight from files, so that a repeated task reads them in the same order."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter") and plan.deterministic():
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation" and plan.relation().getClass().getSimpleName() == "HadoopFsRelation"
+
+
+def _write_and_read(df: DataFrame, path: str) -> DataFrame:
+    with default_settings(df.sparkSession, _RELEASE_SHUFFLES):
+        df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
