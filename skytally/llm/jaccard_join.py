@@ -68,8 +68,8 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5
     Of rows equal in id and text, one stays.
     """
     kept = _classes(docs, threshold, words).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    rows = wrap(docs, **document_key()).join(kept.withColumn("doc", document_key()["doc"]), DOCUMENT_KEY, "left_semi")
-    return unwrap(rows.dropDuplicates(DOCUMENT_KEY))
+    keys = kept.withColumn("doc", document_key()["doc"]).hint("merge")
+    return unwrap(wrap(docs, **document_key()).join(keys, DOCUMENT_KEY, "left_semi").dropDuplicates(DOCUMENT_KEY))
 
 
 def _classes(docs: DataFrame, threshold: float, words: int) -> DataFrame:
