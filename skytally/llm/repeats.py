@@ -86,8 +86,9 @@ def cut_occurrences(docs: DataFrame, occurrences: DataFrame, pattern: re.Pattern
         ]
         return pa.array(results, _CLEANED_FIELDS)
 
+    # The cuts grow with the corpus, and their files are far smaller than they are, so they are never broadcast.
+    marked = wrap(docs, **document_key()).join(cuts.hint("merge"), DOCUMENT_KEY, "left")
     # Texts without a cut stay in the JVM.
-    marked = wrap(docs, **document_key()).join(cuts, DOCUMENT_KEY, "left")
     result = marked.withColumn("cleaned", cleaned(F.when(F.col("cuts").isNotNull(), F.col("row.text")), "cuts"))
     return unwrap(
         result, text=F.coalesce("cleaned.text", "row.text"), removed_spans=F.coalesce("cleaned.spans", F.array())
