@@ -2,7 +2,7 @@
 
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.parsing import parse_utc
@@ -13,28 +13,38 @@ from skytally.sources.csv import read_data_lines, split_unquoted
 from skytally.sources.datasets import read_dataset, write_dataset
 from skytally.sources.filesystem import subfolders
 from skytally.sources.layouts import DESCRIPTIONS, LAYOUTS
-from skytally.sources.tables import empty_table, read_raw_table
+from skytally.sources.tables import empty_table, publish_table, read_raw_table
 from skytally.workspace import new_folder, output_folder
 
 _FIELDS = LAYOUTS[DESCRIPTIONS].fields
 _SCANNED = f"dataset string, {LAYOUTS[DESCRIPTIONS].schema}"
+_LINES_PER_PART = 1_000_000
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def unpack_deliveries(csv_lines: DataFrame, folder: str) -> dict[str, str]:
     """Write archived lines out as text files again, and return the folder of each dataset.
 
-    A file becomes a folder of parts in line order, so that many tasks can share a very long one.
+    A file becomes a folder of parts in line order, so that many tasks can share a very long one. Readers
+    drop a byte order mark at the start of a part, so a line that begins with one there is given a second.
     """
-    order = ["dataset", "file_name", "line_no"]
-    ordered = csv_lines.repartitionByRange(*order).sortWithinPartitions(*order).drop("line_no")
-    ordered.write.partitionBy("dataset", "file_name").text(folder)
+    part, line = ["dataset", "file_name", "part"], F.col("line")
+    parted = csv_lines.withColumn("part", F.format_string("%013d", F.floor(F.col("line_no") / _LINES_PER_PART)))
+    opens_part = F.row_number().over(Window.partitionBy(*part).orderBy("line_no")) == 1
+    guarded = F.when(opens_part & line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(_BYTE_ORDER_MARK), line))
+    ordered = parted.withColumn("line", guarded.otherwise(line)).sortWithinPartitions(*part, "line_no")
+    ordered.drop("line_no").write.option("maxRecordsPerFile", 0).partitionBy(*part).text(folder)
     names = subfolders(csv_lines.sparkSession, folder)
     return {unquote(name.removeprefix("dataset=")): f"{folder.rstrip('/')}/{name}" for name in names}
 
 
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """Each data ``line`` of a dataset's files with its three fields as text, all null if it is too short."""
-    split = with_columns_once(read_data_lines(spark, folder), {"_fields": split_unquoted("line", len(_FIELDS))})
+    """Each data ``line`` of a dataset's files with its three fields as text, all null if it is too short.
+
+    Only a line feed ends a line. A carriage return is part of the text.
+    """
+    lines = read_data_lines(spark, folder, line_end="\n")
+    split = with_columns_once(lines, {"_fields": split_unquoted("line", len(_FIELDS))})
     return split.select("line", *[F.col("_fields")[place].alias(name) for place, name in enumerate(_FIELDS)])
 
 
@@ -44,7 +54,7 @@ def scan_deliveries(spark: SparkSession, folders: dict[str, str], quarantine: st
     if not deliveries:
         return empty_table(spark, _SCANNED)
     lines = stack_labelled("dataset", deliveries)
-    lines.where("value IS NULL").select("dataset", "line").write.parquet(quarantine)
+    publish_table(lines.where("value IS NULL").select("dataset", "line"), quarantine)
     return lines.where("value IS NOT NULL").drop("line")
 
 
@@ -59,7 +69,7 @@ def convert_deliveries(spark: SparkSession, folders: dict[str, str], base_path:
         lines = diagnose_readings(read_delivery(spark, folders[dataset]), numeric=dataset != DESCRIPTIONS)
         write_dataset(lines.where("fault IS NULL"), base_path, dataset, "avro")
         rejected = lines.where("fault IS NOT NULL").select(F.lit(dataset).alias("dataset"), "line", "fault")
-        rejected.write.parquet(f"{base_path}quarantine/{quote(dataset, safe='')}")
+        publish_table(rejected, f"{base_path}quarantine/{quote(dataset, safe='')}")
 
     run_side_by_side(spark, convert, folders)
     loaded = [read_dataset(spark, base_path, name, "avro").withColumn("dataset", F.lit(name)) for name in folders]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.parsing import float_as_text
 from skytally.operators.columns import with_columns_once
+from skytally.sources.filesystem import publishing
 
 # Spark 4 ships this class, but registers the short name "avro" only with an extra package.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -41,5 +42,6 @@ def _union_as_text(union: Column) -> Column:
 
 
 def write_avro(df: DataFrame, path: str) -> None:
-    """Write the rows as a new Avro dataset."""
-    df.write.format(AVRO).save(path)
+    """Make the rows the whole content of an Avro dataset."""
+    with publishing(df.sparkSession, path) as draft:
+        df.write.format(AVRO).save(draft)

@@ -11,6 +11,11 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.sources.filesystem import exists, make_marker, publishing
+
+# A dataset that has this file holds line breaks inside quoted fields.
+MULTILINE_MARKER = "_MULTILINE"
+
 # RFC 4180 quoting, with white space kept as it is.
 _DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -18,17 +23,22 @@ _DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "igno
 def read_csv(spark: SparkSession, path: str, fields: Sequence[str], multiline: bool = False) -> DataFrame:
     """The leading columns, as text, of CSV files that may quote their fields.
 
-    Further columns are ignored; missing and empty ones are null. With ``multiline``, quoted fields may
-    hold line breaks, at the price that one task reads each file whole.
+    Further columns are ignored; missing and empty ones are null. With ``multiline``, or in a dataset that
+    is marked so, quoted fields may hold line breaks, at the price that one task reads each file whole.
     """
+    multiline = multiline or exists(spark, f"{path}/{MULTILINE_MARKER}")
     schema = ", ".join(f"`{name}` string" for name in fields)
     options = {**_DIALECT, "multiLine": multiline, "recursiveFileLookup": True}
     return _without_header(spark.read.schema(schema).options(**options).csv, path)
 
 
-def read_data_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every ``line`` but the headers of the text files under a path, blank ones included."""
-    return _without_header(spark.read.option("recursiveFileLookup", True).text, path).toDF("line")
+def read_data_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """Every ``line`` but the headers of the text files under a path, blank ones included.
+
+    Lines end at ``line_end``, or by default at any of the usual line ends.
+    """
+    reader = spark.read.options(recursiveFileLookup=True, **({"lineSep": line_end} if line_end else {}))
+    return _without_header(reader.text, path).toDF("line")
 
 
 def _without_header(read: Callable[[str], DataFrame], path: str) -> DataFrame:
@@ -61,13 +71,15 @@ def split_unquoted(line: str, count: int) -> Column:
     return F.when(F.size(fields) >= count, F.slice(fields, 1, count))
 
 
-def write_csv(df: DataFrame, path: str) -> bool:
-    """Write the rows as a new CSV dataset with a header, quoting the fields that need it.
+def write_csv(df: DataFrame, path: str) -> None:
+    """Make the rows the whole content of a CSV dataset with a header, quoting the fields that need it.
 
-    Tells whether any field held a line break, so that the dataset must be read as ``multiline``.
+    If a field holds a line break, the dataset is marked, so that every later reader knows.
     """
     text = F.concat_ws("", *[name for name, kind in df.dtypes if kind == "string"])
     written = Observation()
     watched = df.observe(written, F.count_if(text.contains("\n") | text.contains("\r")).alias("broken"))
-    watched.write.options(**_DIALECT, header=True).csv(path)
-    return written.get["broken"] > 0
+    with publishing(df.sparkSession, path) as draft:
+        watched.write.options(**_DIALECT, header=True).csv(draft)
+        if written.get["broken"]:
+            make_marker(df.sparkSession, f"{draft}/{MULTILINE_MARKER}")

@@ -34,13 +34,10 @@ def read_dataset(
     return read_avro(spark, path, _stored_fields(name)).toDF(*fields)
 
 
-def write_dataset(raw: DataFrame, base_path: str, name: str, file_format: str) -> bool:
-    """Store raw rows unchanged as a new dataset. Tells whether :func:`read_dataset` needs ``csv_multiline``."""
-    path, rows = dataset_path(base_path, name, file_format), raw.select(_fields(name)).toDF(*_stored_fields(name))
-    if file_format == "csv":
-        return write_csv(rows, path)
-    write_avro(rows, path)
-    return False
+def write_dataset(raw: DataFrame, base_path: str, name: str, file_format: str) -> None:
+    """Make raw rows, unchanged, the whole content of a dataset."""
+    write = write_csv if file_format == "csv" else write_avro
+    write(raw.select(_fields(name)).toDF(*_stored_fields(name)), dataset_path(base_path, name, file_format))
 
 
 def _fields(name: str) -> list[str]:

@@ -1,5 +1,9 @@
 """Folder operations on any storage that Spark can reach, through Hadoop's file system interface."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -13,10 +17,21 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    storage, location = _locate(spark, path)
+    return storage.exists(location)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the job that wrote the folder ran to its end."""
-    storage, marker = _locate(spark, f"{folder}/{SUCCESS_MARKER}")
-    return storage.exists(marker)
+    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
+
+
+def make_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    storage, location = _locate(spark, path)
+    storage.createNewFile(location)
 
 
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
@@ -44,3 +59,28 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     storage, location = _locate(spark, source)
     if not storage.rename(location, _locate(spark, target)[1]):
         raise OSError(f"Could not move {source} to {target}.")
+
+
+def set_aside(spark: SparkSession, folder: str, table: str) -> None:
+    """Take a folder, if it exists, out of a table. It is kept in the folder ``_replaced`` beside the table."""
+    if exists(spark, folder):
+        move(spark, folder, _new_path_beside(spark, table, "_replaced"))
+
+
+@contextmanager
+def publishing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Gives a new path to write to, which takes the place of ``path`` once the block has succeeded.
+
+    Readers never see half a result and a job can be run again. An earlier result is set aside, not deleted.
+    """
+    draft = _new_path_beside(spark, path, "_drafts")
+    yield draft
+    set_aside(spark, path, path)
+    move(spark, draft, path)
+
+
+def _new_path_beside(spark: SparkSession, path: str, hidden: str) -> str:
+    storage, location = _locate(spark, path)
+    folder = f"{storage.makeQualified(location).getParent()}/{hidden}"
+    make_folder(spark, folder)
+    return f"{folder}/{uuid.uuid4().hex}-{location.getName()}"

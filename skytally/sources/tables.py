@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skytally.sources.filesystem import MARK_SUCCESS, is_complete, subfolders
+from skytally.sources.filesystem import MARK_SUCCESS, is_complete, publishing, subfolders
 from skytally.sources.layouts import LAYOUTS
 
 
@@ -21,8 +21,9 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write the rows as a new table and return what it holds."""
-    df.write.partitionBy(*partition_by).parquet(path)
+    """Make the rows the whole content of a table, and return what it holds."""
+    with publishing(df.sparkSession, path) as draft:
+        df.write.partitionBy(*partition_by).parquet(draft)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
@@ -47,23 +48,17 @@ class BatchTable:
         self._path = path
         self._schema = schema
 
-    def write(self, batch: int, rows: DataFrame) -> None:
+    def write(self, batch: int, rows: DataFrame, partition_by: Sequence[str] = (), **options: object) -> None:
         """Store the rows as one batch."""
-        rows.write.mode("overwrite").options(**MARK_SUCCESS).parquet(self._folder(batch))
-
-    def upsert(self, batch: int, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Store the state before this batch, with changed rows (one per key) in place of older ones."""
-        others = [name for name in changes.columns if name not in keys]
-        older = self.latest(before=batch).withColumn("_age", F.lit(1))
-        both = older.unionByName(changes.withColumn("_age", F.lit(0)))
-        self.write(batch, both.groupBy(*keys).agg(*[F.min_by(name, "_age").alias(name) for name in others]))
+        writer = rows.write.mode("overwrite").options(**MARK_SUCCESS, **options)
+        writer.partitionBy(*partition_by).parquet(self.folder(batch))
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, ascending. Only the newest ones can be unfinished."""
         names = [name for name in subfolders(self._spark, self._path) if name.startswith(self._PREFIX)]
         numbers = sorted(int(name.removeprefix(self._PREFIX)) for name in names)
         numbers = [number for number in numbers if before is None or number < before]
-        while numbers and not is_complete(self._spark, self._folder(numbers[-1])):
+        while numbers and not is_complete(self._spark, self.folder(numbers[-1])):
             numbers.pop()
         return numbers
 
@@ -75,10 +70,11 @@ class BatchTable:
         """The rows of all complete batches."""
         return self._read(self.batches(before))
 
+    def folder(self, batch: int) -> str:
+        """Where a batch lies."""
+        return f"{self._path}/{self._PREFIX}{batch:08d}"
+
     def _read(self, batches: Sequence[int]) -> DataFrame:
         if not batches:
             return empty_table(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*map(self._folder, batches))
-
-    def _folder(self, batch: int) -> str:
-        return f"{self._path}/{self._PREFIX}{batch:08d}"
+        return self._spark.read.schema(self._schema).parquet(*map(self.folder, batches))

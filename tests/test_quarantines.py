@@ -41,3 +41,18 @@ def test_validation_writes_every_row_once_and_unchanged(spark, archive, tmp_path
     assert_rows(accepted, [(TIME, "A", " 1 ", "accepted")])
     quarantine = spark.read.parquet(str(tmp_path / "validated" / "outcome=quarantine"))
     assert_rows(quarantine, [(*row, status, "pressure") for status, row in rejected.items()])
+
+
+def test_carriage_returns_and_byte_order_marks_are_ordinary_text(spark, archive, tmp_path):
+    mark = "\N{ZERO WIDTH NO-BREAK SPACE}"
+    files = {
+        "a.csv": [HEADER, f"{TIME},A\rB,280", f"{TIME},A,281\r"],
+        "b.csv": [mark + HEADER, mark + HEADER],
+        "c.csv": [f"{mark}{TIME},A,282"],
+    }
+    lines = [(file, number, "temperature", line) for file in files for number, line in enumerate(files[file], 1)]
+    data_dir = archive(csv_lines=lines)
+    expected = [(TIME, "A\rB", "280"), (TIME, "A", "281\r"), (mark + TIME, "A", "282")]
+    assert_rows(scan_csv(spark, data_dir).drop("dataset"), expected + [(mark + "datetime", "city", "value")] * 2)
+    convert_csv_to_avro(spark, data_dir, str(tmp_path))
+    assert_rows(read_dataset(spark, f"{tmp_path}/", "temperature", "avro"), expected[:1])
