@@ -61,8 +61,9 @@ def _running_total_in_slices(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column], weight: Column, slices: int
 ) -> DataFrame:
     """Cut groups into ordered slices, sum within each, and add the weight of the slices before it."""
-    # Rows that tie are told apart by where they came from, so that a mass of copies is split too.
-    ranged = df.withColumn("_slice", F.spark_partition_id()).repartitionByRange(slices, *keys, *order, "_slice")
+    # Rows that tie are told apart by their place in the stored table, so that a mass of copies is split too.
+    numbered = df.withColumn("_slice", F.monotonically_increasing_id())
+    ranged = numbered.repartitionByRange(slices, *keys, *order, "_slice")
     # The cuts come from a random sample. Storing the slices makes both readers below see the same ones.
     sliced = store(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
     slice_keys = [*keys, "_slice"]

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from skytally.functions.clock import DAY
 from skytally.operators.columns import stack
-from skytally.operators.skew import salt, split_crowded
+from skytally.operators.skew import split_crowded
+from skytally.session import shuffle_width
 from skytally.workspace import store
 
 BLOCK_SECONDS = 14 * DAY
@@ -158,8 +159,9 @@ def asof_join(
     ordinary, crowded, crowded_rows = split_crowded(left.withColumn("_block", _block(length)), [*keys, "_block"])
     result = matched(ordinary)
     if crowded_rows:
+        salt = F.pmod(F.monotonically_increasing_id(), F.lit(shuffle_width(left.sparkSession)))
         # Storing the salts makes both sides of the join see the same ones.
-        instant, salted = ["second", "_block", *keys], store(crowded.withColumn("_salt", salt()), "crowded")
+        instant, salted = ["second", "_block", *keys], store(crowded.withColumn("_salt", salt), "crowded")
         instants = matched(salted.groupBy(*instant).agg(F.collect_set("_salt").alias("_salt")))
         fetched = salted.join(instants.withColumn("_salt", F.explode("_salt")), [*instant, "_salt"])
         result = result.unionByName(fetched.drop("_salt"))

@@ -1,16 +1,18 @@
 """Joins and groups that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from skytally.session import broadcast_limit, max_group_rows, shuffle_width, task_share
 from skytally.workspace import checkpoint, store
 
-SALTS = 16
+# Keys are counted in so many hash buckets per task, which bounds the count however many keys there are.
+_BUCKETS_PER_TASK = 16
 
 # What a row and a field take in a hash table, apart from their text.
 _ROW_BYTES, _FIELD_BYTES = 48, 16
@@ -32,40 +34,47 @@ def measure_bytes(table: DataFrame) -> int:
     return table.agg(size_in_memory(table)).first()[0]
 
 
-def salt(salts: int = SALTS, spread_by: Column | None = None) -> Column:
-    """A number below ``salts`` that spreads the rows of one key, and is the same when a task is repeated.
-
-    By default it follows the partition that a row comes from, which also parts identical rows.
-    """
-    return F.pmod(F.spark_partition_id() if spread_by is None else F.hash(spread_by), F.lit(salts))
-
-
 def lookup_join(
-    facts: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    table_bytes: int | None = None,
-    salts: int = SALTS,
-    spread_by: Column | None = None,
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", table_bytes: int | None = None
 ) -> DataFrame:
     """Join many facts to a much smaller table that may nevertheless be too large to broadcast.
 
     The table is measured, unless its size is passed in. If it fits the broadcast limit, the facts are
-    not shuffled at all. Otherwise each key is spread over several tasks by a :func:`salt`. No later step
-    can rely on the salted partitioning, which leaves adaptive execution free to split a key further.
-    Only with ``spread_by`` can later filters on the facts pass the salt and reach the scan.
+    not shuffled at all. Otherwise their keys are counted first. A crowded key is spread over tasks in
+    proportion to its rows, and only the entries that share its hash bucket are copied.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
+    spark = facts.sparkSession
     size = measure_bytes(table) if table_bytes is None else table_bytes
-    if size <= broadcast_limit(facts.sparkSession):
+    if size <= broadcast_limit(spark):
         return facts.join(F.broadcast(table), list(keys), how)
-    salted = facts.withColumn("_salt", salt(salts, spread_by))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    hashed = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys])
+    bucket = F.pmod(hashed, F.lit(_BUCKETS_PER_TASK * shuffle_width(spark)))
+    counts = dict(facts.groupBy(bucket).count().collect())
+    share = _join_share(spark, sum(counts.values()))
+    crowded = [f"{number}L, {math.ceil(rows / share)}" for number, rows in counts.items() if rows > share]
+    if not crowded:
+        return facts.join(table.hint("merge"), list(keys), how)
+    salts = F.coalesce(F.try_element_at(F.expr(f"map({', '.join(crowded)})"), bucket), F.lit(1))
+    # The partition that a row comes from also parts identical rows, and is the same when a task is repeated.
+    salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def crowded_values(df: DataFrame, key: str) -> list:
+    """The values of a key that hold more than one task's share of the rows. They are fewer than the tasks."""
+    counts = checkpoint(df.groupBy(key).count())
+    share = _join_share(df.sparkSession, counts.agg(F.sum("count")).first()[0] or 0)
+    return [value for value, _ in counts.where(F.col("count") > share).collect()]
+
+
+def _join_share(spark: SparkSession, rows: int) -> int:
+    """A join streams its facts, so unlike a sort it minds only a key that unbalances the shuffle."""
+    return max(rows // shuffle_width(spark), task_share(spark, rows))
+
+
 def salted_join(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], rows: str, spread_by: Column, how: str = "inner"
 ) -> DataFrame:
@@ -76,9 +85,8 @@ def salted_join(
 
     ``how`` is ``inner`` or ``left``.
     """
-    spark = facts.sparkSession
     total, largest = table.agg(F.sum(rows), F.max(rows)).first()
-    share = max((total or 0) // shuffle_width(spark), task_share(spark, 0))
+    share = _join_share(facts.sparkSession, total or 0)
     if (largest or 0) <= share:
         return facts.join(table, list(keys), how)
     salts = F.greatest(F.ceil(F.col(rows) / share), F.lit(1))

@@ -14,18 +14,28 @@ from pyspark.sql import functions as F
 
 from skytally.functions.weather import is_plausible
 from skytally.operators.cleaning import clean_readings, complete_rows
-from skytally.operators.columns import stack_labelled
+from skytally.operators.columns import stack, stack_labelled
 from skytally.operators.local_time import ZoneIndex, is_named_zone, with_local_time
-from skytally.operators.skew import lookup_join, size_in_memory
+from skytally.operators.skew import crowded_values, lookup_join, measure_bytes, size_in_memory
 from skytally.session import broadcast_limit, run_side_by_side
 from skytally.sources.datasets import read_dataset, write_dataset
 from skytally.sources.layouts import CITIES, LAYOUTS, MEASURES
 from skytally.sources.tables import read_raw_table
-from skytally.workspace import new_folder
+from skytally.workspace import checkpoint, new_folder
+
+PerCity = Callable[[DataFrame], DataFrame]
+
+
+def _unchanged(samples: DataFrame) -> DataFrame:
+    return samples
 
 
 class CityTable:
-    """The usable city entries, measured once so that each join knows whether it may broadcast them."""
+    """The usable city entries, measured once so that each join knows whether it may broadcast them.
+
+    If it may not, only the entries of the few crowded cities are broadcast, so that their rows stay where
+    they are. All other rows are shuffled by city, once, and no entry is copied.
+    """
 
     def __init__(self, raw: DataFrame, on_error: str = "drop"):
         self.entries = complete_rows(raw, on_error)
@@ -38,25 +48,45 @@ class CityTable:
         """Whether rows can be joined to the entries without being shuffled."""
         return self._bytes <= broadcast_limit(self.entries.sparkSession)
 
-    def place(self, readings: DataFrame) -> DataFrame:
-        """Add the country and local time. Unlisted cities vanish; a city listed twice counts twice."""
-        places = self._zones.resolve(self.entries)
-        return self._zones.with_local_time(self._join(readings, places, spread_by=F.col("utc_time")))
+    def narrowed_to(self, rows: DataFrame) -> "CityTable":
+        """The table for a batch of rows. A large one is cut to the batch's cities in its scan, if those are few."""
+        names = rows.select("city").distinct()
+        if self.fits_broadcast or measure_bytes(names) > broadcast_limit(self.entries.sparkSession):
+            return self
+        return CityTable(checkpoint(self.entries.join(F.broadcast(names), "city", "left_semi")))
+
+    def place(self, readings: DataFrame, how: str = "inner", per_city: PerCity = _unchanged) -> DataFrame:
+        """Add the country and local time. A city listed twice counts twice, and an inner join drops unlisted ones.
+
+        ``per_city`` is a next step that treats each city alone, such as an aggregate by city. Given here,
+        it works on the join's partitions and needs no shuffle of its own.
+        """
+        parts = self._join(readings, self._zones.resolve(self.entries), how)
+        return stack(per_city(self._zones.with_local_time(part)) for part in parts)
 
     def with_country(self, rows: DataFrame, once_per_country: bool = False) -> DataFrame:
         """Pair each row with the ``country`` of every entry of its city, or of every distinct one."""
         countries = self.entries.select("city", "country")
-        return self._join(rows, countries.distinct() if once_per_country else countries)
+        return stack(self._join(rows, countries.distinct() if once_per_country else countries, "inner"))
 
     def with_listed(self, rows: DataFrame) -> DataFrame:
         """Add ``listed``: whether the row's city has a usable entry. No row is lost or doubled."""
         names = self.entries.select("city", F.lit(True).alias("listed")).distinct()
-        return self._join(rows, names, "left").withColumn("listed", F.col("listed").isNotNull())
-
-    def _join(
-        self, rows: DataFrame, entries: DataFrame, how: str = "inner", spread_by: Column | None = None
-    ) -> DataFrame:
-        return lookup_join(rows, entries, ["city"], how, self._bytes, spread_by=spread_by)
+        return stack(self._join(rows, names, "left")).withColumn("listed", F.col("listed").isNotNull())
+
+    def _join(self, rows: DataFrame, entries: DataFrame, how: str) -> list[DataFrame]:
+        """The joined rows, in parts that have no city in common."""
+        if self.fits_broadcast:
+            return [rows.join(F.broadcast(entries), "city", how)]
+        names = crowded_values(rows, "city")
+        if not names:
+            return [rows.join(entries.hint("merge"), "city", how)]
+        listed = F.col("city").isin([name for name in names if name is not None])
+        crowded = (F.isnull("city") | listed) if None in names else (F.isnotnull("city") & listed)
+        return [
+            rows.where(~crowded).join(entries.hint("merge"), "city", how),
+            lookup_join(rows.where(crowded), entries.where(crowded), ["city"], how),
+        ]
 
 
 class WeatherData:
@@ -106,10 +136,15 @@ class WeatherData:
             raw = raw.where(needed)
         return clean_readings(raw, LAYOUTS[name].numeric, self._on_error)
 
-    def samples(self, name: str, needed: Column | None = None) -> DataFrame:
-        """A dataset's :meth:`readings` with their local time and, where one is known, ``country``."""
+    def samples(self, name: str, needed: Column | None = None, per_city: PerCity = _unchanged) -> DataFrame:
+        """A dataset's :meth:`readings` with their local time and, where one is known, ``country``.
+
+        ``per_city`` is applied to them as in :meth:`CityTable.place`.
+        """
         readings = self.readings(name, needed)
-        return with_local_time(readings) if LAYOUTS[name].has_zone else self.cities.place(readings)
+        if LAYOUTS[name].has_zone:
+            return per_city(with_local_time(readings))
+        return self.cities.place(readings, per_city=per_city)
 
     def plausible_readings(self, measure: str) -> DataFrame:
         """A measure's readings without the values that no working sensor reports, such as error codes."""
@@ -128,17 +163,17 @@ class WeatherData:
         return self.cities.place(stack_labelled("measure", self.measure_readings()))
 
 
-def export_tables(spark: SparkSession, data_dir: str, names: Iterable[str], base_path: str, file_format: str) -> bool:
-    """Copy archived tables unchanged to Avro or CSV datasets. Tells whether they need ``csv_multiline``."""
+def export_tables(spark: SparkSession, data_dir: str, names: Iterable[str], base_path: str, file_format: str) -> None:
+    """Copy archived tables unchanged to Avro or CSV datasets."""
 
-    def export(name: str) -> bool:
-        return write_dataset(read_raw_table(spark, data_dir, name), base_path, name, file_format)
+    def export(name: str) -> None:
+        write_dataset(read_raw_table(spark, data_dir, name), base_path, name, file_format)
 
-    return any(run_side_by_side(spark, export, names))
+    run_side_by_side(spark, export, names)
 
 
 def open_export(spark: SparkSession, data_dir: str, names: Iterable[str], file_format: str) -> WeatherData:
     """Export archived tables to a new working folder, and open the files with bad rows dropped."""
     base_path = new_folder(spark, "inputs")
-    csv_multiline = export_tables(spark, data_dir, names, base_path, file_format)
-    return WeatherData.from_files(spark, base_path, file_format, "drop", csv_multiline)
+    export_tables(spark, data_dir, names, base_path, file_format)
+    return WeatherData.from_files(spark, base_path, file_format, "drop")

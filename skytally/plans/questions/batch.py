@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,12 +110,13 @@ def _answers(data: WeatherData, source: str, wanted: Collection[str], config: Ba
     """The records of each wanted dataset that follows from one input."""
     name = source if config.need_join else PREJOINED + source
     if source == DESCRIPTIONS:
-        descriptions = data.samples(name, config.clear_rule.needed_rows())
-        return {CLEAR_CITIES_DATASET: find_clear_cities(descriptions, config.clear_rule)}
+        find = partial(find_clear_cities, rule=config.clear_rule)
+        return {CLEAR_CITIES_DATASET: data.samples(name, config.clear_rule.needed_rows(), per_city=find)}
     if source != _SOURCES[SWING_DATASET] or SWING_DATASET not in wanted:
         return {metrics_dataset(source): metrics_records(dataset_monthly_stats(data, name))}
     rule, with_metrics = config.swing_rule, metrics_dataset(source) in wanted
-    city_months = _city_months(data.samples(name, None if with_metrics else rule.needed_rows()), rule)
+    needed = None if with_metrics else rule.needed_rows()
+    city_months = store(data.samples(name, needed, per_city=partial(_city_months, rule=rule)), "city-months")
     answers = {SWING_DATASET: _swing_records(city_months, rule)}
     if with_metrics:
         answers[metrics_dataset(source)] = metrics_records(merge_stats(city_months, COUNTRY_MONTH))
@@ -124,7 +126,7 @@ def _answers(data: WeatherData, source: str, wanted: Collection[str], config: Ba
 def _city_months(temperatures: DataFrame, rule: SwingRule) -> DataFrame:
     """A summary fine enough for both temperature questions, so the samples need no second scan or cache."""
     keys = ["country", "city", *year_and_month("local_day"), rule.in_hours().alias("midday")]
-    return store(group_stats(temperatures, keys), "city-months")
+    return group_stats(temperatures, keys)
 
 
 def _swing_records(city_months: DataFrame, rule: SwingRule) -> DataFrame:
@@ -186,12 +188,11 @@ def _export_inputs(
 ) -> BatchConfig:
     names = [CITIES, *READING_DATASETS] if need_join else [PREJOINED + name for name in READING_DATASETS]
     base_path = new_folder(spark, "inputs")
-    csv_multiline = export_tables(spark, data_dir, names, base_path, file_format)
+    export_tables(spark, data_dir, names, base_path, file_format)
     return BatchConfig(
         input_base_path=base_path,
         output_base_path=output_folder(spark, output_dir, "answers"),
         input_format=file_format,
         need_join=need_join,
         on_error="drop",
-        csv_multiline=csv_multiline,
     )

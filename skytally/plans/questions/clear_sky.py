@@ -76,6 +76,5 @@ def clear_cities_prejoined(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def _publish(data: WeatherData, name: str, output_dir: str | None) -> DataFrame:
-    descriptions = data.samples(name, CLEAR_SPRING.needed_rows())
-    folder = output_folder(descriptions.sparkSession, output_dir, "answers")
-    return publish_json_lines(find_clear_cities(descriptions), folder + CLEAR_CITIES_DATASET)
+    cities = data.samples(name, CLEAR_SPRING.needed_rows(), per_city=find_clear_cities)
+    return publish_json_lines(cities, output_folder(cities.sparkSession, output_dir, "answers") + CLEAR_CITIES_DATASET)

@@ -27,19 +27,19 @@ def monthly_stats(samples: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     return group_stats(samples, [*also_by, *year_and_month("local_day"), "country"])
 
 
-def listed_monthly_stats(readings: DataFrame, cities: CityTable) -> DataFrame:
+def listed_monthly_stats(readings: DataFrame, cities: CityTable, also_by: Sequence[str] = ()) -> DataFrame:
     """:func:`monthly_stats` of the readings' samples, without shuffling all readings for a large city table.
 
     Except on the first and last day of a UTC month, every zone puts a reading in that same month. So
     those readings can be summarized per city before the join, as if all were taken at mid-month.
     """
     if cities.fits_broadcast:
-        return monthly_stats(cities.place(readings))
+        return monthly_stats(cities.place(readings), also_by)
     day = F.to_date("utc_time")
     at_edge = (F.dayofmonth(day) == 1) | (day == F.last_day(day))
     stand_in = F.when(at_edge, F.col("utc_time")).otherwise((F.trunc(day, "month") + 14).cast("timestamp_ntz"))
-    parts = cities.place(group_stats(readings, ["city", stand_in.alias("utc_time")]))
-    return merge_stats(parts.select("*", *year_and_month("local_day")), COUNTRY_MONTH)
+    parts = cities.place(group_stats(readings, [*also_by, "city", stand_in.alias("utc_time")]))
+    return merge_stats(parts.select("*", *year_and_month("local_day")), [*also_by, *COUNTRY_MONTH])
 
 
 def dataset_monthly_stats(data: WeatherData, name: str) -> DataFrame:

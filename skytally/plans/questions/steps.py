@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skytally.functions.clock import year_and_month
 from skytally.operators.ranking import rank_within_group
 from skytally.operators.thresholds import count_per_group
-from skytally.plans.inputs import WeatherData
+from skytally.plans.inputs import PerCity, WeatherData
 from skytally.plans.questions import clear_sky, metrics, swing
 from skytally.plans.questions.clear_sky import CLEAR_SPRING
 from skytally.plans.questions.swing import MIDDAY_SWING
@@ -15,27 +15,32 @@ from skytally.sources.layouts import DESCRIPTIONS
 from skytally.workspace import checkpoint
 
 
-def _descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return WeatherData.from_tables(spark, data_dir).samples(DESCRIPTIONS, CLEAR_SPRING.needed_rows())
+def _descriptions(spark: SparkSession, data_dir: str, step: PerCity) -> DataFrame:
+    return WeatherData.from_tables(spark, data_dir).samples(DESCRIPTIONS, CLEAR_SPRING.needed_rows(), step)
 
 
-def _temperatures(spark: SparkSession, data_dir: str, needed: Column) -> DataFrame:
-    return WeatherData.from_tables(spark, data_dir).samples("temperature", needed)
+def _temperatures(spark: SparkSession, data_dir: str, needed: Column, step: PerCity) -> DataFrame:
+    return WeatherData.from_tables(spark, data_dir).samples("temperature", needed, step)
+
+
+def _swings_around(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
+    """Swings that are complete for this year. Other years are ruled out in the scan, all but their edges."""
+    return swing.yearly_swings(_temperatures(spark, data_dir, MIDDAY_SWING.rows_of_years(year), swing.season_means))
 
 
 def clear_spring_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city and local time of every report of a clear sky in March, April or May."""
-    return clear_sky.clear_samples(_descriptions(spark, data_dir)).select("city", "local_time")
+    return _descriptions(spark, data_dir, clear_sky.clear_samples).select("city", "local_time")
 
 
 def clear_samples_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many such reports each city had on each day."""
-    return clear_sky.daily_clear_samples(_descriptions(spark, data_dir))
+    return _descriptions(spark, data_dir, clear_sky.daily_clear_samples)
 
 
 def clear_spring_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days with enough such reports to count as clear."""
-    return clear_sky.clear_days(_descriptions(spark, data_dir))
+    return _descriptions(spark, data_dir, clear_sky.clear_days)
 
 
 def clear_days_per_spring_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +50,7 @@ def clear_days_per_spring_month(spark: SparkSession, data_dir: str) -> DataFrame
 
 def clear_springs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years and cities with enough clear days in all three months, before they are published."""
-    return clear_sky.clear_seasons(clear_spring_days(spark, data_dir))
+    return _descriptions(spark, data_dir, clear_sky.find_clear_cities)
 
 
 def monthly_temperature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,14 +70,14 @@ def monthly_temperature_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compared_midday_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The temperature samples that enter the swing ranking: midday, in a season, in one of its two years."""
-    midday = swing.midday_samples(_temperatures(spark, data_dir, MIDDAY_SWING.needed_rows()))
+    midday = _temperatures(spark, data_dir, MIDDAY_SWING.needed_rows(), swing.midday_samples)
     compared = midday.where(F.col("year").isin(MIDDAY_SWING.old_year, MIDDAY_SWING.new_year))
     return compared.select(*swing.CITY_SEASON, "local_time", "value")
 
 
 def season_midday_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count, sum and mean of midday temperatures for every city, year and season."""
-    return swing.season_means(_temperatures(spark, data_dir, MIDDAY_SWING.needed_rows(all_years=True)))
+    return _temperatures(spark, data_dir, MIDDAY_SWING.needed_rows(all_years=True), swing.season_means)
 
 
 def city_swings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,20 +87,21 @@ def city_swings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_year_swings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The swings of the year that is ranked."""
-    return swing.swings_of_year(city_swings(spark, data_dir), MIDDAY_SWING.new_year)
+    return swing.swings_of_year(_swings_around(spark, data_dir, MIDDAY_SWING.new_year), MIDDAY_SWING.new_year)
 
 
 def new_year_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's top three of that year, including cities that have no earlier rank."""
-    return swing.leading_cities(city_swings(spark, data_dir))
+    return swing.leading_cities(_swings_around(spark, data_dir, MIDDAY_SWING.new_year))
 
 
 def old_year_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position of every city within its country in the year that the leaders are compared with."""
-    swings = checkpoint(swing.swings_of_year(city_swings(spark, data_dir), MIDDAY_SWING.old_year))
+    year = MIDDAY_SWING.old_year
+    swings = checkpoint(swing.swings_of_year(_swings_around(spark, data_dir, year), year))
     return rank_within_group(swings, ["country"], swing.largest_swing_first()).drop("group_size")
 
 
 def rank_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaders beside their earlier ranks, before they are published."""
-    return swing.compare_ranks(season_midday_means(spark, data_dir))
+    return swing.compare_ranks(_temperatures(spark, data_dir, MIDDAY_SWING.needed_rows(), swing.season_means))

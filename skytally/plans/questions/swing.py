@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.pruning import near_calendar_months, near_months
 from skytally.functions.weather import SEASONS, season
-from skytally.operators.columns import nest, unnest
+from skytally.operators.columns import nest, stack, unnest
 from skytally.operators.ranking import top_k_per_group
 from skytally.operators.skew import lookup_join
 from skytally.operators.statistics import group_mean, group_range
@@ -40,10 +40,13 @@ class SwingRule:
 
     def needed_rows(self, all_years: bool = False) -> Column:
         """Whether a raw row can fall in the rule's seasons, in its two years or in any."""
-        months = [month for months in self.seasons for month in months]
         if all_years:
-            return near_calendar_months(months)
-        return near_months([year * 12 + month - 1 for year in (self.old_year, self.new_year) for month in months])
+            return near_calendar_months([month for months in self.seasons for month in months])
+        return self.rows_of_years(self.old_year, self.new_year)
+
+    def rows_of_years(self, *years: int) -> Column:
+        """Whether a raw row can fall in the rule's seasons of these years."""
+        return near_months([year * 12 + month - 1 for year in years for months in self.seasons for month in months])
 
 
 MIDDAY_SWING = SwingRule()
@@ -83,27 +86,34 @@ def leading_cities(swings: DataFrame, rule: SwingRule = MIDDAY_SWING) -> DataFra
     return top_k_per_group(swings_of_year(swings, rule.new_year), ["country"], largest_swing_first(), rule.top)
 
 
-def compare_ranks(means: DataFrame, rule: SwingRule = MIDDAY_SWING) -> DataFrame:
-    """From season means: each country's top cities of the new year, and where they stood in the old one.
+def rank_leaders(swings: DataFrame, rule: SwingRule = MIDDAY_SWING) -> DataFrame:
+    """Each country's top cities of the new year, and where they stood in the old one if they have an ``old_value``.
 
-    A top city without a swing in the old year is left out, and no other moves up for it. The old
-    position is one more than the number of cities that beat it, so no country is ever sorted in full.
+    The old position is one more than the number of cities that beat it, so no country is ever sorted in full.
     """
-    swings = checkpoint(yearly_swings(means.where(F.col("year").isin(rule.old_year, rule.new_year))))
+    swings = checkpoint(swings)
     old = swings_of_year(swings, rule.old_year)
     leaders = (
         leading_cities(swings, rule)
-        .selectExpr("country", "city", "position AS new_position", "swing AS new_value")
-        .join(old.withColumnRenamed("swing", "old_value"), ["country", "city"])
+        .selectExpr("country", "city", "position AS new_position", "swing AS new_value", "1 AS old_position")
+        .join(old.withColumnRenamed("swing", "old_value"), ["country", "city"], "left")
     )
-    rivals = old.selectExpr("country", "city AS rival", "swing AS rival_value")
+    return count_rivals(checkpoint(leaders), old.withColumn("weight", F.lit(1)))
+
+
+def count_rivals(leaders: DataFrame, rivals: DataFrame) -> DataFrame:
+    """Add to each stored leader's ``old_position`` the ``weight`` of its country's old swings that beat its own."""
+    renamed = rivals.selectExpr("country", "city AS rival", "swing AS rival_value", "weight")
     beaten = F.expr("rival_value > old_value OR (rival_value = old_value AND rival < city)")
-    return (
-        lookup_join(rivals, checkpoint(leaders), ["country"])
-        .groupBy(*leaders.columns)
-        .agg((F.count_if(beaten) + 1).cast("int").alias("old_position"))
-        .select("country", "city", "new_position", "new_value", "old_position", "old_value")
-    )
+    steps = lookup_join(renamed, leaders, ["country"]).where(beaten).withColumn("old_position", F.col("weight"))
+    by_leader = stack([leaders, steps]).groupBy(*leaders.drop("old_position").columns)
+    return by_leader.agg(F.sum("old_position").cast("int").alias("old_position")).select(leaders.columns)
+
+
+def compare_ranks(means: DataFrame, rule: SwingRule = MIDDAY_SWING) -> DataFrame:
+    """:func:`rank_leaders` from season means. A top city without an old swing is left out, and no other moves up."""
+    swings = yearly_swings(means.where(F.col("year").isin(rule.old_year, rule.new_year)))
+    return rank_leaders(swings, rule).where("old_value IS NOT NULL")
 
 
 def seasonal_swing_ranking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -119,7 +129,7 @@ def seasonal_swing_ranking_prejoined(
 
 
 def _publish(data: WeatherData, name: str, output_dir: str | None) -> DataFrame:
-    samples = data.samples(name, MIDDAY_SWING.needed_rows())
-    path = output_folder(samples.sparkSession, output_dir, "answers") + SWING_DATASET
-    records = nest(compare_ranks(season_means(samples)), RANK_RECORDS)
+    means = data.samples(name, MIDDAY_SWING.needed_rows(), per_city=season_means)
+    path = output_folder(means.sparkSession, output_dir, "answers") + SWING_DATASET
+    records = nest(compare_ranks(means), RANK_RECORDS)
     return unnest(publish_json_lines(records, path), RANK_RECORDS)

@@ -1,7 +1,10 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
+import re
+
 import pytest
 
+from skytally.operators.skew import lookup_join
 from skytally.plans.climate.rankings import hottest_readings_per_country
 from skytally.plans.ingest.enrichment import enrich_measures
 from skytally.plans.inputs import CityTable
@@ -9,9 +12,13 @@ from skytally.plans.questions.steps import (
     clear_springs,
     compared_midday_samples,
     monthly_temperature_stats,
+    new_year_leaders,
+    new_year_swings,
+    old_year_ranking,
+    rank_comparison,
     season_midday_means,
 )
-from skytally.plans.questions.swing import season_means
+from skytally.plans.questions.swing import CITY_SEASON, season_means
 from skytally.session import BROADCAST_BYTES
 from tests.support import AS_IF_HUGE, plan_of, settings
 
@@ -41,36 +48,64 @@ def test_the_compared_seasons_reach_the_scan(spark, small_archive):
         assert "GreaterThanOrEqual(datetime,2015-12-28)" in plan_of(compared_midday_samples(spark, small_archive))
 
 
-def test_a_city_table_over_the_limit_is_joined_with_a_salt(spark, small_archive):
-    assert "BroadcastHashJoin [city" in plan_of(monthly_temperature_stats(spark, small_archive))
-    with settings(spark, {BROADCAST_BYTES: "100"}):
-        plan = plan_of(monthly_temperature_stats(spark, small_archive))
-    assert "BroadcastHashJoin [city" not in plan
-    assert any("SortMergeJoin [city" in line and "_salt" in line for line in plan.splitlines())
+@pytest.mark.parametrize(
+    ("job", "first", "last"),
+    [
+        (new_year_swings, 2017, 2017),
+        (new_year_leaders, 2017, 2017),
+        (old_year_ranking, 2016, 2016),
+        (rank_comparison, 2016, 2017),
+    ],
+)
+def test_the_ranking_steps_scan_only_their_years(spark, small_archive, monkeypatch, job, first, last):
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda df: df)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        pushed = re.findall(r"OrEqual\(datetime,([\d-]+)\)", plan_of(job(spark, small_archive)))
+    assert (min(pushed), max(pushed)) == (f"{first - 1}-12-28", f"{last}-10-02")
 
 
 def test_monthly_statistics_are_summarized_before_a_join_that_shuffles(spark, small_archive):
-    with settings(spark, {BROADCAST_BYTES: "100"}):
-        _, below_the_join = plan_of(monthly_temperature_stats(spark, small_archive)).split("SortMergeJoin")
+    assert "BroadcastHashJoin [city" in plan_of(monthly_temperature_stats(spark, small_archive))
+    with settings(spark, {BROADCAST_BYTES: "1000"}):
+        _, below_the_join = plan_of(monthly_temperature_stats(spark, small_archive)).split("SortMergeJoin [city")
     assert "partial_stddev_pop" in below_the_join
 
 
-def test_adaptive_execution_can_split_a_mass_of_readings_of_one_instant_in_the_city_join(spark):
-    entries = spark.range(500).selectExpr("string(id) AS city", "'X' AS country", "'UTC' AS timezone")
+@pytest.fixture
+def crowded_network(spark):
+    """Entries of 500 cities, and readings of which two thirds are of one city and instant."""
+    entries = spark.range(500).selectExpr("string(id) AS city", "string(id % 3) AS country", "'UTC' AS timezone")
     numbers = spark.range(90_000, numPartitions=8).selectExpr("id", "int(if(id % 3 = 0, id, 0)) AS n")
-    readings = numbers.selectExpr(
+    return entries, numbers.selectExpr(
         "string(n % 500) AS city", "make_timestamp_ntz(2016, 1, 1, 12, n % 59, 0) AS utc_time", "id AS value"
     )
-    small_limits = {
-        BROADCAST_BYTES: "0",
-        "spark.sql.shuffle.partitions": "64",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-    }
-    with settings(spark, small_limits):
-        means = season_means(CityTable(entries).place(readings))
-        assert sum(row.samples for row in means.collect()) == 90_000
-    assert "SortMergeJoin(skew=true)" in plan_of(means)
+
+
+def test_a_large_city_table_is_not_copied_and_a_crowded_city_is_not_shuffled(spark, crowded_network):
+    entries, readings = crowded_network
+    with settings(spark, {BROADCAST_BYTES: "1000"}):
+        means = CityTable(entries).place(readings, per_city=season_means)
+        lines = plan_of(means).splitlines()
+    shuffles = [re.search(r"hashpartitioning\((.*?), \d+\)", line) for line in lines]
+    assert [re.sub(r"#\d+", "", found[1]) for found in shuffles if found] == ["city", "city", ", ".join(CITY_SEASON)]
+    assert "partial_" in lines[max(place for place, found in enumerate(shuffles) if found) + 1]
+    assert sum("BroadcastHashJoin [city" in line for line in lines) == 1
+    assert not any("_salt" in line for line in lines)
+    assert (means.count(), sum(row.samples for row in means.collect())) == (500, 90_000)
+
+
+def test_a_small_batch_does_not_shuffle_a_large_city_table(spark, crowded_network):
+    entries, readings = crowded_network
+    batch = readings.where("city IN ('0', '3')")
+    with settings(spark, {BROADCAST_BYTES: "1000"}):
+        placed = CityTable(entries).narrowed_to(batch).place(batch)
+    assert "hashpartitioning" not in plan_of(placed) and placed.count() == batch.count()
+
+
+def test_a_crowded_key_is_spread_in_proportion_to_its_rows(spark, crowded_network):
+    entries, readings = crowded_network
+    with settings(spark, {BROADCAST_BYTES: "0", "spark.sql.shuffle.partitions": "60"}):
+        assert "values: [41]" in plan_of(lookup_join(readings, entries, ["city"]))
 
 
 def test_top_k_is_cut_before_the_shuffle(spark, small_archive):
