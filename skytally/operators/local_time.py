@@ -19,6 +19,9 @@ from skytally.operators.columns import with_columns_once
 
 _GMT_OFFSET = r"^GMT([+-])([01]?\d|2[0-3])(?::([0-5]\d))?\z"
 
+# The one IANA name that Java lacks, and the zone that it stands for.
+_TAIWAN_ALIAS, _TAIWAN = "ROC", "Asia/Taipei"
+
 # Offsets are tabulated for these years, in periods too short for any zone to change its clocks and
 # change them back.
 _FIRST_SECOND = (date(2000, 1, 1) - date(1970, 1, 1)).days * DAY
@@ -27,10 +30,16 @@ _PERIOD = 6 * DAY
 
 
 def zone_names(spark: SparkSession) -> list[str]:
-    """The IANA names and three-letter ids that the cluster's JVM knows: about 630."""
+    """The IANA names and three-letter ids of the cluster's JVM, without its own ``SystemV`` zones: about 620."""
     zone_id = spark._jvm.java.time.ZoneId
     listings = [zone_id.getAvailableZoneIds().toString(), zone_id.SHORT_IDS.keySet().toString()]
-    return sorted({name for listing in listings for name in listing.strip("[]").split(", ")})
+    names = {name for listing in listings for name in listing.strip("[]").split(", ")}
+    return sorted(name for name in names | {_TAIWAN_ALIAS} if not name.startswith("SystemV/"))
+
+
+def java_zone(zone: str = "timezone") -> Column:
+    """One of :func:`zone_names` as Spark's own functions take it."""
+    return F.when(F.col(zone) == _TAIWAN_ALIAS, _TAIWAN).otherwise(F.col(zone))
 
 
 def is_named_zone(spark: SparkSession, zone: str = "timezone") -> Column:
@@ -78,7 +87,7 @@ class ZoneIndex:
 def _localize(zoned: DataFrame) -> DataFrame:
     second = F.col("_second")
     tabulated = F.get("_offsets", F.floor((second - _FIRST_SECOND) / _PERIOD).cast("int"))
-    converted = epoch_second(F.convert_timezone(F.lit("UTC"), "timezone", "utc_time"))
+    converted = epoch_second(F.convert_timezone(F.lit("UTC"), java_zone(), "utc_time"))
     shifted = with_columns_once(
         zoned.withColumn("_second", epoch_second(F.col("utc_time"))),
         {"_second": F.coalesce(second + F.coalesce("_stated", tabulated), converted)},
@@ -106,11 +115,11 @@ def _offset_table(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     """Per zone: its number from 1, its name, and its offset in each period, null where the clocks change."""
     numbers = spark.range(1, len(names) + 1).toDF("_zone")
     zones = numbers.withColumn("timezone", F.element_at(_as_array(names), F.col("_zone").cast("int")))
-    at_edges = zones.selectExpr(
+    at_edges = zones.withColumn("java_zone", java_zone()).selectExpr(
         "*",
         f"""transform(
             sequence({_FIRST_SECOND}L, {_LAST_SECOND}L, {_PERIOD}L),
-            edge -> int(unix_seconds(from_utc_timestamp(timestamp_seconds(edge), timezone)) - edge)
+            edge -> int(unix_seconds(from_utc_timestamp(timestamp_seconds(edge), java_zone)) - edge)
         ) AS edges""",
     )
     steady = "transform(edges, (offset, i) -> if(offset = get(edges, i + 1), offset, NULL))"

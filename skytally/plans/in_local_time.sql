@@ -4,7 +4,7 @@ SELECT * EXCLUDE (gmt), year(local_time)::INT AS year, month(local_time)::INT AS
 FROM (
     SELECT *,
         regexp_extract(timezone, '^GMT([+-])([01]?\d|2[0-3])(?::([0-5]\d))?$', ['sign', 'hours', 'minutes']) AS gmt,
-        CASE WHEN timezone IN (SELECT name FROM pg_timezone_names())
+        CASE WHEN timezone IN (SELECT name FROM pg_timezone_names() WHERE name NOT LIKE 'SystemV/%')
             THEN timezone(timezone, timezone('UTC', utc_time))
             ELSE utc_time + to_minutes(
                 if(gmt['sign'] = '-', -1, 1)

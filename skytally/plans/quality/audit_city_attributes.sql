@@ -5,7 +5,7 @@ SELECT city, count(*) AS entries, count(*) FILTER (usable) AS usable_entries,
     coalesce(any_value(governed), 0) AS readings
 FROM (
     SELECT *, country <> '' AND timezone <> '' AS usable,
-        timezone IN (SELECT name FROM pg_timezone_names())
+        timezone IN (SELECT name FROM pg_timezone_names() WHERE name NOT LIKE 'SystemV/%')
             OR regexp_full_match(timezone, 'GMT[+-]([01]?\d|2[0-3])(:[0-5]\d)?') AS known
     FROM city_attributes
     WHERE city <> ''

@@ -3,7 +3,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import DAY, from_epoch_second
-from skytally.operators.local_time import with_local_time, zone_names
+from skytally.operators.local_time import java_zone, with_local_time, zone_names
 from skytally.plans.inputs import CityTable
 from tests.support import assert_rows
 
@@ -22,6 +22,9 @@ CASES = [
     ("2016-06-01 12:00:00", "GMT-03:30", "2016-06-01 08:30:00"),
     ("2016-06-01 12:00:00", "GMT+20", "2016-06-02 08:00:00"),
     ("2016-06-01 12:00:00", "Etc/GMT+2", "2016-06-01 10:00:00"),
+    ("2016-06-01 12:00:00", "ROC", "2016-06-01 20:00:00"),
+    ("1990-06-01 12:00:00", "ROC", "1990-06-01 20:00:00"),
+    ("2016-06-01 12:00:00", "SystemV/EST5", "2016-06-01 12:00:00"),
     *[
         ("2016-03-13 02:30:00", unknown, "2016-03-13 02:30:00")
         for unknown in ("Nope/Zone", "+02:00", "UTC+2", "europe/rome", "gmt+2", "GMT+24", "GMT+2\n", " PST")
@@ -53,5 +56,5 @@ def test_tabulated_offsets_equal_direct_conversion_in_every_zone(spark):
     readings = seconds.select(
         from_epoch_second(F.col("id")).alias("utc_time"),
         F.explode(F.split(F.lit(" ".join(zone_names(spark))), " ")).alias("timezone"),
-    ).withColumn("direct", F.convert_timezone(F.lit("UTC"), "timezone", "utc_time"))
+    ).withColumn("direct", F.convert_timezone(F.lit("UTC"), java_zone(), "utc_time"))
     assert with_local_time(readings).where("NOT local_time <=> direct").count() == 0
