@@ -15,13 +15,13 @@ from skytally.sources.layouts import CITIES, LAYOUTS, READING_DATASETS
 from skytally.sources.tables import publish_table
 from skytally.workspace import output_folder
 
-ACCEPTED = "accepted"
+ACCEPTED, UNKNOWN_CITY = "accepted", "unknown_city"
 
 
 def with_status(raw: DataFrame, numeric: bool, cities: CityTable) -> DataFrame:
     """Each raw row unchanged, with its ``status``: its first fault, ``unknown_city`` or ``accepted``."""
     checked = cities.with_listed(diagnose_readings(raw, numeric))
-    status = F.coalesce("fault", F.when(F.col("listed"), ACCEPTED).otherwise("unknown_city"))
+    status = F.coalesce("fault", F.when(F.col("listed"), ACCEPTED).otherwise(UNKNOWN_CITY))
     return checked.select(*raw.columns, status.alias("status"))
 
 

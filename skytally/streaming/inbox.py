@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skytally.plans.inputs import WeatherData
 from skytally.session import run_side_by_side
-from skytally.sources.filesystem import make_folder, move, subfolders
+from skytally.sources.filesystem import exists, make_folder, move, subfolders
 from skytally.sources.layouts import CITIES, LAYOUTS
 from skytally.sources.tables import publish_table, read_raw_table
 from skytally.streaming.jobs import StreamJob
@@ -38,18 +38,20 @@ def backfill(
     output_dir: str | None = None,
     deliveries: int = 3,
 ) -> DataFrame:
-    """Feed whole archived datasets to a new job in several deliveries, and return its final result.
+    """Feed whole archived datasets to a job in several deliveries, and return its final result.
 
     Rows are dealt out in turn, so every delivery spans the whole archive and most rows arrive late.
     The job stops after each delivery and resumes from its checkpoint for the next. Built again on the
-    same folder, it carries on with whatever arrives in that folder's ``inbox``.
+    same folder, it carries on with whatever arrives in that folder's ``inbox``. A folder is dealt its
+    deliveries only once, so a second backfill into it just finishes the first.
     """
     folder = output_folder(spark, output_dir, "backfill")
 
     def deal(name: str) -> None:
         turn = F.pmod(F.monotonically_increasing_id(), F.lit(deliveries))
         rows = read_raw_table(spark, data_dir, name).withColumn("delivery", turn)
-        publish_table(rows, f"{folder}pending/{name}", ["delivery"])
+        if not exists(spark, f"{folder}pending/{name}"):
+            publish_table(rows, f"{folder}pending/{name}", ["delivery"])
         make_folder(spark, f"{folder}inbox/{name}")
 
     run_side_by_side(spark, deal, datasets)

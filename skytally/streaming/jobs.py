@@ -1,13 +1,14 @@
 """Starting streaming jobs, and the exactly-once sinks that they write to."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from skytally.session import default_settings
-from skytally.sources.tables import BatchTable
+from skytally.session import default_settings, shuffle_width
+from skytally.sources.change_log import ChangeLog, Clustering
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _MIN_STATE_PARTITIONS = 8
@@ -28,9 +29,10 @@ class StreamJob:
         """Start the queries with a trigger such as ``processingTime="1 minute"``.
 
         Unless the session says otherwise, state is kept on disk, since it is never dropped, and in one
-        partition per core, since every partition commits in every batch. The first start fixes both.
+        partition per core, since every partition commits in every batch. The first start fixes both, so
+        the cores are those that the application may grow to.
         """
-        partitions = max(self.spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
+        partitions = _state_partitions(self.spark)
         state = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB, "spark.sql.shuffle.partitions": partitions}
         with default_settings(self.spark, state):
             return [writer.trigger(**trigger).start() for writer in self.writers]
@@ -46,32 +48,42 @@ class StreamJob:
                 query.stop()
 
 
-def append_job(streams: dict[str, DataFrame], folder: str) -> StreamJob:
-    """Append each stream to the Parquet table ``{folder}{name}``. The first table is the job's result."""
-    writers = [
-        stream.writeStream.format("parquet").options(
-            path=folder + name, checkpointLocation=f"{folder}checkpoints/{name}"
-        )
-        for name, stream in streams.items()
-    ]
-    name, stream = next(iter(streams.items()))
-    spark = stream.sparkSession
-    return StreamJob(spark, writers, lambda: spark.read.schema(stream.schema).parquet(folder + name))
-
-
 def batchwise_job(
     stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], object], result: Callable[[], DataFrame]
 ) -> StreamJob:
     """Call ``handle`` with each batch's number and its new rows or, for an aggregate, its changed ones.
 
-    After a failure a batch is handed over again under the same number, so ``handle`` should write to a
-    :class:`~skytally.sources.tables.BatchTable`.
+    The rows are computed once however often they are used. After a failure a batch is handed over again
+    under the same number, so ``handle`` should write to tables that take numbered batches.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+
+    def handle_persisted(rows: DataFrame, batch: int) -> None:
+        with persisted(rows):
+            handle(rows, batch)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_persisted)
     return StreamJob(stream.sparkSession, [writer.option("checkpointLocation", f"{folder}checkpoints")], result)
 
 
-def upsert_job(aggregate: DataFrame, keys: Sequence[str], folder: str, name: str) -> StreamJob:
-    """Keep the table ``{folder}{name}`` equal to a streaming aggregate."""
-    table = BatchTable(aggregate.sparkSession, folder + name, aggregate.schema)
-    return batchwise_job(aggregate, folder, lambda changes, batch: table.upsert(batch, changes, keys), table.latest)
+def upsert_job(aggregate: DataFrame, keys: Sequence[str], clustering: Clustering, folder: str, name: str) -> StreamJob:
+    """Keep the table ``{folder}{name}`` equal to a streaming aggregate. A batch writes only its changed rows."""
+    table = ChangeLog(aggregate.sparkSession, folder + name, aggregate.schema.toDDL(), clustering, replace_by=keys)
+    return batchwise_job(aggregate, folder, lambda changes, batch: table.write(batch, changes), table.read)
+
+
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors for the length of a block."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def _state_partitions(spark: SparkSession) -> int:
+    """The most cores that the application can have or, where it has no limit, the width of its shuffles."""
+    cores = max(spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
+        return cores
+    executors = int(spark.conf.get("spark.dynamicAllocation.maxExecutors", "0"))
+    return max(cores, executors * int(spark.conf.get("spark.executor.cores", "1")) or shuffle_width(spark))

@@ -9,8 +9,8 @@ from skytally.operators.cleaning import diagnose_readings
 from skytally.operators.columns import stack_labelled
 from skytally.operators.statistics import group_stats
 from skytally.plans.inputs import WeatherData
+from skytally.sources.change_log import ChangeLog, by_hash
 from skytally.sources.layouts import LAYOUTS, PREJOINED, READING_DATASETS
-from skytally.sources.tables import BatchTable
 from skytally.streaming.inbox import backfill
 from skytally.streaming.jobs import StreamJob, batchwise_job, upsert_job
 
@@ -27,7 +27,7 @@ def latest_conditions_job(data: WeatherData, folder: str) -> StreamJob:
         .groupBy("city", "dataset")
         .agg(F.max("utc_time").alias("utc_time"), newest["value"].alias("value"), F.count("*").alias("readings"))
     )
-    return upsert_job(board, ["city", "dataset"], folder, "latest_conditions")
+    return upsert_job(board, ["city", "dataset"], by_hash("city"), folder, "latest_conditions")
 
 
 def sliding_means_job(data: WeatherData, folder: str, length: str = "24 hours", step: str = "6 hours") -> StreamJob:
@@ -35,7 +35,7 @@ def sliding_means_job(data: WeatherData, folder: str, length: str = "24 hours",
     readings = data.readings(PREJOINED + "temperature")
     periods = readings.withColumn("period_start", F.window("utc_time", length, step)["start"])
     keys = ["country", "period_start"]
-    return upsert_job(group_stats(periods, keys).drop("stdev"), keys, folder, "sliding_means")
+    return upsert_job(group_stats(periods, keys).drop("stdev"), keys, by_hash("country"), folder, "sliding_means")
 
 
 def frost_episodes_job(data: WeatherData, folder: str, gap_seconds: int = 6 * HOUR) -> StreamJob:
@@ -43,7 +43,7 @@ def frost_episodes_job(data: WeatherData, folder: str, gap_seconds: int = 6 * HO
 
     A session window would send all of a city's readings to one task, and needs a watermark to emit.
     Instead the state is one summary per slot as long as the gap, since all readings within a slot
-    belong together. Slots are chained anew after each batch, so a late reading can unite two episodes.
+    belong together. Each batch chains the slots of its own cities anew, so a late reading can unite two episodes.
     """
     frost = data.readings("temperature").where(is_plausible("temperature") & (F.col("value") < FREEZING_POINT))
     slots = frost.groupBy("city", F.floor(epoch_second(F.col("utc_time")) / gap_seconds).alias("slot")).agg(
@@ -52,14 +52,15 @@ def frost_episodes_job(data: WeatherData, folder: str, gap_seconds: int = 6 * HO
         F.count("*").alias("readings"),
         F.min("value").alias("low"),
     )
-    stored_slots = BatchTable(slots.sparkSession, folder + "frost_slots", slots.schema)
-    episodes = BatchTable(slots.sparkSession, folder + "frost_episodes", _EPISODES)
+    spark, by_city = slots.sparkSession, by_hash("city")
+    stored_slots = ChangeLog(spark, folder + "frost_slots", slots.schema.toDDL(), by_city, replace_by=["city", "slot"])
+    episodes = ChangeLog(spark, folder + "frost_episodes", _EPISODES, by_city, replace_by=["city"])
 
     def chain(changed_slots: DataFrame, batch: int) -> None:
-        stored_slots.upsert(batch, changed_slots, ["city", "slot"])
-        episodes.write(batch, _chain_slots(stored_slots.latest(), gap_seconds))
+        stored_slots.write(batch, changed_slots)
+        episodes.write(batch, _chain_slots(stored_slots.matching(changed_slots, ["city"]), gap_seconds))
 
-    return batchwise_job(slots, folder, chain, episodes.latest)
+    return batchwise_job(slots, folder, chain, episodes.read)
 
 
 def _chain_slots(slots: DataFrame, gap_seconds: int) -> DataFrame:

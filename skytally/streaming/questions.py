@@ -1,62 +1,118 @@
-"""The three standing questions, answered continuously by the same steps as in batch."""
+"""The three standing questions, answered continuously by the same steps as in batch.
+
+Each batch is placed and summarized like a small archive, so its join with the city table adapts to its own
+crowded cities. Its summary is then merged into the stored ones that it touches.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skytally.operators.columns import stack, stack_labelled
+from skytally.operators.statistics import merge_means, merge_stats
 from skytally.plans.inputs import WeatherData
-from skytally.plans.questions.clear_sky import CLEAR_CITIES_DATASET, CLEAR_SPRING, ClearRule, clear_days, clear_seasons
-from skytally.plans.questions.metrics import COUNTRY_MONTH, monthly_stats
-from skytally.plans.questions.swing import (
-    CITY_SEASON,
-    MIDDAY_SWING,
-    SWING_DATASET,
-    SwingRule,
-    compare_ranks,
-    season_means,
+from skytally.plans.questions import swing
+from skytally.plans.questions.clear_sky import (
+    CLEAR_CITIES_DATASET,
+    CLEAR_SPRING,
+    ClearRule,
+    clear_seasons,
+    daily_clear_samples,
 )
+from skytally.plans.questions.metrics import COUNTRY_MONTH, listed_monthly_stats
+from skytally.plans.questions.swing import CITY_SEASON, MIDDAY_SWING, SWING_DATASET, SwingRule
+from skytally.sources.change_log import ChangeLog, by_hash
 from skytally.sources.layouts import DESCRIPTIONS, MEASURES
 from skytally.sources.tables import BatchTable
 from skytally.streaming.inbox import backfill
-from skytally.streaming.jobs import StreamJob, batchwise_job, upsert_job
+from skytally.streaming.jobs import StreamJob, batchwise_job
+from skytally.workspace import checkpoint
 
+_PLACE = ["country", "city"]
+_CLEAR_DAYS = "city string, day date, clear_samples bigint"
+_MEANS = "country string, city string, year int, season int, samples bigint, mean double"
 _RANKING = "country string, city string, new_position int, new_value double, old_position int, old_value double"
+_METRICS = (
+    "measure string, year int, month int, country string, "
+    "samples bigint, mean double, stdev double, min double, max double"
+)
 
 
 def clear_cities_job(data: WeatherData, folder: str, rule: ClearRule = CLEAR_SPRING) -> StreamJob:
     """Announce each year and city once, in the batch that completes its clear season.
 
-    The state is a count per city and day. A day that is clear stays so; such days are logged, and only
-    the cities with a clear day in the current batch are judged again.
+    The state is a count per city and day. A batch reads the counts of its own cities and writes those it changes.
     """
-    days = clear_days(data.samples(DESCRIPTIONS, rule.needed_rows()), rule).select("city", "day")
-    day_log = BatchTable(days.sparkSession, folder + "clear_days", days.schema)
-    announced = BatchTable(days.sparkSession, folder + CLEAR_CITIES_DATASET, "year int, city string")
+    reports = data.readings(DESCRIPTIONS, rule.needed_rows()).where(F.col("value") == rule.condition)
+    spark, city_day = reports.sparkSession, ["city", "day"]
+    counts = ChangeLog(spark, folder + "clear_days", _CLEAR_DAYS, by_hash("city"), replace_by=city_day)
+    announced = ChangeLog(spark, folder + CLEAR_CITIES_DATASET, "year int, city string", by_hash("city"))
 
-    def announce(changed_days: DataFrame, batch: int) -> None:
-        day_log.write(batch, changed_days)
-        candidates = day_log.all_rows().join(day_log.latest().select("city").distinct(), "city", "left_semi")
-        qualified = clear_seasons(candidates.distinct(), rule)
-        announced.write(batch, qualified.join(announced.all_rows(before=batch), ["year", "city"], "left_anti"))
+    def announce(arrived: DataFrame, batch: int) -> None:
+        cities = data.cities.narrowed_to(arrived)
+        added = checkpoint(cities.place(arrived, per_city=partial(daily_clear_samples, rule=rule)))
+        both = stack([counts.matching(added, ["city"], before=batch), added.withColumn("changed", F.lit(True))])
+        sums = F.sum("clear_samples").alias("clear_samples"), F.max("changed").alias("changed")
+        totals = checkpoint(both.groupBy(*city_day).agg(*sums))
+        counts.write(batch, totals.where("changed"))
+        qualified = clear_seasons(totals.where(F.col("clear_samples") >= rule.min_samples), rule)
+        known = announced.matching(added, ["city"], before=batch)
+        announced.write(batch, qualified.join(known, ["year", "city"], "left_anti"))
 
-    return batchwise_job(days, folder, announce, announced.all_rows)
+    return batchwise_job(reports, folder, announce, announced.read)
 
 
 def country_metrics_job(data: WeatherData, folder: str) -> StreamJob:
     """Keep the monthly country statistics of all three measures in the table ``country_metrics``."""
-    stats = monthly_stats(data.measure_samples(), also_by=["measure"])
-    return upsert_job(stats, ["measure", *COUNTRY_MONTH], folder, "country_metrics")
+    readings = stack_labelled("measure", data.measure_readings())
+    table = BatchTable(readings.sparkSession, folder + "country_metrics", _METRICS)
 
+    def absorb(arrived: DataFrame, batch: int) -> None:
+        added = listed_monthly_stats(arrived, data.cities.narrowed_to(arrived), also_by=["measure"])
+        table.write(batch, merge_stats(stack([table.latest(before=batch), added]), ["measure", *COUNTRY_MONTH]))
 
-def swing_ranking_job(data: WeatherData, folder: str, rule: SwingRule = MIDDAY_SWING) -> StreamJob:
-    """Keep each city's season means, and replace the published ranking after every batch."""
-    means = season_means(data.samples("temperature", rule.needed_rows()), rule)
-    stored_means = BatchTable(means.sparkSession, folder + "season_means", means.schema)
-    ranking = BatchTable(means.sparkSession, folder + SWING_DATASET, _RANKING)
+    return batchwise_job(readings, folder, absorb, table.latest)
 
-    def rank(changed_means: DataFrame, batch: int) -> None:
-        stored_means.upsert(batch, changed_means, CITY_SEASON)
-        ranking.write(batch, compare_ranks(stored_means.latest(), rule))
 
-    return batchwise_job(means, folder, rank, ranking.latest)
+def swing_ranking_job(data: WeatherData, folder: str, rule: SwingRule = MIDDAY_SWING) -> StreamJob:
+    """Keep each city's season means, and replace the published ranking after every batch.
+
+    A country is ranked anew only if the batch touches one of its leaders or makes a new one. Otherwise its
+    leaders just move past those of the batch's cities that overtook them in the old year, or fell behind.
+    """
+    readings = data.readings("temperature", rule.needed_rows())
+    spark = readings.sparkSession
+    means = ChangeLog(spark, folder + "season_means", _MEANS, by_hash("country", "city"), replace_by=_PLACE)
+    leaders, ranking = (BatchTable(spark, folder + name, _RANKING) for name in ("leaders", SWING_DATASET))
+
+    def old_swings(season_means: DataFrame, weight: int) -> DataFrame:
+        swings = swing.swings_of_year(swing.yearly_swings(season_means), rule.old_year)
+        return swings.withColumn("weight", F.lit(weight))
+
+    def rank(arrived: DataFrame, batch: int) -> None:
+        cities = data.cities.narrowed_to(arrived)
+        added = checkpoint(cities.place(arrived, per_city=partial(swing.season_means, rule=rule)))
+        before = means.matching(added, _PLACE, before=batch)
+        after = checkpoint(merge_means(stack([before, added]), CITY_SEASON))
+        means.write(batch, after)
+
+        standing = leaders.latest(before=batch)
+        contested = checkpoint(_contested_countries(standing, swing.yearly_swings(after), rule))
+        ranked_anew = swing.rank_leaders(swing.yearly_swings(means.matching(contested, ["country"])), rule)
+        settled = checkpoint(standing.join(contested, "country", "left_anti"))
+        moved = swing.count_rivals(settled, stack([old_swings(before, -1), old_swings(after, 1)]))
+        leaders.write(batch, stack([ranked_anew, moved]))
+        ranking.write(batch, leaders.latest().where("old_value IS NOT NULL"))
+
+    return batchwise_job(readings, folder, rank, ranking.latest)
+
+
+def _contested_countries(leaders: DataFrame, changed_swings: DataFrame, rule: SwingRule) -> DataFrame:
+    """The countries in which a changed city is a leader, by its swing before the change or after."""
+    standing = leaders.select(*_PLACE, F.lit(rule.new_year).alias("year"), F.col("new_value").alias("swing"))
+    top = swing.leading_cities(stack([standing, changed_swings]), rule)
+    return top.join(changed_swings, _PLACE, "left_semi").select("country").distinct()
 
 
 def stream_clear_cities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,37 +3,55 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.operators.columns import stack_labelled
-from skytally.operators.skew import size_in_memory
+from skytally.operators.cleaning import diagnose_readings
+from skytally.operators.columns import stack, stack_labelled
 from skytally.plans.inputs import WeatherData
-from skytally.plans.quality.validation import ACCEPTED, with_status
-from skytally.session import broadcast_limit
+from skytally.plans.quality.validation import UNKNOWN_CITY
+from skytally.sources.change_log import ChangeLog, by_time
+from skytally.sources.layouts import LAYOUTS
 from skytally.sources.tables import BatchTable
 from skytally.streaming.inbox import backfill
-from skytally.streaming.jobs import StreamJob, append_job, batchwise_job
+from skytally.streaming.jobs import StreamJob, batchwise_job, persisted
 
 _INSTANT = ["city", "utc_time"]
-
-# A batch is broadcast anew for each use, which pays only while it is well below the broadcast limit.
-_SMALL_BATCH_SHARE = 0.1
+_SAMPLES = "city string, country string, utc_time timestamp_ntz, local_time timestamp_ntz, value double"
 
 
 def ingest_job(data: WeatherData, folder: str, measure: str = "temperature") -> StreamJob:
-    """Append placed samples to ``samples``, and bad rows and those of unlisted cities to ``quarantine``."""
-    samples = data.samples(measure).select("city", "country", "utc_time", "local_time", "value")
-    rejected = with_status(data.raw(measure), numeric=True, cities=data.cities).where(F.col("status") != ACCEPTED)
-    return append_job({"samples": samples, "quarantine": rejected}, folder)
+    """Append placed samples to ``samples``, and bad rows and those of unlisted cities to ``quarantine``.
+
+    Each batch is parsed once and joined to the city table once, for both.
+    """
+    checked = diagnose_readings(data.raw(measure), numeric=True)
+    layout = LAYOUTS[measure]
+    samples = BatchTable(checked.sparkSession, folder + "samples", _SAMPLES)
+    quarantine = BatchTable(checked.sparkSession, folder + "quarantine", f"{layout.schema}, status string")
+
+    def sort_out(arrived: DataFrame, batch: int) -> None:
+        sound = arrived.where("fault IS NULL")
+        with persisted(data.cities.narrowed_to(sound).place(sound, how="left")) as placed:
+            listed = placed.where("country IS NOT NULL")
+            samples.write(batch, listed.selectExpr("city", "country", "utc_time", "local_time", "number AS value"))
+            rejected = stack([arrived.where("fault IS NOT NULL"), placed.where("country IS NULL")])
+            status = F.coalesce("fault", F.lit(UNKNOWN_CITY)).alias("status")
+            quarantine.write(batch, rejected.select(*layout.fields, status))
+
+    return batchwise_job(checked, folder, sort_out, samples.all_rows)
 
 
 def deduplication_job(data: WeatherData, folder: str, measure: str = "temperature") -> StreamJob:
     """Append each distinct reading to ``readings`` when it is first seen.
 
     A state store would have to keep every reading a second time, for good, and be asked about each
-    row singly. The stored readings serve as that memory instead.
+    row singly. The stored readings serve as that memory instead, and a batch reads only the hours that it touches.
     """
     readings = data.readings(measure)
-    seen = BatchTable(readings.sparkSession, folder + "readings", readings.schema)
-    return batchwise_job(readings, folder, lambda arrived, batch: _add_unseen(seen, arrived, batch), seen.all_rows)
+    seen = _history(readings, folder)
+
+    def add_unseen(arrived: DataFrame, batch: int) -> None:
+        seen.write(batch, _by_age(seen, arrived, batch).where("is_new"))
+
+    return batchwise_job(readings, folder, add_unseen, seen.read)
 
 
 def pairing_job(data: WeatherData, folder: str, measures: tuple[str, str] = ("temperature", "humidity")) -> StreamJob:
@@ -42,37 +60,31 @@ def pairing_job(data: WeatherData, folder: str, measures: tuple[str, str] = ("te
     Both feeds are deduplicated into one table. A pair is due in the batch that brings its later half.
     """
     readings = stack_labelled("measure", {name: data.readings(name) for name in measures})
-    seen = BatchTable(readings.sparkSession, folder + "readings", readings.schema)
+    seen = _history(readings, folder)
     values = ", ".join(f"{name} double" for name in measures)
     pairs = BatchTable(readings.sparkSession, folder + "pairs", f"city string, utc_time timestamp_ntz, {values}")
 
     def pair(arrived: DataFrame, batch: int) -> None:
-        earlier = _add_unseen(seen, arrived, batch)
-        known = stack_labelled("age", {"old": earlier, "new": seen.latest()})
-        left, right = (
-            known.where(F.col("measure") == name).selectExpr(*_INSTANT, f"value AS {name}", f"age AS age_{side}")
-            for side, name in enumerate(measures)
-        )
-        due = left.join(right.hint("merge"), _INSTANT).where("'new' IN (age_0, age_1)")
-        pairs.write(batch, due.select(*_INSTANT, *measures))
+        with persisted(_by_age(seen, arrived, batch)) as known:
+            seen.write(batch, known.where("is_new"))
+            left, right = (
+                known.where(F.col("measure") == name).selectExpr(*_INSTANT, f"value AS {name}", f"is_new AS new_{side}")
+                for side, name in enumerate(measures)
+            )
+            due = left.join(right.hint("merge"), _INSTANT).where("new_0 OR new_1")
+            pairs.write(batch, due.select(*_INSTANT, *measures))
 
     return batchwise_job(readings, folder, pair, pairs.all_rows)
 
 
-def _add_unseen(seen: BatchTable, arrived: DataFrame, batch: int) -> DataFrame:
-    """Store the arrived rows that no earlier batch had. Gives the earlier rows that may share their instants.
+def _history(readings: DataFrame, folder: str) -> ChangeLog:
+    return ChangeLog(readings.sparkSession, folder + "readings", readings.schema.toDDL(), by_time("utc_time", "city"))
 
-    Files outside the batch's span of time are skipped by their statistics. A small batch is broadcast
-    to filter the rest in the scan, so that the history is not shuffled.
-    """
-    span = [extreme("utc_time").cast("string") for extreme in (F.min, F.max)]
-    *ends, size = arrived.agg(*span, size_in_memory(arrived)).first()
-    in_span = F.col("utc_time").between(*[F.lit(end).cast("timestamp_ntz") for end in ends])
-    earlier = seen.all_rows(before=batch).where(in_span)
-    if size <= _SMALL_BATCH_SHARE * broadcast_limit(arrived.sparkSession):
-        earlier = earlier.join(F.broadcast(arrived), _INSTANT, "left_semi")
-    seen.write(batch, arrived.distinct().join(earlier.hint("merge"), arrived.columns, "left_anti"))
-    return earlier
+
+def _by_age(seen: ChangeLog, arrived: DataFrame, batch: int) -> DataFrame:
+    """The distinct readings, stored or arrived, at the batch's instants. One that was not stored ``is_new``."""
+    both = stack([arrived, seen.matching(arrived, _INSTANT, before=batch).withColumn("stored", F.lit(True))])
+    return both.groupBy(*arrived.columns).agg(F.max("stored").isNull().alias("is_new"))
 
 
 def stream_ingest_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

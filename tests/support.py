@@ -136,3 +136,12 @@ def assert_matches_sql(spark: SparkSession, job: Callable, data_dir: str) -> int
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_scanned(df: DataFrame) -> int:
+    """Run the query, and give the number of rows that its file scans did not skip."""
+    with settings(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        df.collect()
+    leaves = df._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)

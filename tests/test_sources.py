@@ -8,11 +8,14 @@ import pytest
 
 from skytally.plans.questions.steps import monthly_temperature_json, monthly_temperature_records
 from skytally.sources.avro import AVRO, read_avro, write_avro
-from skytally.sources.csv import read_csv, read_data_lines
+from skytally.sources.change_log import ChangeLog, by_hash
+from skytally.sources.csv import MULTILINE_MARKER, read_csv, read_data_lines
 from skytally.sources.datasets import read_dataset, write_dataset
+from skytally.sources.filesystem import exists
 from skytally.sources.json_lines import publish_json_lines
-from skytally.sources.tables import BatchTable
-from skytally.workspace import CHECKPOINT_DIR, new_folder, store
+from skytally.sources.layouts import LAYOUTS
+from skytally.sources.tables import publish_table
+from skytally.workspace import CHECKPOINT_DIR, is_file_scan, new_folder, store, working_tables
 from tests.support import assert_rows, rows_of, settings
 
 
@@ -70,18 +73,53 @@ def test_json_text_denotes_the_nested_records(spark, archive):
     assert rows_of(monthly_temperature_json(spark, data_dir)) == [(compact,)]
 
 
-def test_a_batch_table_hides_unfinished_batches_and_lets_them_be_repeated(spark, tmp_path):
+def test_a_change_log_hides_unfinished_batches_and_lets_them_be_repeated(spark, tmp_path):
     schema = "key string, value int"
-    table = BatchTable(spark, str(tmp_path), schema)
-    assert_rows(table.latest(), [])
-    table.upsert(0, spark.createDataFrame([("a", 1), ("b", 1)], schema), ["key"])
+    table = ChangeLog(spark, str(tmp_path), schema, by_hash("key"), replace_by=["key"])
+    assert_rows(table.read(), [])
+    table.write(0, spark.createDataFrame([("a", 1), ("b", 1)], schema))
     without_marker = shutil.ignore_patterns("*SUCCESS*")
     shutil.copytree(tmp_path / "batch-00000000", tmp_path / "batch-00000001", ignore=without_marker)
-    assert table.batches() == [0]
+    assert table.live_batches() == [0]
     for _ in range(2):
-        table.upsert(1, spark.createDataFrame([("b", None), ("c", 2)], schema), ["key"])
-        assert_rows(table.latest(), [("a", 1), ("b", None), ("c", 2)])
-    assert table.all_rows().count() == 5
+        table.write(1, spark.createDataFrame([("b", None), ("c", 2)], schema))
+        assert_rows(table.read(), [("a", 1), ("b", None), ("c", 2)])
+    assert_rows(table.matching(spark.sql("SELECT 'b' AS key"), ["key"], before=1), [("b", 1)])
+
+
+def test_a_change_log_merges_its_batches_and_sheds_replaced_rows(spark, tmp_path):
+    table = ChangeLog(spark, str(tmp_path), "key int, value int", by_hash("key"), replace_by=["key"])
+    for batch in range(10):
+        table.write(batch, spark.sql(f"SELECT {batch % 3} AS key, {batch} AS value"))
+    assert table.live_batches() == [9, 8, 7]
+    assert spark.read.parquet(str(tmp_path / "batch-00000007")).count() == 3
+    assert_rows(table.read(), [(0, 9), (1, 7), (2, 8)])
+
+
+def test_publishing_again_sets_the_earlier_table_aside_and_a_failure_leaves_it_in_place(spark, tmp_path):
+    path = str(tmp_path / "numbers")
+    publish_table(spark.range(5), path)
+    with pytest.raises(Exception, match="made-up failure"):
+        publish_table(spark.sql("SELECT bigint(raise_error('made-up failure')) AS id"), path)
+    assert spark.read.parquet(path).count() == 5
+    assert_rows(publish_table(spark.range(1), path), [(0,)])
+    (earlier,) = (tmp_path / "_replaced").iterdir()
+    assert spark.read.parquet(str(earlier)).count() == 5
+
+
+def test_only_a_dataset_with_a_line_break_is_marked_and_any_later_reader_finds_the_mark(spark, tmp_path):
+    for name, value in (("weather_description", "two\nlines"), ("temperature", "280")):
+        rows = [("2016-01-01 00:00:00", "A", value)]
+        write_dataset(spark.createDataFrame(rows, LAYOUTS[name].schema), f"{tmp_path}/", name, "csv")
+        assert_rows(read_dataset(spark.newSession(), f"{tmp_path}/", name, "csv"), rows)
+    assert [marker.parent.name for marker in tmp_path.rglob(MULTILINE_MARKER)] == ["weather_description.csv"]
+
+
+def test_working_tables_go_when_their_block_ends(spark):
+    with working_tables(spark, "numbers") as keep:
+        numbers = keep(spark.range(3))
+        assert is_file_scan(numbers.where("id > 0")) and not is_file_scan(numbers.repartition(2))
+    assert not any(exists(spark, file) for file in numbers.inputFiles())
 
 
 def test_working_files_go_to_the_folder_that_the_session_names(spark, tmp_path):

@@ -1,14 +1,18 @@
 """What the streaming jobs have stored after each delivery, across stops and failures."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from skytally.sources.layouts import READING_DATASETS
+from skytally.plans.questions.steps import rank_comparison
+from skytally.session import BROADCAST_BYTES
+from skytally.sources.change_log import ChangeLog
+from skytally.sources.layouts import CITIES, READING_DATASETS
 from skytally.sources.tables import BatchTable
 from skytally.streaming.inbox import open_inbox
+from skytally.streaming.jobs import StreamJob
 from skytally.streaming.monitors import frost_episodes_job, latest_conditions_job
 from skytally.streaming.questions import (
     clear_cities_job,
@@ -16,22 +20,24 @@ from skytally.streaming.questions import (
     stream_country_metrics,
     swing_ranking_job,
 )
-from skytally.streaming.readings import deduplication_job, ingest_job, pairing_job
+from skytally.streaming.readings import deduplication_job, ingest_job, pairing_job, stream_deduplicate_readings
 from tests.boundary_rows import SWING_ENTRIES, SWING_READINGS, spring
-from tests.support import assert_rows, write_raw_file
+from tests.support import assert_rows, plan_of, rows_of, rows_scanned, settings, write_raw_file
 
 MIDNIGHT, DAWN, NOON = (datetime(2016, 1, 1, hour) for hour in (0, 6, 12))
+TOWNS = [f"town {number}" for number in range(30_000)]
 
 
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Drops rows into an inbox, lets a newly built job catch up from its checkpoint, and gives its result."""
     numbers = count()
-    cities = spark.createDataFrame(SWING_ENTRIES, "city string, country string, timezone string")
     for name in READING_DATASETS:
         (tmp_path / "inbox" / name).mkdir(parents=True)
 
-    def run(build_job, **datasets):
+    def run(build_job, entries=SWING_ENTRIES, **datasets):
+        write_raw_file(tmp_path / "cities.parquet", CITIES, entries)
+        cities = spark.read.parquet(str(tmp_path / "cities.parquet"))
         for name, rows in datasets.items():
             texts = [tuple(map(str, row)) for row in rows]
             write_raw_file(tmp_path / "inbox" / name / f"{next(numbers)}.parquet", name, texts)
@@ -46,7 +52,7 @@ def test_ingest_appends_samples_and_quarantines_the_rest(spark, deliver, tmp_pat
     deliver(ingest_job, temperature=[(DAWN, "A", 1), (DAWN, "Unlisted", 1)])
     samples = deliver(ingest_job, temperature=[(DAWN, "A", 1), (DAWN, "A", "n/a")])
     assert_rows(samples, [("A", "X", DAWN, DAWN, 1.0)] * 2)
-    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine"), recursiveFileLookup=True)
     assert_rows(quarantine, [(str(DAWN), "Unlisted", "1", "unknown_city"), (str(DAWN), "A", "n/a", "bad_number")])
 
 
@@ -79,6 +85,14 @@ def test_a_city_that_falls_out_of_the_top_three_disappears(deliver):
     assert_rows(ranking.select("city", "new_position"), [("C", 2), ("D", 3)])
 
 
+def test_leaders_move_when_another_city_overtakes_them_in_the_old_year_and_falls_back(spark, deliver, archive):
+    so_far = []
+    for arriving in (SWING_READINGS, [("2016-07-15 12:00:00", "E", "320")], [("2016-07-16 12:00:00", "E", "240")]):
+        so_far += arriving
+        at_once = rank_comparison(spark, archive(temperature=so_far, city_attributes=SWING_ENTRIES))
+        assert_rows(deliver(swing_ranking_job, temperature=arriving), rows_of(at_once))
+
+
 def test_an_older_reading_never_replaces_a_newer_one(deliver):
     deliver(latest_conditions_job, temperature=[(NOON, "A", "9.0")], weather_description=[(DAWN, "A", "rain")])
     board = deliver(latest_conditions_job, temperature=[(DAWN, "A", 1), (NOON, "A", "10.0")])
@@ -112,16 +126,20 @@ def test_a_running_job_carries_on_where_its_backfill_ended(spark, archive, tmp_p
     [
         (country_metrics_job, {"pressure": [(NOON, "A", 9)]}, 1, [("pressure", 2016, 1, "X", 1, 9.0, 0.0, 9.0, 9.0)]),
         (clear_cities_job, {"weather_description": spring("A")}, 2, [(2016, "A")]),
+        (deduplication_job, {"temperature": [(NOON, "A", 9)] * 2}, 1, [("A", NOON, 9.0)]),
+        (pairing_job, dict.fromkeys(["temperature", "humidity"], [(NOON, "A", 9)]), 1, [("A", NOON, 9.0, 9.0)]),
+        (frost_episodes_job, {"temperature": [(NOON, "A", 270)]}, 1, [("A", NOON, NOON, 1, 270.0)]),
+        (swing_ranking_job, {"temperature": SWING_READINGS[:4]}, 2, [("X", "A", 1, 30.0, 1, 5.0)]),
     ],
-    ids=["upserted", "appended"],
+    ids=["metrics", "clear", "deduplication", "pairing", "frost", "swing"],
 )
 def test_a_batch_that_fails_after_writing_is_repeated_without_doubling(
     deliver, monkeypatch, build_job, datasets, writes_before_failure, expected
 ):
     write, writes = BatchTable.write, count(1)
 
-    def write_then_fail(*arguments):
-        write(*arguments)
+    def write_then_fail(*arguments, **options):
+        write(*arguments, **options)
         if next(writes) == writes_before_failure:
             raise OSError("made-up failure")
 
@@ -129,3 +147,79 @@ def test_a_batch_that_fails_after_writing_is_repeated_without_doubling(
         patch.setattr(BatchTable, "write", write_then_fail)
         deliver(build_job, **datasets)
     assert_rows(deliver(build_job), expected)
+
+
+@pytest.fixture
+def traffic(monkeypatch):
+    """Starts a count of the stored rows that batches scan, and of the rows that they write."""
+
+    def start():
+        counted, matching, write = {"scanned": 0, "written": 0}, ChangeLog.matching, BatchTable.write
+
+        def counting_matching(table, wanted, *arguments, **options):
+            counted["scanned"] += rows_scanned(matching(table, wanted, *arguments, **options))
+            return matching(table, wanted, *arguments, **options)
+
+        def counting_write(table, batch, rows, *arguments, **options):
+            counted["written"] += rows.count()
+            write(table, batch, rows, *arguments, **options)
+
+        monkeypatch.setattr(ChangeLog, "matching", counting_matching)
+        monkeypatch.setattr(BatchTable, "write", counting_write)
+        return counted
+
+    return start
+
+
+@pytest.mark.parametrize("build_job", [deduplication_job, pairing_job])
+def test_a_small_batch_with_a_very_late_repeat_reads_little_of_the_history(deliver, traffic, build_job):
+    history = [(MIDNIGHT + timedelta(hours=hour), city, 280) for hour in range(6000) for city in TOWNS[:10]]
+    deliver(build_job, temperature=history)
+    counted = traffic()
+    deliver(build_job, temperature=[history[0], (*history[-1][:2], 281)])
+    assert 0 < counted["scanned"] < len(history) / 10 and counted["written"] == 1
+
+
+@pytest.mark.parametrize(
+    ("build_job", "dataset", "value"),
+    [
+        (frost_episodes_job, "temperature", 270),
+        (latest_conditions_job, "temperature", 270),
+        (swing_ranking_job, "temperature", 270),
+        (clear_cities_job, "weather_description", "sky is clear"),
+    ],
+)
+def test_a_batch_of_one_city_reads_and_writes_only_around_that_city(deliver, traffic, build_job, dataset, value):
+    entries = [(town, "X", "UTC") for town in TOWNS]
+    readings = [("2017-03-01 12:00:00", town, value) for town in TOWNS]
+    deliver(build_job, entries, **{dataset: readings})
+    counted = traffic()
+    deliver(build_job, entries, **{dataset: readings[-1:]})
+    assert counted["scanned"] < len(TOWNS) / 10 and 1 <= counted["written"] <= 4
+
+
+def test_a_stream_does_not_shuffle_a_large_city_table_for_a_small_batch(spark, deliver, monkeypatch):
+    plans, write = [], BatchTable.write
+
+    def recording_write(table, batch, rows):
+        plans.append(plan_of(rows))
+        write(table, batch, rows)
+
+    monkeypatch.setattr(BatchTable, "write", recording_write)
+    with settings(spark, {BROADCAST_BYTES: "300"}):
+        assert deliver(ingest_job, temperature=[(NOON, "A", 1)] * 500).count() == 500
+    assert plans and not any("hashpartitioning" in plan for plan in plans)
+
+
+def test_a_backfill_that_stops_after_one_delivery_is_finished_by_the_next(spark, archive, tmp_path, monkeypatch):
+    data_dir = archive(temperature=[(str(NOON), "A", str(value)) for value in range(6)])
+    catch_up = StreamJob.catch_up
+
+    def catch_up_then_fail(job):
+        catch_up(job)
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up failure"):
+        patch.setattr(StreamJob, "catch_up", catch_up_then_fail)
+        stream_deduplicate_readings(spark, data_dir, str(tmp_path))
+    assert stream_deduplicate_readings(spark, data_dir, str(tmp_path)).count() == 6
