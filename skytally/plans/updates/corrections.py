@@ -35,8 +35,7 @@ def apply_updates(readings: DataFrame, updates: DataFrame) -> DataFrame:
     """The readings that no update touches, plus each winning update. A winning delete has a null ``value``."""
     last = F.max(F.struct("received_at", "update_id", "value")).alias("last")
     winners = store(updates.groupBy(*_INSTANT).agg(last).select(*_INSTANT, "last.*"), "winning-updates")
-    # Instants are fine-grained keys and the winners are many, so salting would cost more than it saves.
-    return stack([lookup_join(readings, winners.select(*_INSTANT), _INSTANT, "left_anti", salts=1), winners])
+    return stack([lookup_join(readings, winners.select(*_INSTANT), _INSTANT, "left_anti"), winners])
 
 
 class ReadingTable:
@@ -54,7 +53,7 @@ class ReadingTable:
 
     @classmethod
     def create(cls, readings: DataFrame, path: str) -> "ReadingTable":
-        """Store readings as a new table."""
+        """Start the table afresh from these readings."""
         publish_table(cls._with_period(readings.select(*_INSTANT, "value")), path, ["period"])
         return cls(readings.sparkSession, path)
 
@@ -85,6 +84,6 @@ def upsert_temperature_updates(spark: SparkSession, data_dir: str, output_dir: s
     data, folder = WeatherData.from_tables(spark, data_dir), output_folder(spark, output_dir, "corrected")
     table = ReadingTable.create(data.readings("temperature"), folder + "temperature")
     counted, rejected = split_updates(data.raw(UPDATES))
-    rejected.write.parquet(folder + "quarantine")
+    publish_table(rejected, folder + "quarantine")
     table.merge(counted)
     return table.read()

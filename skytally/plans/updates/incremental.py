@@ -15,33 +15,36 @@ _DELIVERY_DAYS = {"early": ("01", "10"), "late": ("21", "31"), "middle": ("11",
 
 
 class IncrementalMetrics:
-    """Stored statistics per country and month, with the names of the deliveries behind each row.
+    """Stored statistics per country and month, and the list of the deliveries behind them.
 
-    The names are written together with the numbers, so there is no moment at which a stop could leave
-    a delivery counted but not recorded.
+    Both are written under one number, the list first. It counts only once the statistics of that number
+    are complete, so no stop can leave a delivery counted but not recorded, or the reverse. Only the newest
+    number is ever read.
     """
 
     _SCHEMA = (
         "year int, month int, country string, samples bigint, mean double, stdev double, min double, max double, "
-        "deliveries array<string>"
+        "deliveries int"
     )
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = BatchTable(spark, path, self._SCHEMA)
+        self._absorbed = BatchTable(spark, f"{path}/_deliveries", "name string")
 
     def absorb(self, delivery: str, readings: DataFrame, cities: CityTable) -> None:
         """Merge a delivery's readings into the table, unless a delivery of that name is already in it."""
-        stored = self._table.latest()
-        if not stored.where(F.array_contains("deliveries", delivery)).isEmpty():
+        number = max(self._table.batches(), default=-1) + 1
+        absorbed = self._absorbed.latest(before=number)
+        if not absorbed.where(F.col("name") == delivery).isEmpty():
             return
-        arrived = listed_monthly_stats(readings, cities).withColumn("deliveries", F.lit([delivery]))
-        names = F.flatten(F.collect_list("deliveries")).alias("deliveries")
-        merged = merge_stats(stored.unionByName(arrived), COUNTRY_MONTH, names)
-        self._table.write(len(self._table.batches()), merged)
+        self._absorbed.write(number, absorbed.union(readings.sparkSession.range(1).select(F.lit(delivery))).coalesce(1))
+        arrived = listed_monthly_stats(readings, cities).withColumn("deliveries", F.lit(1))
+        count = F.sum("deliveries").cast("int").alias("deliveries")
+        self._table.write(number, merge_stats(self.read().unionByName(arrived), COUNTRY_MONTH, count))
 
     def read(self) -> DataFrame:
         """The statistics so far, with the number of ``deliveries`` that contributed to each row."""
-        return self._table.latest().withColumn("deliveries", F.size("deliveries"))
+        return self._table.latest()
 
 
 def incremental_country_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

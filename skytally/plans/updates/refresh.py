@@ -9,7 +9,8 @@ from skytally.operators.columns import stack
 from skytally.plans.inputs import WeatherData
 from skytally.plans.questions.metrics import COUNTRY_MONTH, listed_monthly_stats
 from skytally.plans.updates.corrections import UPDATES, apply_updates, split_updates
-from skytally.sources.tables import replace_partitions
+from skytally.sources.filesystem import set_aside
+from skytally.sources.tables import publish_table, replace_partitions
 from skytally.workspace import checkpoint, output_folder
 
 _MONTH = ["year", "month"]
@@ -31,9 +32,9 @@ class CorrectedMetrics:
         self._data = data
 
     def publish(self, updates: DataFrame) -> None:
-        """Write the table for the first time, as of the given updates."""
+        """Write the whole table as of the given updates."""
         stats = self._stats(updates).withColumn("refreshed", F.lit(False))
-        stats.repartition(*_MONTH).write.partitionBy(*_MONTH).parquet(self._path)
+        publish_table(stats.repartition(*_MONTH), self._path, _MONTH)
 
     def refresh(self, earlier: DataFrame, new: DataFrame) -> None:
         """Recompute the country-months that the ``new`` updates touch, and rewrite only their months."""
@@ -47,13 +48,15 @@ class CorrectedMetrics:
         recomputed = stats.join(touched, list(COUNTRY_MONTH), "left_semi").withColumn("refreshed", F.lit(True))
         stored = self.read().where(F.expr("year * 12 + month - 1").isin(numbers))
         untouched = stored.join(touched, list(COUNTRY_MONTH), "left_anti")
-        # Each month also gets a blank row, or a month that loses all its countries would not be rewritten.
-        replace_partitions(stack([untouched, recomputed, months]).repartition(*_MONTH), self._path, _MONTH)
+        rows = checkpoint(stack([untouched, recomputed]).repartition(*_MONTH))
+        replace_partitions(rows, self._path, _MONTH)
+        for year, month in months.subtract(rows.select(*_MONTH)).collect():
+            set_aside(self._spark, f"{self._path}/year={year}/month={month}", self._path)
 
     def read(self) -> DataFrame:
         """The published rows."""
         stored = self._spark.read.schema(self._SCHEMA).parquet(self._path)
-        return stored.where("country IS NOT NULL").select(*_MONTH, *stored.drop(*_MONTH).columns)
+        return stored.select(*_MONTH, *stored.drop(*_MONTH).columns)
 
     def _stats(self, updates: DataFrame, needed: Column | None = None) -> DataFrame:
         corrected = apply_updates(self._data.readings("temperature", needed), updates).where("value IS NOT NULL")

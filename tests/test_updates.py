@@ -1,9 +1,14 @@
 """Stored tables under corrections and repeated deliveries."""
 
 from datetime import datetime
+from shutil import copytree
+
+import pytest
 
 from skytally.plans.inputs import WeatherData
+from skytally.plans.updates import ageing
 from skytally.plans.updates.corrections import UPDATES, ReadingTable, split_updates, upsert_temperature_updates
+from skytally.plans.updates.history import temperature_version_history
 from skytally.plans.updates.incremental import IncrementalMetrics
 from skytally.plans.updates.refresh import CorrectedMetrics
 from skytally.sources.layouts import LAYOUTS
@@ -61,6 +66,7 @@ def test_a_refresh_rewrites_only_touched_months_and_removes_emptied_ones(spark,
     expected = [(1, "X", 4.0, True), (1, "Y", 5.0, False), (7, "X", 10.0, False)]
     assert_rows(table.read().select("month", "country", "mean", "refreshed"), expected)
     assert {file.parent.name for file in before & files_in(tmp_path)} == {"month=7"}
+    assert spark.read.parquet(str(tmp_path / "metrics")).count() == len(expected)
 
 
 def test_a_delivery_offered_again_after_a_stop_is_not_counted_twice(spark, archive, tmp_path):
@@ -70,3 +76,59 @@ def test_a_delivery_offered_again_after_a_stop_is_not_counted_twice(spark, archi
         metrics = IncrementalMetrics(spark, str(tmp_path))
         metrics.absorb(name, data.readings("temperature"), data.cities)
     assert_rows(metrics.read(), [(2016, 5, "X", 2, 2.0, 1.0, 1.0, 3.0, 2), (2016, 5, "Y", 1, 5.0, 0.0, 5.0, 5.0, 1)])
+
+
+def test_a_delivery_counts_once_when_only_the_newest_state_is_left(spark, archive, tmp_path):
+    data = WeatherData.from_tables(spark, archive(temperature=READINGS[3:4], city_attributes=ENTRIES))
+    whole, expired = (IncrementalMetrics(spark, str(tmp_path / name)) for name in ("whole", "expired"))
+    for name in ("first", "second", "third"):
+        whole.absorb(name, data.readings("temperature"), data.cities)
+    copytree(tmp_path / "whole", tmp_path / "expired", ignore=lambda *_: ["batch-00000000", "batch-00000001"])
+    for name in ("fourth", "first"):
+        expired.absorb(name, data.readings("temperature"), data.cities)
+    assert_rows(expired.read().select("samples", "deliveries"), [(4, 4)])
+
+
+def test_only_updates_that_change_a_reading_open_or_close_a_version(spark, archive):
+    updates = [
+        update(1, 1, "set", JANUARY, " 1.0"),
+        update(2, 2, "delete", JANUARY),
+        update(3, 2, "set", JANUARY, "4"),
+        update(3, 2, "set", JANUARY, "4"),
+        update(4, 3, "delete", JANUARY),
+        update(5, 4, "delete", JANUARY),
+        update(0, 5, "set", JANUARY, "4"),
+        update(6, 1, "delete", MAY),
+        update(7, 2, "set", MAY, "7"),
+    ]
+    day = {number: datetime(2018, 1, number) for number in range(1, 6)}
+    expected = [
+        ("A", JANUARY, 1, 1.0, None, day[2], None),
+        ("A", JANUARY, 2, 4.0, day[2], day[3], 3),
+        ("A", JANUARY, 3, 4.0, day[5], None, 0),
+        ("A", MAY, 1, 7.0, day[2], None, 7),
+        ("B", JANUARY, 1, 5.0, None, None, None),
+    ]
+    data_dir = archive(temperature=READINGS[:3], temperature_updates=updates)
+    assert_rows(temperature_version_history(spark, data_dir), expected)
+
+
+def test_ageing_keeps_statistics_and_finishes_after_a_stop(spark, archive, tmp_path, monkeypatch):
+    times = ["2017-01-31 00:00:00", "2017-01-31 23:59:59", "2017-02-01 00:00:00", "2017-11-02 23:59:59"]
+    readings = [*zip(times, "AAAA", "2468"), *[("2017-11-03 00:00:00", "A", "9")] * 2]
+    data_dir = archive(pressure=readings)
+
+    def stop(*_):
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up failure"):
+        patch.setattr(ageing, "set_aside", stop)
+        ageing.age_out_readings(spark, data_dir, str(tmp_path))
+    expected = [
+        ("day", datetime(2017, 1, 31), 2, 3.0, 1.0, 2.0, 4.0),
+        ("hour", datetime(2017, 2, 1), 1, 6.0, 0.0, 6.0, 6.0),
+        ("hour", datetime(2017, 11, 2, 23), 1, 8.0, 0.0, 8.0, 8.0),
+        *[("raw", datetime(2017, 11, 3), 1, 9.0, 0.0, 9.0, 9.0)] * 2,
+    ]
+    assert_rows(ageing.age_out_readings(spark, data_dir, str(tmp_path)).drop("measure", "city"), expected)
+    assert spark.read.parquet(str(tmp_path / "archive"), recursiveFileLookup=True).count() == len(expected)
