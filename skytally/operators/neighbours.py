@@ -1,12 +1,11 @@
-"""Exact nearest neighbours without comparing all pairs.
+"""Nearest neighbours at a fixed cost per point, however many points there are.
 
-Space is cut into cells that hold about equally many points. A point's neighbours in its own cell bound
-how far its true neighbours can be, and it is then sent only to the cells within that distance.
+A Z-order curve runs through space so that points near each other on it are near in space too. The points are
+sorted along a few such curves, each turned and shifted at random, and cut into cells of equal size. Neighbours
+that one curve parts mostly share a cell on another.
 """
 
-import math
 import sys
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -14,123 +13,67 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.operators.ranking import top_k_per_group
-from skytally.operators.sampling import hashed_uniform
-from skytally.workspace import checkpoint
+from skytally.operators.ranking import rank_within_group, top_k_per_group
+from skytally.workspace import checkpoint, store
 
 # Tasks receive this module's code with their work, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The cuts are chosen on a few random points per cell. With at most 2**14 cells, those take about 40 MB.
-_CUT_POINTS_PER_CELL, _MAX_DEPTH = 24, 14
-
-# Points are nudged by less than this when given to a cell, so that a mass of equal points is split too.
-_NUDGE = 1e-11
-
-# How many distances a task holds in memory at a time.
-_BLOCK_DISTANCES = 500_000
-
-
-@dataclass(frozen=True)
-class _Cells:
-    """A balanced k-d tree on the principal axes. Node n has the children 2n and 2n + 1; the root is 1."""
-
-    rotation: np.ndarray
-    axes: np.ndarray
-    cuts: np.ndarray
-    depth: int
-
-    @classmethod
-    def fit(cls, points: np.ndarray, depth: int) -> "_Cells":
-        centred = points - points.sum(axis=0) / max(len(points), 1)
-        rotation = np.linalg.eigh(centred.T @ centred)[1]
-        axes, cuts = np.zeros(2**depth, dtype=int), np.zeros(2**depth)
-        below = {1: points @ rotation}
-        for node in range(1, 2**depth):
-            part = below.pop(node)
-            if len(part):
-                axes[node] = part.var(axis=0).argmax()
-                cuts[node] = np.median(part[:, axes[node]])
-            beyond = part[:, axes[node]] > cuts[node]
-            below[2 * node], below[2 * node + 1] = part[~beyond], part[beyond]
-        return cls(rotation, axes, cuts, depth)
-
-    def within(self, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point's row and a cell: its own cell, and every other one nearer than its reach."""
-        rotated = points @ self.rotation
-        rows, nodes, gaps = np.arange(len(points)), np.ones(len(points), dtype=int), np.zeros_like(rotated)
-        for _ in range(self.depth):
-            axes = self.axes[nodes]
-            beyond = rotated[rows, axes] - self.cuts[nodes]
-            far_gaps = gaps.copy()
-            far_gaps[np.arange(len(rows)), axes] = beyond
-            crosses = np.linalg.norm(far_gaps, axis=1) < reach[rows]
-            nodes = np.concatenate([2 * nodes + (beyond > 0), (2 * nodes + (beyond <= 0))[crosses]])
-            rows, gaps = np.concatenate([rows, rows[crosses]]), np.concatenate([gaps, far_gaps[crosses]])
-        return rows, nodes
-
-
-def _nearest(queries: np.ndarray, members: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and distances of each query's ``count`` nearest members, the earlier row on a tie."""
-    rows, distances = np.empty((len(queries), count), dtype=int), np.empty((len(queries), count))
-    step = max(1, _BLOCK_DISTANCES // len(members))
-    for start in range(0, len(queries), step):
-        block = slice(start, start + step)
-        squared = sum(np.subtract.outer(left, right) ** 2 for left, right in zip(queries[block].T, members.T))
-        for place in range(count):
-            best = np.arange(len(squared)), squared.argmin(axis=1)
-            rows[block, place], distances[block, place] = best[1], np.sqrt(squared[best])
-            squared[best] = np.inf
-    return rows, distances
-
-
-def nearest_neighbours(points: DataFrame, key: str, k: int, cell_size: int = 512) -> DataFrame:
-    """Each row's ``k`` nearest others, or all if there are fewer: ``position``, ``neighbour``, ``distance``.
-
-    Rows have a unique text ``key`` and a ``point`` array. Distance is Euclidean and ties go by name,
-    except that a point with more than ``k`` exact copies gets any ``k`` of them.
+# How often a curve halves each axis.
+_LEVELS = 24
+
+
+def curve_keys(unit_points: np.ndarray, curve: int) -> list[bytes]:
+    """Each point's place on one curve, as bytes that sort along it. Points lie within 1 of the origin."""
+    random, dimensions = np.random.default_rng(curve), unit_points.shape[1]
+    rotation = np.linalg.qr(random.normal(size=(dimensions, dimensions)))[0]
+    grid = ((unit_points @ rotation + 1 + 2 * random.random(dimensions)) * 2 ** (_LEVELS - 2)).astype(np.uint32)
+    bits = (grid[:, None, :] >> np.arange(_LEVELS, dtype=np.uint32)[::-1, None] & 1).astype(np.uint8)
+    return [key.tobytes() for key in np.packbits(bits.reshape(len(grid), -1), axis=1)]
+
+
+def assign_cells(points: DataFrame, curves: int, cell_size: int) -> DataFrame:
+    """Each ``name`` and ``point`` once per ``curve``, with its ``cell`` there.
+
+    A cell has at most ``cell_size`` points, and at least half as many unless it has them all.
+    """
+    points = checkpoint(points)
+    low, high = points.agg(F.min(F.array_min("point")), F.max(F.array_max("point"))).first()
+
+    @F.pandas_udf("array<binary>")
+    def keys(column: pd.Series) -> pd.Series:
+        vectors = np.stack(column)
+        unit_points = (2 * vectors - low - high) / ((high - low or 1) * np.sqrt(vectors.shape[1]))
+        return pd.Series(map(list, zip(*(curve_keys(unit_points, curve) for curve in range(curves)))))
+
+    placed = store(points.select("name", "point", F.posexplode(keys("point")).alias("curve", "key")), "curves")
+    ranked = rank_within_group(placed, ["curve"], [F.col("key"), F.col("name")])
+    cell = F.floor((F.col("position") - 0.5) / F.col("group_size") * F.ceil(F.col("group_size") / cell_size))
+    return ranked.select("name", "point", "curve", cell.alias("cell"))
+
+
+def nearest_neighbours(points: DataFrame, key: str, k: int, cell_size: int = 1024, curves: int = 10) -> DataFrame:
+    """Each row's ``k`` nearest others found, or all if there are fewer: ``position``, ``neighbour``, ``distance``.
+
+    Rows have a unique text ``key`` and a ``point`` array. Distances are exact and Euclidean, and ties go by
+    name. The search is exact for up to ``cell_size`` points; beyond that, more ``curves`` miss fewer neighbours.
     """
-    nudged = F.transform("point", lambda value, axis: value + _NUDGE * hashed_uniform(key, axis))
-    points = checkpoint(points.select(F.col(key).alias("name"), "point", nudged.alias("nudged")))
-    schema = "name string, neighbour string, distance double"
-    total, dimensions = points.agg(F.count("*"), F.max(F.size("point"))).first()
-    if total == 0:
-        return _ranked(points.sparkSession.createDataFrame([], schema), key, k)
-    cells = _choose_cells(points, total, dimensions, cell_size)
-
-    @F.pandas_udf("long")
-    def own_cell(positions: pd.Series) -> pd.Series:
-        return pd.Series(cells.within(np.stack(positions), np.zeros(len(positions)))[1])
-
-    def send_to_cells(cell: pd.DataFrame) -> pd.DataFrame:
-        vectors = np.stack(cell["point"])
-        bound = _nearest(vectors, vectors, k + 1)[1][:, k] if len(cell) > k else np.full(len(cell), np.inf)
-        leaves, probes = bound > 0, cell[["name", "point", "cell"]]
-        rows, targets = cells.within(vectors[leaves], bound[leaves] + _NUDGE * dimensions)
-        return pd.concat([probes[~leaves], probes[leaves].iloc[rows].assign(cell=targets)])
-
-    def search(queries: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
-        if cell.empty:
-            return pd.DataFrame()
-        cell, count = cell.sort_values("name"), min(k + 1, len(cell))
-        rows, distances = _nearest(np.stack(queries["point"]), np.stack(cell["point"]), count)
-        names, neighbours = queries["name"].to_numpy().repeat(count), cell["name"].to_numpy()[rows.ravel()]
-        return pd.DataFrame({"name": names, "neighbour": neighbours, "distance": distances.ravel()})
-
-    members = checkpoint(points.withColumn("cell", own_cell("nudged")).drop("nudged"))
-    probes = members.groupBy("cell").applyInPandas(send_to_cells, "name string, point array<double>, cell long")
-    candidates = probes.groupBy("cell").cogroup(members.groupBy("cell")).applyInPandas(search, schema)
-    return _ranked(candidates.where("name <> neighbour"), key, k)
-
-
-def _choose_cells(points: DataFrame, total: int, dimensions: int, cell_size: int) -> _Cells:
-    """Cuts that balance the cells. Where they fall affects only the speed of the search."""
-    depth = min(max(math.ceil(math.log2(total / cell_size)), 0), _MAX_DEPTH)
-    share = (2**depth - 1) * _CUT_POINTS_PER_CELL / total
-    chosen = points.where(hashed_uniform("name") <= share).select(F.explode("nudged")).toArrow()
-    return _Cells.fit(chosen.column(0).to_numpy().reshape(-1, dimensions), depth)
-
-
-def _ranked(candidates: DataFrame, key: str, k: int) -> DataFrame:
-    nearest = top_k_per_group(candidates, ["name"], [F.col("distance"), F.col("neighbour")], k)
+
+    def search(cell: pd.DataFrame) -> pd.DataFrame:
+        cell = cell.sort_values("name")
+        names, vectors = cell["name"].to_numpy(), np.stack(cell["point"])
+        squared = sum(np.subtract.outer(axis, axis) ** 2 for axis in vectors.T)
+        np.fill_diagonal(squared, np.inf)
+        rows, found = np.arange(len(cell)), []
+        for _ in range(min(k, len(cell) - 1)):
+            best = squared.argmin(axis=1)
+            distances = np.sqrt(squared[rows, best])
+            found.append(pd.DataFrame({"name": names, "neighbour": names[best], "distance": distances}))
+            squared[rows, best] = np.inf
+        return pd.concat(found) if found else pd.DataFrame()
+
+    cells = assign_cells(points.select(F.col(key).alias("name"), "point"), curves, max(cell_size, 2 * k + 2))
+    candidates = cells.groupBy("curve", "cell").applyInPandas(search, "name string, neighbour string, distance double")
+    distinct = candidates.repartition("name").distinct()
+    nearest = top_k_per_group(distinct, ["name"], [F.col("distance"), F.col("neighbour")], k)
     return nearest.select(F.col("name").alias(key), "position", "neighbour", "distance")

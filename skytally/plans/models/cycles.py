@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from skytally.functions.weather import year_angle
 from skytally.plans.inputs import WeatherData
 
+# The determinant of the fit for about a week of consecutive days.
+_LEAST_SPREAD = 1e-9
+
 
 def daily_means(readings: DataFrame) -> DataFrame:
     """The ``mean`` of each ``city`` and UTC ``day``."""
@@ -16,7 +19,8 @@ def fit_yearly_waves(days: DataFrame) -> DataFrame:
     """Fit ``level + cos_term * cos(w) + sin_term * sin(w)`` to each city's daily means by least squares.
 
     ``w`` is :func:`skytally.functions.weather.year_angle`. The fit needs only a city's covariances, so
-    it is one aggregation. Cities without days in all twelve calendar months are left out.
+    it is one aggregation. ``months`` counts the calendar months behind it: with fewer than twelve, the wave
+    describes the city's days but not its year. Days too few or too close to fix a wave get a flat one.
     """
     angle = year_angle(F.col("day"))
     moments = (
@@ -29,14 +33,15 @@ def fit_yearly_waves(days: DataFrame) -> DataFrame:
             *[F.covar_pop(*pair).alias(pair) for pair in ("cc", "cs", "ss", "cy", "sy", "yy")],
         )
     )
-    solved = moments.where("months = 12").selectExpr(
+    solved = moments.withColumn("spread", F.expr("cc * ss - cs * cs")).selectExpr(
         "*",
-        "(cy * ss - sy * cs) / (cc * ss - cs * cs) AS cos_term",
-        "(sy * cc - cy * cs) / (cc * ss - cs * cs) AS sin_term",
+        f"if(spread > {_LEAST_SPREAD}, (cy * ss - sy * cs) / spread, 0) AS cos_term",
+        f"if(spread > {_LEAST_SPREAD}, (sy * cc - cy * cs) / spread, 0) AS sin_term",
     )
     return solved.selectExpr(
         "city",
         "days",
+        "months",
         "y - cos_term * c - sin_term * s AS level",
         "hypot(cos_term, sin_term) AS amplitude",
         "cos_term",
@@ -46,6 +51,6 @@ def fit_yearly_waves(days: DataFrame) -> DataFrame:
 
 
 def seasonal_cycle_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit one yearly wave per city: a measure of seasonal swing that uneven reporting distorts less."""
+    """Fit a yearly wave to each city that has all twelve months: a swing that uneven reporting distorts less."""
     readings = WeatherData.from_tables(spark, data_dir).plausible_readings("temperature")
-    return fit_yearly_waves(daily_means(readings))
+    return fit_yearly_waves(daily_means(readings)).where("months = 12").drop("months")

@@ -24,41 +24,48 @@ from skytally.workspace import checkpoint, store
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _REGION_DAY = ["country", "timezone", "day"]
+_UNLISTED = ""
 _MOVE = "struct<day: date, shift: double, score: double>"
 
 
 def compare_with_peers(days: DataFrame, entries: DataFrame) -> DataFrame:
     """Per city and day: its ``anomaly`` from its own yearly wave, and its ``excess`` over its peers' mean one.
 
-    Peers are the other cities of its country and time zone or, on days when it is alone there, of its
-    country. A city listed several times goes by its first entry in alphabetical order.
+    Peers are the other cities of its country and time zone; on days when it is alone there, those of its
+    country; and if it is alone there too, or unlisted, all others. Only without any is the excess null.
+    A city listed several times goes by its first entry in alphabetical order. A short series takes part
+    like a long one: the search fits wave and steps together, so a wave that absorbs a step hides nothing.
     """
     days = store(days, "daily-means")
     homes = entries.groupBy("city").agg(F.min(F.struct("country", "timezone")).alias("home"))
-    waves = checkpoint(fit_yearly_waves(days).join(homes.select("city", "home.*"), "city"))
-    anomaly = F.expr("mean - level - cos_term * cos(angle) - sin_term * sin(angle)")
-    dated = lookup_join(days, waves, ["city"], salts=1).withColumn("angle", year_angle(F.col("day")))
-    anomalies = dated.select("city", *_REGION_DAY, "angle", anomaly.alias("anomaly"))
-    country_day = Window.partitionBy("country", "day")
-    regions = (
-        anomalies.groupBy(*_REGION_DAY)
-        .agg(F.sum("anomaly").alias("zone_sum"), F.count("*").alias("zone_size"))
-        .withColumn("country_sum", F.sum("zone_sum").over(country_day))
-        .withColumn("country_size", F.sum("zone_size").over(country_day))
+    waves = fit_yearly_waves(days).join(homes.select("city", "home.*"), "city", "left")
+    dated = lookup_join(days, checkpoint(waves.fillna(_UNLISTED)), ["city"])
+    anomaly = F.expr("mean - level - cos_term * cos(angle) - sin_term * sin(angle) AS anomaly")
+    anomalies = dated.withColumn("angle", year_angle(F.col("day"))).select("city", *_REGION_DAY, "angle", anomaly)
+    regions = anomalies.groupBy(*_REGION_DAY).agg(F.sum("anomaly").alias("zone_sum"), F.count("*").alias("zone_size"))
+    for area, keys in {"country": ["day", "country"], "network": ["day"]}.items():
+        same_area = Window.partitionBy(*keys)
+        totals = {f"{area}_{part}": F.sum(f"zone_{part}").over(same_area) for part in ("sum", "size")}
+        regions = regions.withColumns(totals)
+    zone, country, network = (
+        F.expr(f"try_divide({area}_sum - anomaly, {area}_size - 1)") for area in ("zone", "country", "network")
     )
-    peers = [F.expr(f"try_divide({area}_sum - anomaly, {area}_size - 1)") for area in ("zone", "country")]
-    compared = lookup_join(anomalies, checkpoint(regions.where("country_size > 1")), _REGION_DAY)
-    return compared.select("city", "day", "angle", "anomaly", (F.col("anomaly") - F.coalesce(*peers)).alias("excess"))
+    peers = F.coalesce(F.when(F.col("country") != _UNLISTED, F.coalesce(zone, country)), network)
+    compared = lookup_join(anomalies, checkpoint(regions), _REGION_DAY)
+    return compared.select("city", "day", "angle", "anomaly", (F.col("anomaly") - peers).alias("excess"))
 
 
 def find_moves(compared: DataFrame, min_score: float = 5, min_shift: float = 0.5, min_days: int = 45) -> DataFrame:
-    """Each move: its ``city``, first ``day``, ``shift`` in kelvin, and ``score`` in standard errors.
+    """Each ``city`` with each of its moves: the first ``day``, ``shift`` in kelvin, and ``score`` in standard errors.
 
-    A move needs ``min_days`` compared days on either side. A city's days are bounded by the calendar,
-    so they travel as one array.
+    A city without a move has one row in which those are null. A move needs ``min_days`` compared days on
+    either side, and ``examined`` says whether the city has that many. A city's days are bounded by the
+    calendar, so they travel as one array.
     """
 
     def moves_of(day: np.ndarray, angle: np.ndarray, anomaly: np.ndarray, excess: np.ndarray) -> list[dict]:
+        if len(day) < 2 * min_days:
+            return []
         wave = np.column_stack([np.ones_like(angle), np.cos(angle), np.sin(angle)])
         scores = _significant_steps(wave, excess, min_score, min_days)
         design = np.column_stack([wave, *(np.arange(len(day)) >= start for start in scores)])
@@ -75,8 +82,10 @@ def find_moves(compared: DataFrame, min_score: float = 5, min_shift: float = 0.5
         return pd.Series(list(map(moves_of, day, angle, anomaly, excess)), dtype=object)
 
     fields = ["day", "angle", "anomaly", "excess"]
-    cities = compared.groupBy("city").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("series"))
-    return cities.select("city", F.inline(moves(*[F.col("series")[name] for name in fields])))
+    series = F.sort_array(F.collect_list(F.when(F.isnotnull("excess"), F.struct(*fields))))
+    cities = compared.groupBy("city").agg(series.alias("series"))
+    examined = (F.size("series") >= 2 * min_days).alias("examined")
+    return cities.select("city", examined, F.inline_outer(moves(*[F.col("series")[name] for name in fields])))
 
 
 def _significant_steps(design: np.ndarray, values: np.ndarray, min_score: float, margin: int) -> dict[int, float]:
@@ -113,23 +122,23 @@ def _long_run_variance(noise: np.ndarray) -> float:
 def adjust_for_moves(readings: DataFrame, moves: DataFrame) -> DataFrame:
     """Add the ``adjustment`` that brings each reading in line with its city's latest site, and apply it.
 
-    ``next_move`` is the first move after the reading. Without one it is null and the reading stays.
+    ``next_move`` is the first move after the reading. Without one it is null and the reading stays;
+    ``examined`` tells a city in which none was found from one that could not be judged.
     """
-    in_order = Window.partitionBy("city").orderBy("day")
-    sites = moves.select(
-        "city",
-        F.col("day").alias("next_move"),
-        F.sum("shift").over(in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing)).alias("adjustment"),
+    from_here = Window.partitionBy("city").orderBy("day").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    sites = moves.withColumns({"next_move": F.col("day"), "adjustment": F.sum("shift").over(from_here)})
+    histories = sites.groupBy("city", "examined").agg(
+        F.collect_list(F.struct("next_move", "adjustment")).alias("sites")
     )
-    histories = sites.groupBy("city").agg(F.collect_list(F.struct("next_move", "adjustment")).alias("sites"))
     site = F.array_min(F.filter("sites", lambda each: each["next_move"] > F.to_date("utc_time")))
     placed = lookup_join(readings, checkpoint(histories), ["city"], "left").withColumn("site", site)
-    adjusted = placed.select(*readings.columns, "site.next_move", F.zeroifnull("site.adjustment").alias("adjustment"))
+    adjustment = F.zeroifnull("site.adjustment").alias("adjustment")
+    adjusted = placed.select(*readings.columns, "examined", "site.next_move", adjustment)
     return adjusted.withColumn("adjusted", F.col("value") + F.col("adjustment"))
 
 
 def sensor_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the dates on which a city's thermometer was probably moved, and by how much it has read off since."""
+    """Say of every city whether it could be judged, when its thermometer was probably moved, and by how much."""
     data = WeatherData.from_tables(spark, data_dir)
     days = daily_means(data.plausible_readings("temperature"))
     return find_moves(compare_with_peers(days, complete_rows(data.raw(CITIES))))

@@ -2,6 +2,9 @@
 
 Each learns only from labels before a cutoff date, is saved, and predicts from the saved copy, as a
 later scoring run would. All windows run over one city's hours or days, which the calendar bounds.
+
+Without a single example before the cutoff, a baseline is saved and used in the model's place, as a JSON
+record ``{"baseline": value}``: no change of temperature, even odds of a clear sky, and a humidity of 50%.
 """
 
 from collections.abc import Mapping, Sequence
@@ -19,6 +22,8 @@ from skytally.functions.weather import CLEAR_SKY, PLAUSIBLE_RANGES, is_plausible
 from skytally.plans.hourly import CITY_HOUR, hourly_conditions, hourly_means
 from skytally.plans.inputs import WeatherData
 from skytally.plans.models.cycles import daily_means
+from skytally.sources.filesystem import publishing
+from skytally.sources.json_lines import read_json_lines, write_json_lines
 from skytally.sources.layouts import DESCRIPTIONS
 from skytally.workspace import output_folder, store
 
@@ -50,7 +55,7 @@ def forecast_next_day(days: DataFrame, model_path: str, cutoff: str = CUTOFF) ->
         .withColumns({**features, "label": F.col("mean") - previous})
         .where("previous IS NOT NULL")
     )
-    scored = _learn_and_score(examples, list(features), "day", cutoff, _ridge(), model_path, default=0.0)
+    scored = _learn_and_score(examples, list(features), "day", cutoff, _ridge(), model_path, baseline=0.0)
     return scored.selectExpr("city", "day", "mean AS actual", "previous", "previous + estimate AS predicted")
 
 
@@ -72,7 +77,7 @@ def classify_clear_hours(
         {**features, "hour_start": hour_start(F.col("hour")), "is_clear": is_clear, "label": is_clear.cast("double")}
     ).drop("hour", "readings", "clear_share", *measures)
     learner = LogisticRegression(family="binomial", regParam=1e-4, tol=1e-4)
-    scored = _learn_and_score(examples, list(features), "hour_start", cutoff, learner, model_path, default=0.5)
+    scored = _learn_and_score(examples, list(features), "hour_start", cutoff, learner, model_path, baseline=0.5)
     return scored.selectExpr("city", "hour_start", "is_clear", "estimate AS probability")
 
 
@@ -95,7 +100,7 @@ def estimate_humidity(
     )
     low, high = PLAUSIBLE_RANGES["humidity"]
     inputs = [*features, "description"]
-    scored = _learn_and_score(examples, inputs, "hour_start", cutoff, _ridge(), model_path, default=(low + high) / 2)
+    scored = _learn_and_score(examples, inputs, "hour_start", cutoff, _ridge(), model_path, baseline=(low + high) / 2)
     predicted = F.greatest(F.lit(low), F.least(F.lit(high), "estimate"))
     return scored.select("city", "hour_start", F.col("label").alias("humidity"), predicted.alias("predicted"))
 
@@ -119,16 +124,20 @@ def _learn_and_score(
     cutoff: str,
     learner: Estimator,
     model_path: str,
-    default: float,
+    baseline: float,
 ) -> DataFrame:
     """The examples from the cutoff on with an ``estimate`` of their ``label``, learned from earlier ones."""
     examples = _with_vector(store(examples, "examples"), features)
     is_past = F.col(time) < F.lit(cutoff).cast(examples.schema[time].dataType)
     past, later = examples.where(is_past & F.isnotnull("label")), examples.where(~is_past)
+    spark = examples.sparkSession
     if past.isEmpty():
-        return later.withColumn("estimate", F.lit(default))
+        with publishing(spark, model_path) as draft:
+            write_json_lines(spark.range(1).select(F.lit(baseline).alias("baseline")), draft)
+        return later.withColumn("estimate", F.lit(read_json_lines(spark, model_path, "baseline double").first()[0]))
     model = learner.fit(past.select("features", "label"))
-    model.save(model_path)
+    with publishing(spark, model_path) as draft:
+        model.save(draft)
     scored = type(model).load(model_path).transform(later)
     is_classifier = "probability" in scored.columns
     return scored.withColumn("estimate", vector_to_array("probability")[1] if is_classifier else F.col("prediction"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skytally.plans.inputs import WeatherData
 from skytally.plans.models import prediction
+from skytally.plans.models.confidence import swing_ranking_confidence
 from skytally.plans.models.cycles import daily_means
 from skytally.plans.models.homogenization import homogenize_city_series, sensor_moves
 from skytally.plans.models.profiles import climate_clusters, climate_types, similar_climate_cities
@@ -75,11 +76,13 @@ def moved_sensors():
     """Made-up readings of cities that share their weather, including a real warming, and the planted moves."""
     rng, days = np.random.default_rng(3), np.arange(900)
     shared = 280 - 10 * np.cos(2 * np.pi * days / 365.25) + rng.normal(0, 3, len(days)) + 2.0 * (days >= 500)
-    moves = {"city 0": {400: 2.5}, "city 1": {200: -3.0, 650: 2.0}}
+    moves = {"city 0": {400: 2.5}, "city 1": {200: -3.0, 650: 2.0}, "city 2": {120: 3.0}, "unlisted": {700: 2.5}}
+    reported = {"city 2": 240, "city 3": 89, "city 4": 1}
     rows = []
     for city in [*[f"city {number}" for number in range(12)], "unlisted"]:
         steps = sum(shift * (days >= start) for start, shift in moves.get(city, {}).items())
         values = shared + rng.normal(rng.normal(0, 4), 0.8, len(days)) + steps
+        values = values[: reported.get(city)]
         rows += [(f"{day_number(day)} 12:00:00", city, f"{value:.2f}") for day, value in enumerate(values)]
     entries = [(f"city {number}", "X", "PST" if number == 1 else "UTC") for number in [0, *range(12)]]
     return {"temperature": rows, "city_attributes": entries}, moves
@@ -91,7 +94,10 @@ def day_number(number):
 
 def test_planted_moves_are_found_and_a_shared_warming_is_not(spark, archive, moved_sensors):
     tables, moves = moved_sensors
-    found = rows_of(sensor_moves(spark, archive(**tables)))
+    judged = sensor_moves(spark, archive(**tables))
+    assert_rows(judged.where("NOT examined").select("city", "day"), [("city 3", None), ("city 4", None)])
+    assert judged.select("city").distinct().count() == 13
+    found = rows_of(judged.where("day IS NOT NULL").drop("examined"))
     planted = [(city, day_number(start), shift) for city in moves for start, shift in moves[city].items()]
     assert len(found) == len(planted)
     for (city, day, shift, _), (true_city, true_day, true_shift) in zip(found, planted):
@@ -105,12 +111,13 @@ def test_homogenizing_shifts_only_readings_before_a_move(spark, archive, moved_s
     adjusted = homogenize_city_series(spark, archive(**tables))
     assert adjusted.count() == len(tables["temperature"])
     assert adjusted.where("(next_move IS NULL) <> (adjusted = value)").isEmpty()
-    errors = [
-        adjustment - sum(shift for start, shift in moves[city].items() if day_number(start) > time.date())
-        for city, time, adjustment in rows_of(adjusted.select("city", "utc_time", "adjustment"))
-        if city in moves
-    ]
-    assert np.mean(np.abs(errors)) < 0.25
+    assert adjusted.where("examined = (city IN ('city 3', 'city 4'))").isEmpty()
+    errors = {city: [] for city in moves}
+    for city, time, adjustment in rows_of(adjusted.select("city", "utc_time", "adjustment")):
+        if city in moves:
+            due = sum(shift for start, shift in moves[city].items() if day_number(start) > time.date())
+            errors[city].append(abs(adjustment - due))
+    assert max(map(np.mean, errors.values())) < 0.25
 
 
 def test_homogenizing_keeps_every_plausible_reading(spark, data_dir):
@@ -119,6 +126,20 @@ def test_homogenizing_keeps_every_plausible_reading(spark, data_dir):
     assert_rows(adjusted.select("city", "utc_time", "value"), exact_rows(data_dir, plausible))
 
 
+def test_the_bootstrap_redraws_whole_days_and_breaks_ties_by_name(spark, archive):
+    summers = {"A": [[300]], "B": [[290]], "C": [[290]], "D": [[290]], "E": [[280], [310, 310, 310]], "F": []}
+    readings = [("2017-01-15 12:00:00", city, "270") for city in summers]
+    for city, days in summers.items():
+        readings += [(f"2017-07-1{n} 12:00:00", city, str(value)) for n, values in enumerate(days) for value in values]
+    tables = {"city_attributes": [(city, "X", "UTC") for city in summers]}
+    found = swing_ranking_confidence(spark, archive(temperature=readings, **tables))
+    swings = {"A": 30.0, "B": 20.0, "C": 20.0, "D": 20.0, "F": 0.0}
+    steady = [("X", city, swing, swing, swing) for city, swing in swings.items()]
+    assert_rows(found.drop("top_share"), [*steady, ("X", "E", 32.5, 10.0, 40.0)])
+    assert_rows(found.select("city", "top_share"), zip("ABCDEF", [1.0, 1.0, 0.25, 0.0, 0.75, 0.0]), tolerance=0.05)
+    assert rows_of(swing_ranking_confidence(spark, archive(temperature=readings[::-1], **tables))) == rows_of(found)
+
+
 FORECAST_ROWS = """WITH days AS (
         SELECT city, utc_time::DATE AS day, avg(value) AS mean FROM readings
         WHERE dataset = 'temperature' AND value BETWEEN 180 AND 340 GROUP BY ALL
@@ -168,12 +189,13 @@ def test_models_score_every_odd_example(spark, odd_archive):
 
 
 @pytest.mark.parametrize("years", [(2017,), (2016, 2017)], ids=["nothing to learn from", "constant labels"])
-def test_models_cope_with_degenerate_training_data(spark, archive, years):
+def test_models_cope_with_degenerate_training_data(spark, archive, tmp_path, years):
     times = [f"{year}-05-0{day} 10:00:00" for year in years for day in (1, 2)]
     values = {"temperature": "280", "humidity": "50", "pressure": "1000", "weather_description": "rain"}
     data_dir = archive(**{name: [(time, "A", value) for time in times] for name, value in values.items()})
     assert_rows(prediction.next_day_temperature_forecast(spark, data_dir).select("predicted"), [(280.0,)])
-    assert_rows(prediction.impute_humidity(spark, data_dir).select("predicted"), [(50.0,)] * 2)
+    assert_rows(prediction.impute_humidity(spark, data_dir, str(tmp_path)).select("predicted"), [(50.0,)] * 2)
+    assert any((tmp_path / "humidity").rglob("part-*"))
     assert prediction.clear_sky_classifier(spark, data_dir).where("probability BETWEEN 0 AND 0.5").count() == 2
 
 

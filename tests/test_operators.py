@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skytally.operators.columns import nest, unnest
-from skytally.operators.neighbours import nearest_neighbours
+from skytally.operators.neighbours import assign_cells, nearest_neighbours
 from skytally.operators.quantiles import exact_percentiles, with_median_and_mad
 from skytally.operators.ranking import rank_within_group, top_k_per_group
 from skytally.operators.sampling import draw_without_replacement
@@ -191,8 +191,8 @@ def test_draws_follow_the_hypergeometric_law(spark):
             assert abs(times[taken] - groups * chance) <= 4.5 * math.sqrt(groups * chance)
 
 
-@pytest.mark.parametrize(("count", "cell_size"), [(0, 16), (1, 16), (4, 16), (40, 2), (600, 16)])
-def test_nearest_neighbours_are_exact(spark, count, cell_size):
+@pytest.mark.parametrize(("count", "cell_size"), [(0, 16), (1, 16), (4, 16), (12, 2), (600, 1024)])
+def test_nearest_neighbours_are_exact_while_all_points_fit_one_cell(spark, count, cell_size):
     vectors = np.random.default_rng(count).normal(280, [9, 4, 1, 1], (count, 4)).round()
     vectors = np.unique(vectors, axis=0)
     names = [f"point {number:03d}" for number in range(len(vectors))]
@@ -207,6 +207,19 @@ def test_nearest_neighbours_are_exact(spark, count, cell_size):
     assert_rows(nearest_neighbours(points, "name", 5, cell_size), expected)
 
 
+def test_many_points_fill_equal_cells_and_find_nearly_all_their_neighbours(spark):
+    vectors = np.random.default_rng(0).normal(280, [25, 12, 4, *[1] * 9], (6000, 12))
+    rows = [(str(number), vector) for number, vector in enumerate(vectors.tolist())]
+    points = spark.createDataFrame(rows, "name string, point array<double>")
+    sizes = assign_cells(points, curves=3, cell_size=100).groupBy("curve", "cell").count()
+    assert_rows(sizes.groupBy("count").count(), [(100, 3 * 60)])
+
+    found = nearest_neighbours(points, "name", 5, cell_size=100).collect()
+    fifth = [np.partition(np.linalg.norm(vectors - vector, axis=1), 5)[5] for vector in vectors]
+    assert len({(row.name, row.neighbour) for row in found}) == len(found) == 5 * len(vectors)
+    assert np.mean([row.distance <= fifth[int(row.name)] + 1e-9 for row in found]) > 0.95
+
+
 def test_a_mass_of_equal_points_are_each_others_neighbours(spark):
     rows = [(f"copy {number}", [280.0, 290.0]) for number in range(300)] + [("far", [283.0, 294.0])]
     found = nearest_neighbours(spark.createDataFrame(rows, "name string, point array<double>"), "name", 5, 32)
