@@ -1,14 +1,15 @@
-"""Every job against its SQL statement in DuckDB, and on an empty archive.
+"""Every job against its SQL statement in DuckDB, on an empty archive, and run twice into one folder.
 
 On small data a job mostly waits for its plans, so the jobs of a package run side by side.
 """
 
 from concurrent.futures import ThreadPoolExecutor
+from inspect import signature
 
 import pytest
 
 from skytally.sql_definitions import has_sql
-from tests.support import AS_IF_HUGE, SESSION_ZONE, all_jobs, assert_matches_sql, settings
+from tests.support import AS_IF_HUGE, SESSION_ZONE, all_jobs, assert_matches_sql, assert_rows, rows_of, settings
 
 
 def package_of(job):
@@ -59,3 +60,12 @@ def test_an_empty_archive_gives_an_empty_result(check_each, jobs, empty_archive)
         assert job(session, empty_archive).collect() == []
 
     check_each(check, jobs)
+
+
+def test_a_second_run_into_the_same_folder_gives_the_same_rows(check_each, jobs, small_archive, tmp_path):
+    def check(session, job):
+        output_dir = str(tmp_path / job.__name__)
+        first = rows_of(job(session, small_archive, output_dir=output_dir))
+        assert_rows(job(session, small_archive, output_dir=output_dir), first, tolerance=1e-6)
+
+    check_each(check, [job for job in jobs if "output_dir" in signature(job).parameters])
