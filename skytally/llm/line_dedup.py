@@ -17,7 +17,7 @@ from skytally.llm.repeats import Units, cut_occurrences, later_occurrences, map_
 from skytally.llm.rows import DOCUMENT_KEY
 from skytally.workspace import working_tables
 
-LINE = re.compile(r"^[^\S\n]*\S.*", re.MULTILINE)
+_LINE = re.compile(r"^[^\S\n]*\S.*", re.MULTILINE)
 
 
 def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
@@ -34,10 +34,14 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     if min_lines < 1:
         raise ValueError("A run has at least one line.")
     with working_tables(docs.sparkSession, "line-dedup") as keep:
-        winnowed = map_units(docs, LINE, partial(_winnow, window=min_lines), "fingerprint long, context array<long>")
+        winnowed = map_units(docs, _lines, partial(_winnow, window=min_lines), "fingerprint long, context array<long>")
         matches = recurring(keep(winnowed), "fingerprint", keep)
         repeats = later_occurrences(keep(_extend(matches, min_lines)), ["fingerprint", "run"], keep)
-        return cut_occurrences(docs, repeats, LINE)
+        return cut_occurrences(docs, repeats, _lines)
+
+
+def _lines(text: str) -> list[tuple[int, int]]:
+    return [line.span() for line in _LINE.finditer(text)]
 
 
 def _winnow(lines: Units, window: int) -> tuple[np.ndarray, dict]:

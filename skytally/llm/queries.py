@@ -84,7 +84,8 @@ def similar_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def without_repeated_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every document without the runs of three or more lines that have occurred before."""
-    return remove_repeated_lines(read_table(spark, corpus_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, corpus_dir, "documents").select("doc_id", "text")
+    return _with_removed_chars(remove_repeated_lines(docs))
 
 
 def packed_pieces(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -95,7 +96,8 @@ def packed_pieces(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | Non
 
 def without_repeated_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every document without the spans of sentences that have occurred before."""
-    return remove_repeated_spans(read_table(spark, corpus_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, corpus_dir, "documents").select("doc_id", "text")
+    return _with_removed_chars(remove_repeated_spans(docs))
 
 
 def word_piece_counts(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -103,3 +105,8 @@ def word_piece_counts(spark: SparkSession, corpus_dir: str, tokenizer_dir: str |
     vocabulary = read_vocabulary(tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
     counted = count_tokens(read_table(spark, corpus_dir, "documents"), vocabulary)
     return counted.select("doc_id", "n_tokens", "n_unknown")
+
+
+def _with_removed_chars(cleaned: DataFrame) -> DataFrame:
+    removed = F.aggregate("removed_spans", F.lit(0), lambda total, span: total + span["end"] - span["start"])
+    return cleaned.withColumn("removed_chars", removed)

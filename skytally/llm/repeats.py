@@ -4,7 +4,6 @@ A *unit* is a line or a sentence. An *occurrence* is a row with a document's key
 ``first`` up to but not including ``last``.
 """
 
-import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain
 
@@ -18,6 +17,9 @@ from skytally.llm.rows import DOCUMENT_KEY, document_key, unwrap, wrap
 from skytally.operators.skew import salted_join
 from skytally.workspace import Keep, store
 
+# Gives the start and end of each unit of a text. Only white space lies between units.
+Split = Callable[[str], Iterable[tuple[int, int]]]
+
 _SLICE_BYTES, _SLICE_ROWS = 4 * 2**20, 10_000
 _CLEANED = "text string, spans array<struct<start: int, end: int>>"
 _CLEANED_FIELDS = pa.struct(
@@ -32,8 +34,9 @@ class Units:
     text's units in the sequence.
     """
 
-    def __init__(self, texts: pa.Array, pattern: re.Pattern):
-        found = [pattern.findall(text.decode(errors="replace")) for text in encoded(texts)]
+    def __init__(self, texts: pa.Array, split: Split):
+        decoded = (text.decode(errors="replace") for text in encoded(texts))
+        found = [[text[start:end] for start, end in split(text)] for text in decoded]
         spaced = [b" ".join(unit.encode().split()) for unit in chain.from_iterable(found)]
         counts = np.array([len(units) for units in found], np.int64)
         self.hashes = hash_each(spaced)
@@ -44,13 +47,13 @@ class Units:
 
 
 def map_units(
-    docs: DataFrame, pattern: re.Pattern, describe: Callable[[Units], tuple[np.ndarray, dict]], schema: str
+    docs: DataFrame, split: Split, describe: Callable[[Units], tuple[np.ndarray, dict]], schema: str
 ) -> DataFrame:
     """Rows of document key, ``first`` and the columns of ``schema``, which ``describe`` gives for chosen units."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _SLICE_BYTES, _SLICE_ROWS):
-            units = Units(batch["text"], pattern)
+            units = Units(batch["text"], split)
             chosen, columns = describe(units)
             key = {name: batch[name].take(units.row[chosen]) for name in DOCUMENT_KEY}
             yield pa.record_batch({**key, "first": (chosen - units.text_start[chosen]).astype(np.int32), **columns})
@@ -73,7 +76,7 @@ def later_occurrences(occurrences: DataFrame, keys: Sequence[str], keep: Keep) -
     return matched.where(place != F.col("earliest"))
 
 
-def cut_occurrences(docs: DataFrame, occurrences: DataFrame, pattern: re.Pattern) -> DataFrame:
+def cut_occurrences(docs: DataFrame, occurrences: DataFrame, split: Split) -> DataFrame:
     """Remove the occurrences from ``text``, and add the ``removed_spans`` of the old text, in code points."""
     unit_runs = F.collect_list(F.array("first", "last")).alias("cuts")
     cuts = store(occurrences.groupBy(*DOCUMENT_KEY).agg(unit_runs), "cuts")
@@ -81,7 +84,7 @@ def cut_occurrences(docs: DataFrame, occurrences: DataFrame, pattern: re.Pattern
     @F.arrow_udf(_CLEANED)
     def cleaned(texts: pa.Array, cuts: pa.Array) -> pa.Array:
         results = [
-            _cut(text.decode(errors="replace"), ranges.values.flatten().to_numpy(), pattern) if text else None
+            _cut(text.decode(errors="replace"), ranges.values.flatten().to_numpy(), split) if text else None
             for text, ranges in zip(encoded(texts), cuts)
         ]
         return pa.array(results, _CLEANED_FIELDS)
@@ -95,12 +98,12 @@ def cut_occurrences(docs: DataFrame, occurrences: DataFrame, pattern: re.Pattern
     )
 
 
-def _cut(text: str, bounds: np.ndarray, pattern: re.Pattern) -> tuple[str, list[tuple[int, int]]]:
+def _cut(text: str, bounds: np.ndarray, split: Split) -> tuple[str, list[tuple[int, int]]]:
     """Remove the units between each two bounds, with the white space on one side of them.
 
     The space with more line breaks stays, and at either end of the text the outer one.
     """
-    units = [match.span() for match in pattern.finditer(text)]
+    units = list(split(text))
     opened, closed = (np.bincount(ends, minlength=len(units) + 1) for ends in (bounds[::2], bounds[1::2]))
     covered = np.cumsum(opened - closed)[:-1] > 0
     starts, lengths = runs(covered)

@@ -1,7 +1,9 @@
 """Removing repeated passages by hashing sliding spans of sentences."""
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -12,9 +14,27 @@ from skytally.workspace import working_tables
 
 # A sentence ends at a line break, at a full-width stop, or at other stops that white space follows.
 _BODY, _CLOSERS = r"[^.!?。！？\n]*", r"\"'”’»)\]"
-SENTENCE = re.compile(
+_SENTENCE = re.compile(
     rf"(?=\S){_BODY}(?:[.!?]+[{_CLOSERS}]*(?=[^\s.!?{_CLOSERS}]){_BODY})*[.!?。！？]*[{_CLOSERS}]*"
 )
+_WORD = re.compile(r"(?<!\S)(\S+)\s+(?=\S)")
+_RUN_ON_WORDS, _WORDS_PER_CLAUSE = 24, 8
+
+
+def split_sentences(text: str) -> Iterator[tuple[int, int]]:
+    """The start and end of each sentence.
+
+    A run-on sentence could hide a whole repeated passage, so each of its clauses counts as a sentence. A clause
+    ends at a comma or the like, or at a word chosen by its hash, which is the same wherever the passage stands.
+    """
+    for sentence in _SENTENCE.finditer(text):
+        start, end = sentence.span()
+        if len(sentence[0].split()) > _RUN_ON_WORDS:
+            for word in _WORD.finditer(text, start, end):
+                if word[1][-1] in ",;:" or crc32(word[1].encode()) % _WORDS_PER_CLAUSE == 0:
+                    yield start, word.end(1)
+                    start = word.end()
+        yield start, end
 
 
 @dataclass(frozen=True)
@@ -63,6 +83,6 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     columns pass through, unless they are named like the results.
     """
     with working_tables(docs.sparkSession, "span-dedup") as keep:
-        spans = keep(map_units(docs, SENTENCE, rule.shortest_spans, "last int, span long"))
+        spans = keep(map_units(docs, split_sentences, rule.shortest_spans, "last int, span long"))
         repeats = later_occurrences(keep(recurring(spans, "span", keep)), ["span"], keep)
-        return cut_occurrences(docs, repeats, SENTENCE)
+        return cut_occurrences(docs, repeats, split_sentences)

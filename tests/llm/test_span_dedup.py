@@ -1,16 +1,27 @@
 import random
 
 from skytally.llm.queries import read_table, without_repeated_spans
-from skytally.llm.span_dedup import SENTENCE, SpanRule, remove_repeated_spans
-from tests.llm.corpora import assert_passed_through, documents, with_clashing_columns, without_spans, words_of
+from skytally.llm.span_dedup import SpanRule, remove_repeated_spans, split_sentences
+from tests.llm.corpora import (
+    assert_passed_through,
+    documents,
+    random_words,
+    with_clashing_columns,
+    without_spans,
+    words_of,
+)
 from tests.support import AS_IF_HUGE, settings
 
 
+def sentences_of(text):
+    return [text[start:end] for start, end in split_sentences(text)]
+
+
 def assert_like_brute_force(cleaned, texts, rule):
     seen, found = set(), {row.doc_id: row for row in cleaned.collect()}
     assert found.keys() == texts.keys() and any(row.removed_spans for row in found.values())
     for doc_id, text in sorted(texts.items()):
-        sentences, repeated = [tuple(words_of(sentence)) for sentence in SENTENCE.findall(text)], set()
+        sentences, repeated = [tuple(words_of(sentence)) for sentence in sentences_of(text)], set()
         for start in range(len(sentences)):
             for end in range(start + 1, min(start + rule.long_words, len(sentences)) + 1):
                 span = tuple(sentences[start:end])
@@ -26,7 +37,7 @@ def assert_like_brute_force(cleaned, texts, rule):
 def test_sentence_boundaries():
     text = 'See a.b/c, 3.5 km. "Why?!" Wait... (Yes.)\nNo stop\n晴れ。雨！ end'
     expected = ["See a.b/c, 3.5 km.", '"Why?!"', "Wait...", "(Yes.)", "No stop", "晴れ。", "雨！", "end"]
-    assert SENTENCE.findall(text) == expected
+    assert sentences_of(text) == expected
 
 
 def test_every_sentence_of_a_later_span_goes_and_nothing_else(spark):
@@ -38,6 +49,14 @@ def test_every_sentence_of_a_later_span_goes_and_nothing_else(spark):
         assert_like_brute_force(remove_repeated_spans(documents(spark, texts.items()), rule), texts, rule)
 
 
+def test_passages_are_caught_in_texts_without_any_punctuation(spark):
+    rng = random.Random(1)
+    passages = [random_words(rng, 100) for _ in range(20)]
+    texts = [" ".join([*random_words(rng, 40), *passage, *random_words(rng, 40)]) for passage in passages * 2]
+    found = remove_repeated_spans(documents(spark, enumerate(texts))).collect()
+    assert {row.doc_id for row in found if row.removed_spans} == set(range(20, 40))
+
+
 def test_odd_rows(spark):
     cases = [
         (1, "A b. C d. E f.", "A b. C d. E f."),
