@@ -147,7 +147,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return unwrap(_with_verdict(docs, model), lang_pred=F.col("verdict.lang"), score=F.col("verdict.score"))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
     """The rows, unchanged, whose text is in one of the model's languages with at least this score."""
     identified = (F.col("verdict.lang") != UNDETERMINED) & (F.col("verdict.score") >= min_score)
     return unwrap(_with_verdict(docs, model).where(identified))

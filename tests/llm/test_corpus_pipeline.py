@@ -15,7 +15,8 @@ def tables(spark, small_archive):
     rng = random.Random(0)
     english = [word for row in docs.where("lang = 'en'").collect() for word in row.text.split() if word.isalpha()]
     prose, ending, *lines = (" ".join(rng.choices(english, k=count)) for count in (30_000, 40, 30, 30, 30))
-    texts = [None, "", "1234 5678", "\n".join(lines), "\n".join(lines), "\n".join([*lines, ending]), prose, prose + " the"]
+    passage = "\n".join(lines)
+    texts = [None, "", "1234 5678", passage, passage, f"{passage}\n{ending}", prose, prose + " the"]
     planted = [(doc_id, text, None, None, None) for doc_id, text in enumerate(texts, 1000)]
     planted += [planted[3], (None, lines[0], "en", "src0", 1)]
     current = with_clashing_columns(docs.union(spark.createDataFrame(planted, docs.schema)), "score", "removed_spans")

@@ -34,7 +34,8 @@ def test_excess_is_reshared_until_no_source_is_above_its_limit():
 
 
 def test_every_source_meets_its_target_in_rates_and_in_copies(balanced):
-    assert sum({row.source: row.target for row in balanced}.values()) == pytest.approx(sum(row.size for row in balanced))
+    targets = {row.source: row.target for row in balanced}
+    assert sum(targets.values()) == pytest.approx(sum(row.size for row in balanced))
     for source in WEIGHTS:
         rows = [row for row in balanced if row.source == source]
         assert {row.source_size for row in rows} == {sum(row.size for row in rows)}

@@ -14,7 +14,7 @@ def test_a_thread_with_nested_trimmed_and_rewrapped_quotations(spark):
         (50, 1, "ann", "Will it freeze tonight in the valley?\n\nAnd is the pass still open?"),
         (40, 2, "bo", "On Monday, ann wrote:\r\n> will it FREEZE tonight\r\n> in the valley?\r\n\r\nYes, by midnight."),
         (30, 3, "cy", "> And is the pass still open?\nIt closed at noon.\n\n\n\nSorry: 2 > 1 accidents."),
-        (20, 4, "ann", "Thanks\n\nbo wrote:\n > ann wrote:\n > > Will it freeze tonight in the valley?\n>\n> Yes, by midnight."),
+        (20, 4, "ann", "Thanks\n\nbo wrote:\n > ann wrote:\n > > Will it freeze tonight\n>\n> Yes, by midnight."),
         (10, 5, "di", "Thanks\n> It closed at noon."),
         (60, 6, "cy", "Welcome\n> Thanks\n>> It closed at noon."),
         (70, 7, "ed", "Same here\n> A message that was lost\n>> Yes, by midnight."),
