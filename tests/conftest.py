@@ -8,6 +8,12 @@ from tests.odd_rows import odd_tables
 from tests.support import SESSION_ZONE, settings, write_archive
 
 
+def given_archive(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds the archives.")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = local_session()
@@ -18,12 +24,12 @@ def spark():
 
 @pytest.fixture(scope="session")
 def small_archive():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return given_archive("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_archive():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return given_archive("sf0.01")
 
 
 @pytest.fixture(scope="session")
