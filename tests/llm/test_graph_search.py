@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from skytally.llm.graph_search import search
 from skytally.llm.neighbour_graph import build_index
 from skytally.llm.queries import nearest_neighbours, read_table
+from skytally.llm.recall import exact_neighbours, measure_recall
 from tests.llm.corpora import with_clashing_columns
 from tests.support import assert_rows
 
@@ -40,8 +41,10 @@ def test_descent_finds_the_neighbours_and_new_queries_find_their_cluster(spark):
     assert len(pages) == len(vectors) and max(len(page.nodes) for page in pages) <= 40
     assert np.mean([scores[page.pivot].argmax() in page.nodes for page in pages]) > 0.95
 
-    found = search(index, table(spark, queries, 10_000), k=10, beam=64, stride=32)
-    assert recall(found, dict(enumerate(queries, 10_000)), vectors, 10) > 0.95
+    asked = table(spark, queries, 10_000)
+    found = search(index, asked, k=10, beam=64, stride=32)
+    assert (share := recall(found, dict(enumerate(queries, 10_000)), vectors, 10)) > 0.95
+    assert measure_recall(found, exact_neighbours(index, asked, k=10)) == pytest.approx(share)
 
 
 def test_odd_rows_and_ties(spark):
