@@ -135,9 +135,14 @@ def _gather(members: DataFrame, graph: DataFrame) -> DataFrame:
 
 
 def _descend(graph: DataFrame, members: DataFrame, degree: int) -> DataFrame:
-    """The graph after all members of each pivot have met."""
+    """The graph after all members of each pivot have met.
+
+    A hub attends any number of meetings. Tasks pass on only its best ones, as many as any other node attends.
+    """
     proposals = _gather(members, graph).mapInArrow(_introduce, "node long, nodes array<long>, scores array<float>")
-    by_node = stack([graph.drop("floor", "changed"), proposals]).repartition("node").sortWithinPartitions("node")
+    own_then_best = [F.isnull("code"), F.get("scores", 0).desc(), F.col("nodes")]
+    lists = stack([graph.drop("floor", "changed"), proposals])
+    by_node = top_k_per_group(lists, ["node"], own_then_best, 2 * degree + 2).sortWithinPartitions("node")
     return by_node.mapInArrow(partial(_keep_best, degree=degree), _GRAPH)
 
 

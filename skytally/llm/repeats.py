@@ -78,7 +78,7 @@ def later_occurrences(occurrences: DataFrame, keys: Sequence[str], keep: Keep) -
 
 def cut_occurrences(docs: DataFrame, occurrences: DataFrame, split: Split) -> DataFrame:
     """Remove the occurrences from ``text``, and add the ``removed_spans`` of the old text, in code points."""
-    unit_runs = F.collect_list(F.array("first", "last")).alias("cuts")
+    unit_runs = F.collect_set(F.array("first", "last")).alias("cuts")
     cuts = store(occurrences.groupBy(*DOCUMENT_KEY).agg(unit_runs), "cuts")
 
     @F.arrow_udf(_CLEANED)
