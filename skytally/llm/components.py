@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skytally.llm.batches import numbers, whole_groups
 from skytally.operators.skew import salted_join
-from skytally.workspace import Keep
+from skytally.workspace import Keep, is_file_scan
 
 _EDGES = "node long, parent long"
 
@@ -25,6 +25,8 @@ def connected_components(links: DataFrame, keep: Keep) -> DataFrame:
     first, second = links.columns
     edges = links.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("parent"))
     while True:
+        # A repeated task must unite the same batches again, which only the order of rows in files guarantees.
+        edges = edges if is_file_scan(edges) else keep(edges)
         by_node = edges.mapInArrow(_unite, _EDGES).repartition("node").sortWithinPartitions("node")
         edges = keep(by_node.mapInArrow(lambda batches: _unite(whole_groups(batches, "node")), _EDGES))
         unsettled = keep(_unsettled(edges))
