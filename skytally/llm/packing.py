@@ -4,8 +4,10 @@ Pieces of equal length are interchangeable, so the whole corpus is packed as one
 lengths, whose size depends on the capacity alone. The cluster then deals the pieces to the planned places.
 """
 
+import os
+import re
 from collections.abc import Iterable, Iterator
-from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from skytally.llm.batches import Memo, broadcast_model, encoded, slices
+from skytally.llm.batches import broadcast_model, encoded, slices
 from skytally.llm.lottery import draw, number_by_draw
 from skytally.llm.rows import unwrap, wrap
 from skytally.operators.skew import lookup_join
@@ -26,30 +28,56 @@ _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _PIECE_FIELDS = pa.struct(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
-_SPACING_PROBE = b" One  two,\n\tthree's 4\r\n"
+_SPACING_PROBE = b" One  two,\n\tthree's 4 e.g.\r\n"
+_SEPARATOR = b" ~ "
+_STOP, _COMMA = re.compile(rb"\.(?<=[a-z].)"), re.compile(rb",(?<=[a-z].)")
+_REMEMBERED_WORDS = 1_000_000
 _SLICE_BYTES, _SLICE_ROWS = 4 * 2**20, 10_000
 
 
 class Encoder:
-    """A tokenizer that remembers the ids of words, if it is of a kind that ignores the space between them."""
+    """A tokenizer that remembers the ids of words, if it is of a kind that ignores the space between them.
+
+    Most words recur, so only the new ones of each text go through the tokenizer, all in one call.
+    """
 
     def __init__(self, tokenizer_path: str):
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = self._ids(_SPACING_PROBE) == b"".join(map(self._ids, _SPACING_PROBE.split()))
+        self._separator = self._ids(_SEPARATOR)
+        word_by_word = np.concatenate([self._ids(word) for word in _words(_SPACING_PROBE)])
+        self._by_word = len(self._separator) == 1 and np.array_equal(word_by_word, self._ids(_SPACING_PROBE))
+        self._known: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
         """The token ids of a UTF-8 text, as ``TOKEN_TYPE``."""
-        return b"".join(map(self._words.__getitem__, text.split())) if self._by_word else self._ids(text)
-
-    @cached_property
-    def _words(self) -> Memo:
-        return Memo(self._ids)
-
-    def _ids(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return np.array(ids, TOKEN_TYPE).tobytes()
+        if not self._by_word:
+            return self._ids(text).tobytes()
+        # Frequent words are met early, so the newest are the ones to forget.
+        while len(self._known) > _REMEMBERED_WORDS:
+            self._known.popitem()
+        words = _words(text)
+        if new := list(set(words).difference(self._known)):
+            self._known.update(zip(new, self._encode_each(new)))
+        return b"".join(map(self._known.__getitem__, words))
+
+    def _encode_each(self, words: list[bytes]) -> list[bytes]:
+        ids = self._ids(_SEPARATOR.join([b"", *words, b""]))
+        separators = (np.flatnonzero(ids == self._separator) * ids.itemsize).tolist()
+        if len(separators) != len(words) + 1:
+            return [self._ids(word).tobytes() for word in words]
+        joined = ids.tobytes()
+        return [joined[before + TOKEN_TYPE.itemsize : after] for before, after in pairwise(separators)]
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return np.array(encoding.ids, TOKEN_TYPE)
+
+
+def _words(text: bytes) -> list[bytes]:
+    """Parting a word from the stop or comma after it leaves fewer distinct words to remember."""
+    return _COMMA.sub(b" ,", _STOP.sub(b" .", text)).split()
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
@@ -63,6 +91,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     ending = np.array([end_id], TOKEN_TYPE).tobytes()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for batch in slices(batches, "text", _SLICE_BYTES, _SLICE_ROWS):
             pieces = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), encoded(batch["text"])):

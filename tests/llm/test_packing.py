@@ -70,15 +70,16 @@ def test_the_plan_for_billions_of_pieces_is_short():
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_remembering_words_does_not_change_the_ids(name):
-    text = " It's\x0bΟΔΟΣ  é ́x\xa0y\x1cz 12,5 <|endoftext|>日本語\r\n\n it's 's 😀"
+@pytest.mark.parametrize("ending", ["", " e.g., so... a.b,c 'd.", " ~ a~ ~b"])
+def test_remembering_words_does_not_change_the_ids(name, ending):
+    text = " It's\x0bΟΔΟΣ  é ́x\xa0y\x1cz 12,5 <|endoftext|>日本語\r\n\n it's 's 😀" + ending
     expected = Tokenizer.from_file(tokenizer_file(name)).encode(text, add_special_tokens=False).ids
     assert np.frombuffer(Encoder(tokenizer_file(name)).encode(text.encode()), TOKEN_TYPE).tolist() == expected
 
 
 def test_odd_rows_come_back_whole_from_their_sequences(spark):
     path = tokenizer_file("word_bpe_49k.json")
-    rows = [(1, None), (2, ""), (None, "no id"), (3, "twice over"), (3, "twice over"), (4, "a " * 15), (5, "b c " * 999)]
+    rows = [(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, "a " * 15), (5, "b c " * 999)]
     pieces = cut_into_pieces(with_clashing_columns(documents(spark, rows), "ids"), path, end_id=1, capacity=16)
     packed = pack_pieces(with_clashing_columns(pieces, "offset"), 16)
     found = packed.collect()
