@@ -6,8 +6,6 @@ keeping a row; the exact filter on local time still follows.
 """
 
 from collections.abc import Collection, Iterable
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,30 +13,40 @@ from pyspark.sql import functions as F
 # Beyond so many separate stretches of months, one test on their whole span is the cheaper filter.
 _MAX_STRETCHES = 24
 
+# The years in which a scan can also skip row groups by calendar month. Each adds a range to its filter.
+_SKIPPING_YEARS = range(2012, 2032)
+
 
 def near_months(numbers: Collection[int]) -> Column:
     """Whether a row can fall in one of the local months, given by their ``month_number``.
 
     These are plain ranges, so a Parquet scan skips the row groups that lie outside them.
     """
-
-    def prefix(number: int) -> str:
-        year, month = divmod(number, 12)
-        return f"{year:04d}-{month + 1:02d}" if year <= 9999 else "9999-13"
-
     stretches = _stretches(numbers)
     if len(stretches) > _MAX_STRETCHES:
         stretches = [(min(numbers), max(numbers))]
-    ranges = [(f"{prefix(first - 1)}-28", f"{prefix(last + 1)}-02") for first, last in stretches]
-    return _in_any(F.col("datetime"), ranges)
+    return _near_stretches(stretches)
 
 
 def near_calendar_months(months: Collection[int]) -> Column:
-    """Whether a row can fall in one of the local calendar months (1-12) of any year."""
+    """Whether a row can fall in one of the local calendar months (1-12) of any year.
+
+    A scan cannot use a test on part of a text, so for recent years the same test is spelt out as ranges too.
+    """
     # Months 0 and 13 stand for the December before and the January after.
     around_the_year = [month for month in range(14) if (month - 1) % 12 + 1 in months]
     ranges = [(f"{first - 1:02d}-28", f"{last + 1:02d}-01") for first, last in _stretches(around_the_year)]
-    return _in_any(F.substring("datetime", 6, 5), ranges)
+    recent = _stretches([year * 12 + month - 1 for year in _SKIPPING_YEARS for month in months])
+    other_years = [(12, _SKIPPING_YEARS.start * 12 - 1), (_SKIPPING_YEARS.stop * 12, 10_000 * 12)]
+    return _in_any("substring(datetime, 6, 5)", ranges) & _near_stretches(recent + other_years)
+
+
+def _near_stretches(stretches: Iterable[tuple[int, int]]) -> Column:
+    def prefix(number: int) -> str:
+        year, month = divmod(number, 12)
+        return f"{year:04d}-{month + 1:02d}" if year <= 9999 else "9999-13"
+
+    return _in_any("datetime", [(f"{prefix(first - 1)}-28", f"{prefix(last + 1)}-02") for first, last in stretches])
 
 
 def _stretches(numbers: Collection[int]) -> list[tuple[int, int]]:
@@ -49,5 +57,5 @@ def _stretches(numbers: Collection[int]) -> list[tuple[int, int]]:
     return list(zip(firsts, lasts))
 
 
-def _in_any(text: Column, ranges: Iterable[tuple[str, str]]) -> Column:
-    return reduce(or_, (text.between(low, high) for low, high in ranges), F.lit(False))
+def _in_any(text: str, ranges: Iterable[tuple[str, str]]) -> Column:
+    return F.expr(" OR ".join(f"{text} >= '{low}' AND {text} <= '{high}'" for low, high in ranges) or "false")

@@ -39,10 +39,15 @@ def test_readings_are_parsed_once_and_only_partial_aggregates_are_shuffled(spark
 
 @pytest.mark.parametrize("scale", [{}, AS_IF_HUGE], ids=["ordinary", "huge"])
 def test_the_clear_sky_filter_reaches_the_scan(spark, small_archive, scale):
-    with settings(spark, {**scale, "spark.sql.maxMetadataStringLength": "1000"}):
+    with settings(spark, {**scale, "spark.sql.maxMetadataStringLength": "5000"}):
         assert "EqualTo(value,sky is clear)" in plan_of(clear_springs(spark, small_archive))
 
 
+def test_the_spring_months_reach_the_scan(spark, small_archive):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        assert "GreaterThanOrEqual(datetime,2016-02-28)" in plan_of(clear_springs(spark, small_archive))
+
+
 def test_the_compared_seasons_reach_the_scan(spark, small_archive):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         assert "GreaterThanOrEqual(datetime,2015-12-28)" in plan_of(compared_midday_samples(spark, small_archive))
