@@ -6,6 +6,7 @@ pre-joined layout, by its own fields.
 """
 
 from collections.abc import Callable, Iterable
+from copy import copy
 from functools import partial
 from threading import Lock
 
@@ -42,12 +43,19 @@ class CityTable:
         named_zones = F.collect_set(F.when(is_named_zone(raw.sparkSession), F.col("timezone")))
         self._bytes, zones = self.entries.agg(size_in_memory(self.entries), named_zones).first()
         self._zones = ZoneIndex(raw.sparkSession, zones)
+        self._census: DataFrame | None = None
 
     @property
     def fits_broadcast(self) -> bool:
         """Whether rows can be joined to the entries without being shuffled."""
         return self._bytes <= broadcast_limit(self.entries.sparkSession)
 
+    def counting_in(self, census: DataFrame) -> "CityTable":
+        """The same table, which looks for crowded cities in these rows because they are cheaper to read."""
+        table = copy(self)
+        table._census = census
+        return table
+
     def narrowed_to(self, rows: DataFrame) -> "CityTable":
         """The table for a batch of rows. A large one is cut to the batch's cities in its scan, if those are few."""
         names = rows.select("city").distinct()
@@ -78,7 +86,7 @@ class CityTable:
         """The joined rows, in parts that have no city in common."""
         if self.fits_broadcast:
             return [rows.join(F.broadcast(entries), "city", how)]
-        names = crowded_values(rows, "city")
+        names = crowded_values(rows if self._census is None else self._census, "city")
         if not names:
             return [rows.join(entries.hint("merge"), "city", how)]
         listed = F.col("city").isin([name for name in names if name is not None])
@@ -121,6 +129,12 @@ class WeatherData:
                 self._cities = CityTable(self.raw(CITIES), self._on_error)
             return self._cities
 
+    def cities_for(self, *names: str) -> CityTable:
+        """The city table for a join with rows of these datasets. Their crowded cities are found without parsing."""
+        if self.cities.fits_broadcast:
+            return self.cities
+        return self.cities.counting_in(stack(self.raw(name).select("city") for name in names))
+
     def raw(self, name: str) -> DataFrame:
         """A dataset as it was delivered."""
         return self._read(name)
@@ -144,7 +158,7 @@ class WeatherData:
         readings = self.readings(name, needed)
         if LAYOUTS[name].has_zone:
             return per_city(with_local_time(readings))
-        return self.cities.place(readings, per_city=per_city)
+        return self.cities_for(name).place(readings, per_city=per_city)
 
     def plausible_readings(self, measure: str) -> DataFrame:
         """A measure's readings without the values that no working sensor reports, such as error codes."""
@@ -152,7 +166,7 @@ class WeatherData:
 
     def plausible_samples(self, measure: str) -> DataFrame:
         """:meth:`plausible_readings` with country and local time."""
-        return self.cities.place(self.plausible_readings(measure))
+        return self.cities_for(measure).place(self.plausible_readings(measure))
 
     def measure_readings(self) -> dict[str, DataFrame]:
         """The readings of humidity, pressure and temperature, by name."""
@@ -160,7 +174,7 @@ class WeatherData:
 
     def measure_samples(self) -> DataFrame:
         """The samples of humidity, pressure and temperature together, told apart by ``measure``."""
-        return self.cities.place(stack_labelled("measure", self.measure_readings()))
+        return self.cities_for(*MEASURES).place(stack_labelled("measure", self.measure_readings()))
 
 
 def export_tables(spark: SparkSession, data_dir: str, names: Iterable[str], base_path: str, file_format: str) -> None:

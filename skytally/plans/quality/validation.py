@@ -66,7 +66,9 @@ def validate_readings(spark: SparkSession, data_dir: str, output_dir: str | None
     One pass writes both, to ``validated/outcome={accepted,quarantine}/dataset={name}``.
     """
     data = WeatherData.from_tables(spark, data_dir)
-    checked = {name: with_status(data.raw(name), LAYOUTS[name].numeric, data.cities) for name in READING_DATASETS}
+    checked = {
+        name: with_status(data.raw(name), LAYOUTS[name].numeric, data.cities_for(name)) for name in READING_DATASETS
+    }
     outcome = F.when(F.col("status") == ACCEPTED, ACCEPTED).otherwise("quarantine")
     rows = stack_labelled("dataset", checked).withColumn("outcome", outcome)
     path = output_folder(spark, output_dir, "quality") + "validated"

@@ -46,7 +46,7 @@ def dataset_monthly_stats(data: WeatherData, name: str) -> DataFrame:
     """:func:`monthly_stats` of a dataset in either layout."""
     if LAYOUTS[name].has_zone:
         return monthly_stats(data.samples(name))
-    return listed_monthly_stats(data.readings(name), data.cities)
+    return listed_monthly_stats(data.readings(name), data.cities_for(name))
 
 
 def metrics_records(stats: DataFrame) -> DataFrame:

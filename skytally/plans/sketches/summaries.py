@@ -84,7 +84,8 @@ def approx_country_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_covered_city_hours(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a sketch of the city-hours that each country's data covers per month, and estimate from those."""
     data = WeatherData.from_tables(spark, data_dir)
-    samples = data.cities.place(stack(data.readings(name).drop("value") for name in READING_DATASETS))
+    readings = stack(data.readings(name).drop("value") for name in READING_DATASETS)
+    samples = data.cities_for(*READING_DATASETS).place(readings)
     path = output_folder(spark, output_dir, "sketches") + "city_hours"
     with default_settings(spark, _MANY_OPEN_SKETCHES):
         sketches = publish_table(city_hour_sketches(samples), path)
@@ -94,4 +95,4 @@ def approx_covered_city_hours(spark: SparkSession, data_dir: str, output_dir: st
 def approx_frequent_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each country's common descriptions in a long tail of free text, with bounded memory."""
     data = WeatherData.from_tables(spark, data_dir)
-    return frequent_descriptions(data.cities.with_country(data.readings(DESCRIPTIONS)))
+    return frequent_descriptions(data.cities_for(DESCRIPTIONS).with_country(data.readings(DESCRIPTIONS)))
