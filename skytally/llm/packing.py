@@ -31,7 +31,7 @@ _PIECE_FIELDS = pa.struct(
 _SPACING_PROBE = b" One  two,\n\tthree's 4 e.g.\r\n"
 _SEPARATOR = b" ~ "
 _STOP, _COMMA = re.compile(rb"\.(?<=[a-z].)"), re.compile(rb",(?<=[a-z].)")
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 1_000_000, 32
 _SLICE_BYTES, _SLICE_ROWS = 4 * 2**20, 10_000
 
 
@@ -60,7 +60,11 @@ class Encoder:
         words = _words(text)
         if new := list(set(words).difference(self._known)):
             self._known.update(zip(new, self._encode_each(new)))
-        return b"".join(map(self._known.__getitem__, words))
+        ids = b"".join(map(self._known.__getitem__, words))
+        for word in new:
+            if len(word) > _LONGEST_REMEMBERED:
+                del self._known[word]
+        return ids
 
     def _encode_each(self, words: list[bytes]) -> list[bytes]:
         ids = self._ids(_SEPARATOR.join([b"", *words, b""]))

@@ -6,7 +6,7 @@ tokens reduced to its length.
 
 import re
 from collections import deque
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import cached_property
 from pathlib import Path
 
@@ -15,7 +15,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.batches import Memo, broadcast_model, encoded
+from skytally.llm.batches import broadcast_model, encoded
 from skytally.llm.rows import unwrap, wrap
 
 CONTINUATION = "##"
@@ -27,6 +27,24 @@ _ROOT, _CONTINUATION_ROOT, _NOWHERE = 0, 1, -1
 # Known pieces and unknown words are summed in one integer, the latter in these units.
 _UNKNOWN = 2**32
 
+_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 1_000_000, 48
+
+
+class _Memo(dict):
+    """The tallies of short chunks of text. It starts afresh when full, which bounds its memory."""
+
+    def __init__(self, tally: Callable[[bytes], int]):
+        super().__init__()
+        self._tally = tally
+
+    def __missing__(self, chunk: bytes) -> int:
+        if len(self) >= _REMEMBERED_WORDS:
+            self.clear()
+        tally = self._tally(chunk)
+        if len(chunk) <= _LONGEST_REMEMBERED:
+            self[chunk] = tally
+        return tally
+
 
 class PieceAutomaton:
     """A trie of word pieces with failure links. Pieces that continue a word start with ``##``.
@@ -65,8 +83,8 @@ class PieceAutomaton:
         return known + unknown, unknown
 
     @cached_property
-    def _tallies(self) -> Memo:
-        return Memo(self._tally)
+    def _tallies(self) -> _Memo:
+        return _Memo(self._tally)
 
     def _tally(self, chunk: bytes) -> int:
         return sum(self.count_word(word) or _UNKNOWN for word in _WORD.findall(chunk.decode(errors="replace")))
@@ -114,6 +132,7 @@ def count_tokens(docs: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
     that the vocabulary cannot spell counts as one token. Words and texts may have any length, and a null
     or empty text has no tokens. Every row is counted on its own, repeated or not and with or without an
     id, and nothing is shuffled. Other columns pass through, unless they are named like the results.
+    An empty table stays empty.
     """
     automaton = broadcast_model(docs.sparkSession, PieceAutomaton(vocabulary))
 

@@ -70,7 +70,7 @@ def test_the_plan_for_billions_of_pieces_is_short():
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-@pytest.mark.parametrize("ending", ["", " e.g., so... a.b,c 'd.", " ~ a~ ~b"])
+@pytest.mark.parametrize("ending", ["", " e.g., so... a.b,c 'd.", " ~ a~ ~b", " 長い言葉" * 2 + "長" * 99])
 def test_remembering_words_does_not_change_the_ids(name, ending):
     text = " It's\x0bΟΔΟΣ  é ́x\xa0y\x1cz 12,5 <|endoftext|>日本語\r\n\n it's 's 😀" + ending
     expected = Tokenizer.from_file(tokenizer_file(name)).encode(text, add_special_tokens=False).ids
