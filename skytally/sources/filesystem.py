@@ -48,10 +48,16 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     storage.mkdirs(location)
 
 
-def remove_folder(spark: SparkSession, folder: str) -> None:
-    """Delete a working folder that this run has made, with all that it holds."""
+@contextmanager
+def temporary_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """Make a folder whose path is the prefix and a random ending, and delete that folder when the block ends."""
+    folder = f"{prefix}-{uuid.uuid4().hex}"
     storage, location = _locate(spark, folder)
-    storage.delete(location, True)
+    storage.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        storage.delete(location, True)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.session import default_settings
-from skytally.sources.filesystem import remove_folder
+from skytally.sources.filesystem import temporary_folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -59,12 +59,9 @@ def store(df: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def working_tables(spark: SparkSession, label: str) -> Iterator[Keep]:
     """Gives a function like :func:`store` whose tables are deleted when the block ends."""
-    folder = new_folder(spark, label)
     numbers = itertools.count()
-    try:
-        yield lambda df: _write_and_read(df, f"{folder}{next(numbers)}")
-    finally:
-        remove_folder(spark, folder)
+    with temporary_folder(spark, f"{shared_folder(spark)}/skytally/{label}") as folder:
+        yield lambda df: _write_and_read(df, f"{folder}/{next(numbers)}")
 
 
 def is_file_scan(df: DataFrame) -> bool:
