@@ -1,4 +1,8 @@
-"""From raw documents to packed training sequences, in five stages that each end in a stored table."""
+"""From raw documents to packed training sequences, in five stages that each end in a stored table.
+
+Every stage reads texts of any length whole, and turns an empty table into an empty one. All but the last pass on
+any further columns untouched, whatever their names; the last leaves them behind.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +21,8 @@ from skytally.workspace import store
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep, unchanged, the rows whose text is confidently in one of the languages that the documents are labelled with.
 
-    Null texts and texts without a letter go; a row's own label plays no part. Without any label to learn
-    from, no language is known and nothing stays.
+    Null texts and texts without a letter go; a row's own label, id and source play no part, and repeated
+    rows fare alike. Without any label to learn from, no language is known and nothing stays.
     """
     return keep_identified(docs, learn_languages(docs))
 
@@ -26,7 +30,8 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut runs of lines that have occurred before, update ``n_chars``, and drop the documents that this leaves blank.
 
-    Rows from which nothing is cut stay as they are, null and empty texts too.
+    Rows from which nothing is cut stay as they are, null and empty texts too. The smaller id keeps a run, a null
+    id comes last, and rows equal in id and text fare alike.
     """
     others = F.struct("*").withField("text", F.lit(None).cast("string")).alias("row")
     cut = remove_repeated_lines(docs.select("doc_id", "text", others))
@@ -46,7 +51,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat each row up to three times, or leave it out, so that the sources' words follow the standing recipe.
 
-    Null is a source of its own, and rows without a word go.
+    Null is a source of its own, and rows without a word go. Repeated rows each count, and a hash of the id decides
+    between rows of one source and size.
     """
     return mix_sources(docs, source_weights(docs), budget=1.0, max_copies=3)
 
@@ -54,7 +60,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of each row, with its token ``ids`` and its ``sequence_id`` and ``offset``.
 
-    Every copy of a document is packed, and a null or empty text is the end mark alone.
+    Every copy of a document is packed, with or without an id, and a null or empty text is the end mark alone. A hash
+    of the id decides between pieces of one length.
     """
     return pack_pieces(token_pieces(docs), SEQUENCE_TOKENS)
 

@@ -87,7 +87,7 @@ def near_duplicate_vectors(
 
     Vectors link with nothing if their label is null, or if they are null, zero, not finite throughout, or
     not of the table's usual length. Rows without an id are left out. Of rows that share an id, the usable
-    one that sorts last stands. Other columns are ignored.
+    one that sorts last stands. Other columns are ignored, and an empty table gives no rows.
     """
     if not (0 < threshold <= 1 and 0 < miss_rate < 1):
         raise ValueError("The threshold and the miss rate lie between 0 and 1.")

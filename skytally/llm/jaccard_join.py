@@ -57,7 +57,8 @@ def similarity_classes(docs: DataFrame, threshold: float = 0.8, words: int = 5)
     is compared in whole numbers. A text with fewer words is one shingle, and texts of any length count whole.
 
     Null and blank texts have no shingles and link with nothing. Neither do rows without an id, whose
-    component is null. Rows that share an id each appear, and pool their links. Other columns are ignored.
+    component is null. Rows that share an id each appear, and pool their links. Other columns are ignored,
+    and an empty table gives no rows.
     """
     return _classes(docs, threshold, words).drop("digest")
 

@@ -142,7 +142,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0. A dead heat goes to the name that sorts
     first. Every row is judged on its own, repeated or not, and nothing is shuffled. Other columns play no
-    part and pass through, unless they are named like the results.
+    part and pass through, unless they are named like the results. An empty table stays empty.
     """
     return unwrap(_with_verdict(docs, model), lang_pred=F.col("verdict.lang"), score=F.col("verdict.score"))
 

@@ -29,7 +29,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     All rows are returned, and texts of any length are searched whole. Null and empty texts stay as they are,
     and a text that repeats entirely is left empty. Rows without an id come last, and a hash of the text
     orders rows that share one. Rows equal in id and text are one document and get the same result. Other
-    columns pass through, unless they are named like the results.
+    columns pass through, unless they are named like the results. An empty table stays empty.
     """
     if min_lines < 1:
         raise ValueError("A run has at least one line.")

@@ -77,8 +77,9 @@ def balance_sources(
     size, a hash of the seed and ``doc_id`` decides, so reruns agree.
 
     Null is a source like any other. Sources that ``weights`` does not name count as one, of weight 0. A
-    null size is 0, and rows of size 0 get no copies. Repeated rows and rows without an id each count on
-    their own. Other columns pass through, unless they are named like the results.
+    null or empty text has size 0 and gets no copies; a long one is taken whole or not at all. Repeated rows
+    and rows without an id each count on their own. Other columns pass through, unless they are named like
+    the results. An empty table stays empty.
     """
     results = ["size", "source_size", "target", "rate", "copies"]
     return unwrap(_balance(docs, weights, size, budget, max_copies, seed), **{name: F.col(name) for name in results})

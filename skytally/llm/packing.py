@@ -89,7 +89,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
 
     Gives ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids``.
     A null or empty text is the end id alone. Every row is a document of its own, repeated or not and with
-    or without an id. Other columns are left behind.
+    or without an id. Other columns are left behind, and an empty table gives no pieces.
     """
     encoder = broadcast_model(docs.sparkSession, Encoder(tokenizer_path))
     ending = np.array([end_id], TOKEN_TYPE).tobytes()

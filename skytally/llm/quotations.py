@@ -33,7 +33,8 @@ def link_replies(messages: DataFrame, min_chars: int = 12) -> DataFrame:
 
     Messages are ordered by ``sent``, null last, and then by id. One that quotes nothing known opens a
     conversation. A null text is empty, and texts may have any length. Rows without an id are left out, and of
-    rows that share an id, the first in time, text and author stands. Other columns are ignored.
+    rows that share an id, the first in time, text and author stands. Other columns are ignored, and an empty
+    table gives no rows.
     """
     spark = messages.sparkSession
     with working_tables(spark, "quotations") as keep:
