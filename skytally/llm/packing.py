@@ -7,7 +7,7 @@ lengths, whose size depends on the capacity alone. The cluster then deals the pi
 import os
 import re
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from skytally.llm.batches import broadcast_model, encoded, slices
+from skytally.llm.batches import broadcast_model, encoded, hash_each, places, slices
 from skytally.llm.lottery import draw, number_by_draw
 from skytally.llm.rows import unwrap, wrap
 from skytally.operators.skew import lookup_join
@@ -29,16 +29,17 @@ _PIECE_FIELDS = pa.struct(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
 _SPACING_PROBE = b" One  two,\n\tthree's 4 e.g.\r\n"
-_SEPARATOR = b" ~ "
+_SEPARATOR, _WORDS_PER_CALL = b" ~ ", 128
 _STOP, _COMMA = re.compile(rb"\.(?<=[a-z].)"), re.compile(rb",(?<=[a-z].)")
-_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 1_000_000, 32
-_SLICE_BYTES, _SLICE_ROWS = 4 * 2**20, 10_000
+_LEXICON_BYTES = 40 * 2**20
+_SLICE_BYTES, _SLICE_ROWS = 2**20, 10_000
 
 
 class Encoder:
     """A tokenizer that remembers the ids of words, if it is of a kind that ignores the space between them.
 
-    Most words recur, so only the new ones of each text go through the tokenizer, all in one call.
+    Most words recur, so only the new ones of each batch go through the tokenizer. Known words are kept as
+    sorted hashes, each with the range of its ids in one array, which takes a fifth of the memory of a dictionary.
     """
 
     def __init__(self, tokenizer_path: str):
@@ -48,31 +49,50 @@ class Encoder:
         self._separator = self._ids(_SEPARATOR)
         word_by_word = np.concatenate([self._ids(word) for word in _words(_SPACING_PROBE)])
         self._by_word = len(self._separator) == 1 and np.array_equal(word_by_word, self._ids(_SPACING_PROBE))
-        self._known: dict[bytes, bytes] = {}
+        self._forget()
 
-    def encode(self, text: bytes) -> bytes:
-        """The token ids of a UTF-8 text, as ``TOKEN_TYPE``."""
+    def encode(self, texts: Iterable[bytes]) -> list[np.ndarray]:
+        """The token ids of each of some UTF-8 texts."""
         if not self._by_word:
-            return self._ids(text).tobytes()
-        # Frequent words are met early, so the newest are the ones to forget.
-        while len(self._known) > _REMEMBERED_WORDS:
-            self._known.popitem()
-        words = _words(text)
-        if new := list(set(words).difference(self._known)):
-            self._known.update(zip(new, self._encode_each(new)))
-        ids = b"".join(map(self._known.__getitem__, words))
-        for word in new:
-            if len(word) > _LONGEST_REMEMBERED:
-                del self._known[word]
-        return ids
-
-    def _encode_each(self, words: list[bytes]) -> list[bytes]:
+            return [self._ids(text) for text in texts]
+        by_text = [_words(text) for text in texts]
+        words = list(chain.from_iterable(by_text))
+        hashes, occurrences = np.unique(hash_each(words), return_inverse=True)
+        examples = np.empty(len(hashes), np.int64)
+        examples[occurrences] = np.arange(len(words))
+        if self._hashes.nbytes * 2 + self._known_ids.nbytes > _LEXICON_BYTES:
+            self._forget()
+        new = np.searchsorted(self._hashes, hashes) == np.searchsorted(self._hashes, hashes, "right")
+        self._learn(hashes[new], [words[example] for example in examples[new].tolist()])
+
+        entries = np.searchsorted(self._hashes, hashes)
+        starts, lengths = self._starts[entries][occurrences], self._lengths[entries][occurrences]
+        text_ends = np.r_[0, np.cumsum(lengths)][np.cumsum([len(text) for text in by_text])]
+        return np.split(self._known_ids[np.repeat(starts, lengths) + places(lengths)], text_ends[:-1])
+
+    def _forget(self) -> None:
+        self._hashes, self._known_ids = np.empty(0, np.uint64), np.empty(0, TOKEN_TYPE)
+        self._starts = self._lengths = np.empty(0, np.int32)
+
+    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        if not words:
+            return
+        calls = (words[start : start + _WORDS_PER_CALL] for start in range(0, len(words), _WORDS_PER_CALL))
+        ids, lengths = map(np.concatenate, zip(*map(self._encode_together, calls)))
+        entries = np.searchsorted(self._hashes, hashes)
+        self._hashes = np.insert(self._hashes, entries, hashes)
+        self._starts = np.insert(self._starts, entries, len(self._known_ids) + np.cumsum(lengths) - lengths)
+        self._lengths = np.insert(self._lengths, entries, lengths)
+        self._known_ids = np.concatenate([self._known_ids, ids])
+
+    def _encode_together(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all the words and how many each has. It takes one call, unless a word holds the separator."""
         ids = self._ids(_SEPARATOR.join([b"", *words, b""]))
-        separators = (np.flatnonzero(ids == self._separator) * ids.itemsize).tolist()
-        if len(separators) != len(words) + 1:
-            return [self._ids(word).tobytes() for word in words]
-        joined = ids.tobytes()
-        return [joined[before + TOKEN_TYPE.itemsize : after] for before, after in pairwise(separators)]
+        separators = np.flatnonzero(ids == self._separator)
+        if len(separators) == len(words) + 1:
+            return np.delete(ids, separators), np.diff(separators) - 1
+        singly = [self._ids(word) for word in words]
+        return np.concatenate(singly), np.array([len(word_ids) for word_ids in singly])
 
     def _ids(self, text: bytes) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
@@ -92,15 +112,15 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     or without an id. Other columns are left behind, and an empty table gives no pieces.
     """
     encoder = broadcast_model(docs.sparkSession, Encoder(tokenizer_path))
-    ending = np.array([end_id], TOKEN_TYPE).tobytes()
+    ending = np.array([end_id], TOKEN_TYPE)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for batch in slices(batches, "text", _SLICE_BYTES, _SLICE_ROWS):
             pieces = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), encoded(batch["text"])):
-                ids = np.frombuffer(encoder.value.encode(text) + ending, TOKEN_TYPE)
+            for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), encoder.value.encode(encoded(batch["text"]))):
+                ids = np.concatenate([text_ids, ending])
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start : start + capacity]
                     pieces.append((doc_id, piece, start, len(part), part.tobytes()))

@@ -74,7 +74,11 @@ def test_the_plan_for_billions_of_pieces_is_short():
 def test_remembering_words_does_not_change_the_ids(name, ending):
     text = " It's\x0bΟΔΟΣ  é ́x\xa0y\x1cz 12,5 <|endoftext|>日本語\r\n\n it's 's 😀" + ending
     expected = Tokenizer.from_file(tokenizer_file(name)).encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(Encoder(tokenizer_file(name)).encode(text.encode()), TOKEN_TYPE).tolist() == expected
+    encoder = Encoder(tokenizer_file(name))
+    assert [ids.tolist() for ids in encoder.encode([b""])] == [[]]
+    encoder.encode([b"it's known already"])
+    for _ in range(2):
+        assert [ids.tolist() for ids in encoder.encode([b"", text.encode(), b""])] == [[], expected, []]
 
 
 def test_odd_rows_come_back_whole_from_their_sequences(spark):
