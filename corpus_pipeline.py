@@ -17,6 +17,15 @@ from skytally.llm.rows import unwrap
 from skytally.operators.columns import with_columns_once
 from skytally.workspace import store
 
+# Python workers live from stage to stage and keep the memory of their largest batch, by default up to 64 MB of text.
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare(spark: SparkSession) -> None:
+    """Make the session send texts to Python in small batches from now on, unless it has chosen a size itself."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "3m")
+
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep, unchanged, the rows whose text is confidently in one of the languages that the documents are labelled with.
@@ -24,6 +33,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Null texts and texts without a letter go; a row's own label, id and source play no part, and repeated
     rows fare alike. Without any label to learn from, no language is known and nothing stays.
     """
+    prepare(spark)
     return keep_identified(docs, learn_languages(docs))
 
 
@@ -33,6 +43,7 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Rows from which nothing is cut stay as they are, null and empty texts too. The smaller id keeps a run, a null
     id comes last, and rows equal in id and text fare alike.
     """
+    prepare(spark)
     others = F.struct("*").withField("text", F.lit(None).cast("string")).alias("row")
     cut = remove_repeated_lines(docs.select("doc_id", "text", others))
     cut = with_columns_once(cut, {"text": F.col("text"), "changed": F.size("removed_spans") > 0})
@@ -45,6 +56,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Rows without an id or a word are in no class and stay. Of rows equal in id and text, one stays.
     """
+    prepare(spark)
     return drop_near_duplicates(docs, threshold=0.8, words=5)
 
 
@@ -54,6 +66,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Null is a source of its own, and rows without a word go. Repeated rows each count, and a hash of the id decides
     between rows of one source and size.
     """
+    prepare(spark)
     return mix_sources(docs, source_weights(docs), budget=1.0, max_copies=3)
 
 
@@ -63,6 +76,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Every copy of a document is packed, with or without an id, and a null or empty text is the end mark alone. A hash
     of the id decides between pieces of one length.
     """
+    prepare(spark)
     return pack_pieces(token_pieces(docs), SEQUENCE_TOKENS)
 
 
