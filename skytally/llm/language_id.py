@@ -4,7 +4,8 @@ Both steps are votes of one-versus-one linear support vector machines on hashed
 that only has to part two related languages can spend all its weights on what tells them apart.
 """
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -55,13 +56,13 @@ class Vote:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray) -> "Vote":
-        """Train each machine on the rows of its own two classes."""
-        classes = sorted(set(labels))
+    def fit(cls, examples: Sequence[tuple[str, np.ndarray]]) -> "Vote":
+        """Train each machine on the labelled features of its own two classes."""
+        classes = sorted({label for label, _ in examples})
         machines = []
-        for first, second in combinations(classes, 2):
-            rows = np.flatnonzero((labels == first) | (labels == second))
-            machines.append(fit_linear_svm(features[rows].astype(np.float32), np.where(labels[rows] == first, 1, -1)))
+        for pair in combinations(classes, 2):
+            labels, features = zip(*(example for example in examples if example[0] in pair))
+            machines.append(fit_linear_svm(features, [1 if label == pair[0] else -1 for label in labels]))
         return cls(classes, np.array(machines, np.float32).reshape(-1, _FEATURES))
 
     def decide(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,17 +101,19 @@ class LanguageModel:
         return languages, scores
 
 
-def fit_linear_svm(features: np.ndarray, signs: np.ndarray, cost: float = 4.0, epochs: int = 10) -> np.ndarray:
+def fit_linear_svm(
+    features: Sequence[np.ndarray], signs: Sequence[int], cost: float = 4.0, epochs: int = 10
+) -> np.ndarray:
     """The weights that minimize the regularized hinge loss, by dual coordinate descent on rows of length 1."""
-    weights = np.zeros(features.shape[1], np.float32)
+    weights = np.zeros(len(features[0]), np.float32)
     duals = [0.0] * len(features)
     order = np.random.default_rng(0)
     for _ in range(epochs):
         for row in order.permutation(len(features)).tolist():
-            sign = int(signs[row])
-            dual = min(max(duals[row] + 1 - sign * float(features[row] @ weights), 0.0), cost)
+            sign, example = int(signs[row]), features[row].astype(np.float32)
+            dual = min(max(duals[row] + 1 - sign * float(example @ weights), 0.0), cost)
             if dual != duals[row]:
-                weights += (dual - duals[row]) * sign * features[row]
+                weights += (dual - duals[row]) * sign * example
                 duals[row] = dual
     return weights
 
@@ -127,14 +130,14 @@ def train_language_model(
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sample = _even_sample(usable.select("lang", "text", draw("text").alias("draw")), max_training_rows)
-    examples = sample.select("lang", "draw", F.arrow_udf(_training_features, "binary")("text").alias("features"))
-    rows = examples.orderBy("draw", "lang").limit(max_training_rows).collect()
-    features = np.frombuffer(b"".join(row.features for row in rows), np.float16).reshape(-1, _FEATURES)
-    languages = np.array([row.lang for row in rows], object).repeat(2)
+    described = sample.select("lang", "draw", F.arrow_udf(_training_features, "binary")("text").alias("features"))
     family_of = {language: family for family, members in families.items() for language in members}
-    kin = np.array([family_of.get(language, language) for language in languages], object)
-    votes = {family: Vote.fit(features[kin == family], languages[kin == family]) for family in set(kin)}
-    return LanguageModel(Vote.fit(features, kin), votes)
+    by_family = defaultdict(list)
+    for language, _, features in described.orderBy("draw", "lang").limit(max_training_rows).collect():
+        whole_and_excerpt = np.frombuffer(features, np.float16).reshape(-1, _FEATURES)
+        by_family[family_of.get(language, language)] += [(language, example) for example in whole_and_excerpt]
+    family_vote = Vote.fit([(family, example) for family, examples in by_family.items() for _, example in examples])
+    return LanguageModel(family_vote, {family: Vote.fit(examples) for family, examples in by_family.items()})
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -144,24 +147,24 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     first. Every row is judged on its own, repeated or not, and nothing is shuffled. Other columns play no
     part and pass through, unless they are named like the results. An empty table stays empty.
     """
-    return unwrap(_with_verdict(docs, model), lang_pred=F.col("verdict.lang"), score=F.col("verdict.score"))
+    return unwrap(_with_guess(docs, model), lang_pred=F.col("guess.lang"), score=F.col("guess.score"))
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
     """The rows, unchanged, whose text is in one of the model's languages with at least this score."""
-    identified = (F.col("verdict.lang") != UNDETERMINED) & (F.col("verdict.score") >= min_score)
-    return unwrap(_with_verdict(docs, model).where(identified))
+    identified = (F.col("guess.lang") != UNDETERMINED) & (F.col("guess.score") >= min_score)
+    return unwrap(_with_guess(docs, model).where(identified))
 
 
-def _with_verdict(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def _with_guess(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = broadcast_model(docs.sparkSession, model)
 
     @F.arrow_udf("lang string, score double")
-    def verdict(texts: pa.Array) -> pa.Array:
+    def guess(texts: pa.Array) -> pa.Array:
         languages, scores = shared.value.predict(texts)
         return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores)], ["lang", "score"])
 
-    return with_columns_once(wrap(docs), {"verdict": verdict("row.text")})
+    return with_columns_once(wrap(docs), {"guess": guess("row.text")})
 
 
 def _even_sample(texts: DataFrame, rows: int) -> DataFrame:

@@ -53,7 +53,7 @@ def test_odd_rows(spark, model):
     rng = random.Random(2)
     long_text = speak(rng, "sv", 2000) + " " + speak(rng, "ru", 50_000).upper()
     rows = [(1, None), (2, ""), (3, "12 — 34 €"), (None, speak(rng, "xx")), (4, long_text), (4, long_text)]
-    docs = with_clashing_columns(documents(spark, rows), "score", "verdict")
+    docs = with_clashing_columns(documents(spark, rows), "score", "guess")
     found = identify_languages(docs, model).collect()
     assert [row.lang_pred for row in found] == ["und", "und", "und", "xx", "ru", "ru"]
     assert [row.score for row in found[:3]] == [0, 0, 0]
