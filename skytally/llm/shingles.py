@@ -6,7 +6,6 @@ arrays, to the shards that count them, and the shards answer for the ones that o
 eight bytes per shingle, no text is shuffled, and a shingle reaches its shard once per batch however common it is.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -29,7 +28,7 @@ _DOCUMENT = pa.struct({name: pa.int64() for name in ("doc_id", "digest", "size",
 _MESSAGE = pa.schema(
     {
         "batch": pa.int64(),
-        "shard": pa.int64(),
+        "shard": pa.int32(),
         "values": pa.list_(pa.int64()),
         "tags": pa.list_(pa.int16()),
         "documents": pa.list_(_DOCUMENT),
@@ -68,10 +67,13 @@ def shingle_sets(docs: DataFrame, words: int, keep: Keep) -> DataFrame:
     # A repeated task must form the same batches again, which only the order of rows in files guarantees.
     texts = texts if is_file_scan(texts) else keep(texts)
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(math.ceil(text_bytes / _TEXT_BYTES_PER_SHARD), shuffle_width(docs.sparkSession))
+    tasks = shuffle_width(docs.sparkSession)
+    shards = tasks * (text_bytes // (tasks * _TEXT_BYTES_PER_SHARD) + 1)
     message = from_arrow_schema(_MESSAGE)
     questions = texts.mapInArrow(partial(_ask, words=words, shards=shards), message)
-    answers = questions.groupBy("shard").applyInArrow(lambda table: _answer(table, shards), message)
+    # A task has only a few shards, so dealing them out by a hash would give some tasks twice their share.
+    by_shard = questions.repartitionById(tasks, "shard").groupBy("shard")
+    answers = by_shard.applyInArrow(lambda table: _answer(table, shards), message)
     return answers.groupBy("batch").applyInArrow(
         _assemble, "doc_id long, digest long, size long, set_hash long, tokens array<long>"
     )
@@ -91,7 +93,7 @@ def _ask(batches: Iterable[pa.RecordBatch], words: int, shards: int) -> Iterator
 
         tags = np.where(counts == 1, owners[starts], -counts).astype(np.uint16)
         values = (hashes[starts] << _TAG_BITS | tags).view(np.int64)
-        destinations = ((hashes[starts] >> 32) * shards >> 32).view(np.int64)
+        destinations = ((hashes[starts] >> 32) * shards >> 32).astype(np.int32)
         firsts, lengths = runs(destinations)
         yield _messages(np.full(len(firsts), number), shard=destinations[firsts], values=nested(values, lengths))
 
