@@ -40,27 +40,43 @@ def lookup_join(
     """Join many facts to a much smaller table that may nevertheless be too large to broadcast.
 
     The table is measured, unless its size is passed in. If it fits the broadcast limit, the facts are
-    not shuffled at all. Otherwise their keys are counted first. A crowded key is spread over tasks in
-    proportion to its rows, and only the entries that share its hash bucket are copied.
+    not shuffled at all. Otherwise this is a :func:`spread_join`.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    spark = facts.sparkSession
     size = measure_bytes(table) if table_bytes is None else table_bytes
-    if size <= broadcast_limit(spark):
+    if size <= broadcast_limit(facts.sparkSession):
         return facts.join(F.broadcast(table), list(keys), how)
+    return spread_join(facts, table.hint("merge"), keys, how)
+
+
+def spread_join(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: Column | None = None,
+    census: DataFrame | None = None,
+) -> DataFrame:
+    """Join facts to a table of any size, spreading each crowded key over tasks in proportion to its facts.
+
+    The keys are counted first: in the facts, or in a ``census`` that holds the same keys and is cheaper to read.
+    Only the entries that share a crowded key's hash bucket are copied. The key's facts are parted by ``spread_by``,
+    or else by the partition that they come from, which also parts identical rows.
+    """
+    spark = facts.sparkSession
     hashed = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys])
     bucket = F.pmod(hashed, F.lit(_BUCKETS_PER_TASK * shuffle_width(spark)))
-    counts = dict(facts.groupBy(bucket).count().collect())
+    counts = dict((facts if census is None else census).groupBy(bucket).count().collect())
     share = _join_share(spark, sum(counts.values()))
     crowded = [f"{number}L, {math.ceil(rows / share)}" for number, rows in counts.items() if rows > share]
     if not crowded:
-        return facts.join(table.hint("merge"), list(keys), how)
+        return facts.join(table, list(keys), how)
     salts = F.coalesce(F.try_element_at(F.expr(f"map({', '.join(crowded)})"), bucket), F.lit(1))
-    # The partition that a row comes from also parts identical rows, and is the same when a task is repeated.
-    salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
+    spread = F.spark_partition_id() if spread_by is None else F.hash(spread_by)
+    salted = facts.withColumn("_salt", F.pmod(spread, salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def crowded_values(df: DataFrame, key: str) -> list:
