@@ -18,7 +18,7 @@ from skytally.llm.batches import numbers
 from skytally.llm.components import connected_components
 from skytally.llm.rows import DOCUMENT_KEY, document_key, unwrap, wrap
 from skytally.llm.shingles import shingle_sets
-from skytally.operators.skew import salted_join
+from skytally.operators.skew import salted_join, spread_join
 from skytally.workspace import Keep, store, working_tables
 
 _SUFFIX_WORDS = [f"suffix{word}" for word in range(4)]
@@ -46,7 +46,7 @@ def similar_pairs(docs: DataFrame, threshold: float = 0.8, words: int = 5) -> Si
     """
     with working_tables(docs.sparkSession, "jaccard") as keep:
         join = _PrefixJoin(docs, threshold, words, keep)
-        pairs = join.verify(join.candidates_across(join.postings.withColumn("group", F.col("entry.doc_id"))))
+        pairs = join.verify(keep(join.candidates_across(join.postings.withColumn("group", F.col("entry.doc_id")))))
         return Similarities(store(pairs, "similar-pairs"), store(join.members(), "equal-sets"))
 
 
@@ -85,7 +85,7 @@ def _classes(docs: DataFrame, threshold: float, words: int) -> DataFrame:
         families = connected_components(join.verify(anchored).drop("jaccard"), keep)
         grouped = join.postings.drop("anchor").join(families, F.col("entry.doc_id") == F.col("node"), "left")
         grouped = keep(grouped.select("token", "entry", F.coalesce("component", "entry.doc_id").alias("group")))
-        bridges = join.verify(join.candidates_across(grouped).join(anchored, ["left", "right"], "left_anti"))
+        bridges = join.verify(keep(join.candidates_across(grouped).join(anchored, ["left", "right"], "left_anti")))
         components = connected_components(families.union(bridges.drop("jaccard")).union(join.members()), keep)
         placed = join.documents.join(components, F.col("doc_id") == F.col("node"), "left")
         results = F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
@@ -163,11 +163,15 @@ class _PrefixJoin:
         return self.candidates(met.where("other_group = largest OR other_group > group"))
 
     def verify(self, candidates: DataFrame) -> DataFrame:
-        """``left_id``, ``right_id`` and ``jaccard`` of the candidates that are similar indeed."""
-        for side in ("left", "right"):
-            key, contents = F.struct("doc_id", "set_hash"), F.struct("size", "tokens")
-            candidates = candidates.join(self._sets.select(key.alias(side), contents.alias(f"{side}_set")), side)
-        measured = candidates.select(
+        """``left_id``, ``right_id`` and ``jaccard`` of the stored candidates that are similar indeed.
+
+        An anchor is in as many pairs as its family has members, so its pairs are spread over tasks by their other set.
+        """
+        key, contents, fetched = F.struct("doc_id", "set_hash"), F.struct("size", "tokens"), candidates
+        for side, other in (("left", "right"), ("right", "left")):
+            sets = self._sets.select(key.alias(side), contents.alias(f"{side}_set"))
+            fetched = spread_join(fetched, sets, [side], spread_by=F.col(other), census=candidates)
+        measured = fetched.select(
             F.col("left.doc_id").alias("left_id"),
             F.col("right.doc_id").alias("right_id"),
             (F.col("left_set.size") + F.col("right_set.size")).alias("sizes"),
