@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skytally.operators.columns import stack, with_columns_once
 from skytally.operators.ranking import rank_within_group
-from skytally.operators.skew import salted_join
+from skytally.operators.skew import salted_join, spread_join
 from skytally.session import task_share
 from skytally.workspace import Keep, store, working_tables
 
@@ -137,7 +137,10 @@ def _parents(parsed: DataFrame, keep: Keep) -> DataFrame:
 
 
 def _lineage(linked: DataFrame, keep: Keep) -> DataFrame:
-    """Add ``conversation_id`` and ``depth``. Each step doubles how far back the unfinished messages have looked."""
+    """Add ``conversation_id`` and ``depth``. Each step doubles how far back the unfinished messages have looked.
+
+    All messages of a conversation end up looking at its opening, so those of a large one are spread over tasks.
+    """
     opens = F.isnull("parent_id")
     current = linked.withColumns(
         {"ancestor": F.coalesce("parent_id", "message_id"), "depth": (~opens).cast("long"), "finished": opens}
@@ -149,6 +152,6 @@ def _lineage(linked: DataFrame, keep: Keep) -> DataFrame:
         )
         finished.append(current.where("finished"))
         depth = (F.col("depth") + F.col("above.depth")).alias("depth")
-        climbed = climbing.join(above, "ancestor")
+        climbed = spread_join(climbing, above, ["ancestor"], spread_by=F.col("message_id"))
         current = keep(climbed.select("message_id", "parent_id", "above.ancestor", depth, "above.finished"))
     return stack([*finished, current]).drop("finished").withColumnRenamed("ancestor", "conversation_id")
