@@ -132,8 +132,7 @@ def _learn_and_score(
     past, later = examples.where(is_past & F.isnotnull("label")), examples.where(~is_past)
     spark = examples.sparkSession
     if past.isEmpty():
-        with publishing(spark, model_path) as draft:
-            write_json_lines(spark.range(1).select(F.lit(baseline).alias("baseline")), draft)
+        write_json_lines(spark.range(1).select(F.lit(baseline).alias("baseline")), model_path)
         return later.withColumn("estimate", F.lit(read_json_lines(spark, model_path, "baseline double").first()[0]))
     model = learner.fit(past.select("features", "label"))
     with publishing(spark, model_path) as draft:

@@ -74,15 +74,25 @@ def set_aside(spark: SparkSession, folder: str, table: str) -> None:
 
 
 @contextmanager
-def publishing(spark: SparkSession, path: str) -> Iterator[str]:
+def publishing(spark: SparkSession, path: str, depth: int = 0) -> Iterator[str]:
     """Gives a new path to write to, which takes the place of ``path`` once the block has succeeded.
 
     Readers never see half a result and a job can be run again. An earlier result is set aside, not deleted.
+    With a ``depth``, only the written folders so many levels down take the place of their namesakes, one by one.
     """
     draft = _new_path_beside(spark, path, "_drafts")
     yield draft
-    set_aside(spark, path, path)
-    move(spark, draft, path)
+    _swap_in(spark, draft, path, depth, table=path)
+
+
+def _swap_in(spark: SparkSession, source: str, target: str, depth: int, table: str) -> None:
+    if depth:
+        make_folder(spark, target)
+        for name in subfolders(spark, source):
+            _swap_in(spark, f"{source}/{name}", f"{target}/{name}", depth - 1, table)
+    else:
+        set_aside(spark, target, table)
+        move(spark, source, target)
 
 
 def _new_path_beside(spark: SparkSession, path: str, hidden: str) -> str:

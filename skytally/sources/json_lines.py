@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skytally.session import run_side_by_side
-from skytally.sources.filesystem import MARK_SUCCESS
+from skytally.sources.filesystem import MARK_SUCCESS, publishing
 
 
 def as_json(df: DataFrame) -> DataFrame:
@@ -16,8 +16,9 @@ def as_json(df: DataFrame) -> DataFrame:
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
-    """Make the rows the whole content of a dataset. No record of an earlier result remains."""
-    df.write.mode("overwrite").options(**MARK_SUCCESS).json(path)
+    """Make the rows the whole content of a dataset. If they cannot all be written, the earlier result stands."""
+    with publishing(df.sparkSession, path) as draft:
+        df.write.options(**MARK_SUCCESS).json(draft)
 
 
 def write_all_json_lines(spark: SparkSession, datasets: Mapping[str, DataFrame], base_path: str) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skytally.sources.filesystem import MARK_SUCCESS, is_complete, publishing, subfolders
+from skytally.sources.filesystem import MARK_SUCCESS, is_complete, publishing, set_aside, subfolders
 from skytally.sources.layouts import LAYOUTS
 
 
@@ -29,8 +29,8 @@ def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Rewrite the partitions of a table that the rows fall in, and leave all others as they are."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(path)
+    with publishing(df.sparkSession, path, depth=len(partition_by)) as draft:
+        df.write.partitionBy(*partition_by).parquet(draft)
 
 
 class BatchTable:
@@ -49,9 +49,9 @@ class BatchTable:
         self._schema = schema
 
     def write(self, batch: int, rows: DataFrame, partition_by: Sequence[str] = (), **options: object) -> None:
-        """Store the rows as one batch."""
-        writer = rows.write.mode("overwrite").options(**MARK_SUCCESS, **options)
-        writer.partitionBy(*partition_by).parquet(self.folder(batch))
+        """Store the rows as one batch. What an earlier attempt at it left is set aside."""
+        set_aside(self._spark, self.folder(batch), self._path)
+        rows.write.options(**MARK_SUCCESS, **options).partitionBy(*partition_by).parquet(self.folder(batch))
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, ascending. Only the newest ones can be unfinished."""

@@ -12,9 +12,9 @@ from skytally.sources.change_log import ChangeLog, by_hash
 from skytally.sources.csv import MULTILINE_MARKER, read_csv, read_data_lines
 from skytally.sources.datasets import read_dataset, write_dataset
 from skytally.sources.filesystem import exists
-from skytally.sources.json_lines import publish_json_lines
+from skytally.sources.json_lines import publish_json_lines, read_json_lines
 from skytally.sources.layouts import LAYOUTS
-from skytally.sources.tables import publish_table
+from skytally.sources.tables import publish_table, replace_partitions
 from skytally.workspace import CHECKPOINT_DIR, is_file_scan, new_folder, store, working_tables
 from tests.support import assert_rows, rows_of, settings
 
@@ -62,6 +62,24 @@ def test_a_second_json_result_replaces_the_first(spark, tmp_path):
     assert_rows(publish_json_lines(spark.range(2, numPartitions=1), str(tmp_path / "numbers")), [(0,), (1,)])
 
 
+def test_a_failed_json_write_leaves_the_earlier_result(spark, tmp_path):
+    path = str(tmp_path / "numbers")
+    publish_json_lines(spark.range(2), path)
+    with pytest.raises(Exception, match="bad row"):
+        publish_json_lines(spark.range(9).selectExpr("if(id = 7, raise_error('bad row'), id) AS id"), path)
+    assert_rows(read_json_lines(spark, path, "id long"), [(0,), (1,)])
+
+
+def test_replacing_partitions_keeps_the_others_and_sets_the_old_ones_aside(spark, tmp_path):
+    path, schema, months = str(tmp_path / "table"), "value string, year int, month int", ["year", "month"]
+    old, new = [("old", 2016, 1), ("old", 2016, 2)], [("new", 2016, 2), ("new", 2017, 1)]
+    for rows in (old, new, []):
+        replace_partitions(spark.createDataFrame(rows, schema), path, months)
+    assert_rows(spark.read.parquet(path), [old[0], *new])
+    (replaced,) = (tmp_path / "_replaced").iterdir()
+    assert_rows(spark.read.parquet(str(replaced)).select("value"), [("old",)])
+
+
 def test_json_text_denotes_the_nested_records(spark, archive):
     data_dir = archive(
         city_attributes=[("A", 'Ünï "X"', "UTC")],
