@@ -27,7 +27,8 @@ def daily_ranges(samples: DataFrame) -> DataFrame:
     """Each day's ``low`` and ``high``, their ``spread``, and the earliest local time of each."""
     lowest = F.min(F.struct("value", "local_time"))
     highest = F.min(F.struct((-F.col("value")).alias("depth"), "local_time"))
-    return _by_day(samples).agg(
+    # A minimum of structs makes each task sort its rows, which is fastest on a numeric first column.
+    ranges = samples.groupBy(F.col("local_day").alias("day"), "city", "country").agg(
         F.count("*").alias("samples"),
         F.min("value").alias("low"),
         F.max("value").alias("high"),
@@ -35,6 +36,7 @@ def daily_ranges(samples: DataFrame) -> DataFrame:
         lowest["local_time"].alias("low_time"),
         highest["local_time"].alias("high_time"),
     )
+    return ranges.select(*_PLACE, *ranges.drop(*_PLACE).columns)
 
 
 def anomalies(samples: DataFrame, reach: int = 7) -> DataFrame:
