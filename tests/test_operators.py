@@ -16,7 +16,7 @@ from skytally.operators.quantiles import exact_percentiles, with_median_and_mad
 from skytally.operators.ranking import rank_within_group, top_k_per_group
 from skytally.operators.sampling import draw_without_replacement
 from skytally.operators.sequences import asof_join, equal_value_runs, intervals, trailing_stats
-from skytally.operators.skew import lookup_join, split_crowded
+from skytally.operators.skew import lookup_join, split_crowded, spread_join
 from skytally.operators.statistics import group_mean, group_mode, group_stats, merge_means, merge_stats
 from skytally.session import BROADCAST_BYTES, MAX_GROUP_ROWS
 from tests.support import AS_IF_HUGE, assert_rows, plan_of, rows_of, settings
@@ -225,3 +225,12 @@ def test_a_mass_of_equal_points_are_each_others_neighbours(spark):
     found = nearest_neighbours(spark.createDataFrame(rows, "name string, point array<double>"), "name", 5, 32)
     summary = found.groupBy("name").agg(F.count_distinct("neighbour"), F.min("distance"), F.max("distance"))
     assert_rows(summary, [(name, 5, *[5.0 if name == "far" else 0.0] * 2) for name, _ in rows])
+
+
+def test_a_crowded_key_is_spread_even_if_its_facts_lie_in_one_partition(spark):
+    facts = spark.range(3000, numPartitions=1).selectExpr("if(id < 2000, 0, id) AS key", "id")
+    table = spark.range(2500).selectExpr("id AS key", "-id AS value")
+    with settings(spark, AS_IF_HUGE):
+        joined = spread_join(facts, table, ["key"], spread_by=F.col("id"), census=facts.select("key"))
+        assert_rows(joined, rows_of(facts.join(table, "key")))
+        assert max(Counter(rows_of(joined.select(F.spark_partition_id()))).values()) < 700

@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 from itertools import count
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -223,3 +224,12 @@ def test_a_backfill_that_stops_after_one_delivery_is_finished_by_the_next(spark,
         patch.setattr(StreamJob, "catch_up", catch_up_then_fail)
         stream_deduplicate_readings(spark, data_dir, str(tmp_path))
     assert stream_deduplicate_readings(spark, data_dir, str(tmp_path)).count() == 6
+
+
+@pytest.mark.parametrize(("limit", "partitions"), [({"spark.dynamicAllocation.maxExecutors": "50"}, 200), ({}, 64)])
+def test_state_is_partitioned_for_the_cluster_that_an_application_may_grow_to(limit, partitions):
+    chosen = {"spark.dynamicAllocation.enabled": "true", "spark.executor.cores": "4", **limit}
+    session = Mock(**{"sparkContext.defaultParallelism": 4})
+    session.conf.get = lambda key, default="64": chosen.get(key, default)
+    StreamJob(session, [], Mock()).start()
+    session.conf.set.assert_any_call("spark.sql.shuffle.partitions", partitions)
