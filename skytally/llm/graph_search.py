@@ -13,6 +13,7 @@ from skytally.llm.neighbour_graph import NeighbourIndex, merge_lists, pack_codes
 from skytally.llm.vectors import as_matrix, is_usable, one_per_id
 from skytally.operators.columns import stack
 from skytally.operators.ranking import top_k_per_group
+from skytally.operators.skew import spread_join
 from skytally.workspace import store, working_tables
 
 _OFFERS = "query_id long, nodes array<long>, scores array<float>"
@@ -41,7 +42,9 @@ def search(
         walks, pages, ended = _start(asked, index.entrance_count), index.entrances, []
         while True:
             visits = walks.select("query_id", "code", "floor", F.explode("pivots").alias("pivot"))
-            offers = visits.join(pages, "pivot").mapInArrow(_look_around, _OFFERS)
+            # Nearly every walk passes through the hubs of the graph.
+            opened = spread_join(visits, pages, ["pivot"], spread_by=F.col("query_id"))
+            offers = opened.mapInArrow(_look_around, _OFFERS)
             by_query = stack([walks.drop("floor", "pivots"), offers]).repartition("query_id")
             stepped = keep(by_query.sortWithinPartitions("query_id").mapInArrow(advance, _WALKS))
             ended.append(stepped.where(F.size("pivots") == 0).select("query_id", F.explode("nodes").alias("node")))

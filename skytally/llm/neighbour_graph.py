@@ -19,6 +19,7 @@ from skytally.llm.batches import changes, flatten, nested, numbers, places, runs
 from skytally.llm.vectors import as_matrix, distinct_points, is_usable, one_per_id, usual_dimension, with_points
 from skytally.operators.columns import stack
 from skytally.operators.ranking import top_k_per_group
+from skytally.operators.skew import spread_join
 from skytally.workspace import store, working_tables
 
 _PAGES = "pivot long, nodes array<long>, codes binary, scales array<float>"
@@ -130,7 +131,9 @@ def _neighbourhoods(graph: DataFrame, degree: int) -> DataFrame:
 
 
 def _gather(members: DataFrame, graph: DataFrame) -> DataFrame:
-    described = members.join(graph.select("node", "code", "scale", "floor"), "node")
+    """The members with their codes, by pivot. A hub is a member wherever it was chosen, so it is spread over tasks."""
+    codes, chosen = graph.select("node", "code", "scale", "floor"), graph.select(F.explode("nodes").alias("node"))
+    described = spread_join(members, codes, ["node"], spread_by=F.col("pivot"), census=chosen)
     return described.repartition("pivot").sortWithinPartitions("pivot")
 
 

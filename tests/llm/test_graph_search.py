@@ -7,7 +7,7 @@ from skytally.llm.neighbour_graph import build_index
 from skytally.llm.queries import nearest_neighbours, read_table
 from skytally.llm.recall import exact_neighbours, measure_recall
 from tests.llm.corpora import with_clashing_columns
-from tests.support import assert_rows
+from tests.support import AS_IF_HUGE, assert_rows, settings
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -47,6 +47,14 @@ def test_descent_finds_the_neighbours_and_new_queries_find_their_cluster(spark):
     assert measure_recall(found, exact_neighbours(index, asked, k=10)) == pytest.approx(share)
 
 
+def test_a_page_that_every_query_visits_loses_none_of_them(spark):
+    vectors, queries = np.split(np.random.default_rng(1).normal(size=(340, 4)), [40])
+    index = build_index(table(spark, vectors))
+    with settings(spark, AS_IF_HUGE):
+        found = search(index, table(spark, queries, 10_000), k=3)
+    assert recall(found, dict(enumerate(queries, 10_000)), vectors, 3) == 1
+
+
 def test_odd_rows_and_ties(spark):
     unusable = [None, [0.0, 0.0], [9.0, None], [9.0, float("nan")], [float("inf"), 1.0], [9.0, 0.0, 0.0]]
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [-1.0, 0.0]), (2, [2.0, 5.0]), (None, [9.0, 0.0])]
