@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.llm.embedding_dedup import near_duplicate_vectors
-from skytally.llm.graph_search import search
 from skytally.llm.jaccard_join import similarity_classes
 from skytally.llm.language_id import LanguageModel, identify_languages, train_language_model
 from skytally.llm.line_dedup import remove_repeated_lines
 from skytally.llm.mixing import balance_sources, list_sources, word_count
 from skytally.llm.neighbour_graph import build_index
 from skytally.llm.packing import cut_into_pieces, pack_pieces
+from skytally.llm.recall import search_to_recall
 from skytally.llm.span_dedup import remove_repeated_spans
 from skytally.llm.token_counts import count_tokens, read_vocabulary
 
@@ -51,9 +51,9 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
 
 
 def nearest_neighbours(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """For every twentieth embedding, the 20 others found with the largest inner product."""
+    """For every twentieth embedding, the 20 others with the largest inner product, at a recall of 0.9 or more."""
     embeddings = read_table(spark, corpus_dir, "embeddings")
-    return search(build_index(embeddings), embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+    return search_to_recall(build_index(embeddings), embeddings.where(F.col("vec_id") % 20 == 0), k=20, target=0.9)
 
 
 def duplicate_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:

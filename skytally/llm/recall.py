@@ -1,5 +1,7 @@
-"""Measuring an approximate search against brute force, to choose its settings for a corpus."""
+"""Measuring an approximate search against brute force, and widening it until it finds enough."""
 
+import logging
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -8,18 +10,80 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.batches import broadcast_model
-from skytally.llm.neighbour_graph import NeighbourIndex
+from skytally.llm.graph_search import search
+from skytally.llm.neighbour_graph import NeighbourIndex, random_group
 from skytally.llm.vectors import as_matrix, is_usable, one_per_id
+from skytally.operators.columns import stack
 from skytally.operators.ranking import top_k_per_group
 from skytally.sources.tables import empty_table
+from skytally.workspace import Keep, store, working_tables
 
 _SCORED = "query_id long, vec_id long, score double"
+_STANDARD_ERRORS = 3
+_ROUNDING = 1e-12
+
+_log = logging.getLogger(__name__)
+
+
+def search_to_recall(
+    index: NeighbourIndex, queries: DataFrame, k: int, target: float = 0.9, beam: int = 256, max_queries: int = 1000
+) -> DataFrame:
+    """Like :func:`search`, but the beam doubles until the share ``target`` of the true neighbours is found.
+
+    A fixed beam finds ever fewer of them as the table grows. So each result is compared with brute force on a
+    sample of ``max_queries``, whose mean recall must clear the target by three standard errors. Once a wider walk
+    would read about as many vectors as the index holds, all queries are answered by brute force instead.
+    """
+    with working_tables(queries.sparkSession, "recall") as keep:
+        exact, beam = keep(exact_neighbours(index, queries, k, max_queries)), max(beam, k + 1)
+        while True:
+            found = search(index, queries, k, beam, stride=math.ceil(beam / 4))
+            recall, error = _estimate_recall(found, exact)
+            _log.info("A beam of %d has a recall of %.4f, with a standard error of %.4f.", beam, recall, error)
+            if recall - _STANDARD_ERRORS * error >= target:
+                return found
+            beam *= 2
+            # A walk reads a page for each node of its beam, and the entrances are pages that hold every node.
+            if beam >= index.entrance_count:
+                _log.info("Comparing every query with every vector.")
+                return _search_exactly(index, queries, k, max_queries, keep)
 
 
 def exact_neighbours(index: NeighbourIndex, queries: DataFrame, k: int, max_queries: int = 1000) -> DataFrame:
     """The true ``k`` nearest others of a random sample of at most ``max_queries``, by one scan of all vectors."""
     usable = one_per_id(queries).where(is_usable(index.dimension))
-    sample = usable.orderBy(F.xxhash64("vec_id")).limit(max_queries).toArrow()
+    return _scan(index, usable.orderBy(F.xxhash64("vec_id")).limit(max_queries), k)
+
+
+def measure_recall(found: DataFrame, exact: DataFrame) -> float | None:
+    """The share of the exact neighbours that a search has found, or None if there are none."""
+    marked = exact.join(found.select("query_id", "vec_id", "rank"), ["query_id", "vec_id"], "left")
+    return marked.agg(F.avg(F.isnotnull("rank").cast("int"))).first()[0]
+
+
+def _estimate_recall(found: DataFrame, exact: DataFrame) -> tuple[float, float]:
+    """The sampled queries' mean recall and its standard error. A vector that ties with a true neighbour is one."""
+    bar = F.min("score") - _ROUNDING * F.abs(F.min("score"))
+    wanted = exact.groupBy("query_id").agg(bar.alias("bar"), F.count("*").alias("wanted"))
+    share = F.count_if(F.col("score") >= F.col("bar")) / F.max("wanted")
+    shares = wanted.join(found, "query_id", "left").groupBy("query_id").agg(share.alias("share"))
+    mean, deviation, count = shares.agg(F.avg("share"), F.stddev("share"), F.count("*")).first()
+    return (mean, (deviation or 0.0) / math.sqrt(count)) if count else (1.0, 0.0)
+
+
+def _search_exactly(index: NeighbourIndex, queries: DataFrame, k: int, per_scan: int, keep: Keep) -> DataFrame:
+    """The ranked true neighbours of all queries, of which each scan takes about ``per_scan``."""
+    asked = keep(one_per_id(queries).where(is_usable(index.dimension)))
+    scans = max(math.ceil(asked.count() / per_scan), 1)
+    turn = random_group(F.col("vec_id"), scans, seed=3)
+    scored = stack([keep(_scan(index, asked.where(turn == scan), k)) for scan in range(scans)])
+    best = top_k_per_group(scored, ["query_id"], [F.desc("score"), F.col("vec_id")], k)
+    return store(best.select("query_id", F.col("position").alias("rank"), "vec_id", "score"), "neighbours")
+
+
+def _scan(index: NeighbourIndex, queries: DataFrame, k: int) -> DataFrame:
+    """The true ``k`` nearest others of usable queries that are few enough to broadcast."""
+    sample = queries.toArrow()
     if not sample.num_rows:
         return empty_table(queries.sparkSession, _SCORED)
     pairs = zip(sample["vec_id"].to_pylist(), as_matrix(sample["embedding"].combine_chunks()))
@@ -28,18 +92,15 @@ def exact_neighbours(index: NeighbourIndex, queries: DataFrame, k: int, max_quer
     def best_of_each_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, vectors = batch["vec_id"].to_numpy(), as_matrix(batch["embedding"])
+            size, found = min(k + 1, len(ids)), []
             for query_id, query in asked.value.items():
-                scores = vectors @ query
-                best = np.lexsort((ids, -scores))[: k + 1]
-                columns = [np.full(len(best), query_id), ids[best], scores[best]]
-                yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
+                # Unlike a matrix product, this rounds equal vectors alike wherever they lie in the batch.
+                scores = np.einsum("ij,j->i", vectors, query)
+                near = np.flatnonzero(scores >= np.partition(scores, -size)[-size])
+                best = near[np.lexsort((ids[near], -scores[near]))[:size]]
+                found.append((np.full(len(best), query_id), ids[best], scores[best]))
+            yield pa.record_batch([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
 
     scored = index.vectors.select("vec_id", "embedding").mapInArrow(best_of_each_batch, _SCORED)
     others = scored.where(F.col("vec_id") != F.col("query_id"))
     return top_k_per_group(others, ["query_id"], [F.desc("score"), F.col("vec_id")], k).drop("position")
-
-
-def measure_recall(found: DataFrame, exact: DataFrame) -> float | None:
-    """The share of the exact neighbours that a search has found, or None if there are none."""
-    marked = exact.join(found.select("query_id", "vec_id", "rank"), ["query_id", "vec_id"], "left")
-    return marked.agg(F.avg(F.isnotnull("rank").cast("int"))).first()[0]

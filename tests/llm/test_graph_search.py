@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -5,7 +7,7 @@ from pyspark.sql import functions as F
 from skytally.llm.graph_search import search
 from skytally.llm.neighbour_graph import build_index
 from skytally.llm.queries import nearest_neighbours, read_table
-from skytally.llm.recall import exact_neighbours, measure_recall
+from skytally.llm.recall import exact_neighbours, measure_recall, search_to_recall
 from tests.llm.corpora import with_clashing_columns
 from tests.support import AS_IF_HUGE, assert_rows, settings
 
@@ -70,6 +72,32 @@ def test_odd_rows_and_ties(spark):
 def test_an_empty_index_finds_nothing(spark):
     index = build_index(spark.createDataFrame([], SCHEMA))
     assert search(index, table(spark, np.ones((2, 1))), k=5).collect() == []
+    assert search_to_recall(index, table(spark, np.ones((2, 1))), k=5).collect() == []
+
+
+def test_only_a_beam_that_is_too_narrow_is_widened(spark, caplog):
+    vectors, queries = np.split(np.random.default_rng(2).normal(size=(4100, 32)), [4000])
+    index = build_index(table(spark, vectors), degree=12)
+    with caplog.at_level("INFO", "skytally.llm.recall"):
+        search_to_recall(index, table(spark, queries, 10_000), k=10, beam=48)
+        assert len(caplog.records) == 1
+        caplog.clear()
+        found = search_to_recall(index, table(spark, queries, 10_000), k=10, beam=24)
+    (_, first, _), *_, (_, last, _) = (record.args for record in caplog.records)
+    assert first < 0.9 <= last == pytest.approx(recall(found, dict(enumerate(queries, 10_000)), vectors, 10))
+
+
+def test_a_graph_that_leads_nowhere_ends_in_brute_force_for_all_queries(spark, tmp_path, monkeypatch):
+    vectors = np.random.default_rng(3).normal(size=(300, 8))
+    table(spark, vectors).write.parquet(str(tmp_path / "embeddings.parquet"))
+    index = build_index(table(spark, vectors), max_steps=0)
+    index = replace(index, pages=index.pages.limit(0))
+    found = search_to_recall(index, table(spark, vectors), k=5, max_queries=100)
+    assert recall(found, dict(enumerate(vectors)), vectors, 5) == 1
+
+    monkeypatch.setattr("skytally.llm.queries.build_index", lambda embeddings: index)
+    queries = {vec_id: vectors[vec_id] for vec_id in range(0, len(vectors), 20)}
+    assert recall(nearest_neighbours(spark, str(tmp_path)), queries, vectors, 20) == 1
 
 
 def test_recall_on_a_corpus(spark, small_archive):
