@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skytally.llm.jaccard_join import drop_near_duplicates
 from skytally.llm.language_id import keep_identified
-from skytally.llm.line_dedup import remove_repeated_lines
+from skytally.llm.line_dedup import ShortRepeats, remove_repeated_lines
 from skytally.llm.mixing import mix_sources
 from skytally.llm.packing import pack_pieces
 from skytally.llm.queries import SEQUENCE_TOKENS, learn_languages, read_table, source_weights, token_pieces
@@ -40,12 +40,13 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut runs of lines that have occurred before, update ``n_chars``, and drop the documents that this leaves blank.
 
+    Repeats of one or two lines go too, unless they are so short and rare that they may be chance.
     Rows from which nothing is cut stay as they are, null and empty texts too. The smaller id keeps a run, a null
     id comes last, and rows equal in id and text fare alike.
     """
     prepare(spark)
     others = F.struct("*").withField("text", F.lit(None).cast("string")).alias("row")
-    cut = remove_repeated_lines(docs.select("doc_id", "text", others))
+    cut = remove_repeated_lines(docs.select("doc_id", "text", others), short=ShortRepeats())
     cut = with_columns_once(cut, {"text": F.col("text"), "changed": F.size("removed_spans") > 0})
     n_chars = F.when(F.col("changed"), F.length("text")).otherwise(F.col("row.n_chars"))
     return unwrap(cut.where(~F.col("changed") | F.col("text").rlike(r"\S")), text=F.col("text"), n_chars=n_chars)

@@ -2,27 +2,43 @@
 
 Of every window of consecutive lines, the line with the smallest hash is a fingerprint. Equal windows choose
 the same line, so any repeat as long as a window is certain to share a fingerprint with its original, though
-only about two in ``window + 1`` lines are ever compared.
+only about two in ``window + 1`` lines are ever compared. Shorter repeats take a second pass, over every line.
 """
 
 import re
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.batches import nested, places, runs
+from skytally.llm.batches import hash_ranges, nested, places, runs
 from skytally.llm.repeats import Units, cut_occurrences, later_occurrences, map_units, recurring
 from skytally.llm.rows import DOCUMENT_KEY
-from skytally.workspace import working_tables
+from skytally.operators.columns import stack
+from skytally.operators.skew import salted_join
+from skytally.workspace import Keep, working_tables
 
 _LINE = re.compile(r"^[^\S\n]*\S.*", re.MULTILINE)
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
-    """Cut from ``text`` every run of at least ``min_lines`` lines that has occurred before, and nothing else.
+@dataclass(frozen=True)
+class ShortRepeats:
+    """Which repeats of fewer lines than a window are no chance match.
 
+    They have ``min_words`` words or more in all, or occur in ``min_documents`` documents or more, or are a whole
+    document that repeats a whole document.
+    """
+
+    min_words: int = 5
+    min_documents: int = 10
+
+
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, short: ShortRepeats | None = None) -> DataFrame:
+    """Cut from ``text`` every run of at least ``min_lines`` lines that has occurred before.
+
+    Of shorter runs that have occurred before, those go that ``short`` describes, and nothing else is cut.
     "Before" is in a document with a smaller ``doc_id``, or starting earlier in the same one. Blank lines and
     differences in white space are ignored. ``removed_spans`` lists what was cut, as ranges of code points.
 
@@ -37,6 +53,9 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
         winnowed = map_units(docs, _lines, partial(_winnow, window=min_lines), "fingerprint long, context array<long>")
         matches = recurring(keep(winnowed), "fingerprint", keep)
         repeats = later_occurrences(keep(_extend(matches, min_lines)), ["fingerprint", "run"], keep)
+        if short and min_lines > 1:
+            found = [repeats, _short_repeats(docs, min_lines, short, keep)]
+            repeats = stack(part.select(*DOCUMENT_KEY, "first", "last") for part in found)
         return cut_occurrences(docs, repeats, _lines)
 
 
@@ -68,3 +87,38 @@ def _extend(matches: DataFrame, window: int) -> DataFrame:
     return shifted.select(
         *DOCUMENT_KEY, "fingerprint", run.alias("run"), first.alias("first"), (first + window).alias("last")
     )
+
+
+def _short_repeats(docs: DataFrame, window: int, rule: ShortRepeats, keep: Keep) -> DataFrame:
+    """The later occurrences of the runs shorter than a window that meet the rule."""
+    describe = partial(_short_runs, window=window, min_words=rule.min_words)
+    occurrences = keep(map_units(docs, _lines, describe, "size int, run long, distinctive boolean"))
+    place = F.struct(*DOCUMENT_KEY, "first")
+    # Most lines occur once. Leaving them out first spares the shuffle their documents' keys.
+    matches = keep(recurring(occurrences, "run", keep))
+    groups = matches.groupBy("run").agg(
+        F.min(place).alias("earliest"),
+        F.count("*").alias("count"),
+        F.count_distinct(*DOCUMENT_KEY).alias("documents"),
+        F.bool_or("distinctive").alias("distinctive"),
+    )
+    meant = groups.where(F.col("distinctive") | (F.col("documents") >= rule.min_documents))
+    matched = salted_join(matches, keep(meant.select("run", "earliest", "count")), ["run"], "count", place)
+    return matched.where(place != F.col("earliest")).withColumn("last", F.col("first") + F.col("size"))
+
+
+def _short_runs(lines: Units, window: int, min_words: int) -> tuple[np.ndarray, dict]:
+    """Runs of fewer lines than a window. A single repeat of a ``distinctive`` one is no chance."""
+    found, positions = [], np.arange(len(lines.hashes))
+    for size in range(1, window):
+        starts = np.flatnonzero(positions + size <= lines.text_end)
+        hashes, words = hash_ranges(lines.hashes, starts, starts + size), lines.words[starts[:, None] + np.arange(size)]
+        long = words.sum(axis=1) >= min_words
+        # Any other run of several lines that meets the rule is cut line by line.
+        needed = (size == 1) | (long & (words.min(axis=1) < min_words))
+        whole = (lines.text_end - lines.text_start)[starts] == size
+        found.append((starts[needed], np.full(needed.sum(), size, np.int32), hashes[needed], long[needed]))
+        # The inverted hash of a whole document matches only that of another.
+        found.append((starts[whole], np.full(whole.sum(), size, np.int32), ~hashes[whole], whole[whole]))
+    starts, sizes, hashes, distinctive = map(np.concatenate, zip(*found))
+    return starts, {"size": sizes, "run": hashes.view(np.int64), "distinctive": distinctive}

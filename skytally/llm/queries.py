@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skytally.llm.embedding_dedup import near_duplicate_vectors
 from skytally.llm.jaccard_join import similarity_classes
 from skytally.llm.language_id import LanguageModel, identify_languages, train_language_model
-from skytally.llm.line_dedup import remove_repeated_lines
+from skytally.llm.line_dedup import ShortRepeats, remove_repeated_lines
 from skytally.llm.mixing import balance_sources, list_sources, word_count
 from skytally.llm.neighbour_graph import build_index
 from skytally.llm.packing import cut_into_pieces, pack_pieces
@@ -83,9 +83,9 @@ def similar_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def without_repeated_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Every document without the runs of three or more lines that have occurred before."""
+    """Every document without the lines that have occurred before, but for short chance matches."""
     docs = read_table(spark, corpus_dir, "documents").select("doc_id", "text")
-    return _with_removed_chars(remove_repeated_lines(docs))
+    return _with_removed_chars(remove_repeated_lines(docs, short=ShortRepeats()))
 
 
 def packed_pieces(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -19,6 +19,7 @@ def tables(spark, small_archive):
     texts = [None, "", "1234 5678", passage, passage, f"{passage}\n{ending}", prose, prose + " the"]
     planted = [(doc_id, text, None, None, None) for doc_id, text in enumerate(texts, 1000)]
     planted += [planted[3], (None, lines[0], "en", "src0", 1)]
+    planted += [(None, " ".join(rng.choices(english, k=35)), "en", "src0", 1)]
     current = with_clashing_columns(docs.union(spark.createDataFrame(planted, docs.schema)), "score", "removed_spans")
     found = {"input": current}
     for name, stage in corpus_pipeline.STAGES:
@@ -47,6 +48,11 @@ def test_repeated_lines_are_cut(tables):
     assert len(words_of(shortened.text)) == 40 and shortened.n_chars == len(shortened.text)
 
 
+def test_a_document_that_is_one_repeated_line_goes(tables):
+    for name, sizes in [("language_id", [30, 35]), ("line_dedup", [35])]:
+        assert sorted(len(words_of(row.text)) for row in tables[name].where("doc_id IS NULL").collect()) == sizes
+
+
 def test_one_document_of_each_group_stays(tables):
     assert planted_ids(tables["jaccard_join"]) == [1003, 1005, 1006]
     assert tables["jaccard_join"].where("doc_id IS NULL").count() == 1

@@ -1,8 +1,9 @@
 import random
+from collections import Counter
 
 import pytest
 
-from skytally.llm.line_dedup import remove_repeated_lines
+from skytally.llm.line_dedup import ShortRepeats, remove_repeated_lines
 from skytally.llm.queries import read_table, without_repeated_lines
 from tests.llm.corpora import assert_passed_through, documents, with_clashing_columns, without_spans, words_of
 from tests.support import AS_IF_HUGE, settings
@@ -12,11 +13,30 @@ def lines_of(text):
     return [" ".join(words_of(line)) for line in text.split("\n") if line.strip()]
 
 
-def assert_like_brute_force(cleaned, texts, min_lines):
+def short_repeats(texts):
+    """For each document, the places of its lines that lie in a repeat of one or two lines that is no chance."""
+    docs = {doc_id: tuple(lines_of(text)) for doc_id, text in sorted(texts.items())}
+    runs = {
+        doc_id: [(start, lines[start : start + size]) for size in (1, 2) for start in range(len(lines) - size + 1)]
+        for doc_id, lines in docs.items()
+    }
+    spread = Counter(run for own in runs.values() for run in {run for _, run in own})
+    seen, seen_docs, found = set(), set(), {}
+    for doc_id, lines in docs.items():
+        found[doc_id] = set(range(len(lines))) if lines in seen_docs else set()
+        seen_docs.add(lines)
+        for start, run in runs[doc_id]:
+            if run in seen and (len(words_of(" ".join(run))) >= 5 or spread[run] >= 10):
+                found[doc_id].update(range(start, start + len(run)))
+            seen.add(run)
+    return found
+
+
+def assert_like_brute_force(cleaned, texts, min_lines, also_cut=None):
     seen, found = set(), {row.doc_id: row for row in cleaned.collect()}
     assert found.keys() == texts.keys() and any(row.removed_spans for row in found.values())
     for doc_id, text in sorted(texts.items()):
-        lines, repeated = lines_of(text), set()
+        lines, repeated = lines_of(text), set(also_cut[doc_id] if also_cut else ())
         for start in range(len(lines) - min_lines + 1):
             if (run := tuple(lines[start : start + min_lines])) in seen:
                 repeated.update(range(start, start + min_lines))
@@ -54,6 +74,36 @@ def test_odd_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
 
 
+def test_long_or_common_short_repeats_go_and_chance_matches_stay(spark, tmp_path):
+    # All texts, the notice too, are made up for the test.
+    original = "one two three four five\nsix seven eight\nnine ten\nend"
+    cases = [
+        (1, original, original),
+        (1, original, original),
+        (2, "one  two three four five", ""),
+        (3, "x\none two three four five\ny", "x\ny"),
+        (4, "six seven eight\n\nnine ten\nz", "z"),
+        (5, "nine ten\nend", "nine ten\nend"),
+        (6, "nine ten\nend", ""),
+        (7, "a b c d e\nbetween\na b c d e", "a b c d e\nbetween"),
+        (8, None, None),
+        (9, " \n", " \n"),
+        (10, refrain := "\n".join(f"verse {n}\nla la" for n in range(12)), refrain),
+        (100, "Read more\nown 100", "Read more\nown 100"),
+        *[(n, f"Read more\nown {n}", f"own {n}") for n in range(101, 110)],
+        *[(n, f"a b c d\nown {n}", f"a b c d\nown {n}") for n in [200, *range(200, 209)]],
+        (None, "one two three four five", ""),
+    ]
+    spark.createDataFrame(cases, "doc_id long, text string, expected string").write.parquet(
+        str(tmp_path / "documents.parquet")
+    )
+    with settings(spark, AS_IF_HUGE):
+        found = without_repeated_lines(spark, str(tmp_path)).collect()
+    assert Counter((row.doc_id, row.text) for row in found) == Counter((doc_id, text) for doc_id, _, text in cases)
+    blank = remove_repeated_lines(documents(spark, [(1, None)]), short=ShortRepeats())
+    assert blank.collect() == [(1, None, [])]
+
+
 def test_a_corpus(spark, medium_archive):
     texts = {row.doc_id: row.text for row in read_table(spark, medium_archive, "documents").collect()}
-    assert_like_brute_force(without_repeated_lines(spark, medium_archive), texts, 3)
+    assert_like_brute_force(without_repeated_lines(spark, medium_archive), texts, 3, short_repeats(texts))
