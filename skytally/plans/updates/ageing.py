@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from skytally.functions.clock import DAY, HOUR, epoch_second, from_epoch_second, month_number
 from skytally.operators.columns import stack, stack_labelled
-from skytally.operators.statistics import merge_stats
+from skytally.operators.partitioning import spread_in_order
+from skytally.operators.statistics import group_stats, merge_stats
 from skytally.plans.inputs import WeatherData
 from skytally.sources.filesystem import set_aside, subfolders
-from skytally.sources.tables import BatchTable, empty_table
+from skytally.sources.tables import BatchTable, empty_table, unsorted_writes
 from skytally.workspace import output_folder
 
-_PERIOD = ["measure", "city", "tier", "period_start"]
+_PERIOD = ["measure", "city", "period_start"]
 _SCHEMA = (
     "measure string, city string, tier string, period_start timestamp_ntz, "
     "readings bigint, mean double, stdev double, min double, max double"
@@ -50,9 +51,9 @@ class TieredArchive:
             rows = self.read(months)
             length = F.when(due == "day", DAY).otherwise(HOUR)
             start = from_epoch_second(F.floor(epoch_second(F.col("period_start")) / length) * length)
-            aged = rows.where(due.isNotNull()).withColumns({"tier": due, "period_start": start})
-            summaries = merge_stats(aged.withColumnRenamed("readings", "samples"), _PERIOD)
-            self._write(stack([rows.where(due.isNull()), summaries.withColumnRenamed("samples", "readings")]))
+            summaries = _summarize(rows.where(due.isNotNull()).withColumn("period_start", start))
+            tier = F.when(_older_than(as_of, self._hourly_days), "day").otherwise("hour")
+            self._write(stack([rows.where(due.isNull()), summaries.withColumn("tier", tier)]))
         for *superseded, _ in self._folders_by_month().values():
             for folder in superseded:
                 set_aside(self._spark, folder, self._path)
@@ -65,8 +66,9 @@ class TieredArchive:
         return self._spark.read.schema(_SCHEMA).option("recursiveFileLookup", True).parquet(*paths)
 
     def _write(self, rows: DataFrame) -> None:
-        by_month = rows.withColumn("month", _month()).hint("rebalance", "month")
-        self._table.write(max(self._table.batches(), default=-1) + 1, by_month, ["month"])
+        batch = max(self._table.batches(), default=-1) + 1
+        with unsorted_writes(self._spark):
+            self._table.write(batch, rows.withColumn("month", _month()), ["month"], compression="zstd")
 
     def _folders_by_month(self) -> dict[int, list[str]]:
         folders = {}
@@ -76,6 +78,14 @@ class TieredArchive:
         return folders
 
 
+def _summarize(rows: DataFrame) -> DataFrame:
+    """One row per period. Days age as a whole, so a period holds raw readings or summaries, never both."""
+    values = rows.where("tier = 'raw'").select(*_PERIOD, F.col("mean").alias("value"))
+    hours = rows.where("tier = 'hour'").drop("tier").withColumnRenamed("readings", "samples")
+    values, hours = (spread_in_order(part, "period_start", "city") for part in (values, hours))
+    return stack([group_stats(values, _PERIOD), merge_stats(hours, _PERIOD)]).withColumnRenamed("samples", "readings")
+
+
 def _month() -> Column:
     return month_number(F.col("period_start"))
 

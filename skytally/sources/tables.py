@@ -1,14 +1,19 @@
 """Parquet tables: the raw archive, and the tables that jobs keep for later jobs."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skytally.session import default_settings
 from skytally.sources.filesystem import MARK_SUCCESS, is_complete, publishing, set_aside, subfolders
 from skytally.sources.layouts import LAYOUTS
 
+# A task that meets more partitions than this sorts the rest of its rows after all.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": 48}
+
 
 def read_raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw dataset from the archive, where it lies at ``{data_dir}/{name}.parquet``."""
@@ -20,6 +25,11 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).where(F.lit(False))
 
 
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block a writing task keeps a file open per partition, instead of holding and sorting its rows."""
+    return default_settings(spark, _OPEN_FILES)
+
+
 def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make the rows the whole content of a table, and return what it holds."""
     with publishing(df.sparkSession, path) as draft:
