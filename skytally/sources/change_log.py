@@ -66,24 +66,28 @@ class ChangeLog:
         self._clustering = clustering
         self._replace_by = replace_by
 
-    def write(self, batch: int, rows: DataFrame) -> None:
-        """Store the rows as one batch."""
+    def write(self, batch: int, rows: DataFrame, in_ranges: bool = False) -> None:
+        """Store the rows as one batch. Rows that tasks already hold ``in_ranges`` of sections need no shuffle."""
         slot = self._clustering.section.cast("long") * _PLACES_PER_SECTION + self._clustering.place
         rows = rows.select(*self._columns, slot.alias("_slot"), F.lit(batch).cast("long").alias("_batch"))
         if taken_over := [number for number in self.live_batches(batch) if number >= _first_held(batch)]:
             rows = self._current(rows.unionByName(self._scan(taken_over)))
         shelved = rows.withColumn("_shelf", F.floor(F.col("_slot") / (_PLACES_PER_SECTION * _SECTIONS_PER_SHELF)))
-        in_order = shelved.repartitionByRange("_slot").sortWithinPartitions("_shelf", "_slot")
-        self._table.write(batch, in_order, ["_shelf"], **_SMALL_PAGES)
+        ranged = shelved if in_ranges and not taken_over else shelved.repartitionByRange("_slot")
+        in_order = ranged.sortWithinPartitions("_shelf", "_slot")
+        self._table.write(batch, in_order, ["_shelf"], compression="zstd", **_SMALL_PAGES)
 
     def read(self) -> DataFrame:
         """All current rows."""
         return self._current(self._scan(self.live_batches())).select(self._columns)
 
-    def matching(self, wanted: DataFrame, keys: Sequence[str], before: int | None = None) -> DataFrame:
+    def matching(
+        self, wanted: DataFrame, keys: Sequence[str], before: int | None = None, or_nearby: bool = False
+    ) -> DataFrame:
         """The rows that share their keys with a wanted row, as they stood before a batch if one is given.
 
         The keys must decide the section. Only the partitions and pages around the wanted rows are read.
+        With ``or_nearby``, other rows of those pages may come too, which spares a large batch the shuffle of a join.
         """
         batches, wanted = self.live_batches(before), wanted.select(*keys)
         section, place, place_key = self._clustering
@@ -93,6 +97,8 @@ class ChangeLog:
         shelves = {f"_shelf={span[0] // _SECTIONS_PER_SHELF}" for span in spans}
         near = self._scan(batches, shelves).where(_covering(sorted(ranges)))
         is_small = sum(span[3] for span in spans) <= _SMALL_BATCH_SHARE * broadcast_limit(self._spark)
+        if or_nearby and not is_small:
+            return self._current(near).select(self._columns)
         probe = F.broadcast(wanted) if is_small else wanted.distinct().hint("merge")
         return self._current(near.join(probe, list(keys), "left_semi")).select(self._columns)
 

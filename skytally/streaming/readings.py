@@ -1,10 +1,11 @@
 """Streams of single readings: ingesting, deduplicating and pairing them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.operators.cleaning import diagnose_readings
 from skytally.operators.columns import stack, stack_labelled
+from skytally.operators.partitioning import spread_in_order
 from skytally.plans.inputs import WeatherData
 from skytally.plans.quality.validation import UNKNOWN_CITY
 from skytally.sources.change_log import ChangeLog, by_time
@@ -14,6 +15,7 @@ from skytally.streaming.inbox import backfill
 from skytally.streaming.jobs import StreamJob, batchwise_job, persisted
 
 _INSTANT = ["city", "utc_time"]
+_IN_TIME = ["utc_time", "city"]
 _SAMPLES = "city string, country string, utc_time timestamp_ntz, local_time timestamp_ntz, value double"
 
 
@@ -66,13 +68,8 @@ def pairing_job(data: WeatherData, folder: str, measures: tuple[str, str] = ("te
 
     def pair(arrived: DataFrame, batch: int) -> None:
         with persisted(_by_age(seen, arrived, batch)) as known:
-            seen.write(batch, known.where("is_new"))
-            left, right = (
-                known.where(F.col("measure") == name).selectExpr(*_INSTANT, f"value AS {name}", f"is_new AS new_{side}")
-                for side, name in enumerate(measures)
-            )
-            due = left.join(right.hint("merge"), _INSTANT).where("new_0 OR new_1")
-            pairs.write(batch, due.select(*_INSTANT, *measures))
+            seen.write(batch, known.where("is_new"), in_ranges=True)
+            pairs.write(batch, _due_pairs(known, *measures))
 
     return batchwise_job(readings, folder, pair, pairs.all_rows)
 
@@ -82,11 +79,24 @@ def _history(readings: DataFrame, folder: str) -> ChangeLog:
 
 
 def _by_age(seen: ChangeLog, arrived: DataFrame, batch: int) -> DataFrame:
-    """The distinct readings, stored or arrived, at the batch's instants. One that was not stored ``is_new``."""
-    both = stack([arrived, seen.matching(arrived, _INSTANT, before=batch).withColumn("stored", F.lit(True))])
+    """The distinct readings, stored or arrived, around the batch's instants. One that was not stored ``is_new``.
+
+    Each task gets a range of time, so this one shuffle also serves for pairing the readings and for storing them.
+    """
+    stored = seen.matching(arrived, _INSTANT, before=batch, or_nearby=True).withColumn("stored", F.lit(True))
+    both = spread_in_order(stack([arrived, stored]), *_IN_TIME)
     return both.groupBy(*arrived.columns).agg(F.max("stored").isNull().alias("is_new"))
 
 
+def _due_pairs(known: DataFrame, first: str, second: str) -> DataFrame:
+    """Each value of one measure with each of the other at the same city and instant, if either is new."""
+    offer = F.when(F.col("measure") == second, F.struct("value", "is_new"))
+    offered = known.withColumn("partners", F.collect_list(offer).over(Window.partitionBy(*_IN_TIME)))
+    paired = offered.where(F.col("measure") == first).withColumn("partner", F.explode("partners"))
+    due = paired.where("is_new OR partner.is_new")
+    return due.select(*_INSTANT, F.col("value").alias(first), F.col("partner.value").alias(second))
+
+
 def stream_ingest_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check arriving temperatures, add country and local time, and append them to a table exactly once."""
     return backfill(spark, data_dir, ["temperature"], ingest_job, output_dir)

@@ -6,9 +6,11 @@ import pytest
 
 from skytally.operators import partitioning
 from skytally.plans.updates.ageing import age_out_readings
+from skytally.session import BROADCAST_BYTES
 from skytally.sql_definitions import has_sql
+from skytally.streaming.readings import stream_pair_temperature_humidity
 from tests.costs import recorded_costs
-from tests.support import assert_matches_sql, write_archive
+from tests.support import assert_matches_sql, settings, write_archive
 
 # The cities and their readings are made up for these tests. Each city reports every 19 hours for two years.
 CITIES = [f"Town {number}" for number in range(4)]
@@ -64,3 +66,8 @@ def test_rows_of_unknown_size_get_the_tasks_of_any_other_shuffle(spark):
 
 def test_ageing_shuffles_only_the_rows_that_are_due_and_those_once(costs_of):
     assert costs_of(age_out_readings).shuffled_rows < 1.3 * 3 * ROWS
+
+
+def test_large_batches_are_paired_in_one_shuffle_each(spark, costs_of):
+    with settings(spark, {BROADCAST_BYTES: "1000"}):
+        assert costs_of(stream_pair_temperature_humidity).shuffled_rows < 2.5 * 2 * ROWS
