@@ -9,7 +9,7 @@ from skytally.plans.inputs import WeatherData
 from skytally.session import run_side_by_side
 from skytally.sources.filesystem import exists, make_folder, move, subfolders
 from skytally.sources.layouts import CITIES, LAYOUTS
-from skytally.sources.tables import publish_table, read_raw_table
+from skytally.sources.tables import publish_table, read_raw_table, unsorted_writes
 from skytally.streaming.jobs import StreamJob
 from skytally.workspace import output_folder
 
@@ -54,7 +54,8 @@ def backfill(
             publish_table(rows, f"{folder}pending/{name}", ["delivery"])
         make_folder(spark, f"{folder}inbox/{name}")
 
-    run_side_by_side(spark, deal, datasets)
+    with unsorted_writes(spark):
+        run_side_by_side(spark, deal, datasets)
     inbox = open_inbox(spark, f"{folder}inbox", read_raw_table(spark, data_dir, CITIES))
     job = build_job(inbox, folder)
     for number in range(deliveries):

@@ -51,7 +51,7 @@ def deduplication_job(data: WeatherData, folder: str, measure: str = "temperatur
     seen = _history(readings, folder)
 
     def add_unseen(arrived: DataFrame, batch: int) -> None:
-        seen.write(batch, _by_age(seen, arrived, batch).where("is_new"))
+        seen.write(batch, _by_age(seen, arrived, batch).where("is_new"), in_ranges=True)
 
     return batchwise_job(readings, folder, add_unseen, seen.read)
 

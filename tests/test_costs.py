@@ -8,7 +8,7 @@ from skytally.operators import partitioning
 from skytally.plans.updates.ageing import age_out_readings
 from skytally.session import BROADCAST_BYTES
 from skytally.sql_definitions import has_sql
-from skytally.streaming.readings import stream_pair_temperature_humidity
+from skytally.streaming.readings import stream_deduplicate_readings, stream_pair_temperature_humidity
 from tests.costs import recorded_costs
 from tests.support import assert_matches_sql, settings, write_archive
 
@@ -71,3 +71,9 @@ def test_ageing_shuffles_only_the_rows_that_are_due_and_those_once(costs_of):
 def test_large_batches_are_paired_in_one_shuffle_each(spark, costs_of):
     with settings(spark, {BROADCAST_BYTES: "1000"}):
         assert costs_of(stream_pair_temperature_humidity).shuffled_rows < 2.5 * 2 * ROWS
+
+
+def test_large_batches_are_dealt_unsorted_and_deduplicated_in_one_shuffle_each(spark, costs_of):
+    with settings(spark, {BROADCAST_BYTES: "1000"}):
+        costs = costs_of(stream_deduplicate_readings)
+    assert costs.shuffled_rows < 2.5 * ROWS and not costs.sorts_to_publish("temperature")
