@@ -1,7 +1,8 @@
 """Readings reduced to one row per city and UTC clock hour.
 
-The reduction combines before the shuffle, and afterwards the calendar bounds each city's rows, however
-many sensors it has. ``hour`` is the number given by :func:`skytally.functions.clock.epoch_hour`.
+Most cities report at most hourly, so readings are shuffled as they are, by city and week, and reduced afterwards.
+Then the calendar bounds each city's rows, however many sensors it has. ``hour`` is the number given by
+:func:`skytally.functions.clock.epoch_hour`.
 """
 
 from collections.abc import Mapping
@@ -11,10 +12,14 @@ from pyspark.sql import functions as F
 
 from skytally.functions.clock import epoch_hour
 from skytally.operators.columns import stack
+from skytally.operators.partitioning import spread
 from skytally.operators.statistics import group_mode
 
 # The hour leads because sorting is fastest on a numeric first column.
 CITY_HOUR = ["hour", "city"]
+HOUR_IN_WEEK = [*CITY_HOUR, "week"]
+
+_HOURS_PER_WEEK = 7 * 24
 
 
 def with_hour(readings: DataFrame) -> DataFrame:
@@ -22,6 +27,11 @@ def with_hour(readings: DataFrame) -> DataFrame:
     return readings.select("city", epoch_hour(F.col("utc_time")).alias("hour"), "value")
 
 
+def by_week(rows: DataFrame) -> DataFrame:
+    """Add the ``week`` and give each week of a city to one task. Groups by :data:`HOUR_IN_WEEK` then stay in place."""
+    return spread(rows.withColumn("week", F.floor(F.col("hour") / _HOURS_PER_WEEK)), "city", "week")
+
+
 def hourly_means(series: Mapping[str, DataFrame]) -> DataFrame:
     """The mean of each named series of readings, side by side, and the number of ``readings`` in all.
 
@@ -29,7 +39,7 @@ def hourly_means(series: Mapping[str, DataFrame]) -> DataFrame:
     """
     stacked = stack(with_hour(readings).withColumnRenamed("value", name) for name, readings in series.items())
     means = [F.avg(name).alias(name) for name in series]
-    return stacked.groupBy(*CITY_HOUR).agg(*means, F.count("*").alias("readings"))
+    return by_week(stacked).groupBy(*HOUR_IN_WEEK).agg(*means, F.count("*").alias("readings")).drop("week")
 
 
 def hourly_conditions(descriptions: DataFrame) -> DataFrame:

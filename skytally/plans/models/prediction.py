@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.clock import hour_start
 from skytally.functions.weather import CLEAR_SKY, PLAUSIBLE_RANGES, is_plausible, year_angle
+from skytally.operators.partitioning import spread
 from skytally.plans.hourly import CITY_HOUR, hourly_conditions, hourly_means
 from skytally.plans.inputs import WeatherData
 from skytally.plans.models.cycles import daily_means
@@ -68,7 +69,7 @@ def classify_clear_hours(
     mean and the hour's departure from it; an implausible value counts as no departure.
     """
     clear_shares = descriptions.withColumn("value", (F.col("value") == CLEAR_SKY).cast("double"))
-    hours = hourly_means({**measures, "clear_share": clear_shares}).dropna(subset=list(measures))
+    hours = spread(hourly_means({**measures, "clear_share": clear_shares}).dropna(subset=list(measures)), "city")
     features = {}
     for name in measures:
         features[f"usual_{name}"], features[f"unusual_{name}"] = _level_and_departure(name, "city")

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from skytally.operators import partitioning
+from skytally.plans.models.prediction import clear_sky_classifier
 from skytally.plans.updates.ageing import age_out_readings
 from skytally.session import BROADCAST_BYTES
 from skytally.sql_definitions import has_sql
@@ -77,3 +78,7 @@ def test_large_batches_are_dealt_unsorted_and_deduplicated_in_one_shuffle_each(s
     with settings(spark, {BROADCAST_BYTES: "1000"}):
         costs = costs_of(stream_deduplicate_readings)
     assert costs.shuffled_rows < 2.5 * ROWS and not costs.sorts_to_publish("temperature")
+
+
+def test_the_classifier_holds_no_readings_while_it_scans_them(costs_of):
+    assert costs_of(clear_sky_classifier).memory_of_scans(ROWS) == 0
