@@ -32,14 +32,14 @@ def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
 
 def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make the rows the whole content of a table, and return what it holds."""
-    with publishing(df.sparkSession, path) as draft:
+    with publishing(df.sparkSession, path) as draft, unsorted_writes(df.sparkSession):
         df.write.partitionBy(*partition_by).parquet(draft)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Rewrite the partitions of a table that the rows fall in, and leave all others as they are."""
-    with publishing(df.sparkSession, path, depth=len(partition_by)) as draft:
+    with publishing(df.sparkSession, path, depth=len(partition_by)) as draft, unsorted_writes(df.sparkSession):
         df.write.partitionBy(*partition_by).parquet(draft)
 
 

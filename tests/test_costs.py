@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from skytally.operators import partitioning
+from skytally.plans.ingest.enrichment import enrich_measures
 from skytally.plans.models.prediction import clear_sky_classifier
 from skytally.plans.updates.ageing import age_out_readings
 from skytally.session import BROADCAST_BYTES
@@ -82,3 +83,7 @@ def test_large_batches_are_dealt_unsorted_and_deduplicated_in_one_shuffle_each(s
 
 def test_the_classifier_holds_no_readings_while_it_scans_them(costs_of):
     assert costs_of(clear_sky_classifier).memory_of_scans(ROWS) == 0
+
+
+def test_enriched_samples_reach_their_partitions_unsorted(costs_of):
+    assert not costs_of(enrich_measures).sorts_to_publish("measures")
