@@ -7,7 +7,7 @@ Then the calendar bounds each city's rows, however many sensors it has. ``hour``
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import epoch_hour
@@ -32,17 +32,26 @@ def by_week(rows: DataFrame) -> DataFrame:
     return spread(rows.withColumn("week", F.floor(F.col("hour") / _HOURS_PER_WEEK)), "city", "week")
 
 
-def hourly_means(series: Mapping[str, DataFrame]) -> DataFrame:
+def hourly_means(series: Mapping[str, DataFrame], descriptions: DataFrame | None = None) -> DataFrame:
     """The mean of each named series of readings, side by side, and the number of ``readings`` in all.
 
-    A mean is null where its series has no reading. All series share one shuffle; none is joined.
+    A mean is null where its series has no reading. All series share one shuffle; none is joined. So do any
+    ``descriptions``, which count as readings and add the ``description`` of :func:`hourly_conditions`.
     """
-    stacked = stack(with_hour(readings).withColumnRenamed("value", name) for name, readings in series.items())
-    means = [F.avg(name).alias(name) for name in series]
-    return by_week(stacked).groupBy(*HOUR_IN_WEEK).agg(*means, F.count("*").alias("readings")).drop("week")
+    parts = [with_hour(readings).withColumnRenamed("value", name) for name, readings in series.items()]
+    columns = [F.avg(name).alias(name) for name in series]
+    if descriptions is None:
+        rows = by_week(stack(parts))
+    else:
+        rows = by_week(stack([*parts, with_hour(descriptions).withColumnRenamed("value", "description")]))
+        # The aggregate below follows the order of this window, so a task sorts once and holds nothing else.
+        rows = rows.withColumn("rarity", -F.count("*").over(Window.partitionBy(*HOUR_IN_WEEK, "description")))
+        commonest = F.min(F.when(F.isnotnull("description"), F.struct("rarity", "description")))
+        columns.append(commonest["description"].alias("description"))
+    return rows.groupBy(*HOUR_IN_WEEK).agg(*columns, F.count("*").alias("readings")).drop("week")
 
 
 def hourly_conditions(descriptions: DataFrame) -> DataFrame:
     """The hour's most frequent ``description`` (the smallest on a tie) and its number of ``reports``."""
-    modes = group_mode(with_hour(descriptions), CITY_HOUR)
+    modes = group_mode(by_week(with_hour(descriptions)), HOUR_IN_WEEK)
     return modes.selectExpr(*CITY_HOUR, "value AS description", "rows AS reports")

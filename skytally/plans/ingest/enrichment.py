@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skytally.functions.clock import calendar_fields, hour_start
 from skytally.functions.weather import season
 from skytally.operators.columns import stack_labelled
-from skytally.plans.hourly import CITY_HOUR, hourly_conditions, hourly_means
+from skytally.plans.hourly import hourly_means
 from skytally.plans.inputs import WeatherData
 from skytally.sources.json_lines import publish_json_lines
 from skytally.sources.layouts import DESCRIPTIONS, PREJOINED
@@ -21,14 +21,8 @@ def with_calendar(samples: DataFrame) -> DataFrame:
 
 def line_up_hours(measures: dict[str, DataFrame], descriptions: DataFrame) -> DataFrame:
     """One row per city and UTC hour with any reading: each measure's mean and the commonest description."""
-    means, conditions = hourly_means(measures), hourly_conditions(descriptions)
-    return means.join(conditions, CITY_HOUR, "full").select(
-        "city",
-        hour_start(F.col("hour")).alias("hour_start"),
-        *measures,
-        "description",
-        (F.zeroifnull("readings") + F.zeroifnull("reports")).alias("readings"),
-    )
+    hours = hourly_means(measures, descriptions)
+    return hours.select("city", hour_start(F.col("hour")).alias("hour_start"), *measures, "description", "readings")
 
 
 def enrich_measures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

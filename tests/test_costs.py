@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from skytally.operators import partitioning
-from skytally.plans.ingest.enrichment import enrich_measures
+from skytally.plans.ingest.enrichment import enrich_measures, hourly_observations
 from skytally.plans.models.prediction import clear_sky_classifier
 from skytally.plans.updates.ageing import age_out_readings
 from skytally.session import BROADCAST_BYTES
@@ -87,3 +87,8 @@ def test_the_classifier_holds_no_readings_while_it_scans_them(costs_of):
 
 def test_enriched_samples_reach_their_partitions_unsorted(costs_of):
     assert not costs_of(enrich_measures).sorts_to_publish("measures")
+
+
+def test_four_datasets_are_lined_up_in_one_shuffle(costs_of):
+    costs = costs_of(hourly_observations)
+    assert costs.shuffled_rows == 4 * ROWS and costs.memory_of_scans(ROWS) == 0
