@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import epoch_hour, hour_start
@@ -11,7 +11,9 @@ from skytally.functions.text import fold_name
 from skytally.functions.weather import is_plausible
 from skytally.operators.cleaning import complete_rows, diagnose_readings
 from skytally.operators.columns import stack, stack_labelled
+from skytally.operators.partitioning import spread
 from skytally.operators.skew import lookup_join
+from skytally.plans.hourly import CITY_HOUR
 from skytally.plans.inputs import WeatherData
 from skytally.plans.quality.validation import UNKNOWN_CITY
 from skytally.sources.layouts import CITIES, PREJOINED
@@ -56,19 +58,30 @@ def screen_feeds(feeds: Mapping[str, DataFrame], raw_cities: DataFrame) -> DataF
 def best_hourly_record(accepted: DataFrame, sources: Sequence[str]) -> DataFrame:
     """Per city and UTC hour: the count and mean of the first of the sources that has any, and how far all disagree."""
     trust = F.array_position(F.lit(list(sources)), F.col("source")).cast("int").alias("trust")
-    distinct = accepted.select(trust, F.col("listed_as").alias("city"), "utc_time", "number").distinct()
-    means = distinct.groupBy("city", hour_start(epoch_hour(F.col("utc_time"))).alias("hour_start"), "trust").agg(
-        F.count("*").alias("readings"), F.avg("number").alias("mean")
-    )
-    return means.groupBy("city", "hour_start").agg(
-        F.element_at(F.lit(list(sources)), F.min("trust")).alias("source"),
-        F.min_by("readings", "trust").alias("readings"),
-        F.min_by("mean", "trust").alias("value"),
-        F.count("*").cast("int").alias("sources"),
-        (F.max("mean") - F.min("mean")).alias("spread"),
+    hour = epoch_hour(F.col("utc_time")).alias("hour")
+    rows = spread(accepted.select(hour, F.col("listed_as").alias("city"), trust, "utc_time", "number"), *CITY_HOUR)
+    distinct = _first_of_each(rows, [*CITY_HOUR, "trust", "utc_time", "number"], "number")
+    means = _first_of_each(distinct, [*CITY_HOUR, "trust"], "utc_time", readings=F.count("*"), value=F.avg("number"))
+    best = _first_of_each(means, CITY_HOUR, "trust", sources=F.count("*"), low=F.min("value"), high=F.max("value"))
+    return best.select(
+        "city",
+        hour_start(F.col("hour")).alias("hour_start"),
+        F.element_at(F.lit(list(sources)), F.col("trust")).alias("source"),
+        "readings",
+        "value",
+        F.col("sources").cast("int"),
+        (F.col("high") - F.col("low")).alias("spread"),
     )
 
 
+def _first_of_each(rows: DataFrame, keys: Sequence[str], order: str, **aggregates: Column) -> DataFrame:
+    """Each group's first row with aggregates of the group. Nested groups share one sort and need no hash tables."""
+    in_order = Window.partitionBy(*keys).orderBy(order)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    columns = {name: aggregate.over(whole) for name, aggregate in aggregates.items()}
+    return rows.withColumns({**columns, "_place": F.row_number().over(in_order)}).where("_place = 1").drop("_place")
+
+
 def consolidate_temperature_sources(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the hourly record of all three temperature feeds, and quarantine their bad rows with a reason."""
     data, folder = WeatherData.from_tables(spark, data_dir), output_folder(spark, output_dir, "consolidated")

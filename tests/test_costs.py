@@ -7,6 +7,7 @@ import pytest
 from skytally.operators import partitioning
 from skytally.plans.ingest.enrichment import enrich_measures, hourly_observations
 from skytally.plans.models.prediction import clear_sky_classifier
+from skytally.plans.quality.consolidation import consolidate_temperature_sources
 from skytally.plans.updates.ageing import age_out_readings
 from skytally.session import BROADCAST_BYTES
 from skytally.sql_definitions import has_sql
@@ -92,3 +93,7 @@ def test_enriched_samples_reach_their_partitions_unsorted(costs_of):
 def test_four_datasets_are_lined_up_in_one_shuffle(costs_of):
     costs = costs_of(hourly_observations)
     assert costs.shuffled_rows == 4 * ROWS and costs.memory_of_scans(ROWS) == 0
+
+
+def test_feeds_are_consolidated_in_one_shuffle(costs_of):
+    assert costs_of(consolidate_temperature_sources).shuffled_rows < 1.1 * ROWS
