@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from skytally.functions.clock import DAY
 from skytally.operators.columns import stack
+from skytally.operators.partitioning import spread
 from skytally.operators.skew import split_crowded
 from skytally.session import shuffle_width
 from skytally.workspace import store
 
 BLOCK_SECONDS = 14 * DAY
 
+_PERIODS_PER_STRETCH = 14
+
 
 def _block(length: int) -> Column:
     return F.floor(F.col("second") / length)
@@ -101,8 +104,13 @@ def trailing_stats(df: DataFrame, keys: Sequence[str], seconds: int) -> DataFram
     The period includes its end but not its start. A sliding frame would aggregate the whole period
     again for every row. With blocks as long as the period, each period is instead the tail of the
     previous block plus the head of this one: two running aggregates, in opposite directions.
+
+    Rows are shuffled once, in stretches of several blocks. Only a stretch's last block is also sent to the next.
     """
-    instants = df.groupBy(*keys, "second").agg(
+    first, last = (F.floor((_block(seconds) + ahead) / _PERIODS_PER_STRETCH) for ahead in (0, 1))
+    stretch = [*keys, "_stretch"]
+    rows = df.select(*keys, "second", "value", F.explode(F.sequence(first, last)).alias("_stretch"))
+    instants = spread(rows, *stretch, copies=2).groupBy(*stretch, "second").agg(
         F.count("value").alias("samples"),
         F.sum("value").alias("total"),
         F.min("value").alias("min"),
@@ -111,8 +119,9 @@ def trailing_stats(df: DataFrame, keys: Sequence[str], seconds: int) -> DataFram
     twice = instants.withColumn("_carried", F.explode(F.lit([0, 1]))).withColumns(
         {"_block": _block(seconds) + F.col("_carried"), "_phase": F.pmod("second", F.lit(seconds))}
     )
-    forward = _up_to_here(_within_block(keys).orderBy("_phase"))
-    backward = _up_to_here(_within_block(keys).orderBy(F.desc("_phase"), "_carried"))
+    twice = twice.where(F.floor(F.col("_block") / _PERIODS_PER_STRETCH) == F.col("_stretch"))
+    forward = _up_to_here(_within_block(stretch).orderBy("_phase"))
+    backward = _up_to_here(_within_block(stretch).orderBy(F.desc("_phase"), "_carried"))
 
     def head_and_tail(aggregate: Callable[[Column], Column], name: str) -> list[Column]:
         own, carried = (F.when(F.col("_carried") == flag, F.col(name)) for flag in (0, 1))

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from skytally.operators import partitioning
+from skytally.plans.climate.hours import trailing_day_stats
 from skytally.plans.ingest.enrichment import enrich_measures, hourly_observations
 from skytally.plans.models.prediction import clear_sky_classifier
 from skytally.plans.quality.consolidation import consolidate_temperature_sources
@@ -97,3 +98,8 @@ def test_four_datasets_are_lined_up_in_one_shuffle(costs_of):
 
 def test_feeds_are_consolidated_in_one_shuffle(costs_of):
     assert costs_of(consolidate_temperature_sources).shuffled_rows < 1.1 * ROWS
+
+
+def test_trailing_statistics_shuffle_few_readings_twice(costs_of):
+    costs = costs_of(trailing_day_stats)
+    assert costs.shuffled_rows < 1.1 * ROWS and costs.memory_of_scans(ROWS) == 0
