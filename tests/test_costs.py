@@ -9,6 +9,7 @@ from skytally.plans.climate.hours import trailing_day_stats
 from skytally.plans.ingest.enrichment import enrich_measures, hourly_observations
 from skytally.plans.models.prediction import clear_sky_classifier
 from skytally.plans.quality.consolidation import consolidate_temperature_sources
+from skytally.plans.sky.conditions import metrics_by_condition
 from skytally.plans.updates.ageing import age_out_readings
 from skytally.session import BROADCAST_BYTES
 from skytally.sql_definitions import has_sql
@@ -103,3 +104,8 @@ def test_feeds_are_consolidated_in_one_shuffle(costs_of):
 def test_trailing_statistics_shuffle_few_readings_twice(costs_of):
     costs = costs_of(trailing_day_stats)
     assert costs.shuffled_rows < 1.1 * ROWS and costs.memory_of_scans(ROWS) == 0
+
+
+def test_readings_meet_their_conditions_in_one_shuffle_of_plain_rows(costs_of):
+    costs = costs_of(metrics_by_condition)
+    assert costs.shuffled_rows < 2.1 * ROWS and costs.memory_of_scans(ROWS) == 0
