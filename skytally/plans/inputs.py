@@ -177,11 +177,13 @@ class WeatherData:
         return self.cities_for(*MEASURES).place(stack_labelled("measure", self.measure_readings()))
 
 
-def export_tables(spark: SparkSession, data_dir: str, names: Iterable[str], base_path: str, file_format: str) -> None:
+def export_tables(
+    spark: SparkSession, data_dir: str, names: Iterable[str], base_path: str, file_format: str, csv_gzip: bool = False
+) -> None:
     """Copy archived tables unchanged to Avro or CSV datasets."""
 
     def export(name: str) -> None:
-        write_dataset(read_raw_table(spark, data_dir, name), base_path, name, file_format)
+        write_dataset(read_raw_table(spark, data_dir, name), base_path, name, file_format, csv_gzip)
 
     run_side_by_side(spark, export, names)
 

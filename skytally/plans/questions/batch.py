@@ -188,7 +188,7 @@ def _export_inputs(
 ) -> BatchConfig:
     names = [CITIES, *READING_DATASETS] if need_join else [PREJOINED + name for name in READING_DATASETS]
     base_path = new_folder(spark, "inputs")
-    export_tables(spark, data_dir, names, base_path, file_format)
+    export_tables(spark, data_dir, names, base_path, file_format, csv_gzip=True)
     return BatchConfig(
         input_base_path=base_path,
         output_base_path=output_folder(spark, output_dir, "answers"),

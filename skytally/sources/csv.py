@@ -19,6 +19,9 @@ MULTILINE_MARKER = "_MULTILINE"
 # RFC 4180 quoting, with white space kept as it is.
 _DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# One task reads a gzip file whole, so the files are kept short.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": 1_000_000}
+
 
 def read_csv(spark: SparkSession, path: str, fields: Sequence[str], multiline: bool = False) -> DataFrame:
     """The leading columns, as text, of CSV files that may quote their fields.
@@ -71,7 +74,7 @@ def split_unquoted(line: str, count: int) -> Column:
     return F.when(F.size(fields) >= count, F.slice(fields, 1, count))
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, gzip: bool = False) -> None:
     """Make the rows the whole content of a CSV dataset with a header, quoting the fields that need it.
 
     If a field holds a line break, the dataset is marked, so that every later reader knows.
@@ -80,6 +83,6 @@ def write_csv(df: DataFrame, path: str) -> None:
     written = Observation()
     watched = df.observe(written, F.count_if(text.contains("\n") | text.contains("\r")).alias("broken"))
     with publishing(df.sparkSession, path) as draft:
-        watched.write.options(**_DIALECT, header=True).csv(draft)
+        watched.write.options(**_DIALECT, **(_GZIP if gzip else {}), header=True).csv(draft)
         if written.get["broken"]:
             make_marker(df.sparkSession, f"{draft}/{MULTILINE_MARKER}")

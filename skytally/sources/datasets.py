@@ -1,5 +1,6 @@
 """Input datasets addressed by name and format, at ``{base}{format}/{name}.{format}``."""
 
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +35,9 @@ def read_dataset(
     return read_avro(spark, path, _stored_fields(name)).toDF(*fields)
 
 
-def write_dataset(raw: DataFrame, base_path: str, name: str, file_format: str) -> None:
+def write_dataset(raw: DataFrame, base_path: str, name: str, file_format: str, csv_gzip: bool = False) -> None:
     """Make raw rows, unchanged, the whole content of a dataset."""
-    write = write_csv if file_format == "csv" else write_avro
+    write = partial(write_csv, gzip=csv_gzip) if file_format == "csv" else write_avro
     write(raw.select(_fields(name)).toDF(*_stored_fields(name)), dataset_path(base_path, name, file_format))
 
 

@@ -9,6 +9,7 @@ from skytally.plans.climate.hours import trailing_day_stats
 from skytally.plans.ingest.enrichment import enrich_measures, hourly_observations
 from skytally.plans.models.prediction import clear_sky_classifier
 from skytally.plans.quality.consolidation import consolidate_temperature_sources
+from skytally.plans.questions.batch import weather_batch_restart
 from skytally.plans.sky.conditions import metrics_by_condition
 from skytally.plans.updates.ageing import age_out_readings
 from skytally.session import BROADCAST_BYTES
@@ -109,3 +110,8 @@ def test_trailing_statistics_shuffle_few_readings_twice(costs_of):
 def test_readings_meet_their_conditions_in_one_shuffle_of_plain_rows(costs_of):
     costs = costs_of(metrics_by_condition)
     assert costs.shuffled_rows < 2.1 * ROWS and costs.memory_of_scans(ROWS) == 0
+
+
+def test_the_csv_copies_of_a_batch_run_take_a_fraction_of_their_text(costs_of):
+    text = sum(len(f"{time},{city},00\n") for time, city in INSTANTS)
+    assert costs_of(weather_batch_restart).written_bytes < 4 * text / 3
