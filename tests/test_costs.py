@@ -14,7 +14,7 @@ from skytally.plans.sky.conditions import metrics_by_condition
 from skytally.plans.updates.ageing import age_out_readings
 from skytally.session import BROADCAST_BYTES
 from skytally.sql_definitions import has_sql
-from skytally.streaming.readings import stream_deduplicate_readings, stream_pair_temperature_humidity
+from skytally.streaming.readings import stream_deduplicate_readings, stream_ingest_readings, stream_pair_temperature_humidity
 from tests.costs import recorded_costs
 from tests.support import assert_matches_sql, settings, write_archive
 
@@ -115,3 +115,7 @@ def test_readings_meet_their_conditions_in_one_shuffle_of_plain_rows(costs_of):
 def test_the_csv_copies_of_a_batch_run_take_a_fraction_of_their_text(costs_of):
     text = sum(len(f"{time},{city},00\n") for time, city in INSTANTS)
     assert costs_of(weather_batch_restart).written_bytes < 4 * text / 3
+
+
+def test_readings_to_ingest_are_dealt_unsorted(costs_of):
+    assert not costs_of(stream_ingest_readings).sorts_to_publish("temperature")
