@@ -30,10 +30,10 @@ def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
     return default_settings(spark, _OPEN_FILES)
 
 
-def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), **options: object) -> DataFrame:
     """Make the rows the whole content of a table, and return what it holds."""
     with publishing(df.sparkSession, path) as draft, unsorted_writes(df.sparkSession):
-        df.write.partitionBy(*partition_by).parquet(draft)
+        df.write.options(**options).partitionBy(*partition_by).parquet(draft)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 

@@ -16,6 +16,9 @@ from skytally.workspace import output_folder
 # A batch takes at most this much input per core, so that a backlog is worked off in bounded steps.
 _BATCH_BYTES_PER_CORE = 128 * 2**20
 
+# A scan cannot split a row group, so deliveries come in short files that many tasks can share.
+_ROWS_PER_FILE = 500_000
+
 
 def open_inbox(spark: SparkSession, inbox: str, raw_cities: DataFrame) -> WeatherData:
     """The files that arrive under ``{inbox}/{dataset}`` as streams, beside a static city table."""
@@ -51,7 +54,7 @@ def backfill(
         turn = F.pmod(F.monotonically_increasing_id(), F.lit(deliveries))
         rows = read_raw_table(spark, data_dir, name).withColumn("delivery", turn)
         if not exists(spark, f"{folder}pending/{name}"):
-            publish_table(rows, f"{folder}pending/{name}", ["delivery"])
+            publish_table(rows, f"{folder}pending/{name}", ["delivery"], maxRecordsPerFile=_ROWS_PER_FILE)
         make_folder(spark, f"{folder}inbox/{name}")
 
     with unsorted_writes(spark):

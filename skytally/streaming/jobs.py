@@ -13,6 +13,9 @@ from skytally.sources.change_log import ChangeLog, Clustering
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _MIN_STATE_PARTITIONS = 8
 
+# An aggregate that keeps a text sorts all that its task reads, and 128 MB of Parquet are 30 million readings.
+_SHORT_SCANS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -39,13 +42,14 @@ class StreamJob:
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
-        queries = self.start(availableNow=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        with default_settings(self.spark, _SHORT_SCANS):
+            queries = self.start(availableNow=True)
+            try:
+                for query in queries:
+                    query.awaitTermination()
+            finally:
+                for query in queries:
+                    query.stop()
 
 
 def batchwise_job(

@@ -14,6 +14,7 @@ from skytally.plans.sky.conditions import metrics_by_condition
 from skytally.plans.updates.ageing import age_out_readings
 from skytally.session import BROADCAST_BYTES
 from skytally.sql_definitions import has_sql
+from skytally.streaming.monitors import stream_latest_conditions
 from skytally.streaming.readings import stream_deduplicate_readings, stream_ingest_readings, stream_pair_temperature_humidity
 from tests.costs import recorded_costs
 from tests.support import assert_matches_sql, settings, write_archive
@@ -119,3 +120,10 @@ def test_the_csv_copies_of_a_batch_run_take_a_fraction_of_their_text(costs_of):
 
 def test_readings_to_ingest_are_dealt_unsorted(costs_of):
     assert not costs_of(stream_ingest_readings).sorts_to_publish("temperature")
+
+
+def test_no_task_of_the_live_board_sorts_more_than_a_few_short_files(spark, costs_of, monkeypatch):
+    monkeypatch.setattr("skytally.streaming.inbox._ROWS_PER_FILE", 100, raising=False)
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "4m"}):
+        costs = costs_of(stream_latest_conditions)
+    assert costs.memory_of_scans(500) == 0
