@@ -15,6 +15,7 @@ from skytally.plans.updates.ageing import age_out_readings
 from skytally.session import BROADCAST_BYTES
 from skytally.sql_definitions import has_sql
 from skytally.streaming.monitors import stream_latest_conditions
+from skytally.streaming.questions import stream_swing_ranking
 from skytally.streaming.readings import stream_deduplicate_readings, stream_ingest_readings, stream_pair_temperature_humidity
 from tests.costs import recorded_costs
 from tests.support import assert_matches_sql, settings, write_archive
@@ -127,3 +128,7 @@ def test_no_task_of_the_live_board_sorts_more_than_a_few_short_files(spark, cost
     with settings(spark, {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "4m"}):
         costs = costs_of(stream_latest_conditions)
     assert costs.memory_of_scans(500) == 0
+
+
+def test_readings_to_rank_are_dealt_unsorted(costs_of):
+    assert not costs_of(stream_swing_ranking).sorts_to_publish("temperature")
