@@ -17,6 +17,9 @@ _BUCKETS_PER_TASK = 16
 # What a row and a field take in a hash table, apart from their text.
 _ROW_BYTES, _FIELD_BYTES = 48, 16
 
+# What one 64-bit word of a Bloom filter may take in a hash table.
+_WORD_BYTES = 128
+
 
 def size_in_memory(table: DataFrame) -> Column:
     """An aggregate: about the bytes that a table takes once it is broadcast."""
@@ -50,6 +53,26 @@ def lookup_join(
     return spread_join(facts, table.hint("merge"), keys, how)
 
 
+def without_keys(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The facts whose keys are not in a stored table, where that is most of them.
+
+    A table too large to broadcast is condensed to a Bloom filter that is not. Facts that the filter rules out
+    stay where they are, and only the others are shuffled for the exact :func:`lookup_join`.
+    """
+    size, limit = measure_bytes(table), broadcast_limit(facts.sparkSession)
+    if size <= limit or limit < _WORD_BYTES:
+        return lookup_join(facts, table, keys, "left_anti", size)
+    hashed = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys])
+    word = F.pmod(F.shiftright("_hash", 12), F.lit(limit // _WORD_BYTES)).alias("_word")
+    bits = F.expr("shiftleft(1L, int(_hash & 63)) | shiftleft(1L, int(shiftright(_hash, 6) & 63))")
+    words = checkpoint(table.withColumn("_hash", hashed).groupBy(word).agg(F.bit_or(bits).alias("_bits")))
+    probed = facts.withColumn("_hash", hashed).select("*", word).join(F.broadcast(words), "_word", "left")
+    may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    candidates = store(probed.where(may_match).select(facts.columns), "candidates")
+    others = probed.where(~may_match).select(facts.columns)
+    return lookup_join(candidates, table, keys, "left_anti", size).unionByName(others)
+
+
 def spread_join(
     facts: DataFrame,
     table: DataFrame,

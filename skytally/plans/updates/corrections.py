@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skytally.functions.clock import month_number
 from skytally.functions.parsing import is_filled, parse_number, parse_utc
 from skytally.operators.columns import stack, with_columns_once
-from skytally.operators.skew import lookup_join
+from skytally.operators.skew import without_keys
 from skytally.plans.inputs import WeatherData
 from skytally.sources.tables import publish_table, replace_partitions
 from skytally.workspace import output_folder, store
@@ -35,7 +35,7 @@ def apply_updates(readings: DataFrame, updates: DataFrame) -> DataFrame:
     """The readings that no update touches, plus each winning update. A winning delete has a null ``value``."""
     last = F.max(F.struct("received_at", "update_id", "value")).alias("last")
     winners = store(updates.groupBy(*_INSTANT).agg(last).select(*_INSTANT, "last.*"), "winning-updates")
-    return stack([lookup_join(readings, winners.select(*_INSTANT), _INSTANT, "left_anti"), winners])
+    return stack([without_keys(readings, winners.select(*_INSTANT), _INSTANT), winners])
 
 
 class ReadingTable:

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from skytally.operators import partitioning
+from skytally.operators.skew import without_keys
 from skytally.plans.climate.hours import trailing_day_stats
 from skytally.plans.ingest.enrichment import enrich_measures, hourly_observations
 from skytally.plans.models.prediction import clear_sky_classifier
@@ -12,13 +13,14 @@ from skytally.plans.quality.consolidation import consolidate_temperature_sources
 from skytally.plans.questions.batch import weather_batch_restart
 from skytally.plans.sky.conditions import metrics_by_condition
 from skytally.plans.updates.ageing import age_out_readings
+from skytally.plans.updates.refresh import refresh_corrected_metrics
 from skytally.session import BROADCAST_BYTES
 from skytally.sql_definitions import has_sql
 from skytally.streaming.monitors import stream_latest_conditions
 from skytally.streaming.questions import stream_swing_ranking
 from skytally.streaming.readings import stream_deduplicate_readings, stream_ingest_readings, stream_pair_temperature_humidity
 from tests.costs import recorded_costs
-from tests.support import assert_matches_sql, settings, write_archive
+from tests.support import assert_matches_sql, assert_rows, settings, write_archive
 
 # The cities and their readings are made up for these tests. Each city reports every 19 hours for two years.
 CITIES = [f"Town {number}" for number in range(4)]
@@ -132,3 +134,17 @@ def test_no_task_of_the_live_board_sorts_more_than_a_few_short_files(spark, cost
 
 def test_readings_to_rank_are_dealt_unsorted(costs_of):
     assert not costs_of(stream_swing_ranking).sorts_to_publish("temperature")
+
+
+def test_updates_too_many_to_broadcast_do_not_shuffle_the_untouched_readings(spark, costs_of):
+    with settings(spark, {BROADCAST_BYTES: "3000"}):
+        assert costs_of(refresh_corrected_metrics).shuffled_rows < ROWS / 2
+
+
+@pytest.mark.parametrize("limit", ["0", "128", "1000", "1000000"])
+def test_no_row_is_lost_to_a_bloom_filter_of_any_size(spark, limit):
+    rows = [(key,) for key in [*range(300), None] * 2]
+    table = spark.createDataFrame([(key,) for key in [*range(0, 300, 3), 3, None]], "key int")
+    with settings(spark, {BROADCAST_BYTES: limit}):
+        kept = without_keys(spark.createDataFrame(rows, "key long"), table, ["key"])
+    assert_rows(kept, [(key,) for (key,) in rows if key is None or key % 3])
