@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from skytally.functions.clock import hour_start
 from skytally.functions.weather import CLEAR_SKY, PLAUSIBLE_RANGES, is_plausible, year_angle
 from skytally.operators.partitioning import spread
-from skytally.plans.hourly import CITY_HOUR, hourly_conditions, hourly_means
+from skytally.plans.hourly import hourly_means
 from skytally.plans.inputs import WeatherData
 from skytally.plans.models.cycles import daily_means
 from skytally.sources.filesystem import publishing
@@ -90,8 +90,8 @@ def estimate_humidity(
     The model is linear in the description, the city's share of clear hours, and the temperature against
     the city's mean and the day's. No feature uses humidity, so it also serves cities that never measure it.
     """
-    means = hourly_means({"temperature": temperatures, "humidity": humidities.where(is_plausible("humidity"))})
-    hours = means.where("temperature IS NOT NULL").join(hourly_conditions(descriptions), CITY_HOUR)
+    series = {"temperature": temperatures, "humidity": humidities.where(is_plausible("humidity"))}
+    hours = spread(hourly_means(series, descriptions).dropna(subset=["temperature", "description"]), "city")
     is_clear = (F.col("description") == CLEAR_SKY).cast("double")
     features = {"clear_share": F.avg(is_clear).over(Window.partitionBy("city"))}
     features["usual"], features["unusual"] = _level_and_departure("temperature", "city")

@@ -8,7 +8,7 @@ from skytally.operators import partitioning
 from skytally.operators.skew import without_keys
 from skytally.plans.climate.hours import trailing_day_stats
 from skytally.plans.ingest.enrichment import enrich_measures, hourly_observations
-from skytally.plans.models.prediction import clear_sky_classifier
+from skytally.plans.models.prediction import clear_sky_classifier, impute_humidity
 from skytally.plans.quality.consolidation import consolidate_temperature_sources
 from skytally.plans.questions.batch import weather_batch_restart
 from skytally.plans.sky.conditions import metrics_by_condition
@@ -148,3 +148,8 @@ def test_no_row_is_lost_to_a_bloom_filter_of_any_size(spark, limit):
     with settings(spark, {BROADCAST_BYTES: limit}):
         kept = without_keys(spark.createDataFrame(rows, "key long"), table, ["key"])
     assert_rows(kept, [(key,) for (key,) in rows if key is None or key % 3])
+
+
+def test_humidity_examples_take_one_shuffle_of_readings_and_one_of_hours(costs_of):
+    costs = costs_of(impute_humidity)
+    assert costs.shuffled_rows < 4.1 * ROWS and costs.memory_of_scans(ROWS) == 0
