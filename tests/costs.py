@@ -1,6 +1,7 @@
 """What a block of Spark jobs cost, taken from an event log."""
 
 import json
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -33,7 +34,7 @@ class Costs:
 
     def sorts_to_publish(self, table: str) -> bool:
         """Whether the query that published the table of this name sorted its rows."""
-        (plan,) = [plan for plan in self.plans if "/_drafts/" in plan and f"-{table}, " in plan]
+        (plan,) = [plan for plan in self.plans if re.search(rf"/_drafts/\w+-{table}\b", plan)]
         return ") Sort" in plan
 
 

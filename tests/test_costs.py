@@ -13,6 +13,7 @@ from skytally.plans.quality.consolidation import consolidate_temperature_sources
 from skytally.plans.questions.batch import weather_batch_restart
 from skytally.plans.sky.conditions import metrics_by_condition
 from skytally.plans.updates.ageing import age_out_readings
+from skytally.plans.updates.incremental import incremental_country_metrics
 from skytally.plans.updates.refresh import refresh_corrected_metrics
 from skytally.session import BROADCAST_BYTES
 from skytally.sql_definitions import has_sql
@@ -153,3 +154,7 @@ def test_no_row_is_lost_to_a_bloom_filter_of_any_size(spark, limit):
 def test_humidity_examples_take_one_shuffle_of_readings_and_one_of_hours(costs_of):
     costs = costs_of(impute_humidity)
     assert costs.shuffled_rows < 4.1 * ROWS and costs.memory_of_scans(ROWS) == 0
+
+
+def test_incremental_deliveries_are_dealt_unsorted(costs_of):
+    assert not costs_of(incremental_country_metrics).sorts_to_publish("deliveries")
