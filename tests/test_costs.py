@@ -6,7 +6,7 @@ import pytest
 
 from skytally.operators import partitioning
 from skytally.operators.skew import without_keys
-from skytally.plans.climate.hours import trailing_day_stats
+from skytally.plans.climate.hours import measure_correlations, trailing_day_stats
 from skytally.plans.ingest.enrichment import enrich_measures, hourly_observations
 from skytally.plans.models.prediction import clear_sky_classifier, impute_humidity
 from skytally.plans.quality.consolidation import consolidate_temperature_sources
@@ -158,3 +158,7 @@ def test_humidity_examples_take_one_shuffle_of_readings_and_one_of_hours(costs_o
 
 def test_incremental_deliveries_are_dealt_unsorted(costs_of):
     assert not costs_of(incremental_country_metrics).sorts_to_publish("deliveries")
+
+
+def test_correlations_hold_no_readings_while_they_scan_them(costs_of):
+    assert costs_of(measure_correlations).memory_of_scans(ROWS) == 0
