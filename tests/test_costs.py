@@ -18,7 +18,7 @@ from skytally.plans.updates.refresh import refresh_corrected_metrics
 from skytally.session import BROADCAST_BYTES
 from skytally.sql_definitions import has_sql
 from skytally.streaming.monitors import stream_latest_conditions
-from skytally.streaming.questions import stream_swing_ranking
+from skytally.streaming.questions import stream_clear_cities, stream_swing_ranking
 from skytally.streaming.readings import stream_deduplicate_readings, stream_ingest_readings, stream_pair_temperature_humidity
 from tests.costs import recorded_costs
 from tests.support import assert_matches_sql, assert_rows, settings, write_archive
@@ -162,3 +162,7 @@ def test_incremental_deliveries_are_dealt_unsorted(costs_of):
 
 def test_correlations_hold_no_readings_while_they_scan_them(costs_of):
     assert costs_of(measure_correlations).memory_of_scans(ROWS) == 0
+
+
+def test_descriptions_are_dealt_unsorted(costs_of):
+    assert not costs_of(stream_clear_cities).sorts_to_publish("weather_description")
