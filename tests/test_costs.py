@@ -16,9 +16,10 @@ from skytally.plans.updates.ageing import age_out_readings
 from skytally.plans.updates.incremental import incremental_country_metrics
 from skytally.plans.updates.refresh import refresh_corrected_metrics
 from skytally.session import BROADCAST_BYTES
+from skytally.sources.layouts import MEASURES
 from skytally.sql_definitions import has_sql
 from skytally.streaming.monitors import stream_latest_conditions
-from skytally.streaming.questions import stream_clear_cities, stream_swing_ranking
+from skytally.streaming.questions import stream_clear_cities, stream_country_metrics, stream_swing_ranking
 from skytally.streaming.readings import stream_deduplicate_readings, stream_ingest_readings, stream_pair_temperature_humidity
 from tests.costs import recorded_costs
 from tests.support import assert_matches_sql, assert_rows, settings, write_archive
@@ -166,3 +167,7 @@ def test_correlations_hold_no_readings_while_they_scan_them(costs_of):
 
 def test_descriptions_are_dealt_unsorted(costs_of):
     assert not costs_of(stream_clear_cities).sorts_to_publish("weather_description")
+
+
+def test_measures_dealt_side_by_side_are_all_dealt_unsorted(costs_of):
+    assert not any(map(costs_of(stream_country_metrics).sorts_to_publish, MEASURES))
