@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from skytally.functions.clock import DAY, HOUR, epoch_second, from_epoch_second, hour_start
 from skytally.functions.weather import dew_point
+from skytally.operators.partitioning import spread
 from skytally.operators.sequences import asof_join, trailing_stats
-from skytally.plans.hourly import CITY_HOUR, hourly_means, with_hour
+from skytally.plans.hourly import HOUR_IN_WEEK, by_week, hourly_means, with_hour
 from skytally.plans.inputs import WeatherData
 
 # Means of equal values can differ in their last digits. A relative spread below this is no variation.
@@ -41,7 +42,8 @@ def dew_points(temperatures: DataFrame, humidities: DataFrame, max_age: int = 3
 
 def find_pressure_falls(pressures: DataFrame, hours: int = 3, min_fall: float = 4) -> DataFrame:
     """The hours whose lowest pressure is at least ``min_fall`` below that of exactly ``hours`` before."""
-    lows = with_hour(pressures).groupBy(*CITY_HOUR).agg(F.min("value").alias("pressure"))
+    hourly = by_week(with_hour(pressures)).groupBy(*HOUR_IN_WEEK).agg(F.min("value").alias("pressure"))
+    lows = spread(hourly.drop("week"), "city")
     earlier = Window.partitionBy("city").orderBy("hour").rangeBetween(-hours, -hours)
     compared = lows.withColumn("earlier_pressure", F.min("pressure").over(earlier)).select(
         "city",

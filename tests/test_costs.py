@@ -6,7 +6,7 @@ import pytest
 
 from skytally.operators import partitioning
 from skytally.operators.skew import without_keys
-from skytally.plans.climate.hours import measure_correlations, trailing_day_stats
+from skytally.plans.climate.hours import measure_correlations, pressure_falls, trailing_day_stats
 from skytally.plans.ingest.enrichment import enrich_measures, hourly_observations
 from skytally.plans.models.prediction import clear_sky_classifier, impute_humidity
 from skytally.plans.quality.consolidation import consolidate_temperature_sources
@@ -171,3 +171,7 @@ def test_descriptions_are_dealt_unsorted(costs_of):
 
 def test_measures_dealt_side_by_side_are_all_dealt_unsorted(costs_of):
     assert not any(map(costs_of(stream_country_metrics).sorts_to_publish, MEASURES))
+
+
+def test_storm_warnings_hold_no_readings_while_they_scan_them(costs_of):
+    assert costs_of(pressure_falls).memory_of_scans(ROWS) == 0
