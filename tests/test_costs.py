@@ -20,7 +20,11 @@ from skytally.sources.layouts import MEASURES
 from skytally.sql_definitions import has_sql
 from skytally.streaming.monitors import stream_latest_conditions
 from skytally.streaming.questions import stream_clear_cities, stream_country_metrics, stream_swing_ranking
-from skytally.streaming.readings import stream_deduplicate_readings, stream_ingest_readings, stream_pair_temperature_humidity
+from skytally.streaming.readings import (
+    stream_deduplicate_readings,
+    stream_ingest_readings,
+    stream_pair_temperature_humidity,
+)
 from tests.costs import recorded_costs
 from tests.support import assert_matches_sql, assert_rows, settings, write_archive
 
