@@ -9,7 +9,7 @@ import math
 
 from pyspark.sql import DataFrame
 
-from skytally.session import shuffle_width
+from skytally.session import SHORT_SCANS, set_defaults, shuffle_width
 
 # Bytes of stored input for one task. A reading takes about 3 in Parquet, and 100 or more in a task's memory.
 _LEAST_BYTES, _USUAL_BYTES, _MOST_BYTES = 64 * 2**10, 2 * 2**20, 8 * 2**20
@@ -28,14 +28,26 @@ def task_count(*frames: DataFrame, copies: int = 1) -> int:
     return math.ceil(max(1, busy_cores, usual, size / _MOST_BYTES))
 
 
+def prepare_shuffle(*frames: DataFrame, copies: int = 1) -> int:
+    """The :func:`task_count` of a shuffle, after bounding what the tasks that feed it hold.
+
+    The scan tasks of a buffered shuffle keep all their rows in memory, so the session is given short scans
+    unless it has chosen a length. The setting stays, because Spark reads it only when the query runs.
+    """
+    tasks = task_count(*frames, copies=copies)
+    if tasks > _UNBUFFERED_TASKS:
+        set_defaults(frames[0].sparkSession, SHORT_SCANS)
+    return tasks
+
+
 def spread(df: DataFrame, *keys: str, copies: int = 1) -> DataFrame:
     """Deal the rows out to :func:`task_count` tasks, keeping those with equal keys together."""
-    return df.repartition(task_count(df, copies=copies), *keys)
+    return df.repartition(prepare_shuffle(df, copies=copies), *keys)
 
 
 def spread_in_order(df: DataFrame, *keys: str) -> DataFrame:
     """Like :func:`spread`, with one range of the keys to each task. Finding the ranges takes a pass over the rows."""
-    return df.repartitionByRange(task_count(df), *keys)
+    return df.repartitionByRange(prepare_shuffle(df), *keys)
 
 
 def _input_bytes(df: DataFrame) -> int:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.clock import year_and_month
 from skytally.functions.text import fold_phrase
-from skytally.operators.partitioning import task_count
+from skytally.operators.partitioning import prepare_shuffle
 from skytally.operators.ranking import top_k_per_group
 from skytally.operators.skew import lookup_join
 from skytally.operators.statistics import group_stats, merge_stats
@@ -40,7 +40,7 @@ def stats_by_condition(readings: DataFrame, descriptions: DataFrame, cities: Cit
 
     Readings are summarized per hour before the join, so a busy hour does not multiply out.
     """
-    tasks = task_count(readings, descriptions)
+    tasks = prepare_shuffle(readings, descriptions)
     values, texts = (with_hour(rows).repartition(tasks, *CITY_HOUR) for rows in (readings, descriptions))
     hours = group_stats(values, CITY_HOUR)
     reported = texts.distinct().withColumnRenamed("value", "description").hint("merge")

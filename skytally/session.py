@@ -11,6 +11,9 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.skytally.broadcastBytes"
 MAX_GROUP_ROWS = "spark.skytally.maxGroupRows"
 
+# For tasks that hold all they read: Spark's usual 128 MB of Parquet are 30 million readings.
+SHORT_SCANS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 _NEGLIGIBLE_ROWS = 128
 
 Item = TypeVar("Item")
@@ -57,12 +60,18 @@ def task_share(spark: SparkSession, rows: int) -> int:
     return min(max(rows // shuffle_width(spark), _NEGLIGIBLE_ROWS), max_group_rows(spark))
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """Apply, for the length of a block, those of the settings that the session has not chosen itself."""
+def set_defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> list[str]:
+    """Apply those of the settings that the session has not chosen itself, and give their names."""
     missing = [key for key in settings if spark.conf.get(key, None) is None]
     for key in missing:
         spark.conf.set(key, settings[key])
+    return missing
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """:func:`set_defaults` for the length of a block."""
+    missing = set_defaults(spark, settings)
     try:
         yield
     finally:

@@ -7,15 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from skytally.session import default_settings, shuffle_width
+from skytally.session import SHORT_SCANS, default_settings, shuffle_width
 from skytally.sources.change_log import ChangeLog, Clustering
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _MIN_STATE_PARTITIONS = 8
 
-# An aggregate that keeps a text sorts all that its task reads, and 128 MB of Parquet are 30 million readings.
-_SHORT_SCANS = {"spark.sql.files.maxPartitionBytes": "16m"}
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -42,7 +39,8 @@ class StreamJob:
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
-        with default_settings(self.spark, _SHORT_SCANS):
+        # An aggregate that keeps a text sorts all that its task reads.
+        with default_settings(self.spark, SHORT_SCANS):
             queries = self.start(availableNow=True)
             try:
                 for query in queries:

@@ -16,7 +16,7 @@ from skytally.plans.updates.ageing import age_out_readings
 from skytally.plans.updates.incremental import incremental_country_metrics
 from skytally.plans.updates.refresh import refresh_corrected_metrics
 from skytally.session import BROADCAST_BYTES
-from skytally.sources.layouts import MEASURES
+from skytally.sources.layouts import MEASURES, READING_DATASETS
 from skytally.sql_definitions import has_sql
 from skytally.streaming.monitors import stream_latest_conditions
 from skytally.streaming.questions import stream_clear_cities, stream_country_metrics, stream_swing_ranking
@@ -26,13 +26,15 @@ from skytally.streaming.readings import (
     stream_pair_temperature_humidity,
 )
 from tests.costs import recorded_costs
-from tests.support import assert_matches_sql, assert_rows, settings, write_archive
+from tests.support import assert_matches_sql, assert_rows, rows_of, settings, write_archive, write_raw_file
 
 # The cities and their readings are made up for these tests. Each city reports every 19 hours for two years.
 CITIES = [f"Town {number}" for number in range(4)]
 INSTANTS = [(str(datetime(2016, 1, 1) + timedelta(hours=19 * step)), city) for step in range(900) for city in CITIES]
 ROWS = len(INSTANTS)
 
+SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
+
 
 def readings_of(values):
     return [(*instant, str(values[number % len(values)])) for number, instant in enumerate(INSTANTS)]
@@ -169,6 +171,32 @@ def test_correlations_hold_no_readings_while_they_scan_them(costs_of):
     assert costs_of(measure_correlations).memory_of_scans(ROWS) == 0
 
 
+@pytest.mark.parametrize("job", [measure_correlations, metrics_by_condition])
+def test_scans_that_buffer_a_wide_shuffle_read_only_a_few_files(spark, tmp_path_factory, tmp_path, monkeypatch, job):
+    folder, files = tmp_path_factory.mktemp("pieces"), 20
+    write_raw_file(folder / "city_attributes.parquet", "city_attributes", [(city, "X", "UTC") for city in CITIES])
+    rows = readings_of(range(270, 293))
+    for name in READING_DATASETS:
+        for number in range(files):
+            write_raw_file(folder / f"{name}.parquet" / f"{number}.parquet", name, rows[number::files])
+    expected = rows_of(job(spark, str(folder)))
+    monkeypatch.setattr(partitioning, "_input_bytes", lambda df: 1700 * 2**20)
+    as_if_long = {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "4m"}
+    with settings(spark, {**as_if_long, SCAN_BYTES: "128m"}), recorded_costs(spark, tmp_path) as costs:
+        spark.conf.unset(SCAN_BYTES)
+        assert_rows(job(spark, str(folder)), expected)
+    buffering = [task for task in costs.tasks if task["Peak Execution Memory"]]
+    assert expected and 0 < max(task["Input Metrics"]["Records Read"] for task in buffering) <= ROWS / 4
+
+
+@pytest.mark.parametrize(("megabytes", "chosen"), [(1000, {}), (8000, {SCAN_BYTES: "64m"})])
+def test_scans_stay_as_they_are_for_a_narrow_shuffle_or_if_the_session_chose(spark, monkeypatch, megabytes, chosen):
+    monkeypatch.setattr(partitioning, "_input_bytes", lambda df: megabytes * 2**20)
+    with settings(spark, chosen):
+        partitioning.spread(spark.range(1), "id")
+        assert spark.conf.get(SCAN_BYTES, None) == chosen.get(SCAN_BYTES)
+
+
 def test_descriptions_are_dealt_unsorted(costs_of):
     assert not costs_of(stream_clear_cities).sorts_to_publish("weather_description")
 
